@@ -51,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--format", choices=FORMATS, default="parquet", help="the format for --save")
     common.add_argument("--rows", type=int, default=20, metavar="N", help="how many rows to show")
     common.add_argument("--master", help="the Spark master, when not run by spark-submit")
-    common.add_argument("--conf", action="append", default=[], type=_key_and_value, metavar="KEY=VALUE", help="a Spark setting")
+    common.add_argument(
+        "--conf", action="append", default=[], type=_key_and_value, metavar="KEY=VALUE", help="a Spark setting"
+    )
 
     parser = argparse.ArgumentParser(prog="chalkreel", description="Run a job; see JOB --help for its settings.")
     commands = parser.add_subparsers(required=True, metavar="JOB")

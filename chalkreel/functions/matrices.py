@@ -1,12 +1,13 @@
 """Conversions between Arrow columns of vectors and NumPy matrices, for code that runs inside tasks.
 
-A column of vectors holds either number lists or text such as ``[0.05, -0.12, ...]``. A vector is *usable* if it
-has exactly the expected number of finite values and they are not all zero.
+A column of vectors holds number lists, text such as ``[0.05, -0.12, ...]``, or *packed* 32-bit floats. Spark
+copies a list number by number but a binary value at once, so vectors that cross into Python repeatedly are packed.
+A vector is *usable* if it has exactly the expected number of finite values and they are not all zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,14 @@ GRID = 2.0**24
 _NUMBER = r"\s*[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\s*"
 _NUMBER_LIST = rf"\A{_NUMBER}(?:,{_NUMBER})*\z"
 _ROWS_PER_CHUNK = 256
+_ROWS_PER_BLOCK = 2_048
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices whose matrices take a few MB, whatever size of Arrow batch the session is set to."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_BLOCK):
+            yield batch.slice(start, _ROWS_PER_BLOCK)
 
 
 def judge_vectors(column: pa.Array | pa.ChunkedArray, dims: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,12 +50,31 @@ def usable_vectors(column: pa.Array | pa.ChunkedArray, dims: int) -> tuple[np.nd
     return status == _USABLE, matrix
 
 
+def usable_units(column: pa.Array | pa.ChunkedArray, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``usable_vectors``, scaled to length 1. Packed vectors are taken to be so already."""
+    if _is_packed(column):
+        return np.ones(len(column), bool), to_matrix(column) if len(column) else np.empty((0, dims))
+    usable, matrix = usable_vectors(column, dims)
+    return usable, unit_rows(matrix)
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The matrix of a non-empty column of number lists that are already known to be usable."""
-    values = pc.list_flatten(column).to_numpy(zero_copy_only=False)
+    """The matrix of a non-empty column of lists or packed vectors that are already known to be usable."""
+    if _is_packed(column):
+        packed = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(packed)], packed), pa.scalar(b"", packed.type))
+        values = np.frombuffer(joined[0].as_buffer(), np.float32)
+    else:
+        values = pc.list_flatten(column).to_numpy(zero_copy_only=False)
     return values.reshape(len(column), -1).astype(np.float64)
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """The rows of ``matrix``, all of which must be usable, as a column of packed vectors."""
+    values = pa.py_buffer(np.ascontiguousarray(matrix, np.float32))
+    return pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, values]).cast(pa.binary())
+
+
 def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
     """The rows of ``matrix`` as a column of lists, with a null wherever the mask ``present`` is false."""
     present = np.ones(len(matrix), bool) if present is None else present
@@ -79,6 +107,10 @@ def on_grid(matrix: np.ndarray) -> np.ndarray:
     return np.rint(matrix * GRID) / GRID
 
 
+def _is_packed(column: pa.Array | pa.ChunkedArray) -> bool:
+    return pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+
+
 def _cache_sized_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     for array in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
         for start in range(0, len(array), _ROWS_PER_CHUNK):

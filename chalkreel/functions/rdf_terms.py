@@ -13,7 +13,14 @@ LITERAL_ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '
 # Characters that may not stand between angle brackets, as the body of a character class.
 FORBIDDEN_IN_IRI = r'\x00-\x20<>"{}|^`\\'
 
-_ESCAPE_OR_PLAIN_RUN = r"(?s)(?:\\u\p{XDigit}{4}){1,2}(?<![dD][89abAB]..)|\\U\p{XDigit}{8}|\\.?|[^\\]+"
+# One piece of escaped text: a surrogate pair, any other single escape, or a run without escapes.
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_PIECE = _SURROGATE_PAIR + r"|\\u\p{XDigit}{4}|\\U\p{XDigit}{8}|\\(?s:.)?|[^\\]+"
+
+# The numeric escapes that stand for a character: neither half a surrogate pair nor beyond Unicode.
+_VALID_UTF16 = rf"^(?:{_SURROGATE_PAIR}|\\u(?![dD][89a-fA-F]))"
+_VALID_UTF32 = r"^\\U(?!0000[dD][89a-fA-F])00(?:0.|10)"
+_BIG_ENDIAN_MARK = b"\x00\x00\xfe\xff"
 
 
 def iri_term(iri: Column) -> Column:
@@ -42,12 +49,10 @@ def unescape(text: Column) -> Column:
         return (
             F.when(~piece.startswith("\\"), piece)
             .when(F.length(piece) <= 2, F.try_element_at(escapes, F.substring(piece, 2, 1)))
-            .when(piece.rlike(r"^(?:\\u[dD][89abAB]..\\u[dD][c-fC-F]..|(?:\\u(?![dD][89a-fA-F])....)+)$"),
-                  F.decode(code_units, "UTF-16BE"))
-            .when(piece.rlike(r"^\\U00(?:0.|10)(?<!0000(?=[dD][89a-fA-F]))"),
-                  F.decode(F.concat(F.unhex(F.lit("0000FEFF")), code_units), "UTF-32"))
+            .when(piece.rlike(_VALID_UTF16), F.decode(code_units, "UTF-16BE"))
+            .when(piece.rlike(_VALID_UTF32), F.decode(F.concat(F.lit(_BIG_ENDIAN_MARK), code_units), "UTF-32"))
         )
 
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(_ESCAPE_OR_PLAIN_RUN), 0), decode)
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), decode)
     decoded = F.when(F.forall(pieces, F.isnotnull), F.array_join(pieces, ""))
     return F.when(text.contains("\\"), decoded).otherwise(text)

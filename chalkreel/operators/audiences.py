@@ -6,13 +6,11 @@ text's ``vector``. A video's *cohort* is its comments that have a usable vector.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.operators.ranking import with_running_offset
-from chalkreel.operators.unit_vectors import with_unit_vectors
+from chalkreel.operators.unit_vectors import dot_product, mean_vectors, with_unit_vectors
 from chalkreel.operators.vector_index import nearest_peers
 from chalkreel.operators.vector_search import Filter, Search, nearest
 from chalkreel.schemas import VECTOR_DIMENSIONS
@@ -46,8 +44,15 @@ def nearest_video(anchors: DataFrame, candidates: DataFrame, dims: int = VECTOR_
 
 
 def pair_members(pairs: DataFrame) -> DataFrame:
-    """Both videos of each pair from ``nearest_video``, as ``request_id``, ``role`` and ``id_video``."""
-    return pairs.selectExpr("request_id", "stack(2, 'original', id_video, 'similar', id_similar) AS (role, id_video)")
+    """Both videos of each pair from ``nearest_video``, as ``request_id``, ``role`` and ``id_video``.
+
+    Requests that pair the same two videos, in either order, share a ``pair_id``.
+    """
+    return pairs.selectExpr(
+        "request_id",
+        "xxhash64(least(id_video, id_similar), greatest(id_video, id_similar)) AS pair_id",
+        "stack(2, 'original', id_video, 'similar', id_similar) AS (role, id_video)",
+    )
 
 
 def comparable_members(members: DataFrame, cohorts: DataFrame, min_comments: int = MIN_COHORT) -> DataFrame:
@@ -66,18 +71,13 @@ def audience_overlap(
     of those cosines equals the dot product of the two mean unit vectors, so no pair is ever formed.
     """
     cohorts = with_unit_vectors(comments.select("id_video", "vector"), dims)
-    audiences = (
-        cohorts.groupBy(F.col("id_video").alias("id"))
-        .agg(F.count("*").alias("size"), vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("total"))
-        .where(F.col("size") >= min_comments)
-    )
+    audiences = mean_vectors(cohorts, "id_video").where(F.col("size") >= min_comments).toDF("id", "size", "mean")
     eligible = checkpoint(with_unit_vectors(videos.select("id", "vector").join(audiences, "id"), dims))
     peers = nearest_peers(eligible, 1, recall=_PEER_RECALL)
     pairs = (
         peers.selectExpr("request_id AS id_video", "id AS id_similar", "score AS title_score")
-        .join(eligible.selectExpr("id AS id_similar", "size AS n_similar", "total AS theirs"), "id_similar")
-        .join(eligible.selectExpr("id AS id_video", "size AS n_comments", "total AS ours"), "id_video")
+        .join(eligible.selectExpr("id AS id_similar", "size AS n_similar", "mean AS theirs"), "id_similar")
+        .join(eligible.selectExpr("id AS id_video", "size AS n_comments", "mean AS ours"), "id_video")
     )
-    product = "aggregate(zip_with(ours, theirs, (a, b) -> a * b), 0D, (total, value) -> total + value)"
-    score = f"(1 + {product} / n_comments / n_similar) / 2 AS audience_score"
-    return pairs.selectExpr("id_video", "id_similar", "title_score", "n_comments", "n_similar", score)
+    score = ((1 + dot_product("ours", "theirs")) / 2).alias("audience_score")
+    return pairs.select("id_video", "id_similar", "title_score", "n_comments", "n_similar", score)

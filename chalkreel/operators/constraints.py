@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkreel.operators.merging import narrowed
 from chalkreel.operators.skew import with_group_totals
 
 
@@ -78,4 +79,5 @@ def with_reject_reason(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _with_match(records: DataFrame, column: str, table: DataFrame) -> DataFrame:
-    return records.join(table.selectExpr("id AS _match"), F.expr(f"{column} = _match"), "left")
+    ids = narrowed(table.select("id"), records.selectExpr(f"{column} AS id"), ["id"])
+    return records.join(ids.selectExpr("id AS _match"), F.expr(f"{column} = _match"), "left")

@@ -18,9 +18,11 @@ def first_embeddings(vectors: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_per_key(vectors.select("id", "row_no", *columns), ["id"], ["row_no"]).drop("row_no")
 
 
-def attach_embeddings(rows: DataFrame, vectors: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the ``first_embeddings`` of each row's ``id``, or nulls."""
-    return rows.join(first_embeddings(vectors, columns), "id", "left")
+def attach_embeddings(rows: DataFrame, vectors: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the ``first_embeddings`` of each row's ``id``."""
+    # Vector text is many times larger in memory than on disk, so it must not be broadcast on the strength of its
+    # file size. It leaves the aggregation sorted by id, which is what a merge join needs.
+    return rows.join(first_embeddings(vectors, columns).hint("merge"), "id", how)
 
 
 def validate_vectors(rows: DataFrame, columns: Sequence[str], dims: int = VECTOR_DIMENSIONS) -> DataFrame:
@@ -77,5 +79,6 @@ def vector_coverage(
     # Vectors are judged before the shuffle, so that only a word per vector has to move.
     judged = vectors.withColumns({column: vector_status(column, dims) for column in columns})
     statuses = attach_embeddings(rows.select("id"), judged, columns).fillna("no_row", list(columns))
-    counts = statuses.unpivot([], list(columns), "field", "status").groupBy("field", "status").agg(F.count("*").alias("n"))
+    per_vector = statuses.unpivot([], list(columns), "field", "status")
+    counts = per_vector.groupBy("field", "status").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.expr("n / sum(n) OVER (PARTITION BY field)"))

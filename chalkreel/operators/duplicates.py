@@ -69,7 +69,10 @@ def duplicate_examples(comments: DataFrame, k: int = 5) -> DataFrame:
 def duplicate_summary(comments: DataFrame) -> DataFrame:
     """One row: the number of comments in groups, the number of groups, and their largest and mean size."""
     return group_sizes(comments).selectExpr(
-        "coalesce(sum(n), 0) AS duplicated_comments", "count(*) AS n_groups", "max(n) AS max_size", "avg(n) AS mean_size"
+        "coalesce(sum(n), 0) AS duplicated_comments",
+        "count(*) AS n_groups",
+        "max(n) AS max_size",
+        "avg(n) AS mean_size",
     )
 
 

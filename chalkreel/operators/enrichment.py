@@ -58,8 +58,10 @@ def merge_summaries(videos: DataFrame, summaries: DataFrame, placeholder: str =
     """
     given = summaries.where("summary IS NOT NULL").selectExpr("id AS video_id", "summary AS merged", "file_id", "pos")
     latest = last_per_key(given, ["video_id"], ["file_id", "pos"]).select("video_id", "merged")
-    gaps = ", ".join(f"if({name} IS NULL OR is_variant_null({name}), '{name}', NULL)" for name in (*VIDEO_COUNTS, "duration"))
-    narrow = videos.selectExpr("file_id", "pos", "video_id", "summary", "record", f"array_compact(array({gaps})) AS gaps")
+    gaps = [F.when(F.isnull(name) | F.is_variant_null(name), name) for name in (*VIDEO_COUNTS, "duration")]
+    narrow = videos.select(
+        "file_id", "pos", "video_id", "summary", "record", F.array_compact(F.array(*gaps)).alias("gaps")
+    )
     chosen = narrow.join(latest, "video_id", "left").withColumns(
         {
             "source": F.expr("nvl2(merged, 'merged', nvl2(summary, 'own', 'placeholder'))"),

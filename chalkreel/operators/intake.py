@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chalkreel.operators import cleaning
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.operators.constraints import Check, ForeignKey, Rule, with_reject_reason
+from chalkreel.operators.merging import narrowed
 from chalkreel.schemas import TABLES
 
 ARRIVAL_ORDER = ["source_id", "pos"]
@@ -108,7 +109,8 @@ def load_report(stored: DataFrame, screened: DataFrame, overwrite: bool) -> Data
     per_id = screened.groupBy(F.expr("CASE WHEN reject_reason IS NULL THEN id END").alias("id")).agg(
         F.expr("count(pos) AS records"), F.expr("count_if(pos IS NULL) AS files")
     )
-    totals = per_id.join(stored.selectExpr("id", "true AS was_stored"), "id", "left").selectExpr(
+    stored_ids = narrowed(stored, screened, ["id"]).selectExpr("id", "true AS was_stored")
+    totals = per_id.join(stored_ids, "id", "left").selectExpr(
         "coalesce(sum(records), 0) AS n_read",
         "coalesce(sum(records) FILTER (WHERE id IS NULL), 0) AS rejected",
         "count(id) - count(was_stored) AS inserted",

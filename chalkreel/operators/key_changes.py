@@ -39,19 +39,22 @@ def judge_key_changes(changes: DataFrame, tables: Mapping[str, DataFrame]) -> Da
     Of several changes to one id only the last counts, and only if that id is stored. ``refusal`` is null for a
     change that may go ahead, else ``has_children``, ``id_taken`` or ``id_contested``.
     """
-    stored = _union(tables[table].selectExpr(f"'{entity}' AS entity", "id") for table, entity in ENTITY_OF_TABLE.items())
+    stored = _union(
+        tables[table].selectExpr(f"'{entity}' AS entity", "id") for table, entity in ENTITY_OF_TABLE.items()
+    )
     parents = _union(
         tables[relation.table].selectExpr(f"'{relation.entity}' AS entity", f"{relation.column} AS old_id").distinct()
         for relation in RELATIONS
         if relation.required
     )
-    target = ["entity", "old_id"]
-    latest = last_per_key(changes.select(*target, "new_id", "file_id", "pos"), target, ["file_id", "pos"])
-    counting = latest.join(stored.withColumnRenamed("id", "old_id"), target, "left_semi")
-    claimed = with_group_totals(counting, ["entity", "new_id"], {"claims": F.count("*")}, ["old_id"], "claims > 1", "left")
-    checked = claimed.join(
-        stored.selectExpr("entity", "id AS new_id", "true AS taken"), ["entity", "new_id"], "left"
-    ).join(parents.withColumn("is_parent", F.lit(True)), target, "left")
+    old, new = ["entity", "old_id"], ["entity", "new_id"]
+    latest = last_per_key(changes.select(*old, "new_id", "file_id", "pos"), old, ["file_id", "pos"])
+    counting = latest.join(stored.withColumnRenamed("id", "old_id"), old, "left_semi")
+    checked = (
+        with_group_totals(counting, new, {"claims": F.count("*")}, ["old_id"], "claims > 1", "left")
+        .join(stored.selectExpr("entity", "id AS new_id", "true AS taken"), new, "left")
+        .join(parents.withColumn("is_parent", F.lit(True)), old, "left")
+    )
     refusal = """
         CASE WHEN new_id IS NULL AND is_parent THEN 'has_children'
              WHEN taken THEN 'id_taken'

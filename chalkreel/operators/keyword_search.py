@@ -69,9 +69,10 @@ def neighbour_videos(corpus: Corpus, anchors: DataFrame, k: int = 10) -> DataFra
 
 def discussion_texts(anchors: DataFrame, comments: DataFrame, max_comments: int = 80) -> DataFrame:
     """Seed texts for each anchor video: its lowest-id comments or, if none of them has text, its title and topic."""
-    requested = anchors.selectExpr("request_id", "id AS id_video")
-    discussions = comments.select("id", "id_video", "text").join(requested, "id_video", "left_semi")
-    first = top_per_group(discussions, ["id_video"], ["id"], max_comments).where("text != ''")
+    # Ranking by another key than the one joined on leaves Spark free to split a much-commented video in the join.
+    requested = anchors.groupBy(F.col("id").alias("id_video")).agg(F.min("request_id").alias("first_request"))
+    discussions = comments.select("id", "id_video", "text").join(requested, "id_video")
+    first = top_per_group(discussions, ["first_request"], ["id"], max_comments).where("text != ''")
     seeds = anchors.join(first.selectExpr("id_video AS id", "text"), "id", "left")
     return seeds.selectExpr("request_id", "coalesce(text, concat_ws(' ', title_raw, topic)) AS text")
 
@@ -113,7 +114,8 @@ def _matches(corpus: Corpus, terms: DataFrame) -> DataFrame:
     Terms that have a ``parent_id`` match only under that parent. The terms are written out first: if they prove
     small they are broadcast, and postings go from the scan to the top hits without a shuffle by term.
     """
-    weighted = scratch_table(terms.withColumn("weight", F.col("emphasis") * idf(F.col("doc_freq"), F.col("field_docs"))))
+    weight = F.col("emphasis") * idf(F.col("doc_freq"), F.col("field_docs"))
+    weighted = scratch_table(terms.withColumn("weight", weight))
     scope = ["parent_id"] if "parent_id" in terms.columns else []
     postings = corpus.postings(weighted.select("term"), weighted.select(*scope) if scope else None)
     gain = f"weight * freq * ({K1}D + 1) / (freq + {K1}D * (1 - {B}D + {B}D * length / avg_length))"

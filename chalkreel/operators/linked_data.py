@@ -83,12 +83,12 @@ def creator_social_handles(graph: Graph) -> DataFrame:
 
 
 def channel_continents(graph: Graph, groups: ContinentGroups = v.CONTINENT_GROUPS) -> DataFrame:
-    """Each ``channel`` with each ``continent_group`` that it comes from, once however many paths lead there.
+    """Each linked ``channel``, typed or not, with each ``continent_group`` that it comes from, once.
 
     An entity's countries are its creators' citizenships. If it has no creator, or one has no citizenship, its
     own citizenships are added or, lacking those, its places.
     """
-    knowledge, channels = graph.named(v.KNOWLEDGE_BASE), _linked_channels(graph)
+    knowledge, channels = graph.named(v.KNOWLEDGE_BASE), links(graph, graph.namespaces.wd)
     citizenships = knowledge.pairs("subject", v.CITIZENSHIP, "country", IRI)
     creators = knowledge.pairs("entity", v.CREATOR, "subject", IRI).join(citizenships, "subject", "left")
     countries = channels.select("entity").distinct().join(creators.drop("subject").distinct(), "entity", "left")
@@ -108,7 +108,8 @@ def channel_continents(graph: Graph, groups: ContinentGroups = v.CONTINENT_GROUP
 
 def subscribers_by_continent(graph: Graph, groups: ContinentGroups = v.CONTINENT_GROUPS) -> DataFrame:
     """The number of channels from each continent group, and the sum of their greatest subscriber counts."""
-    counts = graph.named(v.LOCAL_GRAPH).pairs("channel", v.SUBSCRIBERS, "subscribers", INTEGER)
+    required = {"subscribers": (v.SUBSCRIBERS, INTEGER)}
+    counts = triples_to_table(graph.named(v.LOCAL_GRAPH), v.CHANNEL, "channel", required)
     greatest = counts.groupBy("channel").agg(F.max("subscribers").alias("subscribers"))
     return (
         channel_continents(graph, groups)
@@ -214,6 +215,7 @@ def _facts_of_people(graph: Graph, facts: DataFrame) -> DataFrame:
     named = _linked_channels(graph).join(channel_names(graph), "channel").select("channel_name", "entity").distinct()
     people = named.selectExpr("entity", "entity AS subject").distinct()
     people = people.unionByName(knowledge.pairs("entity", v.CREATOR, "subject", IRI))
-    known = people.join(facts, "subject").join(knowledge.pairs("subject", v.LABEL, "person", ENGLISH), "subject", "left")
+    labels = knowledge.pairs("subject", v.LABEL, "person", ENGLISH)
+    known = people.join(facts, "subject").join(labels, "subject", "left")
     columns = ["channel_name", "person", *facts.drop("subject").columns]
     return named.join(known, "entity").select(*columns).distinct().orderBy("channel_name")

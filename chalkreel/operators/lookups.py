@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chalkreel.operators.ranking import top_per_group, top_rows
 
 
-def lookup_documents(documents: DataFrame, requests: DataFrame, on: str = "id", per_key: int | None = None) -> DataFrame:
+def lookup_documents(
+    documents: DataFrame, requests: DataFrame, on: str = "id", per_key: int | None = None
+) -> DataFrame:
     """Each request with every document whose column ``on`` equals its ``anchor_id``.
 
     With ``per_key``, only that many documents per anchor, lowest ids first.
@@ -21,9 +22,3 @@ def lookup_documents(documents: DataFrame, requests: DataFrame, on: str = "id",
 def head_documents(documents: DataFrame, n: int) -> DataFrame:
     """The ``n`` documents with the lowest ids, with their ``rank``."""
     return top_rows(documents, ["id"], n)
-
-
-def anchors_by_position(listed: DataFrame, count: int, stride: int = 1) -> DataFrame:
-    """Requests for the listed videos (``id``, ``pos``) at positions ``stride``, ``2 * stride``, ... ``count * stride``."""
-    wanted = listed.sparkSession.range(count).select(F.col("id").alias("request_id"), ((F.col("id") + 1) * stride).alias("pos"))
-    return wanted.join(listed, "pos").selectExpr("request_id", "id AS anchor_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.operators.ranking import first_per_key, last_per_key
+from chalkreel.operators.sizing import is_broadcastable
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,7 +35,7 @@ def upsert_with_outcome(target: DataFrame, batch: DataFrame, key: Sequence[str],
 def new_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first ``batch`` row of each key that ``target`` lacks, with the columns of ``target``."""
     earliest = first_per_key(batch.select(*target.columns, *_beyond(order, target)), key, order)
-    return rows_not_in(earliest.select(*target.columns), target, key)
+    return rows_not_in(earliest.select(*target.columns), narrowed(target, batch, key), key)
 
 
 def insert_new(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,6 +43,16 @@ def insert_new(target: DataFrame, batch: DataFrame, key: Sequence[str], order: S
     return target.unionByName(new_rows(target, batch, key, order))
 
 
+def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A part of ``table`` that holds all rows with a key in ``batch``, to join the batch with.
+
+    An outer or anti join cannot broadcast the side that it keeps, so even a tiny batch would have the whole table
+    shuffled. If the batch's keys are few and the table's are not, they filter the table during its scan instead.
+    """
+    keys = batch.select(*key)
+    return rows_in(table, keys, key) if not is_broadcastable(table.select(*key)) and is_broadcastable(keys) else table
+
+
 def rows_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return _filter_by_key(rows, other, key, "left_semi")

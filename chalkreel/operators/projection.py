@@ -66,7 +66,8 @@ def project_separately(
         summaries = regrouped.groupBy("_map", "_merged").applyInArrow(_merge_summaries, _SUMMARY_SCHEMA)
         remaining = -(-remaining // summaries_per_merge)
 
-    per_slice = summaries.join(sizes, "_map").selectExpr("_map", "explode(sequence(0, _slices - 1)) AS _slice", "summary")
+    every_slice = "explode(sequence(0, _slices - 1)) AS _slice"
+    per_slice = summaries.join(sizes, "_map").selectExpr("_map", every_slice, "summary")
     tiles = sliced.groupBy("_map", "_slice").cogroup(per_slice.groupBy("_map", "_slice"))
     return tiles.applyInArrow(_place_slice, _placed_schema(points))
 

@@ -35,7 +35,8 @@ def cross_validated_scores(points: DataFrame, penalty: float = 0.1, dims: int =
         table, fold = np.column_stack([_features(batch["vector"]), offsets]), batch["fold"].to_numpy()
         return np.array([part.T @ part for part in (table[fold == number] for number in range(FOLDS))])
 
-    per_fold = sum_over_batches(points.select("fold", "sentiment_score", "vector"), products, (FOLDS, dims + 2, dims + 2))
+    examples = points.select("fold", "sentiment_score", "vector")
+    per_fold = sum_over_batches(examples, products, (FOLDS, dims + 2, dims + 2))
     others = np.array([np.delete(per_fold, number, axis=0).sum(axis=0) for number in range(FOLDS)])
     weights = on_grid(np.linalg.solve(others[:, :-1, :-1] + penalty * np.eye(dims + 1), others[:, :-1, -1:])[:, :, 0])
 
@@ -51,7 +52,9 @@ def cross_validated_scores(points: DataFrame, penalty: float = 0.1, dims: int =
 def fold_errors(audited: DataFrame) -> DataFrame:
     """Per fold of ``cross_validated_scores``: its rows, their mean absolute error, and how many are disputed."""
     return audited.groupBy("fold").agg(
-        F.count("*").alias("n"), F.avg(_error()).alias("mean_absolute_error"), F.count_if("disputed").alias("n_disputed")
+        F.count("*").alias("n"),
+        F.avg(_error()).alias("mean_absolute_error"),
+        F.count_if("disputed").alias("n_disputed"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.functions.text import tokens
-from chalkreel.scratch import checkpoint
+from chalkreel.operators.sizing import spread
 
 SEARCHABLE_COLUMNS = {
     "videos": ("title_raw", "topic", "description"),
@@ -27,13 +27,17 @@ _PARENT = {"videos": "id_channel", "video_comments": "id_video", "channels": "st
 def build_postings(rows: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The postings of a table's searchable columns.
 
-    Whole texts are shuffled by id before they are split up. That moves less data than their tokens would, cannot
-    be skewed by a common term, and leaves each document's postings together for whatever is added up per document.
+    A term's frequency is the length of its run among the document's sorted tokens, so nothing is shuffled.
     """
     columns = columns or SEARCHABLE_COLUMNS[table]
-    documents = rows.selectExpr("id", f"{_PARENT[table]} AS parent_id", *columns).repartition("id")
-    occurrences = _token_lists(documents, table, columns).selectExpr("*", "explode(tokens) AS term")
-    return occurrences.groupBy("field", "term", "id", "parent_id", "length").agg(F.count("*").alias("freq"))
+    lists = _token_lists(rows.selectExpr("id", f"{_PARENT[table]} AS parent_id", *columns), table, columns)
+    run_ends = "if(length > 0, filter(sequence(1, length), n -> n = length OR tokens[n - 1] != tokens[n]), NULL)"
+    runs = """
+        transform(ends, (end, run) -> struct(
+            tokens[end - 1] AS term, bigint(end - if(run = 0, 0, ends[run - 1])) AS freq))
+    """
+    counted = lists.withColumn("tokens", F.sort_array("tokens")).withColumn("ends", F.expr(run_ends))
+    return counted.selectExpr("field", "id", "parent_id", "length", f"inline({runs})")
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
@@ -45,7 +49,9 @@ def term_statistics(postings: DataFrame) -> DataFrame:
 
 def field_statistics(postings: DataFrame) -> DataFrame:
     """Per field: the documents with a token in it, and their tokens in all."""
-    return postings.groupBy("field").agg(F.count_distinct("id").alias("field_docs"), F.sum("freq").alias("field_tokens"))
+    return postings.groupBy("field").agg(
+        F.count_distinct("id").alias("field_docs"), F.sum("freq").alias("field_tokens")
+    )
 
 
 def merge_statistics(statistics: DataFrame, addition: DataFrame) -> DataFrame:
@@ -84,19 +90,22 @@ class ScannedText:
 
     def statistics(self, terms: DataFrame) -> DataFrame:
         # Every document also counts under the empty term, whose row thus holds the figures of the whole field.
-        lists = _token_lists(self.rows, self.table, self.columns).where("length > 0")
+        lists = _token_lists(spread(self.rows), self.table, self.columns).where("length > 0")
         held = lists.selectExpr("field", "length", "explode(array_union(tokens, array(''))) AS term")
         wanted = terms.unionByName(self.rows.sparkSession.sql("SELECT '' AS term"))
-        counted = held.groupBy("field", "term").agg(F.count("*").alias("doc_freq"), F.sum("length").alias("lengths"))
-        counts = checkpoint(counted.join(wanted, "term", "left_semi"))
-        per_field = counts.where("term = ''").selectExpr("field", "doc_freq AS field_docs", "lengths AS field_tokens")
-        return _with_field_figures(counts.where("term != ''").drop("lengths"), per_field)
+        field_tokens = F.expr("sum(length) FILTER (WHERE term = '') AS field_tokens")
+        counted = held.groupBy("field", "term").agg(F.count("*").alias("doc_freq"), field_tokens)
+        counts = counted.join(wanted, "term", "left_semi")
+        # The two kinds of row are told apart by an aggregate, not by the term, so that they share one scan.
+        per_field = counts.where("field_tokens IS NOT NULL").withColumnRenamed("doc_freq", "field_docs")
+        return _with_field_figures(counts.where("field_tokens IS NULL").drop("field_tokens"), per_field)
 
     def postings(self, terms: DataFrame, parents: DataFrame | None = None) -> DataFrame:
         rows = self.rows
         if parents is not None:
             rows = rows.join(parents, F.expr(f"{_PARENT[self.table]} = parent_id"), "left_semi")
-        return build_postings(rows, self.table, self.columns).join(terms, "term", "left_semi")
+        # Scores are added up per document. Shuffling the texts for that moves less than shuffling their matches.
+        return build_postings(rows.repartition("id"), self.table, self.columns).join(terms, "term", "left_semi")
 
 
 Corpus = StoredIndex | ScannedText

@@ -1,4 +1,4 @@
-"""Building blocks for learning from vectors: scaling them to length 1, and adding up fixed-size statistics."""
+"""Building blocks for learning from vectors: scaling them to length 1, averaging, and adding up statistics."""
 
 from __future__ import annotations
 
@@ -6,32 +6,74 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.functions.matrices import on_grid, to_lists, to_matrix, unit_rows, usable_vectors
+from chalkreel.functions.matrices import in_blocks, on_grid, to_matrix, to_packed, usable_units
 from chalkreel.schemas import VECTOR_DIMENSIONS
 
 # Partial sums are added up by this many tasks before any is fetched.
 _FINAL_ADDERS = 16
 
+_LOTS = 1 << 62
+
 
 def with_unit_vectors(rows: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
-    """The rows whose ``vector`` is usable, with it scaled to length 1 as ``array<float>``."""
+    """The rows whose ``vector`` is usable, with it scaled to length 1 and packed."""
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            usable, matrix = usable_vectors(batch["vector"], dims)
-            units = to_lists(on_grid(unit_rows(matrix)).astype(np.float32))
-            yield batch.drop_columns("vector").filter(usable).append_column("vector", units)
+        for batch in in_blocks(batches):
+            usable, units = usable_units(batch["vector"], dims)
+            yield batch.drop_columns("vector").filter(usable).append_column("vector", to_packed(on_grid(units)))
+
+    return rows.mapInArrow(scale, rows.drop("vector").selectExpr("*", "binary(NULL) AS vector").schema)
+
+
+def mean_vectors(points: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: the number of its points as ``size``, and their mean as a packed ``vector``.
+
+    As in a built-in aggregate, each task reduces its own rows first, so a key sends one row per task at most.
+    """
+
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in in_blocks(batches):
+            block = pa.concat_batches([*unfinished, batch])
+            ends = pc.run_end_encode(block[key]).run_ends.to_numpy()
+            starts, weights = np.concatenate([[0], ends[:-1]]), block["size"].to_numpy()
+            sizes = np.add.reduceat(weights, starts)
+            means = np.add.reduceat(to_matrix(block["vector"]) * weights[:, None], starts) / sizes[:, None]
+            merged = pa.record_batch([block[key].take(starts), sizes, to_packed(means)], schema=batch.schema)
+            yield merged[:-1]
+            unfinished = [merged[-1:]]
+        yield from unfinished
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(key).mapInArrow(merge_runs, rows.schema)
+
+    return reduced(reduced(points.selectExpr(key, "1L AS size", "vector")).repartition(key))
+
+
+def dot_product(left: str, right: str) -> Column:
+    """The dot product of two columns of packed vectors."""
+
+    @F.arrow_udf("double")
+    def dot(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", to_matrix(ours), to_matrix(theirs)))
+
+    return dot(left, right)
 
-    return rows.mapInArrow(scale, rows.drop("vector").selectExpr("*", "CAST(NULL AS array<float>) AS vector").schema)
 
+def pick_points(points: DataFrame, count: int, limit: int, draw: int = 0) -> pa.Table:
+    """Fetch about ``limit``, and never more, of ``count`` points for a model to start from or to be tried on.
 
-def seed_vectors(points: DataFrame, limit: int) -> np.ndarray:
-    """Up to ``limit`` vectors for a model to start from, picked by a hash of their ``id`` so that reruns agree."""
-    picked = points.orderBy(F.xxhash64("id"), "id").limit(limit).select("vector").toArrow()
-    return to_matrix(picked["vector"]) if len(picked) else np.empty((0, 0))
+    They are those with the lowest hash of ``id`` and ``draw``, so reruns agree. Tasks send only rows whose hash is
+    low enough to qualify, so the traffic does not grow with the number of tasks.
+    """
+    lot = F.pmod(F.xxhash64(F.lit(draw), "id"), F.lit(_LOTS))
+    qualified = points.where(lot < min(_LOTS, _LOTS * 2 * limit // count))
+    return qualified.orderBy(lot, "id").limit(limit).select("id", "vector").toArrow()
 
 
 def sum_over_batches(
@@ -48,7 +90,7 @@ def sum_over_batches(
     def pack(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"total": [total_of(parts).tobytes()]})
 
-    partials = rows.mapInArrow(lambda batches: pack(map(statistic, batches)), "total binary")
+    partials = rows.mapInArrow(lambda batches: pack(map(statistic, in_blocks(batches))), "total binary")
     if rows.rdd.getNumPartitions() > _FINAL_ADDERS:
         partials = partials.repartition(_FINAL_ADDERS).mapInArrow(lambda batches: pack(unpack(batches)), "total binary")
     return total_of(unpack(partials.toArrow().to_batches()))

@@ -1,6 +1,6 @@
 """Exact nearest-neighbour search by cosine, for a whole table of queries at once.
 
-Queries have a ``request_id`` and documents an ``id``; both have a ``vector``, as numbers or as text. Tasks compare
+Queries have a ``request_id`` and documents an ``id``; both have a ``vector`` in any form. Tasks compare
 blocks of them with one matrix product and emit only each query's best few, so pairs never become rows.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chalkreel.functions.matrices import unit_rows, usable_vectors
+from chalkreel.functions.matrices import in_blocks, usable_units
 from chalkreel.operators.ranking import SCORE_STEPS, best_hits
 from chalkreel.schemas import VECTOR_DIMENSIONS
 from chalkreel.scratch import checkpoint, scratch_table
@@ -92,25 +92,32 @@ def _hit_schema(queries: DataFrame, documents: DataFrame) -> StructType:
 
 
 def _scan(queries: pa.Table, documents: DataFrame, search: Search, schema: StructType) -> DataFrame:
-    """Stream the documents past broadcast queries. What no query admits is filtered out at the source."""
+    """Stream the documents past broadcast queries."""
     spark = documents.sparkSession
     if not len(queries):
         return empty_table(spark, schema)
-    same_group = [Filter(search.within, "=", search.within)] if search.within else []
-    for column, comparison, query_column in [*same_group, *search.filters]:
-        wanted = queries[query_column].unique().to_pylist()
-        if None not in wanted and comparison != "!=":
-            documents = documents.where(F.col(column).isin(wanted) if comparison == "=" else F.col(column) >= min(wanted))
     shared = spark.sparkContext.broadcast(queries)
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = {key: _Queries(rows, search) for key, rows in _split(shared.value, search.within)}
-        for batch in batches:
+        for batch in in_blocks(batches):
             for key, rows in _split(pa.Table.from_batches([batch]), search.within):
                 if key in groups:
                     yield from groups[key].best_of(rows).to_batches()
 
-    return documents.mapInArrow(search_batches, schema)
+    return _wanted_by_any(documents, queries, search).mapInArrow(search_batches, schema)
+
+
+def _wanted_by_any(documents: DataFrame, queries: pa.Table, search: Search) -> DataFrame:
+    """Drop the documents that no query admits, by conditions that Spark can push down to the source."""
+    same_group = [Filter(search.within, "=", search.within)] if search.within else []
+    for column, comparison, query_column in [*same_group, *search.filters]:
+        wanted = queries[query_column].unique().to_pylist()
+        if comparison == "=" and None not in wanted:
+            documents = documents.where(F.col(column).isin(wanted))
+        elif comparison == ">=" and None not in wanted:
+            documents = documents.where(F.col(column) >= min(wanted))
+    return documents
 
 
 def _tiles(queries: DataFrame, documents: DataFrame, search: Search, tile_rows: int) -> DataFrame:
@@ -153,35 +160,32 @@ class _Queries:
     """Queries inside a task, parsed once and then compared with any number of document blocks."""
 
     def __init__(self, rows: pa.Table, search: Search):
-        usable, matrix = usable_vectors(rows["vector"], search.dims)
-        self.rows, self.units, self.search = rows.drop_columns("vector").filter(usable), unit_rows(matrix), search
+        usable, self.units = usable_units(rows["vector"], search.dims)
+        self.rows = rows.drop_columns("vector").filter(usable)
+        self.search = search
 
     def best_of(self, documents: pa.Table) -> pa.Table:
         """Each query's best documents in this block. The first of them carries the number admitted as ``total``."""
-        search, size = self.search, len(documents)
-        usable, matrix = usable_vectors(documents["vector"], search.dims)
-        units = np.zeros((size, search.dims))
-        units[usable] = unit_rows(matrix)
-        # Below one step of the score, so that it only settles ties, in favour of the lowest id.
+        usable, present = usable_units(documents["vector"], self.search.dims)
+        units = np.zeros((len(documents), self.search.dims))
+        units[usable] = present
+        step = max(1, _SCORES_PER_STEP // (len(documents) + 1))
+        parts = [slice(start, start + step) for start in range(0, len(self.rows) or 1, step)]
+        return pa.concat_tables(self._best_for(part, documents.drop_columns("vector"), units, usable) for part in parts)
+
+    def _best_for(self, part: slice, documents: pa.Table, units: np.ndarray, usable: np.ndarray) -> pa.Table:
+        search, queries, size = self.search, self.rows[part], len(documents)
+        scores = search.scale * ((self.units[part] @ units.T).clip(-1, 1) + usable)
+        admitted = self._admitted(queries, documents) & (usable | search.keep_missing)
+        # Less than one step of the score, so that it only settles ties, in favour of the lowest id.
         tie_break = 1 - pc.rank(documents["id"]).to_numpy() / (size + 1)
+        merit = np.where(admitted, np.floor(scores * SCORE_STEPS + 0.5) + tie_break, -1)
+        cutoff = np.partition(merit, -search.k - 1, axis=1)[:, [-search.k - 1]] if size > search.k else -1
 
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, int))]
-        step = max(1, _SCORES_PER_STEP // max(size, 1))
-        for start in range(0, len(self.units) if size and search.k else 0, step):
-            scores = (self.units[start : start + step] @ units.T).clip(-1, 1)
-            scores += usable
-            scores *= search.scale
-            admitted = self._admitted(self.rows.slice(start, step), documents) & (usable | search.keep_missing)
-            merit = np.where(admitted, np.floor(scores * SCORE_STEPS + 0.5) + tie_break, -1)
-            best = np.argpartition(merit, max(size - search.k, 0), axis=1)[:, -search.k :]
-            query, place = np.nonzero(np.take_along_axis(admitted, best, axis=1))
-            document = best[query, place]
-            total = np.where(np.diff(query, prepend=-1) > 0, admitted.sum(axis=1)[query], 0)
-            found.append((query + start, document, scores[query, document], total))
-
-        query, document, score, total = map(np.concatenate, zip(*found))
-        hits = documents.drop_columns("vector").take(document).add_column(0, "request_id", self.rows["request_id"].take(query))
-        return hits.append_column("score", pa.array(score)).append_column("total", pa.array(total))
+        query, document = np.nonzero(merit > cutoff)
+        total = np.where(np.diff(query, prepend=-1) > 0, admitted.sum(axis=1)[query], 0)
+        hits = documents.take(document).add_column(0, "request_id", queries["request_id"].take(query))
+        return hits.append_column("score", pa.array(scores[query, document])).append_column("total", pa.array(total))
 
     def _admitted(self, queries: pa.Table, documents: pa.Table) -> np.ndarray:
         admitted = np.ones((len(queries), len(documents)), bool)

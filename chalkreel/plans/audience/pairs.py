@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,40 +30,56 @@ def allow_listed_videos(spark: SparkSession, data_dir: DataDir, *, first: int |
     return videos.selectExpr("id AS id_video", "pos", "title_raw", "coalesce(count, 0) AS n_comments")
 
 
-def nearest_listed_video(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Pick for each requested video the other allow-listed video with the closest title."""
+def nearest_listed_video(
+    spark: SparkSession, data_dir: DataDir, *, positions: Sequence[int] | None = None
+) -> DataFrame:
+    """Pick for each requested video the other allow-listed video with the closest title.
+
+    With ``positions``, the videos at those places in the allow-lists stand in for the requests.
+    """
     data = Searchable(spark, data_dir)
-    anchors = data.anchors(data.requests("video", "anchor_id"), "videos", "title_embedding")
+    if positions is None:
+        requests = data.requests("video", "anchor_id")
+    else:
+        listed = audiences.first_positions(allow_list_entries(data.table("staged_files")))
+        requests = listed.where(F.col("pos").isin(*positions)).selectExpr("pos AS request_id", "id AS anchor_id")
+    anchors = data.anchors(requests, "videos", "title_embedding")
     pairs = audiences.nearest_video(anchors, _listed_videos(data).select("id", "vector", "title_raw"))
     return pairs.select("request_id", "id_video", "id_similar", "score", "title_raw")
 
 
 def paired_comment_cohorts(
-    spark: SparkSession, data_dir: DataDir, *, min_comments: int = MIN_COHORT, with_vectors: bool = False
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    positions: Sequence[int] | None = None,
+    min_comments: int = MIN_COHORT,
+    with_vectors: bool = False,
 ) -> DataFrame:
     """Gather the comments with vectors of each requested video and of its ``nearest_listed_video``.
 
     A pair is skipped if either side has too few. Each row shows its vector's length or, ``with_vectors``, all of it.
     """
-
-    def parse(comments: DataFrame) -> DataFrame:
-        return checkpoint(validate_vectors(comments, ["vector"])).where("vector IS NOT NULL")
-
-    members, cohorts = _paired_cohorts(spark, data_dir, parse, min_comments)
+    members, cohorts = _paired_cohorts(spark, data_dir, positions, min_comments, _parsed_cohorts)
     rows = members.join(cohorts.withColumn("vector_norm", vector_norm("vector")), "id_video")
     return rows.selectExpr(*_COHORT_COLUMNS, "vector_norm", *(["vector"] if with_vectors else []))
 
 
-def project_each_pair(spark: SparkSession, data_dir: DataDir, *, min_comments: int = MIN_COHORT) -> DataFrame:
+def project_each_pair(
+    spark: SparkSession, data_dir: DataDir, *, positions: Sequence[int] | None = None, min_comments: int = MIN_COHORT
+) -> DataFrame:
     """Place the ``paired_comment_cohorts`` on one two-dimensional map per pair, to show whether they mix."""
-    members, cohorts = _paired_cohorts(spark, data_dir, _unit_cohorts, min_comments)
-    placed = project_separately(members.join(cohorts, "id_video"), "request_id")
-    return placed.selectExpr(*_COHORT_COLUMNS, "x", "y")
+    members, cohorts = _paired_cohorts(spark, data_dir, positions, min_comments, _unit_cohorts)
+    side = ["pair_id", "id_video"]
+    placed = project_separately(members.select(*side).distinct().join(cohorts, "id_video"), "pair_id")
+    return members.join(placed, side).selectExpr(*_COHORT_COLUMNS, "x", "y")
 
 
-def project_all_pairs(spark: SparkSession, data_dir: DataDir, *, min_comments: int = MIN_COHORT) -> DataFrame:
+def project_all_pairs(
+    spark: SparkSession, data_dir: DataDir, *, positions: Sequence[int] | None = None, min_comments: int = MIN_COHORT
+) -> DataFrame:
     """Place the ``paired_comment_cohorts`` of all pairs on one shared two-dimensional map."""
-    members, cohorts = _paired_cohorts(spark, data_dir, _unit_cohorts, min_comments)
+    members, cohorts = _paired_cohorts(spark, data_dir, positions, min_comments, _unit_cohorts)
     placed = project_together(cohorts.join(members, "id_video", "left_semi"))
     return members.join(placed, "id_video").selectExpr(*_COHORT_COLUMNS, "x", "y")
 
@@ -80,15 +96,23 @@ def _listed_videos(data: Searchable) -> DataFrame:
     return data.documents("videos", "title_embedding", lambda videos: videos.join(listed, "id", "left_semi"))
 
 
+def _parsed_cohorts(comments: DataFrame) -> DataFrame:
+    return checkpoint(validate_vectors(comments, ["vector"])).where("vector IS NOT NULL")
+
+
 def _unit_cohorts(comments: DataFrame) -> DataFrame:
     return checkpoint(with_unit_vectors(comments))
 
 
 def _paired_cohorts(
-    spark: SparkSession, data_dir: DataDir, keep_usable: Callable[[DataFrame], DataFrame], min_comments: int
+    spark: SparkSession,
+    data_dir: DataDir,
+    positions: Sequence[int] | None,
+    min_comments: int,
+    keep_usable: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """The members of the pairs worth comparing, and the cohort of every paired video, each comment once."""
-    members = scratch_table(audiences.pair_members(nearest_listed_video(spark, data_dir)))
+    members = scratch_table(audiences.pair_members(nearest_listed_video(spark, data_dir, positions=positions)))
     comments = Searchable(spark, data_dir).documents(
         "video_comments", "comment_embedding", lambda rows: rows.join(members, "id_video", "left_semi")
     )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chalkreel.functions.vectors import parsed_vector, vector_norm, vector_status
 from chalkreel.operators import lookups
 from chalkreel.operators.documents import vector_coverage
+from chalkreel.parallel import run_together
 from chalkreel.plans.documents.searchable import Searchable
 from chalkreel.schemas import VIDEO_VECTOR_COLUMNS
+from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
 
 
@@ -25,23 +27,27 @@ def lookup_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         found = lookups.lookup_documents(rows, data.requests(kind, "anchor_id"), on)
         return found.selectExpr("request_id", f"'{relation}' AS relation", "id", "text")
 
-    def flag(found: DataFrame, table: str, column: str) -> DataFrame:
-        wanted = data.vectors(table, column).join(found, "id", "left_semi")
-        judged = found.join(wanted.select("id", vector_status("vector").alias("status")), "id", "left")
-        return judged.selectExpr(*found.columns, "status <=> 'usable' AS has_vector")
-
     found_videos = fetch("video", "video", videos, "id").union(fetch("channel_video", "channel", videos, "id_channel"))
     found_comments = fetch("comment", "comment", comments, "id").union(
         fetch("video_comment", "video", comments.where("text != ''"), "id_video")
     )
-    return flag(found_videos, "videos", "title_embedding").union(flag(found_comments, "video_comments", "comment_embedding"))
+    found_videos, found_comments = run_together(
+        spark,
+        [
+            lambda: _with_vector_flag(found_videos, data, "videos", "title_embedding"),
+            lambda: _with_vector_flag(found_comments, data, "video_comments", "comment_embedding"),
+        ],
+    )
+    return found_videos.union(found_comments)
 
 
-def head_comment_vectors(spark: SparkSession, data_dir: DataDir, *, n: int = 100, with_vectors: bool = False) -> DataFrame:
+def head_comment_vectors(
+    spark: SparkSession, data_dir: DataDir, *, n: int = 100, with_vectors: bool = False
+) -> DataFrame:
     """Preview the comments with the lowest ids: the ends and length of each vector, or ``with_vectors`` all of it."""
     data = Searchable(spark, data_dir)
     head = lookups.head_documents(data.table("video_comments").select("id"), n)
-    wanted = data.vectors("video_comments", "comment_embedding").join(head, "id", "left_semi")
+    wanted = data.vectors("video_comments", "comment_embedding", head)
     previews = head.join(wanted.withColumn("vector", parsed_vector("vector")), "id", "left").select(
         "rank",
         "id",
@@ -59,3 +65,10 @@ def vector_coverage_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     videos = vector_coverage(inputs.table("videos"), inputs.table("video_vectors"), VIDEO_VECTOR_COLUMNS)
     comments = vector_coverage(inputs.table("video_comments"), inputs.table("comment_vectors"), ["comment_embedding"])
     return videos.union(comments)
+
+
+def _with_vector_flag(found: DataFrame, data: Searchable, table: str, column: str) -> DataFrame:
+    """Add ``has_vector``. If the documents found prove few, only their vectors are shuffled and parsed."""
+    found = scratch_table(found)
+    statuses = data.vectors(table, column, found).select("id", vector_status("vector").alias("status"))
+    return found.join(statuses, "id", "left").selectExpr(*found.columns, "status <=> 'usable' AS has_vector")

@@ -6,6 +6,7 @@ table ``publish_reports``. Until it is committed, readers go on seeing the earli
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +23,28 @@ from chalkreel.sources.warehouse import Transaction, Warehouse
 DOCUMENT_TABLES = {"videos": "video_documents", "video_comments": "comment_documents", "channels": "channel_documents"}
 
 
-def sync_video_documents(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
-    """Publish every video with its three validated vectors. The result shows each vector's length."""
-    published = _sync(Inputs(spark, data_dir), Warehouse(spark, output_dir), "videos")
+def sync_video_documents(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, vector_files: Sequence[str] = ()
+) -> DataFrame:
+    """Publish every video with its three validated vectors. The result shows each vector's length.
+
+    Vectors come from the CSV files or folders in ``vector_files``, or else from the data folders.
+    """
+    inputs = Inputs(spark, data_dir, csv_files={"video_vectors": vector_files})
+    published = _sync(inputs, Warehouse(spark, output_dir), "videos")
     norms = {column.replace("embedding", "norm"): vector_norm(column) for column in VIDEO_VECTOR_COLUMNS}
     return published.withColumns(norms).drop(*VIDEO_VECTOR_COLUMNS)
 
 
-def sync_comment_documents(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
-    """Publish every comment with its validated vector. The result shows the vector's length and first number."""
-    published = _sync(Inputs(spark, data_dir), Warehouse(spark, output_dir), "video_comments")
+def sync_comment_documents(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, vector_files: Sequence[str] = ()
+) -> DataFrame:
+    """Publish every comment with its validated vector. The result shows the vector's length and first number.
+
+    Vectors come from the CSV files or folders in ``vector_files``, read as one, or else from the data folders.
+    """
+    inputs = Inputs(spark, data_dir, csv_files={"comment_vectors": vector_files})
+    published = _sync(inputs, Warehouse(spark, output_dir), "video_comments")
     shown = {"vector_norm": vector_norm("comment_embedding"), "vector_first": F.get("comment_embedding", 0)}
     return published.withColumns(shown).drop("comment_embedding")
 
@@ -44,36 +57,43 @@ def sync_channel_documents(spark: SparkSession, data_dir: DataDir, *, output_dir
 def resync_documents(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Publish all three kinds of document in one commit, and count what was replaced, added and left behind."""
     inputs = Inputs(spark, data_dir)
-    batches = {table: build_documents(table, inputs.table(table), inputs) for table in DOCUMENT_TABLES}
     with Warehouse(spark, output_dir).transaction() as changes:
-        reports = run_together(spark, [partial(publish_documents, changes, *batch) for batch in batches.items()])
-    return reduce(DataFrame.union, reports)
+        return publish_tables(changes, {table: inputs.table(table) for table in DOCUMENT_TABLES}, inputs)
 
 
-def build_documents(table: str, rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """The documents for ``rows`` of ``table``. Until there are vector files, documents simply have no vectors."""
-    if table == "videos":
-        return documents.video_documents(rows, inputs.table("video_vectors", missing_ok=True))
-    if table == "video_comments":
-        return documents.comment_documents(rows, inputs.table("comment_vectors", missing_ok=True))
-    return documents.channel_documents(rows)
+def publish_tables(changes: Transaction, tables: Mapping[str, DataFrame], inputs: Inputs) -> DataFrame:
+    """Publish the rows of ``tables`` with the vectors among ``inputs``, and return one row of counts for each."""
+    publications = [
+        partial(publish_documents, changes, table, _build_documents(table, rows, inputs))
+        for table, rows in tables.items()
+    ]
+    counts = reduce(DataFrame.union, run_together(inputs.spark, publications))
+    report = changes.append("publish_reports", counts)
+    log_report("Published", report)
+    return report
 
 
 def publish_documents(changes: Transaction, table: str, batch: DataFrame) -> DataFrame:
-    """Write ``batch`` over the documents of ``table``, creating their table if it is absent; returns the report."""
+    """Write ``batch`` over the documents of ``table``, creating their table if it is absent; returns the counts."""
     name = DOCUMENT_TABLES[table]
     earlier = stale = changes.warehouse.read(name, or_empty=batch.schema)
     written = changes.replace(name, batch.where("id IS NOT NULL"))
     if changes.warehouse.has(name):
         stale = changes.append(name, earlier.join(written, "id", "left_anti"))
     counts = documents.reconcile_counts(batch, earlier, written, stale)
-    label = F.lit(table.removeprefix("video_")).alias("doc_table")
-    report = changes.append("publish_reports", counts.select(label, "*"))
-    log_report("Published", report)
-    return report
+    return counts.select(F.lit(table.removeprefix("video_")).alias("doc_table"), "*")
+
+
+def _build_documents(table: str, rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Until there are vector files, documents simply have no vectors."""
+    if table == "videos":
+        return documents.video_documents(rows, inputs.table("video_vectors", missing_ok=True))
+    if table == "video_comments":
+        return documents.comment_documents(rows, inputs.table("comment_vectors", missing_ok=True))
+    return documents.channel_documents(rows)
 
 
 def _sync(inputs: Inputs, warehouse: Warehouse, table: str) -> DataFrame:
     with warehouse.transaction() as changes:
-        publish_documents(changes, table, build_documents(table, inputs.table(table), inputs))
+        publish_tables(changes, {table: inputs.table(table)}, inputs)
     return warehouse.read(DOCUMENT_TABLES[table])

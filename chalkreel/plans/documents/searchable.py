@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.operators.documents import first_embeddings
+from chalkreel.operators.documents import attach_embeddings, first_embeddings
 from chalkreel.operators.lookups import lookup_documents
 from chalkreel.operators.term_index import Corpus, ScannedText, StoredIndex
 from chalkreel.plans.documents.publishing import DOCUMENT_TABLES
@@ -27,13 +27,13 @@ class Searchable(Inputs):
         """The ``request_id`` and further columns or SQL expressions of the requests of one kind."""
         return self.table("search_requests").where(F.col("kind") == kind).selectExpr("request_id", *columns)
 
-    def vectors(self, table: str, column: str) -> DataFrame:
-        """One ``vector`` per ``id``, as numbers or text and not yet known to be usable."""
+    def vectors(self, table: str, column: str, wanted: DataFrame) -> DataFrame:
+        """The ``vector`` of each ``id`` in ``wanted`` that has one, as numbers or text, usable or not."""
         if self.has(DOCUMENT_TABLES[table]):
             source = self.table(DOCUMENT_TABLES[table])
         else:
             source = first_embeddings(self.table(VECTOR_TABLES[table]), [column])
-        return source.selectExpr("id", f"{column} AS vector")
+        return source.selectExpr("id", f"{column} AS vector").join(wanted, "id", "left_semi")
 
     def documents(
         self,
@@ -49,12 +49,13 @@ class Searchable(Inputs):
         if self.has(DOCUMENT_TABLES[table]):
             published = self.table(DOCUMENT_TABLES[table]).withColumnRenamed(column, "vector")
             return narrow(published if keep_missing else published.where("vector IS NOT NULL"))
-        return narrow(self.table(table)).join(self.vectors(table, column), "id", "left" if keep_missing else "inner")
+        vectors = self.table(VECTOR_TABLES[table]).withColumnRenamed(column, "vector")
+        return attach_embeddings(narrow(self.table(table)), vectors, ["vector"], "left" if keep_missing else "inner")
 
     def anchors(self, requests: DataFrame, table: str, column: str) -> DataFrame:
         """Each request whose ``anchor_id`` is stored in ``table``, with that row and its ``vector`` or null."""
-        wanted = self.vectors(table, column).join(requests.selectExpr("anchor_id AS id"), "id", "left_semi")
-        return lookup_documents(self.table(table), requests).join(wanted, "id", "left")
+        vectors = self.vectors(table, column, requests.selectExpr("anchor_id AS id"))
+        return lookup_documents(self.table(table), requests).join(vectors, "id", "left")
 
     def corpus(self, table: str, columns: Sequence[str]) -> Corpus:
         parts = [f"{table}_{part}" for part in INDEX_PARTS]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.models.inference import TextModel
 from chalkreel.operators.enrichment import embed_text
+from chalkreel.operators.sizing import spread
 from chalkreel.sources.csv_files import write_csv_parts
 from chalkreel.sources.exports import next_export
 from chalkreel.sources.inputs import DataDir, Inputs
@@ -17,7 +18,7 @@ def embed_videos(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, model: TextModel | None = None
 ) -> DataFrame:
     """Embed the title, description and topic of every video, and write the videos with their vectors as CSV."""
-    embedded = embed_text(Inputs(spark, data_dir).table("videos"), VIDEO_TEXTS, model, as_text=True)
+    embedded = embed_text(spread(Inputs(spark, data_dir).table("videos")), VIDEO_TEXTS, model, as_text=True)
     return write_csv_parts(embedded, next_export(spark, output_dir, "video_vectors.csv")).select("id", *VIDEO_TEXTS)
 
 
@@ -30,7 +31,7 @@ def embed_comments(
     rows_per_file: int = 10_000,
 ) -> DataFrame:
     """Embed every comment, and write the comments with their vectors as CSV files of limited length."""
-    comments = Inputs(spark, data_dir).table("video_comments")
+    comments = spread(Inputs(spark, data_dir).table("video_comments"))
     embedded = embed_text(comments, {"comment_embedding": "text"}, model, as_text=True)
     written = write_csv_parts(embedded, next_export(spark, output_dir, "comment_vectors.csv"), rows_per_file)
     return written.select("id", "id_video", "comment_embedding")

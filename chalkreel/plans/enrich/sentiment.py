@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.models.inference import TextModel
 from chalkreel.models.sentiment import SentimentModel
 from chalkreel.operators.enrichment import label_sentiment, score_sentiment
+from chalkreel.operators.sizing import spread
 from chalkreel.sources.csv_files import write_csv_parts
 from chalkreel.sources.exports import next_export
 from chalkreel.sources.inputs import DataDir, Inputs
 
 
 def score_comment_sentiment(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, model: TextModel | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    feed_files: Sequence[str] = (),
+    model: TextModel | None = None,
 ) -> DataFrame:
-    """Give every incoming comment a sentiment from 1 to 5, and write the feed with those scores as CSV."""
-    inputs = Inputs(spark, data_dir)
-    classifier = model or SentimentModel.fit(inputs.table("video_comments"))
+    """Give every incoming comment a sentiment from 1 to 5, and write the feed with those scores as CSV.
+
+    The feed is the CSV files or folders in ``feed_files``, or else the ``comment_feed`` of the data folders.
+    """
+    inputs = Inputs(spark, data_dir, csv_files={"comment_feed": feed_files})
+    classifier = model or SentimentModel.fit(spread(inputs.table("video_comments")))
     scored = score_sentiment(inputs.table("comment_feed").distinct(), "text", classifier)
     written = write_csv_parts(scored, next_export(spark, output_dir, "comment_feed.csv"))
     return written.select("row_no", "id", "label", "sentiment_score")
@@ -26,6 +37,6 @@ def score_comment_sentiment(
 def label_comment_stars(spark: SparkSession, data_dir: DataDir, *, model: TextModel | None = None) -> DataFrame:
     """Rate every incoming comment from one to five stars, by as much of its text as a star model takes."""
     inputs = Inputs(spark, data_dir)
-    classifier = model or SentimentModel.fit(inputs.table("video_comments"))
+    classifier = model or SentimentModel.fit(spread(inputs.table("video_comments")))
     comments = inputs.table("comment_feed").select("row_no", "id", "text").distinct()
     return label_sentiment(comments, "text", classifier).drop("text")

@@ -1,4 +1,4 @@
--- Each channel with each continent group that it comes from.
+-- Each linked local subject, typed or not, with each continent group that it comes from.
 WITH kb AS (FROM {{short_triples}} WHERE graph = 'kb' AND link IS NOT NULL),
 citizens AS (SELECT s, link FROM kb WHERE p = 'P27'),
 creators AS (SELECT s, link FROM kb WHERE p IN ('P175', 'P371', 'P170')),
@@ -13,7 +13,11 @@ countries AS (
     WHERE s NOT IN (SELECT s FROM creators) OR s IN (SELECT s FROM creators WHERE link NOT IN (SELECT s FROM citizens))
 )
 SELECT DISTINCT channel, continent_group
-FROM {{channel_entities}}
+FROM (
+    SELECT s AS channel, link AS entity
+    FROM {{short_triples}}
+    WHERE graph = 'local' AND p = 'owl#sameAs' AND starts_with(link, 'http://kb.example/entity/')
+)
 JOIN countries USING (entity)
 JOIN kb ON kb.s = country AND kb.p = 'P30'
 JOIN (

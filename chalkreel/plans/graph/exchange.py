@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.operators.merging import rows_not_in
+from chalkreel.operators.sizing import spread
 from chalkreel.operators.triples import Graph, catalog_to_triples, comments_to_triples
 from chalkreel.parallel import run_together
 from chalkreel.scratch import checkpoint
@@ -21,7 +22,8 @@ from chalkreel.vocabulary import LOCAL_GRAPH, Namespaces
 
 def export_comment_graph(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Export all comments as N-Triples under ``comments.nt``, and return the triples as read back."""
-    triples = comments_to_triples(Inputs(spark, data_dir).table("video_comments"), Namespaces.from_settings(spark.conf))
+    comments = spread(Inputs(spark, data_dir).table("video_comments"))
+    triples = comments_to_triples(comments, Namespaces.from_settings(spark.conf))
     return write_rdf(triples, next_export(spark, output_dir, "comments.nt")).drop("o_lang")
 
 

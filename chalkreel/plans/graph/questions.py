@@ -43,7 +43,9 @@ def linked_predicates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return linked_data.linked_predicates(_graph(spark, data_dir))
 
 
-def linked_labels(spark: SparkSession, data_dir: DataDir, *, preview: bool = False, preview_rows: int = 50) -> DataFrame:
+def linked_labels(
+    spark: SparkSession, data_dir: DataDir, *, preview: bool = False, preview_rows: int = 50
+) -> DataFrame:
     """Show the knowledge base's English label and description of each linked channel, or a preview of them."""
     labels = linked_data.linked_labels(_graph(spark, data_dir))
     return labels.orderBy(*labels.columns).limit(preview_rows) if preview else labels

@@ -1,5 +1,9 @@
+WITH audiences AS (
+    SELECT s AS channel, max(number) AS subscribers
+    FROM {{typed_facts}}
+    WHERE class = 'channel' AND p = 'P3744' AND number IS NOT NULL
+    GROUP BY s
+)
 SELECT continent_group, count(*) AS num_channels, sum(subscribers)::BIGINT AS total_subscribers
-FROM {{channel_continents}}
-JOIN (SELECT s AS channel, max(number) AS subscribers FROM {{typed_facts}} WHERE p = 'P3744' GROUP BY s) USING (channel)
-WHERE subscribers IS NOT NULL
+FROM {{channel_continents}} JOIN audiences USING (channel)
 GROUP BY continent_group

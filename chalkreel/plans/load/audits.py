@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkreel.operators import cleaning
 from chalkreel.operators.constraints import Check, ForeignKey, NotStored, Rule, Unique, check_constraints
@@ -30,19 +31,19 @@ def check_staged_constraints(spark: SparkSession, data_dir: DataDir, *, output_d
         "video_category_id AS id_category",
         "record",
     )
-    feed = inputs.table("comment_feed").distinct()
-    comments = feed.selectExpr("row_no AS source_id", "0 AS pos", "id", "sentiment_score", "id_video", "struct(*) AS record")
+    feed = inputs.table("comment_feed").distinct().withColumn("record", F.struct("*"))
+    comments = feed.selectExpr("row_no AS source_id", "0 AS pos", "id", "sentiment_score", "id_video", "record")
     comment_rules = [
         Check("null_id", "id IS NULL"),
         Check("null_sentiment", "sentiment_score IS NULL"),
         Check("null_video", "id_video IS NULL"),
         ForeignKey("unknown_video", "id_video", stored_videos),
     ]
-    offenders = _offenders(
-        "videos", videos, video_rules(inputs.table("channels"), inputs.table("categories")), stored_videos
-    ).unionByName(_offenders("comments", comments, comment_rules, inputs.table("video_comments")))
+    parents = inputs.table("channels"), inputs.table("categories")
+    bad_videos = _offenders("videos", videos, video_rules(*parents), stored_videos)
+    bad_comments = _offenders("comments", comments, comment_rules, inputs.table("video_comments"))
     with Warehouse(spark, output_dir).transaction() as changes:
-        written = changes.replace("constraint_violations", offenders)
+        written = changes.replace("constraint_violations", bad_videos.unionByName(bad_comments))
     return written.selectExpr("source", *ARRIVAL_ORDER, "explode(broken_rules) AS rule", "id")
 
 

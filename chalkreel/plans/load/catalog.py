@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.operators import intake
@@ -13,8 +13,8 @@ from chalkreel.operators.merging import new_rows, upsert_with_outcome
 from chalkreel.parallel import run_together
 from chalkreel.reporting import log_report
 from chalkreel.schemas import TABLES
-from chalkreel.scratch import checkpoint
-from chalkreel.sources.inputs import DataDir, Inputs
+from chalkreel.scratch import scratch_table
+from chalkreel.sources.inputs import Inputs
 from chalkreel.sources.quarantine import quarantine
 from chalkreel.sources.staged import staged_entries
 from chalkreel.sources.warehouse import Transaction, Warehouse
@@ -26,15 +26,15 @@ LOAD_REPORTS = "load_reports"
 
 
 class Catalog:
-    """The tables in ``output_dir``. One that is not there yet starts from its namesake in ``data_dir``.
+    """The tables in ``output_dir``. One that is not there yet starts from its namesake among the ``inputs``.
 
     If that is absent too, the table starts empty with ``create_tables``, and is an error without.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: DataDir, output_dir: str | None, create_tables: bool = False):
-        self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
-        self.warehouse = Warehouse(spark, output_dir)
+    def __init__(self, inputs: Inputs, output_dir: str | None, create_tables: bool = False):
+        self.spark = inputs.spark
+        self.inputs = inputs
+        self.warehouse = Warehouse(inputs.spark, output_dir)
         self._create_tables = create_tables
 
     def stored(self, table: str) -> DataFrame:
@@ -56,7 +56,7 @@ class Catalog:
 
         Returns the table afterwards, with each row's ``outcome`` if it is upserted and else with ``is_new``.
         """
-        stored, screened = self.stored(table), checkpoint(screened)
+        stored, screened = self.stored(table), scratch_table(screened)
         overwrite = table in UPSERTED_TABLES
         merge = self._upsert if overwrite else self._insert
         labels = [F.lit(load_id or uuid.uuid4().hex).alias("load_id"), F.lit(table).alias("table_name")]

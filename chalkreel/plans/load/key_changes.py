@@ -12,7 +12,7 @@ from chalkreel.operators.key_changes import ENTITY_OF_TABLE, RELATIONS
 from chalkreel.parallel import run_together
 from chalkreel.plans.load.catalog import Catalog
 from chalkreel.schemas import CATALOG_TABLES
-from chalkreel.sources.inputs import DataDir
+from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.quarantine import quarantine
 from chalkreel.sources.staged import staged_records
 
@@ -27,7 +27,7 @@ def propagate_key_changes(spark: SparkSession, data_dir: DataDir, *, output_dir:
     ``rejected_key_changes``. Applying a change twice could differ from applying it once, so the commit also
     records the files used, and later runs skip them. The result has one row per surviving row of any table.
     """
-    catalog = Catalog(spark, data_dir, output_dir)
+    catalog = Catalog(Inputs(spark, data_dir), output_dir)
     warehouse = catalog.warehouse
     files = catalog.inputs.table("staged_files").where("kind = 'key_changes'")
     files = files.withColumn("digest", F.expr("sha2(to_json(struct(file_name, landed_at, content)), 256)"))
@@ -41,8 +41,9 @@ def propagate_key_changes(spark: SparkSession, data_dir: DataDir, *, output_dir:
 
 def _apply(catalog: Catalog, files: DataFrame) -> None:
     tables = {table: catalog.stored(table) for table in CATALOG_TABLES}
+    requested = staged_records(files, "key_changes")
     with catalog.warehouse.transaction() as changes:
-        judged = changes.replace(_LAST_CHANGES, key_changes.judge_key_changes(staged_records(files, "key_changes"), tables))
+        judged = changes.replace(_LAST_CHANGES, key_changes.judge_key_changes(requested, tables))
         changed = key_changes.propagate_key_changes(tables, judged)
         run_together(
             catalog.spark,
@@ -55,7 +56,7 @@ def _apply(catalog: Catalog, files: DataFrame) -> None:
 
 
 def _surviving_rows(table: str, rows: DataFrame, judged: DataFrame) -> DataFrame:
-    """Each row's ids before and after, its references, and whether its own change was refused."""
+    """Each row's ids before and after, its foreign keys, and whether its own change was refused."""
     if table in ENTITY_OF_TABLE:
         own = judged.where(F.col("entity") == ENTITY_OF_TABLE[table])
         rows = rows.join(own.selectExpr("nvl2(refusal, old_id, new_id) AS id", "old_id", "refusal"), "id", "left")

@@ -6,21 +6,23 @@ the same input again leaves the table as it is, so a job that stopped can simply
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.plans.load.catalog import Catalog
-from chalkreel.sources.inputs import DataDir
+from chalkreel.sources.inputs import DataDir, Inputs
 
 
 def load_categories(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Upsert the staged categories; the last record of an id wins."""
-    return _load(Catalog(spark, data_dir, output_dir), "categories")
+    return _load(Catalog(Inputs(spark, data_dir), output_dir), "categories")
 
 
 def load_channels(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """Validate the staged channels and upsert them; the last accepted entry of an id wins."""
-    return _load(Catalog(spark, data_dir, output_dir), "channels")
+    return _load(Catalog(Inputs(spark, data_dir), output_dir), "channels")
 
 
 def load_videos(
@@ -31,7 +33,7 @@ def load_videos(
     fallback_time: Moment = DEFAULT_FALLBACK_TIME,
 ) -> DataFrame:
     """Clean and validate the staged videos and insert the new ones, each from its first accepted record."""
-    return _load(Catalog(spark, data_dir, output_dir), "videos", fallback_time)
+    return _load(Catalog(Inputs(spark, data_dir), output_dir), "videos", fallback_time)
 
 
 def load_comments(
@@ -39,10 +41,15 @@ def load_comments(
     data_dir: DataDir,
     *,
     output_dir: str | None = None,
+    feed_files: Sequence[str] = (),
     fallback_date: Moment = DEFAULT_FALLBACK_TIME,
 ) -> DataFrame:
-    """Clean and validate the comment feed, CSV or Parquet, and insert each new comment from its first good row."""
-    return _load(Catalog(spark, data_dir, output_dir), "video_comments", fallback_date)
+    """Clean and validate the comment feed and insert the new comments, each from its first accepted row.
+
+    The feed is the CSV files or folders in ``feed_files``, or else the ``comment_feed`` of the data folders.
+    """
+    inputs = Inputs(spark, data_dir, csv_files={"comment_feed": feed_files})
+    return _load(Catalog(inputs, output_dir), "video_comments", fallback_date)
 
 
 def _load(catalog: Catalog, table: str, fallback_time: Moment = DEFAULT_FALLBACK_TIME) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.parallel import run_together
-from chalkreel.plans.documents.publishing import DOCUMENT_TABLES, build_documents, publish_documents
+from chalkreel.plans.documents.publishing import DOCUMENT_TABLES, publish_tables
 from chalkreel.plans.load.catalog import LOAD_REPORTS, Catalog
 from chalkreel.schemas import CATALOG_TABLES
-from chalkreel.sources.inputs import DataDir
+from chalkreel.sources.inputs import DataDir, Inputs
+from chalkreel.sources.warehouse import Transaction
 
 _PROGRESS = "full_import"
 _IMPORT_REPORT = "import_report"
@@ -32,39 +35,59 @@ def full_import(
     that fails halts the later ones. A run on the same ``output_dir`` resumes an unfinished import after its last
     committed stage, and otherwise starts a new one.
     """
-    catalog = Catalog(spark, data_dir, output_dir, create_tables=True)
-    warehouse = catalog.warehouse
-    stages = [*CATALOG_TABLES, "documents", "report"]
-    progress = warehouse.note(_PROGRESS)
-    if progress is None or progress["done"] == stages:
-        progress = {"load_id": uuid.uuid4().hex, "done": []}
-
-    for stage in stages[len(progress["done"]) :]:
-        with warehouse.transaction() as changes:
-            if stage in CATALOG_TABLES:
-                catalog.load(changes, stage, catalog.screen(stage, fallback_time), progress["load_id"])
-            elif stage == "documents":
-                batches = {table: build_documents(table, catalog.stored(table), catalog.inputs) for table in DOCUMENT_TABLES}
-                run_together(spark, [partial(publish_documents, changes, *batch) for batch in batches.items()])
-            else:
-                _require_documents(changes.replace(_IMPORT_REPORT, _import_report(catalog, progress["load_id"])))
-            progress = changes.notes[_PROGRESS] = {**progress, "done": [*progress["done"], stage]}
-    return warehouse.read(_IMPORT_REPORT)
-
-
-def _import_report(catalog: Catalog, load_id: str) -> DataFrame:
-    """The load reports of one import, with the rows and documents that each table now has."""
-    warehouse = catalog.warehouse
-    counted = [(table, table, "1 AS row", "int(NULL) AS document") for table in CATALOG_TABLES]
-    counted += [(name, table, "0 AS row", "1 AS document") for table, name in DOCUMENT_TABLES.items()]
-    marks = (warehouse.read(name).selectExpr(f"'{table}' AS table_name", *ones) for name, table, *ones in counted)
-    sizes = reduce(DataFrame.union, marks).groupBy("table_name").agg(F.sum("row").alias("total"), F.count("document").alias("documents"))
-    reports = warehouse.read(LOAD_REPORTS).where(F.col("load_id") == load_id).join(sizes, "table_name", "left").fillna(0)
-    documents = F.when(F.col("table_name").isin(*DOCUMENT_TABLES), F.col("documents")).alias("documents")
-    return reports.select("table_name", "n_read", "rejected", "inserted", "repeated", "total", "success_rate", documents)
-
-
-def _require_documents(report: DataFrame) -> None:
-    """Documents may outnumber rows, since those of deleted rows stay, but no row may lack one."""
-    if short := report.where("documents < total").first():
-        raise RuntimeError(f"{short.table_name} has {short.total} rows but only {short.documents} documents.")
+    catalog = Catalog(Inputs(spark, data_dir), output_dir, create_tables=True)
+    unfinished = catalog.warehouse.note(_PROGRESS)
+    load_id, done = (unfinished["load_id"], unfinished["stages_done"]) if unfinished else (uuid.uuid4().hex, 0)
+
+    run = _Import(catalog, load_id, fallback_time)
+    stages = [
+        partial(run.load, ["categories", "channels"]),
+        partial(run.load, ["videos"]),
+        partial(run.load, ["video_comments"]),
+        run.publish,
+        run.reconcile,
+    ]
+    for number, stage in enumerate(stages[done:], start=done + 1):
+        with catalog.warehouse.transaction() as changes:
+            stage(changes)
+            changes.notes[_PROGRESS] = {"load_id": load_id, "stages_done": number} if number < len(stages) else None
+    return catalog.warehouse.read(_IMPORT_REPORT)
+
+
+@dataclass(frozen=True)
+class _Import:
+    """The stages of one import."""
+
+    catalog: Catalog
+    load_id: str
+    fallback_time: Moment
+
+    def load(self, tables: Sequence[str], changes: Transaction) -> None:
+        def load_table(table: str) -> None:
+            self.catalog.load(changes, table, self.catalog.screen(table, self.fallback_time), self.load_id)
+
+        run_together(self.catalog.spark, [partial(load_table, table) for table in tables])
+
+    def publish(self, changes: Transaction) -> None:
+        publish_tables(changes, {table: self.catalog.stored(table) for table in DOCUMENT_TABLES}, self.catalog.inputs)
+
+    def reconcile(self, changes: Transaction) -> None:
+        """Documents may outnumber rows, since those of deleted rows stay, but no table may have fewer."""
+        loads = self.catalog.warehouse.read(LOAD_REPORTS).where(F.col("load_id") == self.load_id)
+        counts = loads.join(self._sizes(), "table_name", "left").fillna(0)
+        documents = F.when(F.col("table_name").isin(*DOCUMENT_TABLES), F.col("documents")).alias("documents")
+        columns = ["table_name", "n_read", "rejected", "inserted", "repeated", "total", "success_rate", documents]
+        report = changes.replace(_IMPORT_REPORT, counts.select(*columns))
+        if short := report.where("documents < total").first():
+            raise RuntimeError(f"{short.table_name} has {short.total} rows but only {short.documents} documents.")
+
+    def _sizes(self) -> DataFrame:
+        """The rows and documents that each table now has, counted in the written files."""
+        sources = [(table, table, False) for table in CATALOG_TABLES]
+        sources += [(table, documents, True) for table, documents in DOCUMENT_TABLES.items()]
+        labelled = (
+            self.catalog.warehouse.read(source).selectExpr(f"'{table}' AS table_name", f"{is_document} AS is_document")
+            for table, source, is_document in sources
+        )
+        counts = [F.expr("count_if(NOT is_document) AS total"), F.expr("count_if(is_document) AS documents")]
+        return reduce(DataFrame.union, labelled).groupBy("table_name").agg(*counts)

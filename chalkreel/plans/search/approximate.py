@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.operators.unit_vectors import with_unit_vectors
-from chalkreel.operators.vector_index import Quantizer, VectorIndex, nearest_peers
+from chalkreel.operators.vector_index import Quantizer, VectorIndex, measure_budget, nearest_peers
 from chalkreel.parallel import run_together
 from chalkreel.plans.documents.searchable import Searchable
 from chalkreel.plans.search.meaning import comment_queries
@@ -36,10 +36,11 @@ def approx_similar_comments(
     The index is built if it is absent, and reused until ``rebuild`` is asked for.
     """
     data, warehouse = Searchable(spark, data_dir), Warehouse(spark, output_dir)
+    reuse = warehouse.has(_ENTRIES) and not rebuild
     index, queries = run_together(
         spark,
         [
-            lambda: _read_index(warehouse) if warehouse.has(_ENTRIES) and not rebuild else _build_index(data, warehouse, k),
+            lambda: _read_index(warehouse) if reuse else _build_index(data, warehouse, k),
             lambda: checkpoint(with_unit_vectors(comment_queries(data).drop("id_video"))),
         ],
     )
@@ -77,7 +78,7 @@ def _build_index(data: Searchable, warehouse: Warehouse, k: int) -> VectorIndex
             [
                 lambda: changes.replace(_ENTRIES, entries.hint("rebalance", "cell").sortWithinPartitions("cell")),
                 lambda: changes.replace(_CODEBOOKS, data.spark.createDataFrame(quantizer.to_table())),
-                lambda: VectorIndex(quantizer, entries).calibrate(k),
+                lambda: measure_budget(VectorIndex(quantizer, entries), count, k),
             ],
         )
     return VectorIndex(quantizer, written)

@@ -15,6 +15,7 @@ from chalkreel.operators import intake, term_index
 from chalkreel.operators.keyword_search import idf
 from chalkreel.operators.merging import rows_not_in
 from chalkreel.operators.ranking import first_per_key
+from chalkreel.operators.sizing import spread
 from chalkreel.operators.term_index import SEARCHABLE_COLUMNS, StoredIndex
 from chalkreel.parallel import run_together
 from chalkreel.scratch import checkpoint
@@ -30,7 +31,8 @@ def build_term_index(spark: SparkSession, data_dir: DataDir, *, output_dir: str
     """Index all searchable text, and return the statistics of every term in every field."""
     inputs = Inputs(spark, data_dir)
     with Warehouse(spark, output_dir).transaction() as changes:
-        indexes = run_together(spark, [partial(_build, changes, table, inputs.table(table)) for table in SEARCHABLE_COLUMNS])
+        builds = [partial(_build, changes, table, inputs.table(table)) for table in SEARCHABLE_COLUMNS]
+        indexes = run_together(spark, builds)
     return reduce(DataFrame.union, (index.statistics() for index in indexes))
 
 
@@ -63,7 +65,7 @@ def refresh_term_statistics(spark: SparkSession, data_dir: DataDir, *, output_di
 
 
 def _build(changes: Transaction, table: str, rows: DataFrame) -> StoredIndex:
-    postings = changes.replace(f"{table}_postings", _sorted_postings(rows, table))
+    postings = changes.replace(f"{table}_postings", _sorted_postings(spread(rows), table))
     writes = [
         partial(changes.replace, f"{table}_term_stats", term_index.term_statistics(postings)),
         partial(changes.replace, f"{table}_field_stats", term_index.field_statistics(postings)),
@@ -94,4 +96,4 @@ def _add_comments(changes: Transaction, comments: DataFrame) -> None:
 
 
 def _sorted_postings(rows: DataFrame, table: str) -> DataFrame:
-    return term_index.build_postings(rows, table).sortWithinPartitions("field", "term")
+    return term_index.build_postings(rows, table).sortWithinPartitions("term")

@@ -26,7 +26,8 @@ def similar_videos_in_channel(spark: SparkSession, data_dir: DataDir, *, k: int
     """Find for each requested video those of its channel with the most similar title and topic, itself included."""
     data = Searchable(spark, data_dir)
     requests = data.requests("video", "anchor_id")
-    hits = keyword_search.similar_videos_in_channel(data.corpus("videos", TITLE_BOOSTS), _videos_of(data, requests), k=k)
+    anchors = _videos_of(data, requests)
+    hits = keyword_search.similar_videos_in_channel(data.corpus("videos", TITLE_BOOSTS), anchors, k=k)
     marked = described_hits(hits, data, "videos").join(requests, "request_id")
     return marked.selectExpr("* EXCEPT (anchor_id)", "id = anchor_id AS is_anchor")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +26,13 @@ class Inputs:
     Within a folder, table ``NAME`` is the first there is of: a warehouse table that an earlier job wrote,
     ``NAME.parquet``, and ``NAME.csv``. The last two may each be a file or a folder. ``staged_files`` may also
     be the files themselves, under ``staged/KIND``. So the output folder of one job is a data folder for the next.
+
+    ``csv_files`` names, per table, CSV files or folders to read instead.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: DataDir):
+    def __init__(self, spark: SparkSession, data_dir: DataDir, csv_files: Mapping[str, Sequence[str]] | None = None):
         self.spark = spark
+        self._csv_files = csv_files or {}
         roots = list(data_dir) if isinstance(data_dir, (list, tuple)) else [data_dir]
         self._places = [(Folder(spark, root), Warehouse(spark, root)) for root in roots]
 
@@ -58,6 +61,8 @@ class Inputs:
         raise self._missing(f"{name}.parquet")
 
     def _reader(self, name: str) -> Callable[[], DataFrame] | None:
+        if paths := self._csv_files.get(name):
+            return lambda: read_csv_table(self.spark, paths, TABLES[name])
         for folder, warehouse in self._places:
             if warehouse.has(name):
                 return lambda: warehouse.read(name).select(*TABLES.get(name, ["*"]))

@@ -15,31 +15,20 @@ from chalkreel.functions.json_values import with_parsed_json
 
 def unpack_records(files: DataFrame, schema: str | None = None) -> DataFrame:
     """The elements of each file's array; a lone object counts as one record."""
-    lone_object = r"CASE WHEN content RLIKE r'\A\s*\{' THEN array(json_object) END"
-    records = with_parsed_json(files, "content").selectExpr(
-        *_file_columns(files),
-        "is_json AS readable",
-        f"posexplode_outer(CASE WHEN is_json THEN coalesce(json_array, {lone_object}) END) AS (pos, record)",
-    )
-    return _with_fields(records, schema)
+    elements = r"if(content RLIKE r'\A\s*\{', array(json_object), json_array)"
+    return _one_row_per_record(with_parsed_json(files, "content"), elements, "pos, record", schema)
 
 
 def unpack_keyed_records(files: DataFrame, schema: str | None = None) -> DataFrame:
     """The entries of each file's object in the order written, each with its ``key``. A record may be null."""
-    records = with_parsed_json(files, "content", "map<string, variant>").selectExpr(
-        *_file_columns(files),
-        "is_json AND json_object IS NOT NULL AS readable",
-        "posexplode_outer(CASE WHEN is_json THEN json_object END) AS (pos, key, record)",
-    )
-    return _with_fields(records, schema)
+    parsed = with_parsed_json(files, "content", "map<string, variant>")
+    return _one_row_per_record(parsed, "json_object", "pos, key, record", schema)
 
 
 def unpack_id_lists(files: DataFrame) -> DataFrame:
     """The ``pos`` and ``id`` of every element of each readable file's array, nulls and repeats included."""
-    elements = with_parsed_json(files, "content").selectExpr(
-        *_file_columns(files), "posexplode(CASE WHEN is_json THEN json_array END) AS (pos, id)"
-    )
-    return elements.withColumn("id", F.col("id").cast("string"))
+    elements = _one_row_per_record(with_parsed_json(files, "content"), "json_array", "pos, id", None)
+    return elements.where("readable").drop("readable").withColumn("id", F.col("id").cast("string"))
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -73,13 +62,12 @@ def write_json_records(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
-def _file_columns(files: DataFrame) -> list[str]:
-    return [column for column in files.columns if column != "content"]
-
-
-def _with_fields(records: DataFrame, schema: str | None) -> DataFrame:
-    """Drop the placeholder rows of empty files and add the declared fields; one of another type becomes null."""
+def _one_row_per_record(parsed: DataFrame, elements: str, names: str, schema: str | None) -> DataFrame:
+    """Explode the SQL ``elements`` of each parsed file and add the declared fields; one of another type is null."""
+    kept = parsed.drop("content", "is_json", "json_array", "json_object").columns
+    # Nothing after the explode may refer to a whole file, or Spark would copy the file into each of its records.
+    files = parsed.selectExpr(*kept, f"CASE WHEN is_json THEN {elements} END AS elements")
+    files = files.withColumn("readable", F.isnotnull("elements"))
+    records = files.selectExpr(*kept, "readable", f"posexplode_outer(elements) AS ({names})")
     records = records.where("pos IS NOT NULL OR NOT readable")
-    if schema is None:
-        return records
-    return records.selectExpr("*", f"inline(array(try_cast(record AS struct<{schema}>)))")
+    return records.selectExpr("*", f"inline(array(try_cast(record AS struct<{schema}>)))") if schema else records

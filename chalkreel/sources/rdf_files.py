@@ -16,8 +16,9 @@ _LINE = (
     r'(?s)\A\s*<([^>]*)>\s*<([^>]*)>\s*(?=(.))(?:<([^>]*)>|"((?:[^"\\]++|\\.)*+)"'
     r"(?:\^\^<([^>]*)>|@([A-Za-z]+(?:-[A-Za-z0-9]+)*))?)\s*\.\s*(?:#.*)?\z"
 )
-# No line holds a line feed, so one match can hand over all parts with line feeds between them.
-_LINE_PARTS = "$1\n$2\n$3\n$4$5\n$6\n$7"
+# No line holds a line feed, so one match can hand over all parts with line feeds between them: the object's
+# opening character, then subject, predicate, object, datatype and language.
+_LINE_PARTS = "$3\n$1\n$2\n$4$5\n$6\n$7"
 
 
 def write_rdf(triples: DataFrame, path: str) -> DataFrame:
@@ -32,14 +33,11 @@ def write_rdf(triples: DataFrame, path: str) -> DataFrame:
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     """The triples of N-Triples files. A malformed line fails the job rather than vanish from the graph."""
     lines = spark.read.text(path).where(r"NOT value RLIKE r'\A\s*(#|\z)'")
-    split = F.split(F.regexp_replace("value", _LINE, _LINE_PARTS), "\n")
-    # Generators compute the parts once per line, and the terms once per part.
-    parts = lines.select("value", F.explode(F.array(split)).alias("parts"))
-    s, p, opening, o, datatype, language = (F.get("parts", index) for index in range(6))
-    terms = [unescape(s), unescape(p), unescape(o), opening == "<", non_empty(unescape(datatype)), non_empty(language)]
-    triple = F.struct(*(term.alias(name) for term, name in zip(terms, TRIPLE_COLUMNS)))
-    well_formed = "assert_true(s IS NOT NULL AND p IS NOT NULL AND o IS NOT NULL, 'Not a triple: ' || value) IS NULL"
-    return parts.select("value", F.inline(F.array(triple))).where(well_formed).drop("value")
+    parts = lines.withColumn("parts", F.split(F.regexp_replace("value", _LINE, _LINE_PARTS), "\n"))
+    malformed = F.expr("raise_error('Not a triple: ' || value)")
+    s, p, o, datatype = (F.coalesce(unescape(F.get("parts", index)), malformed) for index in (1, 2, 3, 4))
+    is_iri, language = F.expr("parts[0] = '<'"), F.get("parts", 5)
+    return parts.select(s, p, o, is_iri, non_empty(datatype), non_empty(language)).toDF(*TRIPLE_COLUMNS)
 
 
 def read_turtle(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chalkreel.functions.rdf_terms import FORBIDDEN_IN_IRI, LITERAL_ESCAPES
 
@@ -34,19 +35,16 @@ _TOKEN = re.compile(
 )
 _ESCAPE = re.compile(rf"{_NUMERIC_ESCAPE}|\\.")
 
-_TRIPLE = pa.struct(
-    [(name, pa.bool_() if name == "o_is_iri" else pa.string())
-     for name in ("s", "p", "o", "o_is_iri", "o_datatype", "o_lang", "error")]
-)
-_TRIPLE_DDL = "s string, p string, o string, o_is_iri boolean, o_datatype string, o_lang string, error string"
+_COLUMNS = ("s", "p", "o", "o_is_iri", "o_datatype", "o_lang", "error")
+_TRIPLES = pa.list_(pa.struct({name: pa.bool_() if name == "o_is_iri" else pa.string() for name in _COLUMNS}))
 
 
 def unpack_turtle(files: DataFrame) -> DataFrame:
     """One row per triple in column ``content``. An invalid file yields one row that holds only its ``error``."""
 
-    @F.arrow_udf(f"array<struct<{_TRIPLE_DDL}>>")
+    @F.arrow_udf(from_arrow_type(_TRIPLES))
     def parse_turtle(contents: pa.Array) -> pa.Array:
-        parsed = [pa.array([_triples_or_error(content.as_py())], pa.list_(_TRIPLE)) for content in contents]
+        parsed = [pa.array([_triples_or_error(content.as_py())], _TRIPLES) for content in contents]
         return pa.concat_arrays(parsed)
 
     kept = [column for column in files.columns if column != "content"]

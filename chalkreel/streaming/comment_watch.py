@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from chalkreel.operators import intake
 from chalkreel.operators.engagement import HIGHEST_NEGATIVE_SCORE, with_channel_id
-from chalkreel.operators.merging import rows_in
+from chalkreel.operators.merging import narrowed, rows_in
 from chalkreel.operators.ranking import first_per_key
 from chalkreel.parallel import run_together
-from chalkreel.scratch import checkpoint
+from chalkreel.scratch import checkpoint, scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.warehouse import Transaction, Warehouse
 from chalkreel.streaming.runner import run_stream
@@ -37,19 +37,18 @@ def stream_daily_sentiment(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
 
     def merge(feed: DataFrame, changes: Transaction) -> None:
-        offered = _contributions(feed, inputs.table("videos"))
-        counted = warehouse.read("counted_comments", or_empty=offered.schema)
+        offered = scratch_table(_contributions(feed, inputs.table("videos")))
+        counted = narrowed(warehouse.read("counted_comments", or_empty=offered.schema), offered, ["id"])
         compared = offered.join(counted.selectExpr("id", "row_no AS counted_row", "adds AS takes_back"), "id", "left")
-        winners = checkpoint(compared.where("counted_row IS NULL OR row_no < counted_row"))
-        taken_back = winners.where("takes_back IS NOT NULL").select("takes_back.*")
-        moves = winners.select("adds.*").union(taken_back.select(*_DAY, *(-F.col(name) for name in _DAILY_SUMS)))
-        before = rows_in(warehouse.read("daily_sentiment", or_empty=_DAILY_SCHEMA), moves.select(*_DAY).distinct(), _DAY)
-        after = before.union(moves).groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _DAILY_SUMS))
+        winners = compared.where("counted_row IS NULL OR row_no < counted_row")
+        if warehouse.has("counted_comments"):
+            winners = scratch_table(winners)
+        days = _updated_days(warehouse.read("daily_sentiment", or_empty=_DAILY_SCHEMA), winners)
         run_together(
             spark,
             [
                 lambda: changes.upsert("counted_comments", winners.select(*offered.columns), ["id"]),
-                lambda: changes.upsert("daily_sentiment", after, _DAY),
+                lambda: changes.upsert("daily_sentiment", days, _DAY),
             ],
         )
 
@@ -75,9 +74,11 @@ def stream_duplicate_groups(
 
     def merge(feed: DataFrame, changes: Transaction) -> None:
         stored = inputs.table("video_comments")
-        seen = warehouse.read("seen_postings", or_empty="id string, text string").withColumn("seen", F.lit(True))
-        postings = checkpoint(_unstored_postings(feed, stored).join(seen, ["id", "text"], "left"))
-        tallies = checkpoint(_tallies(postings, warehouse.read("text_tallies", or_empty=_TALLY_SCHEMA), stored))
+        offered = scratch_table(_unstored_postings(feed, stored))
+        seen = narrowed(warehouse.read("seen_postings", or_empty="id string, text string"), offered, ["id"])
+        postings = offered.join(seen.withColumn("seen", F.lit(True)), ["id", "text"], "left")
+        earlier = warehouse.read("text_tallies", or_empty=_TALLY_SCHEMA)
+        tallies = checkpoint(_tallies(offered.select("text").distinct(), postings, earlier, stored))
         run_together(
             spark,
             [
@@ -93,7 +94,9 @@ def stream_duplicate_groups(
 
 def _contributions(feed: DataFrame, videos: DataFrame) -> DataFrame:
     """Per comment ``id``: its lowest accepted ``row_no``, and what that row ``adds`` to its day's sums."""
-    accepted = with_channel_id(intake.accepted(intake.screen_comments(feed, videos, fallback_date=None)), videos)
+    accepted = intake.accepted(intake.screen_comments(feed, videos, fallback_date=None))
+    earliest = first_per_key(accepted.drop("text", "like_count"), ["id"], ["source_id"])
+    commented = narrowed(videos, feed.selectExpr("id_video AS id"), ["id"])
     adds = f"""
         struct(
             id_channel,
@@ -103,19 +106,26 @@ def _contributions(feed: DataFrame, videos: DataFrame) -> DataFrame:
             if(date(received_at) > published_at, 1L, 0L) AS n_late,
             bigint(sentiment_score) AS score_sum) AS adds
     """
-    return first_per_key(accepted.selectExpr("id", "source_id AS row_no", adds), ["id"], ["row_no"])
+    return with_channel_id(earliest, commented).selectExpr("id", "source_id AS row_no", adds)
+
+
+def _updated_days(days: DataFrame, winners: DataFrame) -> DataFrame:
+    """The new sums of the days to which ``winners`` add something or from which they take something back."""
+    taken_back = winners.where("takes_back IS NOT NULL").select("takes_back.*")
+    moves = winners.select("adds.*").union(taken_back.select(*_DAY, *(-F.col(name) for name in _DAILY_SUMS)))
+    before = rows_in(days, moves.select(*_DAY).distinct(), _DAY)
+    return before.union(moves).groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _DAILY_SUMS))
 
 
 def _unstored_postings(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Each pair of ``id`` and ``text`` whose id is not stored, with the span of time in which it was received."""
     postings = feed.where("id != ''").groupBy("id", F.expr("coalesce(text, '')").alias("text"))
     spans = postings.agg(F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
-    return spans.join(stored, "id", "left_anti")
+    return spans.join(narrowed(stored, feed, ["id"]), "id", "left_anti")
 
 
-def _tallies(postings: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new tallies of the texts in ``postings``."""
-    texts = postings.select("text").distinct()
+def _tallies(texts: DataFrame, postings: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new tallies of a batch's ``texts``. Their stored copies are counted afresh."""
     parts = (
         postings.selectExpr("text", "if(seen, 0L, 1L) AS n_new", "0L AS n_stored", "first_received", "last_received")
         .unionByName(earlier.join(texts, "text", "left_semi").withColumn("n_stored", F.lit(0)))

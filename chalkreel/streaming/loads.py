@@ -1,4 +1,8 @@
-"""Loading the catalogue's tables continuously, by the same rules as the batch loads."""
+"""Loading the catalogue's tables continuously, by the same rules as the batch loads.
+
+A row that a stream writes also holds the ``source_id`` and ``pos`` that it came from. Those decide whether a record
+that arrives later takes its place.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.operators import intake
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
+from chalkreel.operators.merging import narrowed
 from chalkreel.operators.ranking import first_per_key, last_per_key
 from chalkreel.parallel import run_together
-from chalkreel.plans.load.catalog import Catalog
-from chalkreel.scratch import checkpoint
-from chalkreel.sources.inputs import DataDir
+from chalkreel.plans.load.catalog import UPSERTED_TABLES, Catalog
+from chalkreel.schemas import TABLES
+from chalkreel.scratch import scratch_table
+from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.quarantine import quarantine
 from chalkreel.sources.staged import staged_entries
 from chalkreel.sources.warehouse import Transaction, empty_table
@@ -31,16 +37,16 @@ def stream_load_comments(
     A comment comes from its accepted row with the lowest ``row_no``, and is corrected if that row arrives late.
     Comments that were stored by other means are never touched.
     """
-    catalog = Catalog(spark, data_dir, output_dir)
+    catalog = Catalog(Inputs(spark, data_dir), output_dir)
 
     def merge(feed: DataFrame, changes: Transaction) -> None:
-        screened = checkpoint(intake.screen_comments(feed, catalog.stored("videos"), fallback_date))
-        earliest = first_per_key(intake.accepted(screened).drop("received_at"), ["id"], intake.ARRIVAL_ORDER)
-        _merge(catalog, changes, "video_comments", screened, earliest, "held IS NULL OR source_id < held.source_id")
+        screened = intake.screen_comments(feed, catalog.stored("videos"), fallback_date)
+        _merge(catalog, changes, "video_comments", screened)
 
-    run_stream("load_comments", catalog.inputs.stream("comment_feed", files_per_batch), catalog.warehouse, merge, every)
+    feed = catalog.inputs.stream("comment_feed", files_per_batch)
+    run_stream("load_comments", feed, catalog.warehouse, merge, every)
     streamed = _with_origin(catalog, "video_comments").where("source_id IS NOT NULL")
-    return streamed.selectExpr("id", "source_id AS row_no", "text", "published_at", "like_count", "sentiment_score", "id_video")
+    return streamed.selectExpr("id", "source_id AS row_no", "* EXCEPT (id, source_id, pos)")
 
 
 def stream_upsert_channels(
@@ -52,30 +58,37 @@ def stream_upsert_channels(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the channel table current as channel files land. An older file that lands later overwrites nothing."""
-    catalog = Catalog(spark, data_dir, output_dir)
+    catalog = Catalog(Inputs(spark, data_dir), output_dir)
 
     def merge(files: DataFrame, changes: Transaction) -> None:
-        screened = checkpoint(intake.screen_channels(staged_entries(files, "channels")))
-        latest = last_per_key(intake.accepted(screened), ["id"], intake.ARRIVAL_ORDER)
-        _merge(catalog, changes, "channels", screened, latest, "held.source_id IS NULL OR struct(source_id, pos) > held")
+        _merge(catalog, changes, "channels", intake.screen_channels(staged_entries(files, "channels")))
 
-    run_stream("upsert_channels", catalog.inputs.stream("staged_files", files_per_batch), catalog.warehouse, merge, every)
-    return _with_origin(catalog, "channels").selectExpr("id", "name", "subscriber_count", "banner", "source_id AS source_file")
+    landing = catalog.inputs.stream("staged_files", files_per_batch)
+    run_stream("upsert_channels", landing, catalog.warehouse, merge, every)
+    channels = _with_origin(catalog, "channels")
+    return channels.selectExpr("id", "name", "subscriber_count", "banner", "source_id AS source_file")
 
 
 def _with_origin(catalog: Catalog, table: str) -> DataFrame:
-    """The table with the ``source_id`` and ``pos`` that each row came from; null unless a stream wrote it."""
+    """The table with the ``source_id`` and ``pos`` of each row, which are null unless a stream wrote it."""
     rows = catalog.warehouse.read(table) if catalog.warehouse.has(table) else catalog.stored(table)
     return rows.unionByName(empty_table(catalog.spark, "source_id bigint, pos int"), allowMissingColumns=True)
 
 
-def _merge(catalog: Catalog, changes: Transaction, table: str, screened: DataFrame, offered: DataFrame, wins: str) -> None:
-    """Upsert the ``offered`` rows for which SQL ``wins`` holds; in it, ``held`` is the stored row's origin."""
-    origins = _with_origin(catalog, table).selectExpr("id", "struct(source_id, pos) AS held")
+def _merge(catalog: Catalog, changes: Transaction, table: str, screened: DataFrame) -> None:
+    """Upsert the accepted records that win over what the table holds, and quarantine the rejected ones."""
+    screened = scratch_table(screened)
+    accepted = intake.accepted(screened).select(*TABLES[table], *intake.ARRIVAL_ORDER)
+    held = narrowed(_with_origin(catalog, table), accepted, ["id"]).selectExpr("id", "struct(source_id, pos) AS held")
+    if table in UPSERTED_TABLES:
+        choose, wins = last_per_key, "held.source_id IS NULL OR struct(source_id, pos) > held"
+    else:
+        choose, wins = first_per_key, "held IS NULL OR source_id < held.source_id"
+    winners = choose(accepted, ["id"], intake.ARRIVAL_ORDER).join(held, "id", "left").where(wins).drop("held")
 
     def write_winners() -> None:
         if not catalog.warehouse.has(table):
             changes.append(table, catalog.stored(table))
-        changes.upsert(table, offered.join(origins, "id", "left").where(wins).drop("held"), ["id"])
+        changes.upsert(table, winners, ["id"])
 
     run_together(catalog.spark, [write_winners, lambda: quarantine(changes, table, intake.rejected(screened))])

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.operators.extraction import video_counts
+from chalkreel.operators.merging import narrowed
 from chalkreel.parallel import run_together
-from chalkreel.scratch import checkpoint
-from chalkreel.sources.api_pages import parsed_pages
+from chalkreel.scratch import scratch_table
+from chalkreel.sources.api_pages import SAVING_ORDER, parsed_pages
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.quarantine import quarantine
 from chalkreel.sources.warehouse import Transaction, Warehouse
 from chalkreel.streaming.runner import run_stream
 
 _FETCH = ["video_id", "fetched_at"]
+_FETCH_SCHEMA = "video_id string, fetched_at timestamp_ntz"
 
 # Observations order by their first two fields.
-_OBSERVATION = "struct<fetched_at timestamp_ntz, page_id bigint, view_count bigint, like_count bigint, comment_count bigint>"
-_STATISTICS_SCHEMA = f"video_id string, earliest {_OBSERVATION}, latest {_OBSERVATION}, n_fetches bigint"
+_OBSERVATION = "fetched_at timestamp_ntz, page_id bigint, view_count bigint, like_count bigint, comment_count bigint"
+_STATISTICS_SCHEMA = f"video_id string, first struct<{_OBSERVATION}>, last struct<{_OBSERVATION}>, n_fetches bigint"
 
 
 def stream_video_statistics(
@@ -38,38 +40,43 @@ def stream_video_statistics(
 
     def merge(pages: DataFrame, changes: Transaction) -> None:
         parsed = parsed_pages(pages, "videos")
-        known = warehouse.read("video_fetches", or_empty="video_id string, fetched_at timestamp_ntz")
-        fetches = checkpoint(_fetches(parsed).join(known.withColumn("known", F.lit(True)), _FETCH, "left"))
+        fetches = scratch_table(_fetches(parsed))
+        known = narrowed(warehouse.read("video_fetches", or_empty=_FETCH_SCHEMA), fetches, _FETCH)
+        marked = fetches.join(known.withColumn("known", F.lit(True)), _FETCH, "left")
         earlier = warehouse.read("video_statistics", or_empty=_STATISTICS_SCHEMA)
-        statistics = (
-            fetches.selectExpr("video_id", "earliest", "latest", "if(known, 0L, 1L) AS n_fetches")
-            .union(earlier.join(fetches.select("video_id").distinct(), "video_id", "left_semi"))
-            .groupBy("video_id")
-            .agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"), F.sum("n_fetches").alias("n_fetches"))
-        )
+        statistics = _updated_statistics(earlier.join(fetches.select("video_id").distinct(), "video_id"), marked)
         run_together(
             spark,
             [
-                lambda: changes.append("video_fetches", fetches.where("known IS NULL").select(*_FETCH)),
+                lambda: changes.append("video_fetches", marked.where("known IS NULL").select(*_FETCH)),
                 lambda: changes.upsert("video_statistics", statistics, ["video_id"]),
                 lambda: quarantine(changes, "pages", parsed.where("problem IS NOT NULL").drop("items")),
             ],
         )
 
-    run_stream("video_statistics", Inputs(spark, data_dir).stream("api_pages", files_per_batch), warehouse, merge, every)
+    saved = Inputs(spark, data_dir).stream("api_pages", files_per_batch)
+    run_stream("video_statistics", saved, warehouse, merge, every)
     return warehouse.read("video_statistics", or_empty=_STATISTICS_SCHEMA).selectExpr(
         "video_id",
-        "latest.fetched_at AS last_fetched",
-        "latest.view_count",
-        "latest.like_count",
-        "latest.comment_count",
-        "latest.view_count - earliest.view_count AS view_growth",
+        "last.fetched_at AS last_fetched",
+        "last.view_count",
+        "last.like_count",
+        "last.comment_count",
+        "last.view_count - first.view_count AS view_growth",
         "n_fetches",
     )
 
 
 def _fetches(parsed: DataFrame) -> DataFrame:
-    """Per video and time of fetching: its ``earliest`` and ``latest`` observation."""
-    items = parsed.where("problem IS NULL").selectExpr("fetched_at", "page_id", "inline(items)").where("id IS NOT NULL")
-    observed = items.select(F.col("id").alias("video_id"), "fetched_at", F.struct("fetched_at", "page_id", *video_counts()).alias("seen"))
-    return observed.groupBy(*_FETCH).agg(F.min("seen").alias("earliest"), F.max("seen").alias("latest"))
+    """Per video and time of fetching: its ``first`` and ``last`` observation."""
+    items = parsed.where("problem IS NULL").selectExpr(*SAVING_ORDER, "inline(items)").where("id IS NOT NULL")
+    observed = items.withColumns({"video_id": F.col("id"), "seen": F.struct(*SAVING_ORDER, *video_counts())})
+    return observed.groupBy(*_FETCH).agg(F.min("seen").alias("first"), F.max("seen").alias("last"))
+
+
+def _updated_statistics(earlier: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The ``earlier`` statistics merged with ``fetches``, of which only those not yet ``known`` are counted."""
+    parts = earlier.union(fetches.selectExpr("video_id", "first", "last", "if(known, 0L, 1L) AS n_fetches"))
+    return parts.groupBy("video_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_fetches").alias("n_fetches")
+    )
