@@ -35,5 +35,5 @@ def lead_summary(filled_prompt: Column, template: str = PROMPT_TEMPLATE, words:
     # Dropping loose symbols first means that the count holds whether words are split at spaces or at punctuation.
     content = F.regexp_replace(content, rf"(?U)(?<!\S)[^\s{WORD_CHARACTERS}]+(?!\S)", " ")
     word = f"[^{WORD_CHARACTERS}]*+[{WORD_CHARACTERS}]++"
-    lead = F.regexp_extract(content, rf"\A(?:{word}){{0,{words}}}[.!?]?", 0)
+    lead = F.regexp_extract(content, rf"\A(?:{word}){{0,{words}}}[^\s{WORD_CHARACTERS}]*", 0)
     return F.trim(F.regexp_replace(lead, r"(?U)\s+", " "))

@@ -52,12 +52,13 @@ def screen_videos(
 def screen_comments(
     feed: DataFrame, videos: DataFrame, fallback_date: Moment | None = DEFAULT_FALLBACK_TIME
 ) -> DataFrame:
-    """A comment needs a non-empty id, a stored video and a whole score. A row delivered twice counts once.
+    """A comment needs a non-empty id, a stored video and a whole score. The result also keeps ``received_at``.
 
-    The result also keeps ``received_at``.
+    A row that was delivered twice is still there twice. Choosing one row per id removes the copy anyway, and
+    ``rejected`` and ``load_report`` do so with far less data than a shuffle of the whole feed would move.
     """
     fields = ", ".join(TABLES["video_comments"])
-    received = feed.distinct().selectExpr("*", f"struct({fields}) AS record")
+    received = feed.selectExpr("*", f"struct({fields}) AS record")
     rules = [
         Check("empty_id", "coalesce(id, '') = ''"),
         Check("null_video", "id_video IS NULL"),
@@ -86,11 +87,13 @@ def video_rules(channels: DataFrame, categories: DataFrame) -> list[Rule]:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The screened records that may be loaded."""
     return screened.where("reject_reason IS NULL").drop("reject_reason", "raw_record")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    return screened.where("reject_reason IS NOT NULL").select(*ARRIVAL_ORDER, "reject_reason", "raw_record")
+    """The place, reason and raw form of each screened record or file that was turned away."""
+    return screened.where("reject_reason IS NOT NULL").select(*ARRIVAL_ORDER, "reject_reason", "raw_record").distinct()
 
 
 def unreadable_files(entries: DataFrame) -> DataFrame:
@@ -106,9 +109,8 @@ def load_report(stored: DataFrame, screened: DataFrame, overwrite: bool) -> Data
     ``inserted`` counts accepted ids that were not stored and ``repeated`` all other accepted records.
     ``updated`` counts the stored rows written over, which happens only with ``overwrite``.
     """
-    per_id = screened.groupBy(F.expr("CASE WHEN reject_reason IS NULL THEN id END").alias("id")).agg(
-        F.expr("count(pos) AS records"), F.expr("count_if(pos IS NULL) AS files")
-    )
+    records = screened.selectExpr(*ARRIVAL_ORDER, "CASE WHEN reject_reason IS NULL THEN id END AS id").distinct()
+    per_id = records.groupBy("id").agg(F.expr("count(pos) AS records"), F.expr("count_if(pos IS NULL) AS files"))
     stored_ids = narrowed(stored, screened, ["id"]).selectExpr("id", "true AS was_stored")
     totals = per_id.join(stored_ids, "id", "left").selectExpr(
         "coalesce(sum(records), 0) AS n_read",

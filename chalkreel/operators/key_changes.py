@@ -60,7 +60,7 @@ def judge_key_changes(changes: DataFrame, tables: Mapping[str, DataFrame]) -> Da
              WHEN taken THEN 'id_taken'
              WHEN claims > 1 THEN 'id_contested' END AS refusal
     """
-    return checked.selectExpr(*target, "new_id", refusal)
+    return checked.selectExpr(*old, "new_id", refusal)
 
 
 def propagate_key_changes(tables: Mapping[str, DataFrame], judged: DataFrame) -> dict[str, DataFrame]:

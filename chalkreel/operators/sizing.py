@@ -13,7 +13,7 @@ def spread(table: DataFrame) -> DataFrame:
 
     A large table is returned as it is.
     """
-    size, cores = _estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
     least, enough = _TASK_BYTES_RANGE
     tasks = min(cores, size // least)
     return table.repartition(tasks) if tasks > 1 and size < cores * enough else table
@@ -22,8 +22,9 @@ def spread(table: DataFrame) -> DataFrame:
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows`` in a join of its own accord."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate: close to the file size for a scan, and far too high after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from chalkreel.functions.matrices import in_blocks, on_grid, to_matrix, to_packed, usable_units
 from chalkreel.schemas import VECTOR_DIMENSIONS
 
-# Partial sums are added up by this many tasks before any is fetched.
-_FINAL_ADDERS = 16
+# How many partial sums one task adds up, and how many may be left to fetch in the end.
+_FAN_IN = 16
 
 _LOTS = 1 << 62
 
@@ -91,6 +92,8 @@ def sum_over_batches(
         yield pa.record_batch({"total": [total_of(parts).tobytes()]})
 
     partials = rows.mapInArrow(lambda batches: pack(map(statistic, in_blocks(batches))), "total binary")
-    if rows.rdd.getNumPartitions() > _FINAL_ADDERS:
-        partials = partials.repartition(_FINAL_ADDERS).mapInArrow(lambda batches: pack(unpack(batches)), "total binary")
+    tasks = rows.rdd.getNumPartitions()
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        partials = partials.repartition(tasks).mapInArrow(lambda batches: pack(unpack(batches)), "total binary")
     return total_of(unpack(partials.toArrow().to_batches()))

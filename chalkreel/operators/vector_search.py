@@ -21,15 +21,15 @@ from pyspark.sql.types import StructType
 
 from chalkreel.functions.matrices import in_blocks, usable_units
 from chalkreel.operators.ranking import SCORE_STEPS, best_hits
-from chalkreel.schemas import VECTOR_DIMENSIONS
+from chalkreel.schemas import VECTOR_DIMENSIONS, empty_table
 from chalkreel.scratch import checkpoint, scratch_table
-from chalkreel.sources.warehouse import empty_table
 
 # Up to this many queries, about 6 MB, are broadcast. More are matched with the documents tile by tile.
 MAX_BROADCAST_QUERIES = 2_048
 TILE_ROWS = 4_096
 
-_SCORES_PER_STEP = 1 << 20
+_SCORES_PER_STEP = 1 << 18
+_EXCLUDED = -1.0
 _COMPARISONS = {"=": operator.eq, "!=": operator.ne, ">=": operator.ge}
 
 
@@ -163,30 +163,41 @@ class _Queries:
         usable, self.units = usable_units(rows["vector"], search.dims)
         self.rows = rows.drop_columns("vector").filter(usable)
         self.search = search
+        # Each query's k best scores so far, in whole steps, the lowest first.
+        self.leading = np.full((len(self.rows), search.k), _EXCLUDED)
 
     def best_of(self, documents: pa.Table) -> pa.Table:
-        """Each query's best documents in this block. The first of them carries the number admitted as ``total``."""
+        """The documents of this block that may be among a query's best. Its first hit counts all as ``total``."""
         usable, present = usable_units(documents["vector"], self.search.dims)
         units = np.zeros((len(documents), self.search.dims))
         units[usable] = present
         step = max(1, _SCORES_PER_STEP // (len(documents) + 1))
         parts = [slice(start, start + step) for start in range(0, len(self.rows) or 1, step)]
-        return pa.concat_tables(self._best_for(part, documents.drop_columns("vector"), units, usable) for part in parts)
-
-    def _best_for(self, part: slice, documents: pa.Table, units: np.ndarray, usable: np.ndarray) -> pa.Table:
-        search, queries, size = self.search, self.rows[part], len(documents)
-        scores = search.scale * ((self.units[part] @ units.T).clip(-1, 1) + usable)
-        admitted = self._admitted(queries, documents) & (usable | search.keep_missing)
-        # Less than one step of the score, so that it only settles ties, in favour of the lowest id.
-        tie_break = 1 - pc.rank(documents["id"]).to_numpy() / (size + 1)
-        merit = np.where(admitted, np.floor(scores * SCORE_STEPS + 0.5) + tie_break, -1)
-        cutoff = np.partition(merit, -search.k - 1, axis=1)[:, [-search.k - 1]] if size > search.k else -1
-
-        query, document = np.nonzero(merit > cutoff)
+        return pa.concat_tables(self._hits(part, documents.drop_columns("vector"), units, usable) for part in parts)
+
+    def _hits(self, part: slice, documents: pa.Table, units: np.ndarray, usable: np.ndarray) -> pa.Table:
+        queries = self.rows[part]
+        scores = self.search.scale * ((self.units[part] @ units.T).clip(-1, 1) + usable)
+        admitted = self._admitted(queries, documents) & (usable | self.search.keep_missing)
+        steps = np.where(admitted, np.floor(scores * SCORE_STEPS + 0.5), _EXCLUDED)
+        query, document = np.nonzero(admitted & self._contenders(part, steps, documents["id"]))
+
         total = np.where(np.diff(query, prepend=-1) > 0, admitted.sum(axis=1)[query], 0)
         hits = documents.take(document).add_column(0, "request_id", queries["request_id"].take(query))
         return hits.append_column("score", pa.array(scores[query, document])).append_column("total", pa.array(total))
 
+    def _contenders(self, part: slice, steps: np.ndarray, ids: pa.ChunkedArray) -> np.ndarray:
+        """A mask of each query's k best in this block, less those but the first that earlier blocks have beaten."""
+        k = self.search.k
+        if len(ids) <= k:
+            return np.ones(steps.shape, bool)
+        # The addition is less than one step, so it only settles ties, in favour of the lowest id.
+        merit = steps + (1 - pc.rank(ids).to_numpy() / (len(ids) + 1))
+        best = np.partition(merit, -k, axis=1)[:, -k:]
+        bar = np.clip(self.leading[part, :1], best[:, :1], best.max(axis=1, keepdims=True))
+        self.leading[part] = np.partition(np.hstack([self.leading[part], np.floor(best)]), k, axis=1)[:, k:]
+        return merit >= bar
+
     def _admitted(self, queries: pa.Table, documents: pa.Table) -> np.ndarray:
         admitted = np.ones((len(queries), len(documents)), bool)
         for document_column, comparison, query_column in self.search.filters:

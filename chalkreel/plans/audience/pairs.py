@@ -112,9 +112,10 @@ def _paired_cohorts(
     keep_usable: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """The members of the pairs worth comparing, and the cohort of every paired video, each comment once."""
+    data = Searchable(spark, data_dir)
     members = scratch_table(audiences.pair_members(nearest_listed_video(spark, data_dir, positions=positions)))
-    comments = Searchable(spark, data_dir).documents(
-        "video_comments", "comment_embedding", lambda rows: rows.join(members, "id_video", "left_semi")
-    )
-    cohorts = keep_usable(comments.select("id", "id_video", "vector"))
+    comments = data.table("video_comments").select("id", "id_video").join(members, "id_video", "left_semi")
+    # If these comments prove few, the vectors of all others are dropped during the scan.
+    comments = scratch_table(comments)
+    cohorts = keep_usable(data.vectors("video_comments", "comment_embedding", comments).join(comments, "id"))
     return scratch_table(audiences.comparable_members(members, cohorts, min_comments)), cohorts

@@ -55,6 +55,7 @@ def normalize_clock_durations(spark: SparkSession, data_dir: DataDir) -> DataFra
 
 
 def _offenders(source: str, records: DataFrame, rules: Sequence[Rule], stored: DataFrame) -> DataFrame:
-    primary_key = [NotStored("stored_id", "id", stored), Unique("repeated_id", "id", ARRIVAL_ORDER)]
-    broken = check_constraints(records, [*rules, *primary_key]).where("size(broken_rules) > 0")
+    # Uniqueness reads its input twice, so it comes before the joins of the other rules.
+    primary_key = [Unique("repeated_id", "id", ARRIVAL_ORDER), NotStored("stored_id", "id", stored)]
+    broken = check_constraints(records, [*primary_key, *rules]).where("size(broken_rules) > 0")
     return broken.selectExpr(f"'{source}' AS source", *ARRIVAL_ORDER, "id", "broken_rules", "to_json(record) AS record")

@@ -13,9 +13,10 @@ from chalkreel.operators.vector_index import Quantizer, VectorIndex, measure_bud
 from chalkreel.parallel import run_together
 from chalkreel.plans.documents.searchable import Searchable
 from chalkreel.plans.search.meaning import comment_queries
+from chalkreel.schemas import empty_table
 from chalkreel.scratch import checkpoint
 from chalkreel.sources.inputs import DataDir
-from chalkreel.sources.warehouse import Warehouse, empty_table
+from chalkreel.sources.warehouse import Warehouse
 
 _ENTRIES = "comment_index"
 _CODEBOOKS = "comment_index_codebooks"

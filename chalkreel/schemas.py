@@ -1,5 +1,10 @@
 """Declared schemas of the tables that jobs read. Times are UTC and carry no zone."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 VECTOR_DIMENSIONS = 384
 
 CATALOG_TABLES = ("categories", "channels", "videos", "video_comments")
@@ -99,3 +104,9 @@ LEGACY_COLUMN_NAMES = {"suscriber_count": "subscriber_count"}
 def ddl(table: str) -> str:
     """The schema of ``table`` in the form that Spark readers take."""
     return ", ".join(f"{column} {data_type}" for column, data_type in TABLES[table].items())
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that the optimizer removes from joins and unions."""
+    row_type = schema.simpleString() if isinstance(schema, StructType) else f"struct<{schema}>"
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS {row_type}) AS row) LIMIT 0")

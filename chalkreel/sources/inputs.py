@@ -6,12 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkreel.schemas import TABLES, ddl
+from chalkreel.schemas import TABLES, ddl, empty_table
 from chalkreel.sources.csv_files import read_csv_table
 from chalkreel.sources.exports import latest_export
 from chalkreel.sources.staged import STAGING_FOLDER, read_staging_folder
 from chalkreel.sources.storage import Folder
-from chalkreel.sources.warehouse import Warehouse, empty_table
+from chalkreel.sources.warehouse import Warehouse
 
 DataDir = str | Sequence[str]
 
@@ -36,6 +36,10 @@ class Inputs:
         roots = list(data_dir) if isinstance(data_dir, (list, tuple)) else [data_dir]
         self._places = [(Folder(spark, root), Warehouse(spark, root)) for root in roots]
 
+    def refresh(self) -> None:
+        """See what other jobs have committed since. Until then, all tables are read as of one moment."""
+        self._places = [(folder, Warehouse(self.spark, folder.path)) for folder, _ in self._places]
+
     def has(self, name: str) -> bool:
         return self._reader(name) is not None
 

@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chalkreel.operators.merging import rows_not_in
 from chalkreel.sources.warehouse import Transaction
 
 
 def quarantine(changes: Transaction, source: str, rejects: DataFrame) -> None:
-    """Add ``rejects`` to table ``rejected_SOURCE``. Those that an earlier run put there are not added again."""
-    table = f"rejected_{source}"
-    if changes.warehouse.has(table):
-        rejects = rows_not_in(rejects, changes.warehouse.read(table), rejects.columns)
-    changes.append(table, rejects)
+    """Add ``rejects`` to table ``rejected_SOURCE``. One that an earlier run put there still appears only once."""
+    changes.upsert(f"rejected_{source}", rejects, key=rejects.columns)

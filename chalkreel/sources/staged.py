@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.operators.ranking import with_running_offset
-from chalkreel.schemas import TABLES, ddl
+from chalkreel.schemas import TABLES, ddl, empty_table
 from chalkreel.sources.exports import latest_export
 from chalkreel.sources.json_files import read_whole_files, unpack_id_lists, unpack_keyed_records, unpack_records
 from chalkreel.sources.storage import Folder
-from chalkreel.sources.warehouse import empty_table
 
 STAGING_FOLDER = "staged"
 

@@ -12,18 +12,34 @@ import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chalkreel.operators.merging import upsert
+from chalkreel.operators.merging import rows_not_in
+from chalkreel.operators.ranking import last_per_key
+from chalkreel.operators.sizing import estimated_bytes
+from chalkreel.schemas import empty_table
 from chalkreel.scratch import new_folder
 from chalkreel.sources.storage import Folder
 
-# Readers apply pending upserts on the fly; beyond this many, the table is rewritten once to absorb them.
+# Readers apply upserts on the fly. Beyond this many they are merged: into the table's other rows if they have
+# grown to this share of its size, and otherwise only with each other.
 MAX_PENDING_UPSERTS = 16
+REWRITE_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """A table's columns and their types, the folders with its rows, and those that overwrite rows by ``key``."""
+
+    columns: dict[str, str]
+    folders: Sequence[str]
+    upserts: Sequence[str] = ()
+    key: Sequence[str] = ()
 
 
 class Warehouse:
@@ -33,111 +49,104 @@ class Warehouse:
         self.spark = spark
         self.root = str(root or new_folder(spark)).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
-        self._committing = threading.Lock()
-        self._state = {"number": 0, "tables": {}, "notes": {}}
-        if commits := [name for name in self._commits.names() if name.endswith(".json")]:
-            self._state = json.loads(self._commits.read_text(commits[-1]))
+        self._number, self._layouts, self._notes = 0, {}, {}
+        if names := [name for name in self._commits.names() if name.endswith(".json")]:
+            commit = json.loads(self._commits.read_text(names[-1]))
+            self._number, self._notes = commit["number"], commit["notes"]
+            self._layouts = {table: _Layout(**layout) for table, layout in commit["tables"].items()}
 
     def has(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return table in self._layouts
 
     def read(self, table: str, or_empty: StructType | str | None = None) -> DataFrame:
         """The rows of ``table``. If it is absent: no rows with schema ``or_empty``, or else an error."""
         if self.has(table):
-            return self._rows(self._state["tables"][table])
+            return self._rows(self._layouts[table])
         if or_empty is None:
             raise FileNotFoundError(f"There is no table {table!r} in {self.root}.")
         return empty_table(self.spark, or_empty)
 
-    def note(self, name: str, default=None):
-        """A value that a job committed together with its tables, such as its progress."""
-        return self._state["notes"].get(name, default)
+    def note(self, name: str):
+        """A value that a job committed together with its tables, such as its progress; else ``None``."""
+        return self._notes.get(name)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Make all writes of the block visible together, unless the block raises."""
-        changes = Transaction(self, self._state["tables"])
+        changes = Transaction(self)
         yield changes
-        with self._committing:
-            state = {
-                "number": self._state["number"] + 1,
-                "tables": {**self._state["tables"], **changes.tables},
-                "notes": {**self._state["notes"], **changes.notes},
-            }
-            self._commits.create_text(f"{state['number']:010d}.json", json.dumps(state, indent=1))
-            self._state = state
-
-    def _scan(self, schema: dict, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema))
+        tables = {table: asdict(layout) for table, layout in changes._layouts.items()}
+        commit = {"number": self._number + 1, "tables": tables, "notes": changes.notes}
+        self._commits.create_text(f"{commit['number']:010d}.json", json.dumps(commit, indent=1))
+        self._number, self._layouts, self._notes = commit["number"], changes._layouts, changes.notes
+
+    def _scan(self, columns: dict[str, str], folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
-    def _rows(self, entry: dict) -> DataFrame:
-        rows = self._scan(entry["schema"], entry["folders"])
-        if not entry["upserts"]:
+    def _rows(self, layout: _Layout) -> DataFrame:
+        rows = self._scan(layout.columns, layout.folders)
+        if not layout.upserts:
             return rows
-        changes = [
-            self._scan(entry["schema"], [folder]).withColumn("_sequence", F.lit(sequence))
-            for sequence, folder in enumerate(entry["upserts"])
-        ]
-        return upsert(rows, reduce(DataFrame.unionByName, changes), entry["key"], ["_sequence"])
+        untouched = rows_not_in(rows, self._scan(layout.columns, layout.upserts), layout.key)
+        return untouched.union(self._latest_upserts(layout))
+
+    def _latest_upserts(self, layout: _Layout) -> DataFrame:
+        numbered = (
+            self._scan(layout.columns, [folder]).withColumn("_sequence", F.lit(sequence))
+            for sequence, folder in enumerate(layout.upserts)
+        )
+        return last_per_key(reduce(DataFrame.union, numbered), layout.key, ["_sequence"]).drop("_sequence")
 
 
 class Transaction:
-    """Writes that are made at once but published together. They may come from several threads."""
+    """Writes that are made at once but published together. Several threads may write, each to its own table.
+
+    Every write returns its rows as read from their new files. A table that is absent is created, and a column
+    that only some of its files have reads as null in the others.
+    """
 
-    def __init__(self, warehouse: Warehouse, committed: dict[str, dict]):
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.tables: dict[str, dict] = {}
-        self.notes: dict[str, object] = {}
-        self._committed = committed
-        self._recording = threading.Lock()
+        self.notes = dict(warehouse._notes)
+        self._layouts = dict(warehouse._layouts)
+        self._appending = threading.Lock()
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Like the other writes, returns the rows as read from their new files."""
-        self.tables[table] = _new_entry(rows.schema.jsonValue(), self._write(table, rows))
-        return self.warehouse._rows(self.tables[table])
+        """Make ``rows`` the whole table."""
+        self._layouts[table] = self._write(table, rows)
+        return self.warehouse._rows(self._layouts[table])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without rewriting the table, which is created if absent."""
-        return self._extend(table, rows, "folders")
+        """Add ``rows`` without rewriting the table. Threads may append to the same table."""
+        written = self._write(table, rows)
+        with self._appending:
+            held = self._layouts.get(table, _Layout({}, []))
+            folders = [*held.folders, *written.folders]
+            self._layouts[table] = replace(held, columns=held.columns | written.columns, folders=folders)
+        return self.warehouse._rows(written)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add or overwrite ``rows``, which are unique on ``key``, at a cost that follows their number."""
-        written = self._extend(table, rows, "upserts", key=list(key))
-        if len(self.tables[table]["upserts"]) > MAX_PENDING_UPSERTS:
-            self.replace(table, self.warehouse._rows(self.tables[table]))
-        return written
-
-    def _extend(self, table: str, rows: DataFrame, listing: str, **settings) -> DataFrame:
-        schema, folder = rows.schema.jsonValue(), self._write(table, rows)
-        with self._recording:
-            if entry := self.tables.get(table) or self._committed.get(table):
-                widened = _with_fields(entry["schema"], schema)
-                self.tables[table] = {**entry, **settings, "schema": widened, listing: [*entry[listing], folder]}
-            else:
-                self.tables[table] = _new_entry(schema, folder)
-        return self.warehouse._scan(schema, [folder])
-
-    def _write(self, table: str, rows: DataFrame) -> str:
+        if table not in self._layouts:
+            return self.replace(table, rows)
+        held, written = self._layouts[table], self._write(table, rows)
+        upserts = [*held.upserts, *written.folders]
+        self._layouts[table] = _Layout(held.columns | written.columns, held.folders, upserts, key)
+        if len(upserts) > MAX_PENDING_UPSERTS:
+            self._merge_upserts(table)
+        return self.warehouse._rows(written)
+
+    def _merge_upserts(self, table: str) -> None:
+        warehouse, layout = self.warehouse, self._layouts[table]
+        pending, settled = (warehouse._scan(layout.columns, folders) for folders in (layout.upserts, layout.folders))
+        if estimated_bytes(pending) >= REWRITE_SHARE * estimated_bytes(settled):
+            self.replace(table, warehouse._rows(layout))
+        else:
+            merged = self._write(table, warehouse._latest_upserts(layout))
+            self._layouts[table] = replace(layout, upserts=merged.folders)
+
+    def _write(self, table: str, rows: DataFrame) -> _Layout:
         folder = f"{table}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.warehouse.root}/{folder}")
-        return folder
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that the optimizer removes from joins and unions."""
-    return spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
-
-
-def _struct(schema: StructType | str) -> StructType:
-    return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-
-
-def _new_entry(schema: dict, folder: str) -> dict:
-    return {"schema": schema, "folders": [folder], "upserts": []}
-
-
-def _with_fields(schema: dict, other: dict) -> dict:
-    """``schema`` followed by the columns that only ``other`` has; files that lack a column read it as null."""
-    known = {field["name"] for field in schema["fields"]}
-    return {**schema, "fields": schema["fields"] + [f for f in other["fields"] if f["name"] not in known]}
+        return _Layout(dict(rows.dtypes), [folder])

@@ -37,6 +37,7 @@ def stream_daily_sentiment(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
 
     def merge(feed: DataFrame, changes: Transaction) -> None:
+        inputs.refresh()
         offered = scratch_table(_contributions(feed, inputs.table("videos")))
         counted = narrowed(warehouse.read("counted_comments", or_empty=offered.schema), offered, ["id"])
         compared = offered.join(counted.selectExpr("id", "row_no AS counted_row", "adds AS takes_back"), "id", "left")
@@ -73,6 +74,7 @@ def stream_duplicate_groups(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
 
     def merge(feed: DataFrame, changes: Transaction) -> None:
+        inputs.refresh()
         stored = inputs.table("video_comments")
         offered = scratch_table(_unstored_postings(feed, stored))
         seen = narrowed(warehouse.read("seen_postings", or_empty="id string, text string"), offered, ["id"])
@@ -82,7 +84,7 @@ def stream_duplicate_groups(
         run_together(
             spark,
             [
-                lambda: changes.append("seen_postings", postings.where("seen IS NULL").select("id", "text")),
+                lambda: changes.upsert("seen_postings", offered.select("id", "text"), ["id", "text"]),
                 lambda: changes.upsert("text_tallies", tallies, ["text"]),
                 lambda: changes.upsert("repeated_texts", tallies.where("n_new + n_stored > 1"), ["text"]),
             ],

@@ -14,12 +14,12 @@ from chalkreel.operators.merging import narrowed
 from chalkreel.operators.ranking import first_per_key, last_per_key
 from chalkreel.parallel import run_together
 from chalkreel.plans.load.catalog import UPSERTED_TABLES, Catalog
-from chalkreel.schemas import TABLES
+from chalkreel.schemas import TABLES, empty_table
 from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.quarantine import quarantine
 from chalkreel.sources.staged import staged_entries
-from chalkreel.sources.warehouse import Transaction, empty_table
+from chalkreel.sources.warehouse import Transaction
 from chalkreel.streaming.runner import run_stream
 
 
@@ -40,6 +40,7 @@ def stream_load_comments(
     catalog = Catalog(Inputs(spark, data_dir), output_dir)
 
     def merge(feed: DataFrame, changes: Transaction) -> None:
+        catalog.inputs.refresh()
         screened = intake.screen_comments(feed, catalog.stored("videos"), fallback_date)
         _merge(catalog, changes, "video_comments", screened)
 

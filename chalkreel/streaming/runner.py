@@ -22,10 +22,9 @@ def run_stream(
     just before a crash is offered again, so ``merge`` must change nothing the second time.
     """
 
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
+    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         with warehouse.transaction() as changes:
             merge(batch, changes)
-            changes.notes[f"{name}_batch"] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = source.writeStream.foreachBatch(commit_batch).trigger(**trigger)

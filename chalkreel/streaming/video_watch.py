@@ -48,7 +48,7 @@ def stream_video_statistics(
         run_together(
             spark,
             [
-                lambda: changes.append("video_fetches", marked.where("known IS NULL").select(*_FETCH)),
+                lambda: changes.upsert("video_fetches", fetches.select(*_FETCH), _FETCH),
                 lambda: changes.upsert("video_statistics", statistics, ["video_id"]),
                 lambda: quarantine(changes, "pages", parsed.where("problem IS NOT NULL").drop("items")),
             ],

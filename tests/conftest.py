@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("sql-warehouse")),
     }
     session = build_session("chalkreel tests", "local[*]", settings)

@@ -38,9 +38,8 @@ def test_correlation_survives_huge_counts_and_is_null_for_constant_ones(spark, t
         return [{"id_channel": channel, "published_at": moment, "like_count": x, "comment_count": y} for x, y in pairs]
 
     small = [(1, 5), (2, 3), (3, 4), (4, -2), (6, 1)]
-    videos = season("a", 7, [(10**15 + x, y) for x, y in small]) + season(
-        "a", 9, [(7, y) for y in range(5)]
-    ) + season("b", 8, small[:4])
+    huge, constant = [(10**15 + x, y) for x, y in small], [(7, y) for y in range(5)]
+    videos = season("a", 7, huge) + season("a", 9, constant) + season("b", 8, small[:4])
     data = tables(videos=numbered(videos), channels=[{"id": name, "name": name} for name in "ab"])
     expected = round(np.corrcoef(np.array(small).T)[0, 1], 3)
     assert [tuple(row) for row in engagement.seasonal_correlation(spark, data).collect()] == [
@@ -53,9 +52,8 @@ def test_time_slots_follow_daylight_saving(spark, tables):
         {"published_at": dt.datetime(2024, month, 15, 4, 30), "like_count": 6, "comment_count": count}
         for month, count in [(1, 0), (7, 4)]
     ]
-    assert [
-        tuple(row) for row in engagement.time_slot_stats(spark, tables(videos=numbered([*videos, {}]))).collect()
-    ] == [
+    slots = engagement.time_slot_stats(spark, tables(videos=numbered([*videos, {}])))
+    assert [tuple(row) for row in slots.collect()] == [
         ("00-06", 1, None, None, 6.0, None, 0.0, None), ("06-12", 1, 1.5, None, 6.0, None, 4.0, None),
     ]
 
@@ -90,9 +88,8 @@ def test_only_exactly_equal_texts_form_a_group(spark, tables):
 @pytest.mark.parametrize("order", ["frequent first", "frequent last", "shuffled"])
 def test_frequent_texts_keep_their_error_bound_in_any_row_order(spark, settings, order):
     texts = [f"text {rank}" for rank in range(1, 6_000) for _ in range(max(1, 2_000 // rank))]
-    texts = {
-        "frequent first": texts, "frequent last": texts[::-1], "shuffled": random.Random(0).sample(texts, len(texts))
-    }[order]
+    shuffled = random.Random(0).sample(texts, len(texts))
+    texts = {"frequent first": texts, "frequent last": texts[::-1], "shuffled": shuffled}[order]
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         top = rows_of(frequent_texts(spark.createDataFrame(zip(texts), "text string").coalesce(2), counters=200))
     truth, slack = Counter(texts), len(texts) / 201

@@ -56,9 +56,8 @@ def test_list_positions_count_every_entry_of_every_readable_file(spark, tables):
     data = tables(
         staged_files=files, videos=[{"id": name} for name in "abc"], video_comments=[{"id": "m", "id_video": "c"}]
     )
-    assert rows_of(
-        pairs.allow_listed_videos(spark, data), "id_video", "pos", "n_comments"
-    ) == [("b", 2, 0), ("c", 4, 1)]
+    listed = pairs.allow_listed_videos(spark, data)
+    assert rows_of(listed, "id_video", "pos", "n_comments") == [("b", 2, 0), ("c", 4, 1)]
     assert rows_of(pairs.allow_listed_videos(spark, data, first=4), "id_video") == [("b",)]
 
 

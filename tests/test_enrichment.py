@@ -68,9 +68,8 @@ def test_merged_records_keep_all_their_other_fields(spark, tables, output_dir):
     ]
     summaries = [{"id": "a", "summary": "early"}, {"id": "a", "summary": ""}, {"id": "a"}, {"id": None, "summary": "x"}]
     data = tables(staged_files=[staged("videos", videos), staged("summaries", summaries), staged("summaries", "[{")])
-    assert rows_of(
-        merge_video_summaries(spark, data, output_dir=output_dir), "pos", "summary", "source", "zero_filled"
-    ) == [
+    merged = merge_video_summaries(spark, data, output_dir=output_dir)
+    assert rows_of(merged, "pos", "summary", "source", "zero_filled") == [
         (0, "", "merged", 0), (1, "own", "own", 1), (2, "No summary avaliable", "placeholder", 4),
     ]
     lines = [line for path in Path(output_dir).glob("staged/videos/*/part*") for line in path.read_text().splitlines()]
@@ -154,9 +153,8 @@ def test_titles_lie_closer_to_their_own_topic_than_to_others(spark):
             assert len(vectors[text]) == 384 and np.linalg.norm(vectors[text]) == pytest.approx(
                 float(bool(text)), abs=1e-3
             )
-    titles, topics = np.array(
-        [(vectors[title], vectors[topic]) for title, _, topic in texts.values() if title and title != topic]
-    ).swapaxes(0, 1)
+    differing = [(vectors[title], vectors[topic]) for title, _, topic in texts.values() if title and title != topic]
+    titles, topics = np.array(differing).swapaxes(0, 1)
     cosines = titles @ topics.T
     assert cosines.diagonal().mean() >= cosines.mean() + 0.05
 

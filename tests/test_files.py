@@ -24,7 +24,7 @@ from tests.support import assert_matches_sql, rows_of
 # Made up to break quoting, trimming and null handling.
 AWKWARD_TEXTS = [
     None, "", " ", "NA", "null", '"', '""', 'a"b', '"a",b', "\\", 'a\\"', "\\N", "a\nb", "a\r\nb", "a\rb", "\r", "\n",
-    " padded ", "\tx\t", "#comment", "é é я क्षि 👏🏽", " \x85", "x" * 70_000,
+    " padded ", "\tx\t", "#comment", "é é я क्षि 👏🏽", " \x85", "\x00", "\ufeff", "x" * 70_000,
 ]
 
 
@@ -46,7 +46,7 @@ def test_written_csv_is_what_other_programs_expect(spark, tmp_path):
         spark.createDataFrame(rows, "text string, n int").coalesce(1), str(tmp_path / "out"), rows_per_file=10
     )
     files = [list(csv.reader(path.open(encoding="utf-8", newline=""))) for path in sorted(tmp_path.glob("out/*.csv"))]
-    assert [len(records) for records in files] == [11, 11, 4]
+    assert [len(records) for records in files] == [11, 11, 6]
     assert [record for records in files for record in records[1:]] == [[text or "", str(n)] for text, n in rows]
 
 

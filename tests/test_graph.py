@@ -90,9 +90,8 @@ def test_countries_fall_back_from_creators_to_the_entity_to_its_places(spark, ta
         ("wd:both", v.PLACE[0], "wd:peru"),
         ("wd:citizen", v.CITIZENSHIP, "wd:peru"), ("wd:citizen", v.PLACE[2], "wd:spain"),
     ]
-    channels = channel("creator_wins", 1) + channel("both", 9) + channel("both", 10) + channel(
-        "citizen", 100
-    ) + channel("nowhere", 1000)
+    subscribers = [("creator_wins", 1), ("both", 9), ("both", 10), ("citizen", 100), ("nowhere", 1000)]
+    channels = [triple for name, count in subscribers for triple in channel(name, count)]
     data = tables(triples=channels + [link("kb", *fact) for fact in facts])
     assert rows_of(questions.subscribers_by_continent(spark, data)) == [("America", 2, 110), ("Europe", 2, 11)]
     assert rows_of(questions.subscribers_by_continent(spark, data, groups={"Union": ["wd:Q458"]})) == [("Union", 2, 11)]
@@ -127,9 +126,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_for_one_task)
     chain, star = [f"c{n:03d}" for n in range(300)], [f"s{n}" for n in range(300)]
     edges = [*zip(chain, chain[1:]), *((leaf, "s0") for leaf in star), ("c001", "c000"), ("self", "self")]
     groups = defaultdict(set)
-    for node, component in connected_components(
-        spark.createDataFrame(edges, "src string, dst string"), edges_for_one_task
-    ).collect():
+    graph = spark.createDataFrame(edges, "src string, dst string")
+    for node, component in connected_components(graph, edges_for_one_task).collect():
         groups[component].add(node)
     assert sorted(groups.values(), key=min) == [set(chain), set(star), {"self"}]
 
@@ -152,7 +150,6 @@ def test_hops_take_the_shortest_way_from_the_least_origin(spark, edges_for_one_t
         spark.createDataFrame(starts, "node string, origin string"),
         edges_for_one_task,
     )
-    expected = [
-        (node, "m" if hops < 3 else "a", hops) for hops, node in enumerate(chain)
-    ] + [("side", "a", 0), ("x", "a", 1), ("y", "a", 2)]
+    expected = [(node, "m" if hops < 3 else "a", hops) for hops, node in enumerate(chain)]
+    expected += [("side", "a", 0), ("x", "a", 1), ("y", "a", 2)]
     assert rows_of(reached) == sorted(expected)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from chalkreel.operators.merging import narrowed, new_rows
 from chalkreel.operators.ranking import top_per_group, with_running_offset
 from chalkreel.operators.skew import with_group_totals
 from tests.support import rows_of
@@ -31,3 +32,11 @@ def test_running_offsets_across_ranges(spark, settings):
     with settings(SHUFFLED):
         offsets = with_running_offset(spark.range(500).repartition(5), ["id"], F.col("id"), "before")
         assert rows_of(offsets) == [(n, n * (n - 1) // 2) for n in range(500)]
+
+
+def test_a_small_batch_filters_a_large_table_and_a_large_batch_leaves_it_alone(spark, settings):
+    table, batch = spark.range(10_000).selectExpr("id", "0 AS n"), spark.range(9_998, 10_001).selectExpr("id", "1 AS n")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert rows_of(narrowed(table, batch, ["id"])) == [(9_998, 0), (9_999, 0)]
+        assert rows_of(new_rows(table, batch, ["id"], ["n"])) == [(10_000, 1)]
+        assert narrowed(table, table, ["id"]) is table

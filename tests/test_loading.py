@@ -88,9 +88,8 @@ def test_channels_are_validated_quarantined_and_reported(spark, tables, output_d
         (*loaded[0], "updated"), (*loaded[1], "inserted")
     ]
     report = Warehouse(spark, output_dir).read("load_reports")
-    assert rows_of(
-        report, "n_read", "rejected", "inserted", "updated", "repeated", "unreadable_files"
-    ) == [(6, 3, 1, 1, 2, 1)]
+    counts = {"n_read": 6, "rejected": 3, "inserted": 1, "updated": 1, "repeated": 2, "unreadable_files": 1}
+    assert rows_of(report, *counts) == [tuple(counts.values())]
 
     assert rows_of(loads.load_channels(spark, data, output_dir=output_dir).drop("outcome")) == loaded
     rejects = rows_of(Warehouse(spark, output_dir).read("rejected_channels"))
@@ -125,18 +124,8 @@ def test_videos_come_from_their_first_accepted_record(spark, tables, output_dir)
         staged_files=[staged("videos", records), staged("videos", lone)],
     )
     loaded = loads.load_videos(spark, data, output_dir=output_dir, fallback_time="2030-01-01T01:00+01:00")
-    assert rows_of(
-        loaded,
-        "id",
-        "topic",
-        "language",
-        "duration",
-        "view_count",
-        "like_count",
-        "thumbnails",
-        "published_at",
-        "is_new",
-    ) == [
+    columns = ["id", "topic", "language", "duration", "view_count", "like_count", "thumbnails", "published_at"]
+    assert rows_of(loaded, *columns, "is_new") == [
         ("lone", "Title", "en", 0, 3, 0, "u", dt.datetime(2030, 1, 1), True),
         ("new", "👏" * 500, None, None, 0, 0, "No thumbnail available", dt.datetime(2030, 1, 1), True),
         ("stored", "Old", None, None, None, None, None, None, False),

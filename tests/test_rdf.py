@@ -109,9 +109,8 @@ def test_only_the_cut_off_shared_files_are_refused(spark, output_dir):
         WHERE kind = 'turtle' AND NOT regexp_matches(content, '\.( #.*)?\s+$')
         ORDER BY file_id
     """
-    assert rows_of(
-        Warehouse(spark, output_dir).read("rejected_triples"), "file_id"
-    ) == database(data).execute(unfinished).fetchall()
+    refused = Warehouse(spark, output_dir).read("rejected_triples")
+    assert rows_of(refused, "file_id") == database(data).execute(unfinished).fetchall()
 
 
 def test_namespaces_follow_the_session_settings(spark, settings, tables):

@@ -28,7 +28,9 @@ def test_tables_change_together_or_not_at_all(spark, pairs, output_dir):
         reopened.read("right")
 
 
-def test_the_latest_upsert_wins_before_and_after_upserts_are_absorbed(spark, pairs, output_dir, monkeypatch):
+@pytest.mark.parametrize("share, folders", [(0.25, 2), (100, 3)])
+def test_the_latest_upsert_wins_however_upserts_are_merged(spark, pairs, output_dir, monkeypatch, share, folders):
+    monkeypatch.setattr(warehouse_module, "REWRITE_SHARE", share)
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
     expected = {}
     for step, keys in enumerate([["a", None], ["a", "b"], ["b", None], ["c"], ["a"]]):
@@ -37,7 +39,7 @@ def test_the_latest_upsert_wins_before_and_after_upserts_are_absorbed(spark, pai
         expected.update(dict.fromkeys(keys, step))
         table = Warehouse(spark, output_dir).read("table")
         assert dict(table.collect()) == expected and table.count() == len(expected)
-    assert len({path.rsplit("/", 1)[0] for path in table.inputFiles()}) == 2
+    assert len({path.rsplit("/", 1)[0] for path in table.inputFiles()}) == folders
 
 
 def test_a_writer_that_missed_a_commit_is_refused(spark, pairs, output_dir):
