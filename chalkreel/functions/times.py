@@ -37,7 +37,8 @@ def timestamp_literal(moment: dt.datetime | dt.date | str) -> Column:
 
 def iso_timestamp(text: Column) -> Column:
     """An ISO 8601 date or date-time as UTC. A value without an offset is taken as UTC."""
-    local, sign, hours, minutes = (full_match(text, _ISO_TIMESTAMP, group) for group in (1, 2, 3, 4))
+    pointed = F.translate(text, ",", ".")
+    local, sign, hours, minutes = (full_match(pointed, _ISO_TIMESTAMP, group) for group in (1, 2, 3, 4))
     hours, minutes = (F.concat(sign, F.lit("0"), digits).cast("int") for digits in (hours, minutes))
     return local.try_cast("timestamp_ntz") - F.make_dt_interval(hours=hours, mins=minutes)
 

@@ -35,7 +35,7 @@ def channel_engagement(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """
     measures = ["duration", "like_count", "comment_count"]
     sums = [exact_sum(measure).alias(measure) for measure in measures]
-    per_id = videos.dropna(subset=measures).groupBy("id_channel").agg(F.count("*").alias("n_videos"), *sums)
+    per_id = _having(videos, *measures).groupBy("id_channel").agg(F.count("*").alias("n_videos"), *sums)
     totals = [F.sum(column).alias(column) for column in ["n_videos", *measures]]
     n_videos = F.col("n_videos")
     means = _named(per_id, channels).groupBy("channel").agg(*totals).select(
@@ -58,7 +58,7 @@ def seasonal_correlation(
     """Per channel name and period: the correlation ``r_pearson`` of likes and comments over its ``n`` videos."""
     period = F.when(F.month("published_at").isin(*holiday_months), HOLIDAY_PERIOD).otherwise(SCHOOL_PERIOD)
     per_id = (
-        videos.dropna(subset=["like_count", "comment_count", "published_at"])
+        _having(videos, "like_count", "comment_count", "published_at")
         .groupBy("id_channel", period.alias("period"))
         .agg(*moments("like_count", "comment_count"))
     )
@@ -100,7 +100,7 @@ def sentiment_like_correlation(
     comments: DataFrame, videos: DataFrame, channels: DataFrame, min_comments: int = 30
 ) -> DataFrame:
     """Per channel name: the correlation ``r_pearson`` of likes and sentiment over its ``n`` comments."""
-    liked = comments.dropna(subset=["like_count", "sentiment_score"])
+    liked = _having(comments, "like_count", "sentiment_score")
     per_video = liked.groupBy("id_video").agg(*moments("like_count", "sentiment_score"))
     per_id = with_channel_id(per_video, videos).groupBy("id_channel").agg(*merged_moments())
     correlations = _correlations(_named(per_id, channels), ["channel"], min_comments)
@@ -140,6 +140,11 @@ def with_channel_id(rows: DataFrame, videos: DataFrame) -> DataFrame:
     return rows.join(videos.selectExpr("id AS id_video", "id_channel"), "id_video")
 
 
+def _having(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in all ``columns``. Unlike ``dropna``, this is pushed down to the scan."""
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def _named(per_id: DataFrame, channels: DataFrame) -> DataFrame:
     return per_id.join(channels.selectExpr("id AS id_channel", "name AS channel"), "id_channel")
 

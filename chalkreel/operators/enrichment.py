@@ -14,6 +14,7 @@ from chalkreel.models.sentiment import SentimentModel
 from chalkreel.models.summary import PROMPT_TEMPLATE, lead_summary, prompt
 from chalkreel.operators.cleaning import VIDEO_COUNTS
 from chalkreel.operators.ranking import last_per_key
+from chalkreel.operators.skew import splittable_join
 from chalkreel.schemas import VECTOR_DIMENSIONS
 
 # Prompt text that summary models have been seen to echo, in the order in which it is removed.
@@ -62,7 +63,7 @@ def merge_summaries(videos: DataFrame, summaries: DataFrame, placeholder: str =
     narrow = videos.select(
         "file_id", "pos", "video_id", "summary", "record", F.array_compact(F.array(*gaps)).alias("gaps")
     )
-    chosen = narrow.join(latest, "video_id", "left").withColumns(
+    chosen = splittable_join(narrow, latest, "video_id", "left").withColumns(
         {
             "source": F.expr("nvl2(merged, 'merged', nvl2(summary, 'own', 'placeholder'))"),
             "summary": F.coalesce("merged", "summary", F.lit(placeholder)),

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.operators.cleaning import normalize_iso_durations
 from chalkreel.operators.ranking import first_per_key, last_per_key
-from chalkreel.sources.api_pages import SAVING_ORDER, answers, current_pages
+from chalkreel.operators.skew import splittable_join
+from chalkreel.sources.api_pages import CHANNEL_LOOKUPS, SAVING_ORDER, answers, current_pages
 
 # The region whose category names are used, the ids of the educational categories (education, science and
 # technology, documentary), and the name shown for a category that the region does not list.
@@ -18,14 +18,6 @@ DEFAULT_REGION = "ES"
 EDUCATIONAL_CATEGORIES = ("27", "28", "35")
 UNKNOWN_CATEGORY = "Desconocido"
 
-# Per lookup endpoint: the key that it answers for, the channel id in its answer, and its precedence.
-_HANDLE_LOOKUP = ("channel_by_handle", "'@' || request_key", "item.id", 0)
-_LOOKUPS = (
-    _HANDLE_LOOKUP,
-    ("channel_by_username", "CASE WHEN NOT startswith(request_key, '@') THEN request_key END", "item.id", 0),
-    ("channel_search", "request_key", "item.id.channelId", 1),
-)
-
 
 def flatten_categories(api_pages: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
     """The ``id``, ``title``, ``assignable`` and ``channelId`` of each category on the region's current page."""
@@ -61,17 +53,13 @@ def resolve_channel_keys(
     hit is taken. With ``handles_only`` every key is a handle and nothing is searched. With ``profiles``, a key
     succeeds only if its channel has a profile, whose columns are added.
     """
-    found = [
-        answers(api_pages, endpoint).selectExpr(f"{key} AS key", f"{channel} AS id", f"{precedence} AS precedence")
-        for endpoint, key, channel, precedence in ([_HANDLE_LOOKUP] if handles_only else _LOOKUPS)
-    ]
-    directory = first_per_key(reduce(DataFrame.unionByName, found), ["key"], ["precedence"]).drop("precedence")
+    directory = _channel_directory(api_pages, ["channel_by_handle"] if handles_only else CHANNEL_LOOKUPS)
     if profiles is not None:
         directory = directory.join(profiles, "id")
     attempts = channel_keys.selectExpr("display_name", "posexplode(array(prefer, fallback)) AS (attempt, key)")
     if handles_only:
         attempts = attempts.withColumn("key", F.expr("if(startswith(key, '@'), key, '@' || key)"))
-    resolved = first_per_key(attempts.join(directory, "key"), ["display_name"], ["attempt"])
+    resolved = first_per_key(splittable_join(attempts, directory, "key"), ["display_name"], ["attempt"])
     return resolved.drop("key", "attempt")
 
 
@@ -138,6 +126,17 @@ def attach_category_name(
     return named.select(*videos.columns, F.coalesce("video_category", F.lit(default)).alias("video_category"))
 
 
+def _channel_directory(api_pages: DataFrame, endpoints: Sequence[str]) -> DataFrame:
+    """The channel ``id`` that each ``key`` leads to, by its direct lookup if that has an answer, else by search."""
+    found = answers(api_pages, *endpoints).where("NOT (endpoint = 'channel_by_username' AND request_key LIKE '@%')")
+    keyed = found.selectExpr(
+        "if(endpoint = 'channel_by_handle', '@' || request_key, request_key) AS key",
+        "if(endpoint = 'channel_search', try_variant_get(item.id, '$.channelId', 'string'), string(item.id)) AS id",
+        "endpoint = 'channel_search' AS by_search",
+    )
+    return first_per_key(keyed, ["key"], ["by_search"]).drop("by_search")
+
+
 def _category_items(api_pages: DataFrame, region: str) -> DataFrame:
     requests = api_pages.where((F.col("request_key") == region) & F.isnull("page_token"))
     return current_pages(requests, "categories").selectExpr("inline(items)")

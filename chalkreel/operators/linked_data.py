@@ -12,43 +12,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkreel import vocabulary as v
+from chalkreel.operators import local_graph as own
 from chalkreel.operators.components import connected_components
-from chalkreel.operators.local_graph import channel_names, video_channels
+from chalkreel.operators.local_graph import with_channel_name
+from chalkreel.operators.patterns import ENGLISH, IRI, LITERAL, Graph, Pattern, triples_to_table
 from chalkreel.operators.reachability import hop_distances
-from chalkreel.operators.skew import with_group_totals
-from chalkreel.operators.triples import ANY, ENGLISH, INTEGER, IRI, LITERAL, Graph, triples_to_table
+from chalkreel.operators.skew import splittable_join, with_group_totals
 
 ContinentGroups = Mapping[str, Sequence[str]]
 
+LINKS = Pattern(v.LOCAL_GRAPH, v.SAME_AS, IRI)
+LINKS_IN_ANY_GRAPH = Pattern(None, v.SAME_AS, IRI)
+LABELS = Pattern(v.KNOWLEDGE_BASE, v.LABEL, ENGLISH)
+DESCRIPTIONS = Pattern(v.KNOWLEDGE_BASE, v.DESCRIPTION, ENGLISH)
+CREATORS = Pattern(v.KNOWLEDGE_BASE, v.CREATOR, IRI)
+CITIZENSHIPS = Pattern(v.KNOWLEDGE_BASE, v.CITIZENSHIP, IRI)
+PLACES = Pattern(v.KNOWLEDGE_BASE, v.PLACE, IRI)
+CONTINENTS = Pattern(v.KNOWLEDGE_BASE, v.CONTINENT, IRI)
+UNIVERSITIES = Pattern(v.KNOWLEDGE_BASE, v.UNIVERSITY, IRI)
+BIRTH_DATES = Pattern(v.KNOWLEDGE_BASE, v.BIRTH_DATE, LITERAL)
+SOCIAL_HANDLES = Pattern(v.KNOWLEDGE_BASE, v.SOCIAL_HANDLE)
+
+# What it takes to find the people behind channels, and where channels come from.
+_PEOPLE = (own.CHANNELS, own.NAMES, LINKS, CREATORS, LABELS)
+_ORIGINS = (LINKS, CREATORS, CITIZENSHIPS, PLACES, CONTINENTS)
+
 
 def links(graph: Graph, prefix: str | None = None) -> DataFrame:
     """Every link, or those whose entity starts with ``prefix``."""
-    pairs = graph.named(v.LOCAL_GRAPH).pairs("channel", v.SAME_AS, "entity", IRI)
+    pairs = graph.pairs(LINKS, "channel", "entity")
     return pairs.where(F.col("entity").startswith(prefix)) if prefix else pairs
 
 
 def link_external(graph: Graph, prefix: str | None = None) -> DataFrame:
     """Each link with every fact that an outside graph, its ``source``, holds about the entity."""
     fact = ["p", "o", "o_is_iri", "o_datatype", "o_lang"]
-    facts = graph.outside().triples.selectExpr("s AS entity", "graph AS source", *fact)
+    facts = _outside_triples(graph).selectExpr("s AS entity", "graph AS source", *fact)
     return _facts_of_links(facts, links(graph, prefix))
 
 
 def linked_predicates(graph: Graph) -> DataFrame:
     """Each link with every predicate ``p`` that the encyclopedia uses for the entity."""
-    return _facts_of_links(graph.named(v.ENCYCLOPEDIA).triples.selectExpr("s AS entity", "p"), links(graph))
+    facts = graph.triples.where(F.col("graph") == v.ENCYCLOPEDIA).selectExpr("s AS entity", "p")
+    return _facts_of_links(facts, links(graph))
 
 
 def linked_labels(graph: Graph) -> DataFrame:
     """Each channel, named or not, with the label and description of its entities that have both."""
-    knowledge = graph.named(v.KNOWLEDGE_BASE)
-    channels = triples_to_table(
-        graph.named(v.LOCAL_GRAPH), v.CHANNEL, "channel", {"entity": (v.SAME_AS, IRI)}, {"name": (v.NAME, ANY)}
-    )
-    described = channels.join(knowledge.pairs("entity", v.LABEL, "label", ENGLISH), "entity").join(
-        knowledge.pairs("entity", v.DESCRIPTION, "description", ENGLISH), "entity"
-    )
-    return described.select("channel", "name", "entity", "label", "description")
+    graph = graph.gather(own.CHANNELS, own.NAMES, LINKS, LABELS, DESCRIPTIONS)
+    channels = triples_to_table(graph, own.CHANNELS, "channel", {"entity": LINKS}, {"name": own.NAMES})
+    texts = graph.pairs(LABELS, "entity", "label").join(graph.pairs(DESCRIPTIONS, "entity", "description"), "entity")
+    return splittable_join(channels, texts, "entity").select("channel", "name", "entity", "label", "description")
 
 
 def creator_nationality(graph: Graph) -> DataFrame:
@@ -57,29 +71,27 @@ def creator_nationality(graph: Graph) -> DataFrame:
     The person is each labelled creator of the entity or, without any, the entity itself. A person without a
     nationality takes the entity's.
     """
-    knowledge, channels = graph.named(v.KNOWLEDGE_BASE), _linked_channels(graph)
-    labels = knowledge.pairs("subject", v.LABEL, "person", ENGLISH)
-    nationalities = _labelled_objects(knowledge, v.CITIZENSHIP, "nationality")
-    creators = (
-        knowledge.pairs("entity", v.CREATOR, "subject", IRI)
-        .join(labels, "subject")
-        .join(nationalities, "subject", "left")
-        .drop("subject")
-    )
-    people = channels.select("entity").distinct().join(creators, "entity", "left")
+    graph = graph.gather(*_PEOPLE, CITIZENSHIPS)
+    channels = _linked_channels(graph)
+    labels = graph.pairs(LABELS, "subject", "person")
+    nationalities = _labelled_objects(graph, CITIZENSHIPS, "nationality")
+    creators = graph.pairs(CREATORS, "entity", "subject").join(labels, "subject").join(nationalities, "subject", "left")
+    people = channels.select("entity").distinct().join(creators.drop("subject"), "entity", "left")
     people = _fill_from_entity(_fill_from_entity(people, "person", labels), "nationality", nationalities)
-    named = channels.join(channel_names(graph), "channel").join(people.distinct(), "entity")
+    named = with_channel_name(channels, graph).join(people.distinct(), "entity")
     return named.select("channel", "channel_name", "person", "nationality").distinct().orderBy("person")
 
 
 def creator_universities(graph: Graph) -> DataFrame:
     """The labelled universities of each linked entity and of its creators, by channel name."""
-    return _facts_of_people(graph, _labelled_objects(graph.named(v.KNOWLEDGE_BASE), v.UNIVERSITY, "university"))
+    graph = graph.gather(*_PEOPLE, UNIVERSITIES)
+    return _facts_of_people(graph, _labelled_objects(graph, UNIVERSITIES, "university"))
 
 
 def creator_social_handles(graph: Graph) -> DataFrame:
     """The social handles of each linked entity and of its creators, by channel name."""
-    return _facts_of_people(graph, graph.named(v.KNOWLEDGE_BASE).pairs("subject", v.SOCIAL_HANDLE, "handle"))
+    graph = graph.gather(*_PEOPLE, SOCIAL_HANDLES)
+    return _facts_of_people(graph, graph.pairs(SOCIAL_HANDLES, "subject", "handle"))
 
 
 def channel_continents(graph: Graph, groups: ContinentGroups = v.CONTINENT_GROUPS) -> DataFrame:
@@ -88,28 +100,28 @@ def channel_continents(graph: Graph, groups: ContinentGroups = v.CONTINENT_GROUP
     An entity's countries are its creators' citizenships. If it has no creator, or one has no citizenship, its
     own citizenships are added or, lacking those, its places.
     """
-    knowledge, channels = graph.named(v.KNOWLEDGE_BASE), links(graph, graph.namespaces.wd)
-    citizenships = knowledge.pairs("subject", v.CITIZENSHIP, "country", IRI)
-    creators = knowledge.pairs("entity", v.CREATOR, "subject", IRI).join(citizenships, "subject", "left")
+    graph = graph.gather(*_ORIGINS)
+    channels = links(graph, graph.namespaces.wd)
+    citizenships = graph.pairs(CITIZENSHIPS, "subject", "country")
+    creators = graph.pairs(CREATORS, "entity", "subject").join(citizenships, "subject", "left")
     countries = channels.select("entity").distinct().join(creators.drop("subject").distinct(), "entity", "left")
     countries = _fill_from_entity(countries, "country", citizenships)
-    countries = _fill_from_entity(countries, "country", knowledge.pairs("subject", v.PLACE, "country", IRI))
+    countries = _fill_from_entity(countries, "country", graph.pairs(PLACES, "subject", "country"))
 
     headings = [
-        F.when(F.col("continent").isin([graph.namespaces.iri(name) for name in continents]), heading)
+        F.when(F.col("continent").isin(*map(graph.namespaces.iri, continents)), heading)
         for heading, continents in groups.items()
     ]
-    country_groups = knowledge.pairs("country", v.CONTINENT, "continent", IRI).select(
-        "country", F.explode(F.array(*headings)).alias("continent_group")
-    )
-    entity_groups = countries.join(country_groups.dropna(), "country").drop("country").distinct()
+    located = graph.pairs(CONTINENTS, "country", "continent")
+    country_groups = located.select("country", F.explode(F.array(*headings)).alias("continent_group")).dropna()
+    entity_groups = countries.join(country_groups, "country").drop("country").distinct()
     return channels.join(entity_groups, "entity").select("channel", "continent_group").distinct()
 
 
 def subscribers_by_continent(graph: Graph, groups: ContinentGroups = v.CONTINENT_GROUPS) -> DataFrame:
     """The number of channels from each continent group, and the sum of their greatest subscriber counts."""
-    required = {"subscribers": (v.SUBSCRIBERS, INTEGER)}
-    counts = triples_to_table(graph.named(v.LOCAL_GRAPH), v.CHANNEL, "channel", required)
+    graph = graph.gather(own.CHANNELS, own.SUBSCRIBERS, *_ORIGINS)
+    counts = triples_to_table(graph, own.CHANNELS, "channel", {"subscribers": own.SUBSCRIBERS})
     greatest = counts.groupBy("channel").agg(F.max("subscribers").alias("subscribers"))
     return (
         channel_continents(graph, groups)
@@ -127,18 +139,17 @@ def top_video_per_channel_category(
     Winners are chosen first; one that then lacks a title or a name is dropped, not replaced. Channel names in
     ``exclude`` are left out.
     """
-    local = graph.named(v.LOCAL_GRAPH)
-    required = {"channel": (v.PUBLISHER, IRI), "category": (v.MAIN_CATEGORY, IRI), "views": (v.VIEWS, INTEGER)}
+    required = {"channel": own.PUBLISHERS, "category": own.CATEGORIES, "views": own.VIEWS}
+    graph = graph.gather(own.VIDEOS, own.TITLES, own.NAMES, *required.values(), *_ORIGINS)
     place = F.rank().over(Window.partitionBy("channel", "category").orderBy(F.desc("views")))
-    winners = triples_to_table(local, v.VIDEO, "video", required).withColumn("place", place).where("place = 1")
-    described = (
-        winners.join(local.pairs("video", v.TITLE, "title"), "video")
-        .join(local.pairs("category", v.TITLE, "category_name"), "category")
-        .join(channel_names(graph).where(~F.col("channel_name").isin(list(exclude))), "channel")
+    winners = triples_to_table(graph, own.VIDEOS, "video", required).withColumn("place", place).where("place = 1")
+    return (
+        with_channel_name(winners, graph)
+        .where(~F.col("channel_name").isin(list(exclude)))
+        .join(graph.pairs(own.TITLES, "video", "title"), "video")
+        .join(graph.pairs(own.TITLES, "category", "category_name"), "category")
         .join(channel_continents(graph, groups), "channel")
-    )
-    return described.select(
-        "continent_group", "channel", "category", "video", "title", "category_name", "channel_name", "views"
+        .select("continent_group", "channel", "category", "video", "title", "category_name", "channel_name", "views")
     )
 
 
@@ -152,16 +163,16 @@ def top_video_per_continent_category(channel_winners: DataFrame) -> DataFrame:
 
 def like_view_ratio_by_birth_date(graph: Graph) -> DataFrame:
     """Each channel's greatest likes over its greatest views, which two videos may hold, by owner's birth date."""
-    local = graph.named(v.LOCAL_GRAPH)
-    per_video = video_channels(graph)
-    for column, predicate in (("views", v.VIEWS), ("likes", v.LIKES)):
-        greatest = local.pairs("video", predicate, column, INTEGER).groupBy("video").agg(F.max(column).alias(column))
+    graph = graph.gather(own.VIDEOS, own.PUBLISHERS, own.VIEWS, own.LIKES, own.CHANNELS, own.NAMES, LINKS, BIRTH_DATES)
+    per_video = triples_to_table(graph, own.VIDEOS, "video", {"channel": own.PUBLISHERS})
+    for column, pattern in (("views", own.VIEWS), ("likes", own.LIKES)):
+        greatest = graph.pairs(pattern, "video", column).groupBy("video").agg(F.max(column).alias(column))
         per_video = per_video.join(greatest, "video", "left")
     records = per_video.groupBy("channel").agg(F.max("views").alias("max_views"), F.max("likes").alias("max_likes"))
-    births = graph.named(v.KNOWLEDGE_BASE).pairs("entity", v.BIRTH_DATE, "birth_date", LITERAL)
+    births = graph.pairs(BIRTH_DATES, "entity", "birth_date")
     owners = _linked_channels(graph).join(births, "entity").drop("entity").distinct()
     return (
-        owners.join(channel_names(graph), "channel")
+        with_channel_name(owners, graph)
         .join(records.dropna(), "channel")
         .select("channel", "channel_name", "birth_date", "max_views", "max_likes")
         .withColumn("ratio", F.try_divide("max_likes", "max_views"))
@@ -171,8 +182,9 @@ def like_view_ratio_by_birth_date(graph: Graph) -> DataFrame:
 
 def same_as_identities(graph: Graph) -> DataFrame:
     """Each linked ``iri`` with the identity that chains of links, in any graph and direction, make it part of."""
-    members = connected_components(graph.pairs("src", v.SAME_AS, "dst", IRI))
-    channels = graph.named(v.LOCAL_GRAPH).members(v.CHANNEL, "node").withColumn("is_channel", F.lit(True))
+    graph = graph.gather(LINKS_IN_ANY_GRAPH, own.CHANNELS)
+    members = connected_components(graph.pairs(LINKS_IN_ANY_GRAPH, "src", "dst"))
+    channels = graph.subjects(own.CHANNELS, "node").withColumn("is_channel", F.lit(True))
     totals = {"canonical_iri": F.min("node"), "n_members": F.count("*"), "n_channels": F.count("is_channel")}
     identities = with_group_totals(members.join(channels, "node", "left"), ["component"], totals, ["node"])
     return identities.selectExpr("node AS iri", *totals)
@@ -180,26 +192,30 @@ def same_as_identities(graph: Graph) -> DataFrame:
 
 def linked_entity_hops(graph: Graph) -> DataFrame:
     """Each ``entity`` that outside triples lead to from a linked one, how far it is, and from which channel."""
-    steps = graph.outside().triples.where("o_is_iri").selectExpr("s AS src", "o AS dst")
+    steps = _outside_triples(graph).where("o_is_iri").selectExpr("s AS src", "o AS dst")
     reached = hop_distances(steps, links(graph).selectExpr("entity AS node", "channel AS origin"))
     return reached.selectExpr("node AS entity", "hops", "origin AS nearest_channel")
 
 
+def _outside_triples(graph: Graph) -> DataFrame:
+    return graph.triples.where(F.col("graph") != v.LOCAL_GRAPH)
+
+
 def _linked_channels(graph: Graph) -> DataFrame:
     """The links from subjects typed as channels into the knowledge base."""
-    return links(graph, graph.namespaces.wd).join(graph.named(v.LOCAL_GRAPH).members(v.CHANNEL, "channel"), "channel")
+    return links(graph, graph.namespaces.wd).join(graph.subjects(own.CHANNELS, "channel"), "channel")
 
 
 def _facts_of_links(facts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Snapshots are far larger than the linked part, so facts are narrowed to it before they are shuffled."""
+    """Snapshots are far larger than the linked part, so facts are narrowed to it as early as Spark can."""
     linked = facts.distinct().join(pairs.select("entity").distinct(), "entity", "left_semi")
-    return pairs.join(linked, "entity").select("channel", *facts.columns)
+    return splittable_join(pairs, linked, "entity").select("channel", *facts.columns)
 
 
-def _labelled_objects(knowledge: Graph, predicate: str, column: str) -> DataFrame:
-    """Each ``subject`` with the labels, in ``column``, of its objects under ``predicate``."""
-    objects = knowledge.pairs("subject", predicate, "object", IRI)
-    return objects.join(knowledge.pairs("object", v.LABEL, column, ENGLISH), "object").drop("object")
+def _labelled_objects(graph: Graph, pattern: Pattern, column: str) -> DataFrame:
+    """Each ``subject`` of the pattern with the labels of its objects in ``column``."""
+    objects = graph.pairs(pattern, "subject", "object")
+    return objects.join(graph.pairs(LABELS, "object", column), "object").drop("object")
 
 
 def _fill_from_entity(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
@@ -211,11 +227,9 @@ def _fill_from_entity(rows: DataFrame, column: str, values: DataFrame) -> DataFr
 
 def _facts_of_people(graph: Graph, facts: DataFrame) -> DataFrame:
     """``channel_name``, ``person`` and the ``facts`` whose ``subject`` is a linked entity or its creator."""
-    knowledge = graph.named(v.KNOWLEDGE_BASE)
-    named = _linked_channels(graph).join(channel_names(graph), "channel").select("channel_name", "entity").distinct()
-    people = named.selectExpr("entity", "entity AS subject").distinct()
-    people = people.unionByName(knowledge.pairs("entity", v.CREATOR, "subject", IRI))
-    labels = knowledge.pairs("subject", v.LABEL, "person", ENGLISH)
-    known = people.join(facts, "subject").join(labels, "subject", "left")
+    named = with_channel_name(_linked_channels(graph), graph).select("channel_name", "entity").distinct()
+    labelled = facts.join(graph.pairs(LABELS, "subject", "person"), "subject", "left")
+    of_creators = graph.pairs(CREATORS, "entity", "subject").join(labelled, "subject").drop("subject")
+    known = labelled.withColumnRenamed("subject", "entity").unionByName(of_creators)
     columns = ["channel_name", "person", *facts.drop("subject").columns]
     return named.join(known, "entity").select(*columns).distinct().orderBy("channel_name")

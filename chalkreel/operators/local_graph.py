@@ -6,49 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel import vocabulary as v
+from chalkreel.operators.patterns import INTEGER, IRI, LITERAL, Graph, Pattern, members_of, triples_to_table
 from chalkreel.operators.ranking import top_rows
-from chalkreel.operators.triples import ANY, INTEGER, IRI, LITERAL, VIDEO_MAPPING, Graph, triples_to_table
+from chalkreel.operators.triples import VIDEO_MAPPING
+
+CHANNELS = members_of(v.CHANNEL)
+VIDEOS = members_of(v.VIDEO)
+NAMES = Pattern(v.LOCAL_GRAPH, v.NAME)
+TITLES = Pattern(v.LOCAL_GRAPH, v.TITLE)
+PUBLISHERS = Pattern(v.LOCAL_GRAPH, v.PUBLISHER, IRI)
+CATEGORIES = Pattern(v.LOCAL_GRAPH, v.MAIN_CATEGORY, IRI)
+SUBSCRIBERS = Pattern(v.LOCAL_GRAPH, v.SUBSCRIBERS, INTEGER)
+VIEWS = Pattern(v.LOCAL_GRAPH, v.VIEWS, INTEGER)
+LIKES = Pattern(v.LOCAL_GRAPH, v.LIKES, INTEGER)
+COMMENT_COUNTS = Pattern(v.LOCAL_GRAPH, v.COMMENT_COUNT, INTEGER)
 
 
 def graph_videos(graph: Graph) -> DataFrame:
     """Each video that has a title and a channel, with its category and counts where they are known."""
-    return triples_to_table(
-        graph.named(v.LOCAL_GRAPH),
-        v.VIDEO,
-        "video",
-        required={"title": (v.TITLE, LITERAL), "channel": (v.PUBLISHER, IRI)},
-        optional={
-            "category": (v.MAIN_CATEGORY, IRI),
-            "views": (v.VIEWS, INTEGER),
-            "likes": (v.LIKES, INTEGER),
-            "n_comments": (v.COMMENT_COUNT, INTEGER),
-        },
-    )
-
-
-def video_channels(graph: Graph) -> DataFrame:
-    """Each ``video`` with each ``channel`` said to publish it."""
-    return triples_to_table(graph.named(v.LOCAL_GRAPH), v.VIDEO, "video", {"channel": (v.PUBLISHER, IRI)})
-
-
-def channel_names(graph: Graph) -> DataFrame:
-    """Each local subject, as ``channel``, with each ``channel_name`` that it has."""
-    return graph.named(v.LOCAL_GRAPH).pairs("channel", v.NAME, "channel_name")
+    required = {"title": TITLES._replace(objects=LITERAL), "channel": PUBLISHERS}
+    optional = {"category": CATEGORIES, "views": VIEWS, "likes": LIKES, "n_comments": COMMENT_COUNTS}
+    return triples_to_table(graph, VIDEOS, "video", required, optional)
 
 
 def top_commented_videos(graph: Graph, k: int = 20) -> DataFrame:
     """The ``k`` combinations of video, title, comment count and channel name with the greatest count."""
-    required = {"title": (v.TITLE, ANY), "n_comments": (v.COMMENT_COUNT, INTEGER), "channel": (v.PUBLISHER, IRI)}
-    videos = triples_to_table(graph.named(v.LOCAL_GRAPH), v.VIDEO, "video", required)
-    named = videos.join(channel_names(graph), "channel").select("video", "title", "n_comments", "channel_name")
+    required = {"title": TITLES, "n_comments": COMMENT_COUNTS, "channel": PUBLISHERS}
+    graph = graph.gather(VIDEOS, NAMES, *required.values())
+    videos = triples_to_table(graph, VIDEOS, "video", required)
+    named = with_channel_name(videos, graph).select("video", "title", "n_comments", "channel_name")
     return top_rows(named.distinct(), [F.desc("n_comments"), "video", "title", "channel_name"], k)
 
 
 def videos_per_channel(graph: Graph, k: int = 10) -> DataFrame:
     """The ``k`` channel names with the most videos; namesakes merge."""
-    per_channel = video_channels(graph).groupBy("channel").count()
-    named = per_channel.join(channel_names(graph), "channel")
-    per_name = named.groupBy("channel_name").agg(F.sum("count").alias("num_videos"))
+    graph = graph.gather(VIDEOS, PUBLISHERS, NAMES)
+    per_channel = triples_to_table(graph, VIDEOS, "video", {"channel": PUBLISHERS}).groupBy("channel").count()
+    per_name = with_channel_name(per_channel, graph).groupBy("channel_name").agg(F.sum("count").alias("num_videos"))
     return top_rows(per_name, [F.desc("num_videos"), "channel_name"], k)
 
 
@@ -56,7 +50,7 @@ def view_count_drift(graph: Graph, videos: DataFrame) -> DataFrame:
     """For each video id in the graph or the table: the views according to each, and how they compare."""
     prefix = f"{graph.namespaces.vg}{VIDEO_MAPPING.kind}_"
     in_graph = (
-        triples_to_table(graph.named(v.LOCAL_GRAPH), v.VIDEO, "video", {}, {"views": (v.VIEWS, INTEGER)})
+        triples_to_table(graph, VIDEOS, "video", {}, {"views": VIEWS})
         .where(F.col("video").startswith(prefix))
         .groupBy(F.substr("video", F.lit(len(prefix) + 1)).alias("id"))
         .agg(F.max("views").alias("graph_views"), F.count("views").alias("graph_values"))
@@ -70,3 +64,8 @@ def view_count_drift(graph: Graph, videos: DataFrame) -> DataFrame:
              ELSE 'different' END AS status
     """
     return both.selectExpr("id", status, "table_views", "graph_views", "coalesce(graph_values, 0) AS graph_values")
+
+
+def with_channel_name(rows: DataFrame, graph: Graph) -> DataFrame:
+    """Each row with each ``channel_name`` of its ``channel``; rows of nameless channels are dropped."""
+    return rows.join(graph.pairs(NAMES, "channel", "channel_name"), "channel")

@@ -1,8 +1,8 @@
 """Joins that spread a hot key over many tasks.
 
-Adaptive execution splits a hot join partition, but not when one side is an aggregate over the join key, and a
-window over a key cannot be split at all. These helpers cover both cases by salting the key. Afterwards both sides
-of the join are plain shuffles, so adaptive execution can split a salted part that is still too large.
+Adaptive execution splits a hot partition of a join whose sides both come straight from a shuffle. It cannot when
+one side is already partitioned by the key, as the result of an aggregate or another join is, and it cannot split a
+window over the key at all. These helpers cover those two cases.
 """
 
 from __future__ import annotations
@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 SALTS = 64
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one ``key`` may be very common, with a ``lookup`` that is partitioned by that key.
+
+    Joining on the key's hash as well matches the same rows, but makes Spark shuffle both sides afresh.
+    """
+    left, right = (side.withColumn("_key_hash", F.hash(key)) for side in (rows, lookup))
+    return left.join(right, [key, "_key_hash"], how).drop("_key_hash")
+
+
 def with_group_totals(
     rows: DataFrame,
     key: Sequence[str],
@@ -26,8 +35,8 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of each ``key`` group to its rows, as a window would, without gathering the group.
 
-    ``spread_by`` names columns that vary within a group. Rows with a null key, or whose group fails the SQL
-    condition ``having``, are dropped; with ``how="left"`` they stay and get null totals.
+    Rows are salted by ``spread_by``, columns that vary within a group. Those with a null key, or whose group fails
+    the SQL condition ``having``, are dropped; with ``how="left"`` they stay and get null totals.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     # A group's totals are copied only to the salts that it uses, so small groups are not multiplied.

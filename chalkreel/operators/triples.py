@@ -1,78 +1,18 @@
-"""Moving between tables and triples."""
+"""Turning the rows of tables into triples."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel import vocabulary as v
+from chalkreel.operators.patterns import Graph
 from chalkreel.vocabulary import Namespaces
 
 
-class Objects(NamedTuple):
-    """Which objects of a property count, and how they are read, both as SQL."""
-
-    condition: str
-    value: str = "o"
-
-
-ANY = Objects("true")
-IRI = Objects("o_is_iri")
-LITERAL = Objects("NOT o_is_iri")
-ENGLISH = Objects("NOT o_is_iri AND o_lang = 'en'")
-INTEGER = Objects(r"NOT o_is_iri AND o RLIKE r'\A[+-]?[0-9]{1,18}\z'", "try_cast(o AS BIGINT)")
-
-
-class Graph:
-    """Triples, read one property at a time so that every scan is filtered by graph and predicate.
-
-    Results are distinct. Repeated triples therefore count once and never multiply in a join.
-    """
-
-    def __init__(self, triples: DataFrame, namespaces: Namespaces | None = None):
-        self.triples = triples
-        self.namespaces = namespaces or Namespaces.from_settings(triples.sparkSession.conf)
-
-    def named(self, name: str) -> Graph:
-        return Graph(self.triples.where(F.col("graph") == name), self.namespaces)
-
-    def outside(self) -> Graph:
-        """All graphs but the local one."""
-        return Graph(self.triples.where(F.col("graph") != v.LOCAL_GRAPH), self.namespaces)
-
-    def members(self, rdf_class: str, column: str) -> DataFrame:
-        """The subjects of one class."""
-        return self.pairs(column, v.TYPE, "o", IRI).where(F.col("o") == self.namespaces.iri(rdf_class)).drop("o")
-
-    def pairs(self, subject: str, predicate: str | Sequence[str], value: str, objects: Objects = ANY) -> DataFrame:
-        """Columns ``subject`` and ``value`` from the triples with the predicate, or with any of several."""
-        predicates = [predicate] if isinstance(predicate, str) else predicate
-        matching = self.triples.where(F.col("p").isin([self.namespaces.iri(name) for name in predicates]))
-        return matching.where(objects.condition).selectExpr(f"s AS {subject}", f"{objects.value} AS {value}").distinct()
-
-
-def triples_to_table(
-    graph: Graph,
-    rdf_class: str,
-    subject: str,
-    required: Mapping[str, tuple[str, Objects]],
-    optional: Mapping[str, tuple[str, Objects]] | None = None,
-) -> DataFrame:
-    """The members of a class with one column per property, each given as a predicate and its ``Objects``.
-
-    A member that lacks a ``required`` property gives no row, and one that lacks an ``optional`` property a null.
-    Several values of a property multiply rows.
-    """
-    table = graph.members(rdf_class, subject)
-    for properties, how in ((required, "inner"), (optional or {}, "left")):
-        for column, (predicate, objects) in properties.items():
-            table = table.join(graph.pairs(subject, predicate, column, objects), subject, how)
-    return table
-
-
 class Property(NamedTuple):
     """How a column becomes an object: as a literal, or as the address of the entity of kind ``refers_to``."""
 
@@ -155,8 +95,8 @@ def catalog_to_triples(channels: DataFrame, categories: DataFrame, videos: DataF
     namespaces = graph.namespaces
     subjects = channels.select(F.concat(F.lit(f"{namespaces.vg}{CHANNEL_MAPPING.kind}_"), "id").alias("s"))
     links = (
-        graph.named(v.LOCAL_GRAPH)
-        .triples.where(F.col("o_is_iri") & F.col("p").isin(namespaces.iri(v.SAME_AS), namespaces.iri(v.WEB_PAGE)))
+        graph.triples.where(F.col("graph") == v.LOCAL_GRAPH)
+        .where(F.col("o_is_iri") & F.col("p").isin(namespaces.iri(v.SAME_AS), namespaces.iri(v.WEB_PAGE)))
         .select("s", "p", "o", "o_is_iri")
         .distinct()
         .join(subjects, "s", "left_semi")

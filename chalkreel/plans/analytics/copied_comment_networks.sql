@@ -1,6 +1,8 @@
 WITH RECURSIVE postings AS (SELECT DISTINCT id_video, text FROM video_comments WHERE length(text) > 30),
 links AS (
-    SELECT a.id_video, b.id_video AS other, text FROM postings a JOIN postings b USING (text) WHERE a.id_video != b.id_video
+    SELECT a.id_video, b.id_video AS other, text
+    FROM postings a JOIN postings b USING (text)
+    WHERE a.id_video != b.id_video
 ),
 reach AS (
     SELECT id_video, id_video AS member FROM links

@@ -3,5 +3,6 @@ WITH entries AS (
     FROM {{staged_records}}
     WHERE kind = 'allow_list'
 )
-SELECT id AS id_video, pos, title_raw, (SELECT count(*) FROM video_comments c WHERE c.id_video = videos.id) AS n_comments
+SELECT id AS id_video, pos, title_raw,
+       (SELECT count(*) FROM video_comments c WHERE c.id_video = videos.id) AS n_comments
 FROM videos JOIN (SELECT id, min(overall) AS pos FROM entries GROUP BY id) USING (id)

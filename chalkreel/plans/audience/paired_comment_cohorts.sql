@@ -3,4 +3,5 @@ SELECT request_id, c.id AS comment_id, if(c.id_video = id_similar, 'similar', 'o
 FROM {{nearest_listed_video}} pair
 JOIN {{comments_with_vectors}} c ON c.id_video IN (pair.id_video, id_similar) AND vector IS NOT NULL
 WINDOW both_sides AS (PARTITION BY request_id)
-QUALIFY count(*) FILTER (role = 'original') OVER both_sides >= 10 AND count(*) FILTER (role = 'similar') OVER both_sides >= 10
+QUALIFY count(*) FILTER (role = 'original') OVER both_sides >= 10
+    AND count(*) FILTER (role = 'similar') OVER both_sides >= 10

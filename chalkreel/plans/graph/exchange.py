@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.operators.merging import rows_not_in
+from chalkreel.operators.patterns import Graph
 from chalkreel.operators.sizing import spread
-from chalkreel.operators.triples import Graph, catalog_to_triples, comments_to_triples
+from chalkreel.operators.triples import catalog_to_triples, comments_to_triples
 from chalkreel.parallel import run_together
 from chalkreel.scratch import checkpoint
 from chalkreel.sources.exports import next_export

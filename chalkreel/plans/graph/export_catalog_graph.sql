@@ -10,7 +10,10 @@ WITH facts AS (
     ) fact(property, o, o_is_iri)
     UNION ALL
     SELECT 'category_' || id, fact.*
-    FROM categories, LATERAL (VALUES ('rdf#type', 'http://kb.example/entity/Q6421128', true), ('P1476', name, false)) fact
+    FROM categories, LATERAL (VALUES
+        ('rdf#type', 'http://kb.example/entity/Q6421128', true),
+        ('P1476', name, false)
+    ) fact
     UNION ALL
     SELECT 'video_' || id, fact.*
     FROM videos, LATERAL (VALUES

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.operators import linked_data, local_graph
 from chalkreel.operators.linked_data import ContinentGroups
-from chalkreel.operators.triples import Graph
+from chalkreel.operators.patterns import Graph
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.vocabulary import CONTINENT_GROUPS
 

@@ -35,7 +35,9 @@ SELECT r->>'video_id',
        if(json_type(r, 'duration') = 'NULL', NULL, numbers[4]),
        numbers[1],
        numbers[2],
-       if(json_type(r, '$.thumbnails.default.url') = 'VARCHAR', r->>'$.thumbnails.default.url', 'No thumbnail available'),
+       if(json_type(r, '$.thumbnails.default.url') = 'VARCHAR',
+          r->>'$.thumbnails.default.url',
+          'No thumbnail available'),
        numbers[3],
        left(coalesce(nullif(r->>'summary', ''), r->>'title'), 500),
        r->>'id_channel',

@@ -18,7 +18,8 @@ judged AS (
     FROM latest JOIN stored USING (entity, id)
 ),
 outcome AS (
-    SELECT entity, id AS old_id, if(NOT judged.refused, new_id, id) AS result, coalesce(judged.refused, false) AS refused
+    SELECT entity, id AS old_id, if(NOT judged.refused, new_id, id) AS result,
+           coalesce(judged.refused, false) AS refused
     FROM stored LEFT JOIN judged USING (entity, id)
 )
 SELECT if(entity = 'category', 'categories', 'channels') AS table_name, old_id, result AS id,

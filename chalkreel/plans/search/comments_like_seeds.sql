@@ -17,7 +17,9 @@ chosen AS (
     FROM (SELECT request_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}_]+')) AS term FROM seeds)
     JOIN (SELECT DISTINCT term, n, df FROM postings) USING (term)
     GROUP BY request_id, term, n, df
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY count(*) * (1 + ln((n + 1) / (df + 1))) DESC, term) <= 50
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id ORDER BY count(*) * (1 + ln((n + 1) / (df + 1))) DESC, term
+    ) <= 50
 ),
 scores AS (
     SELECT request_id, kind, c.id, id_video, text, sum(bm25) AS score, count(*) AS held

@@ -14,12 +14,13 @@ from chalkreel.operators.ranking import last_per_key
 
 SAVING_ORDER = ["fetched_at", "page_id"]
 
+# These answer with a channel's id, which a search wraps as ``{"channelId": ...}``.
+CHANNEL_LOOKUPS = ("channel_by_handle", "channel_by_username", "channel_search")
+
 # One element of ``items`` per endpoint. Counts arrive as text.
 ITEM_SCHEMAS = {
     "categories": "id string, snippet struct<title string, assignable boolean, channelId string>",
-    "channel_by_handle": "id string",
-    "channel_by_username": "id string",
-    "channel_search": "id struct<channelId string>",
+    **dict.fromkeys(CHANNEL_LOOKUPS, "id variant"),
     "channels": """
         id string,
         snippet struct<
@@ -42,22 +43,25 @@ ITEM_SCHEMAS = {
 }
 
 
-def parsed_pages(api_pages: DataFrame, endpoint: str) -> DataFrame:
-    """The pages of one endpoint with their typed ``items`` and a ``problem``, which is null for good pages."""
-    pages = with_parsed_json(api_pages.where(F.col("endpoint") == endpoint), "body")
-    items = F.try_variant_get("json_object", "$.items", f"array<struct<{ITEM_SCHEMAS[endpoint]}>>")
-    problem = F.expr("CASE WHEN status != 200 THEN 'error_status' WHEN NOT is_json THEN 'invalid_json' END")
-    return pages.withColumns({"items": items, "problem": problem}).drop("json_array", "json_object", "is_json")
+def parsed_pages(api_pages: DataFrame, *endpoints: str) -> DataFrame:
+    """The pages of endpoints that share a schema, with typed ``items`` and a ``problem`` that is null if good."""
+    (schema,) = {ITEM_SCHEMAS[endpoint] for endpoint in endpoints}
+    pages = with_parsed_json(api_pages.where(F.col("endpoint").isin(*endpoints)), "body")
+    return pages.selectExpr(
+        *api_pages.columns,
+        f"try_variant_get(json_object, '$.items', 'array<struct<{schema}>>') AS items",
+        "CASE WHEN status != 200 THEN 'error_status' WHEN NOT is_json THEN 'invalid_json' END AS problem",
+    )
 
 
-def current_pages(api_pages: DataFrame, endpoint: str) -> DataFrame:
-    """The ``request_key``, ``page_token``, ``fetched_at``, ``page_id`` and ``items`` of each current page."""
-    good = parsed_pages(api_pages.where("status = 200"), endpoint).where("problem IS NULL")
-    request = ["request_key", "page_token"]
+def current_pages(api_pages: DataFrame, *endpoints: str) -> DataFrame:
+    """The request, ``fetched_at``, ``page_id`` and ``items`` of each current page."""
+    good = parsed_pages(api_pages.where("status = 200"), *endpoints).where("problem IS NULL")
+    request = ["endpoint", "request_key", "page_token"]
     return last_per_key(good.select(*request, *SAVING_ORDER, "items"), request, SAVING_ORDER)
 
 
-def answers(api_pages: DataFrame, endpoint: str) -> DataFrame:
-    """The ``request_key`` and first ``item`` of each lookup whose current first page found something."""
-    pages = current_pages(api_pages.where("page_token IS NULL"), endpoint)
-    return pages.selectExpr("request_key", "get(items, 0) AS item").where("item IS NOT NULL")
+def answers(api_pages: DataFrame, *endpoints: str) -> DataFrame:
+    """The ``endpoint``, ``request_key`` and first ``item`` of each lookup whose current first page has one."""
+    pages = current_pages(api_pages.where("page_token IS NULL"), *endpoints)
+    return pages.selectExpr("endpoint", "request_key", "get(items, 0) AS item").where("item IS NOT NULL")

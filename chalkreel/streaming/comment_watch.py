@@ -33,6 +33,7 @@ def stream_daily_sentiment(
 
     A comment counts once, by its accepted row with the lowest ``row_no``. Table ``counted_comments`` remembers what
     each one added, so that it can be taken back if a lower row arrives. Unreadable dates form a day of their own.
+    A day that has lost all its comments stays in the table with ``n = 0``, and is left out of the result.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
 
@@ -43,6 +44,7 @@ def stream_daily_sentiment(
         compared = offered.join(counted.selectExpr("id", "row_no AS counted_row", "adds AS takes_back"), "id", "left")
         winners = compared.where("counted_row IS NULL OR row_no < counted_row")
         if warehouse.has("counted_comments"):
+            # Winners are read several times, and only in the very first batch is there no join behind them.
             winners = scratch_table(winners)
         days = _updated_days(warehouse.read("daily_sentiment", or_empty=_DAILY_SCHEMA), winners)
         run_together(

@@ -48,6 +48,7 @@ def points_of(spark, vectors):
 
 
 def test_list_positions_count_every_entry_of_every_readable_file(spark, tables):
+    # The cut-off second file is made up for the test.
     files = [
         staged("allow_list", ["b", "c"], file_id=90),
         staged("allow_list", '["c"', file_id=2),

@@ -46,6 +46,7 @@ def test_timestamps_become_utc(check):
         '"2024-01-01T10:00:00+02:00"': dt.datetime(2024, 1, 1, 8),
         '"2024-01-01T23:45:00-03:30"': dt.datetime(2024, 1, 2, 3, 15),
         '"2024-03-10T02:30:00.250Z"': dt.datetime(2024, 3, 10, 2, 30, 0, 250_000),
+        '"2024-03-10T02:30:00,5"': dt.datetime(2024, 3, 10, 2, 30, 0, 500_000),
         '"2024-03-10T06:30+0500"': dt.datetime(2024, 3, 10, 1, 30),
         '"2024-01-01"': dt.datetime(2024, 1, 1),
         "1700000000000": dt.datetime(2023, 11, 14, 22, 13, 20),

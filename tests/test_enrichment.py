@@ -67,6 +67,7 @@ def test_merged_records_keep_all_their_other_fields(spark, tables, output_dir):
         {"video_id": None},
     ]
     summaries = [{"id": "a", "summary": "early"}, {"id": "a", "summary": ""}, {"id": "a"}, {"id": None, "summary": "x"}]
+    # The cut-off last file is made up for the test.
     data = tables(staged_files=[staged("videos", videos), staged("summaries", summaries), staged("summaries", "[{")])
     merged = merge_video_summaries(spark, data, output_dir=output_dir)
     assert rows_of(merged, "pos", "summary", "source", "zero_filled") == [

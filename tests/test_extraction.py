@@ -34,6 +34,7 @@ def test_the_newest_good_page_of_the_region_counts(spark, tables):
             page("categories", "ES", [{"id": "1", "snippet": {"title": None}}], fetched_at=LATER),
             page("categories", "ES", [{"id": "older"}]),
             page("categories", "ES", [{"id": "error"}], fetched_at=LATER, status=500),
+            # A cut-off body, made up for the test.
             page("categories", "ES", '{"items": [{"id": "cut off"}]', fetched_at=LATER),
             page("categories", "ES", [{"id": "second page"}], fetched_at=LATER, page_token="next"),
             page("categories", "US", [{"id": "2", "snippet": {"title": "T", "assignable": True, "channelId": "c"}}]),

@@ -72,7 +72,7 @@ def test_vector_parts_keep_their_order_and_repeats(spark, tmp_path):
 
 
 def test_only_exactly_one_json_value_is_readable(spark):
-    # Corrupted on purpose.
+    # Made up for the test, and corrupted on purpose.
     broken = [
         "",
         '[{"id": "a"}',

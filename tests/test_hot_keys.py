@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from chalkreel.operators.merging import narrowed, new_rows
 from chalkreel.operators.ranking import top_per_group, with_running_offset
-from chalkreel.operators.skew import with_group_totals
+from chalkreel.operators.skew import splittable_join, with_group_totals
 from tests.support import rows_of
 
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -20,6 +22,23 @@ def test_group_totals_do_not_gather_a_hot_group_in_one_task(spark, settings):
         assert max(count for _, count in totals.groupBy(F.spark_partition_id()).agg(F.count("n")).collect()) < 3_000
 
 
+def test_a_hot_key_is_split_even_against_an_aggregate(spark, settings):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
+    lookup = spark.range(60_000).groupBy(F.expr("id - 1 AS key")).agg(F.max("id").alias("found"))
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+
+    def rows_per_task(joined):
+        return Counter(task for task, _, _ in joined.select(F.spark_partition_id(), "id", "found").collect()).values()
+
+    with settings(SHUFFLED | tiny_partitions):
+        assert max(rows_per_task(rows.join(lookup, "key"))) > 40_000
+        split = rows_per_task(splittable_join(rows, lookup, "key"))
+    assert sum(split) == 60_000 and max(split) < 12_000
+
+
 def test_top_rows_beyond_the_size_that_spark_cuts_by_itself(spark, settings):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
     with settings({"spark.sql.optimizer.windowGroupLimitThreshold": "1"}):

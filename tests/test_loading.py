@@ -79,6 +79,7 @@ def test_channels_are_validated_quarantined_and_reported(spark, tables, output_d
         "no banner": channel("c2", banner=""),
         "no count": channel("c3", subscriber_count=None),
     }
+    # The cut-off second file is made up for the test.
     data = tables(
         channels=[{"id": "c1"}],
         staged_files=[staged("channels", entries), staged("channels", '{"cut', file_name="cut.json")],

@@ -38,6 +38,7 @@ def test_ntriples_from_other_writers(spark, tmp_path):
     ]
 
 
+# Made up for the test, and corrupted on purpose.
 @pytest.mark.parametrize(
     "line", ["<http://s> <http://p> .", r'<http://s> <http://p> "\q" .', r'<http://s> <http://p> "\uD83D" .']
 )
@@ -63,7 +64,7 @@ def test_turtle_lists_comments_and_punctuation(spark):
 
 
 def test_one_mistake_invalidates_a_turtle_file(spark):
-    # Corrupted on purpose.
+    # Made up for the test, and corrupted on purpose.
     endings = [
         "x:a x:p x:b",
         "x:a x:p y:b .",
