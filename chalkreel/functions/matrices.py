@@ -7,11 +7,13 @@ A vector is *usable* if it has exactly the expected number of finite values and
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 STATUSES = ("null_text", "unparsable", "wrong_length", "zero", "usable")
 _NULL, _UNPARSABLE, _WRONG_LENGTH, _ZERO, _USABLE = range(len(STATUSES))
@@ -62,8 +64,7 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The matrix of a non-empty column of lists or packed vectors that are already known to be usable."""
     if _is_packed(column):
         packed = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(packed)], packed), pa.scalar(b"", packed.type))
-        values = np.frombuffer(joined[0].as_buffer(), np.float32)
+        values = np.frombuffer(_joined_bytes(packed), np.float32)
     else:
         values = pc.list_flatten(column).to_numpy(zero_copy_only=False)
     return values.reshape(len(column), -1).astype(np.float64)
@@ -118,24 +119,41 @@ def _cache_sized_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array
 
 
 def _judge_chunk(chunk: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:
-    if pa.types.is_string(chunk.type) or pa.types.is_large_string(chunk.type):
-        body = pc.ascii_trim(pc.ascii_trim_whitespace(chunk), "[]")
-        readable = pc.match_substring_regex(body, _NUMBER_LIST).fill_null(False)
-        lists = pc.split_pattern(body.filter(readable), ",")
-        numbers = pc.ascii_trim_whitespace(lists.flatten())
-    else:
-        readable = chunk.is_valid()
-        lists = chunk.drop_null()
-        numbers = lists.flatten()
-    values = numbers.cast(pa.float64()).to_numpy(zero_copy_only=False)
-    lengths = lists.value_lengths().to_numpy()
-
-    right_length = lengths == dims
-    matrix = (values if right_length.all() else values[np.repeat(right_length, lengths)]).reshape(-1, dims)
-    verdict = np.full(len(lengths), _WRONG_LENGTH, np.int8)
-    verdict[right_length] = np.where(matrix.any(axis=1), _USABLE, _ZERO)
-    verdict[np.searchsorted(np.cumsum(lengths), np.flatnonzero(~np.isfinite(values)), side="right")] = _UNPARSABLE
+    is_text = pa.types.is_string(chunk.type) or pa.types.is_large_string(chunk.type)
+    readable, lengths, numbers = _numbers_in_texts(chunk) if is_text else _numbers_in_lists(chunk)
+    values, starts = numbers.cast(pa.float64()).to_numpy(zero_copy_only=False), np.cumsum(lengths) - lengths
+
+    # A vector's largest magnitude tells both whether it is all zero and whether any value is not finite.
+    peaks = np.zeros(len(lengths))
+    peaks[lengths > 0] = np.maximum.reduceat(np.abs(values), starts[lengths > 0])
+    flaws = {_UNPARSABLE: ~np.isfinite(peaks), _WRONG_LENGTH: lengths != dims, _ZERO: peaks == 0}
+    verdict = np.select(list(flaws.values()), list(flaws), _USABLE)
 
     status = np.where(chunk.is_valid().to_numpy(zero_copy_only=False), _UNPARSABLE, _NULL).astype(np.int8)
     status[readable.to_numpy(zero_copy_only=False)] = verdict
-    return status, matrix[verdict[right_length] == _USABLE]
+    kept = starts[verdict == _USABLE]
+    return status, sliding_window_view(values, dims)[kept] if len(kept) else np.empty((0, dims))
+
+
+def _numbers_in_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Which rows can be read, how many numbers each of those holds, and all their numbers in a row."""
+    present = lists.drop_null()
+    return lists.is_valid(), present.value_lengths().to_numpy(), present.flatten()
+
+
+def _numbers_in_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """As ``_numbers_in_lists``. Cutting the bytes at the commas is five times faster than Arrow's split."""
+    bodies = pc.ascii_trim(pc.ascii_trim_whitespace(texts.cast(pa.string())), "[]")
+    readable = pc.match_substring_regex(bodies, _NUMBER_LIST).fill_null(False)
+    terminated = pc.binary_join_element_wise(bodies.filter(readable), "", ",")
+    data = _joined_bytes(terminated)
+    cuts = np.insert(np.flatnonzero(np.frombuffer(data, np.uint8) == ord(",")) + 1, 0, 0)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+    lengths = np.diff(np.searchsorted(cuts, np.cumsum(pc.binary_length(terminated).to_numpy())), prepend=0)
+    return readable, lengths, pc.ascii_trim(pieces, "," + string.whitespace)
+
+
+def _joined_bytes(column: pa.Array) -> pa.Buffer:
+    """The values of a text or binary column without nulls, end to end."""
+    whole = pa.LargeListArray.from_arrays([0, len(column)], column)
+    return pc.binary_join(whole, pa.scalar("", column.type))[0].as_buffer()

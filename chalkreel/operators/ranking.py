@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,15 +52,15 @@ def best_hits(hits: DataFrame, k: int, query: str = "request_id") -> DataFrame:
 def with_running_offset(rows: DataFrame, order: Sequence[str], size: Column, name: str) -> DataFrame:
     """Add column ``name``: the total ``size`` of all rows that come earlier by ``order``.
 
-    Rows are cut into ranges that are summed side by side; only one total per range is added up in one place.
+    Rows are cut into one range per shuffle partition and summed side by side; only the ranges' totals are fetched.
     """
     ranged = rows.withColumn("_size", size).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = checkpoint(ranged)
-    totals = ranged.groupBy("_range").agg(F.sum("_size").alias("_size"))
-    starts = totals.select("_range", _size_before(Window.orderBy("_range")).alias("_start"))
-    within_range = _size_before(Window.partitionBy("_range").orderBy(*order))
-    offset = ranged.join(F.broadcast(starts), "_range").withColumn(name, F.col("_start") + within_range)
-    return offset.drop("_size", "_range", "_start")
+    totals = dict(ranged.groupBy("_range").sum("_size").collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    range_start = F.expr(f"array({', '.join(map(str, starts))})[_range]")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.withColumn(name, range_start + F.sum("_size").over(so_far) - F.col("_size")).drop("_size", "_range")
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
@@ -72,7 +73,3 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], aggr
 def _numbered(rows: DataFrame, group: Sequence, order: Sequence, k: int, rank: str) -> DataFrame:
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
-
-
-def _size_before(window) -> Column:
-    return F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")

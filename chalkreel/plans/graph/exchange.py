@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkreel.operators.merging import rows_not_in
+from chalkreel.operators.merging import narrowed, rows_not_in
 from chalkreel.operators.patterns import Graph
 from chalkreel.operators.sizing import spread
 from chalkreel.operators.triples import catalog_to_triples, comments_to_triples
 from chalkreel.parallel import run_together
-from chalkreel.scratch import checkpoint
+from chalkreel.scratch import scratch_table
 from chalkreel.sources.exports import next_export
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.quarantine import quarantine
@@ -44,15 +44,16 @@ def load_graph_files(spark: SparkSession, data_dir: DataDir, *, output_dir: str
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     stored = warehouse.read("triples") if warehouse.has("triples") else inputs.table("triples")
-    parsed = checkpoint(unpack_turtle(files_of_kind(inputs.table("staged_files"), "turtle")))
+    parsed = scratch_table(unpack_turtle(files_of_kind(inputs.table("staged_files"), "turtle")))
     offered = parsed.where("error IS NULL").select(F.lit(LOCAL_GRAPH).alias("graph"), *TRIPLE_COLUMNS).distinct()
+    missing = rows_not_in(offered, _local_triples(narrowed(stored, offered, ["s"])), TRIPLE_COLUMNS)
     invalid = parsed.where("error IS NOT NULL").selectExpr("file_id", "file_name", "error AS reject_reason")
     with warehouse.transaction() as changes:
         earlier, added, _ = run_together(
             spark,
             [
                 lambda: stored if warehouse.has("triples") else changes.append("triples", stored),
-                lambda: changes.append("triples", rows_not_in(offered, _local_triples(stored), TRIPLE_COLUMNS)),
+                lambda: changes.append("triples", missing),
                 lambda: quarantine(changes, "triples", invalid),
             ],
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chalkreel.operators import intake, term_index
 from chalkreel.operators.keyword_search import idf
-from chalkreel.operators.merging import rows_not_in
+from chalkreel.operators.merging import narrowed, rows_not_in
 from chalkreel.operators.ranking import first_per_key
 from chalkreel.operators.sizing import spread
 from chalkreel.operators.term_index import SEARCHABLE_COLUMNS, StoredIndex
@@ -49,7 +49,8 @@ def refresh_term_statistics(spark: SparkSession, data_dir: DataDir, *, output_di
 
     accepted = intake.accepted(intake.screen_comments(inputs.table("comment_feed"), inputs.table("videos")))
     earliest = first_per_key(accepted.select("id", "id_video", "text", "source_id"), ["id"], ["source_id"])
-    new = checkpoint(rows_not_in(earliest, warehouse.read(_INDEXED_COMMENTS), ["id"]))
+    indexed = narrowed(warehouse.read(_INDEXED_COMMENTS), inputs.table("comment_feed"), ["id"])
+    new = checkpoint(rows_not_in(earliest, indexed, ["id"]))
     if not warehouse.note(_LAST_ADDITION) or not new.isEmpty():
         with warehouse.transaction() as changes:
             _add_comments(changes, new)

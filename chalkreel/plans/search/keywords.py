@@ -1,4 +1,4 @@
-"""Searching by wording. Every job answers all requests of its kind; hits come best first, ties by lowest id."""
+"""Searching by wording. Every job answers all requests of its kind; ``rank`` goes by score, then by lowest id."""
 
 from __future__ import annotations
 

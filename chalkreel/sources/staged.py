@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.operators.ranking import with_running_offset
+from chalkreel.operators.sizing import spread
 from chalkreel.schemas import TABLES, ddl, empty_table
 from chalkreel.sources.exports import latest_export
 from chalkreel.sources.json_files import read_whole_files, unpack_id_lists, unpack_keyed_records, unpack_records
@@ -34,7 +35,7 @@ RECORD_SCHEMAS = {
 
 def files_of_kind(staged_files: DataFrame, kind: str) -> DataFrame:
     """The ``file_id``, ``file_name`` and ``content`` of the files of one kind."""
-    return staged_files.where(F.col("kind") == kind).select("file_id", "file_name", "content")
+    return spread(staged_files.where(F.col("kind") == kind)).select("file_id", "file_name", "content")
 
 
 def staged_entries(staged_files: DataFrame, kind: str) -> DataFrame:

@@ -1,15 +1,21 @@
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from chalkreel.functions.matrices import STATUSES, judge_vectors
+from chalkreel.functions.matrices import STATUSES, judge_vectors, usable_vectors
 from chalkreel.operators import lookups
 from chalkreel.plans.documents.fetching import head_comment_vectors, lookup_documents
 from chalkreel.plans.documents.publishing import resync_documents, sync_comment_documents
 from chalkreel.sources.warehouse import Warehouse
 from tests.support import padded, rows_of, vector_text
 
+PIECES = st.floats().map(repr) | st.sampled_from(["", "0", " 1\t", "-.5", "1 2", "é"])
+
 
 @pytest.mark.parametrize(
     "vector, status",
@@ -32,6 +38,21 @@ def test_vectors_are_judged_alone(vector, status):
     assert matrix.shape == (2 * (status == "usable"), 3)
 
 
+@given(st.lists(st.none() | st.lists(PIECES, min_size=1, max_size=4)))
+@settings(database=None)
+def test_vector_text_is_read_as_python_reads_each_number(rows):
+    def expected(pieces):
+        try:
+            numbers = [float(piece) for piece in pieces or []]
+        except ValueError:
+            return None
+        return numbers if len(numbers) == 2 and all(map(math.isfinite, numbers)) and any(numbers) else None
+
+    usable, matrix = usable_vectors(pa.array([pieces and f"[{','.join(pieces)}]" for pieces in rows], pa.string()), 2)
+    assert list(usable) == [expected(pieces) is not None for pieces in rows]
+    assert matrix.tolist() == [numbers for numbers in map(expected, rows) if numbers]
+
+
 def test_a_later_vector_never_stands_in_for_a_bad_first_one(spark, tables):
     data = tables(
         video_comments=[{"id": "bad"}, {"id": "good"}, {"id": "none"}],

@@ -1,19 +1,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chalkreel.plans.load.tables import load_comments
+from chalkreel.plans.load.tables import load_comments, load_videos
 from chalkreel.sources.storage import Folder
 from chalkreel.sources.warehouse import Warehouse
 from chalkreel.streaming.comment_watch import stream_daily_sentiment, stream_duplicate_groups
 from chalkreel.streaming.loads import stream_load_comments, stream_upsert_channels
 from chalkreel.streaming.video_watch import stream_video_statistics
-from tests.support import arrow_table, assert_matches_sql, rows_of, shared_tables
+from tests.support import arrow_table, assert_matches_sql, rows_of, shared_tables, staged
 
 SOURCES = {
     stream_load_comments: "comment_feed",
@@ -27,7 +29,9 @@ SOURCES = {
 def land(folder: Path, table: str, rows) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(exist_ok=True)
-    pq.write_table(rows, target / f"{len(list(target.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(rows, folder / "arriving")
+    (folder / "arriving").rename(target / f"{len(list(target.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("job", SOURCES)
@@ -62,6 +66,26 @@ def test_a_lower_row_that_arrives_late_moves_its_comment_to_another_day(spark, t
     ]
 
 
+def test_a_running_stream_sees_new_files_and_newly_loaded_videos(spark, tables, tmp_path, output_dir):
+    upload = {"video_id": "v1", "title": "New", "id_channel": "c1"}
+    base, catalog = tables(channels=[{"id": "c1"}], staged_files=[staged("videos", upload)]), str(tmp_path / "catalog")
+    (tmp_path / "comment_feed.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        data = [str(tmp_path), catalog, base]
+        running = pool.submit(stream_load_comments, spark, data, output_dir=output_dir, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            load_videos(spark, base, output_dir=catalog)
+            comment = {"id": "m", "id_video": "v1", "sentiment_score": "4"}
+            land(tmp_path, "comment_feed", arrow_table("comment_feed", [comment]))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "id") == [("m",)]
+
+
 def test_the_stream_and_the_batch_load_build_the_same_tables(spark, tmp_path):
     data = shared_tables("sf0.001")
     stream_load_comments(spark, data, output_dir=str(tmp_path / "stream"))
