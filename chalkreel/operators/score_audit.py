@@ -19,7 +19,7 @@ DISPUTE_GAP = 2
 
 
 def text_fold(text: str) -> Column:
-    """The fold of a comment. Equal texts share one, so no model is shown a copy of what it has to judge."""
+    """The fold of a comment. Equal texts share one, so no model is shown a copy of what it has to predict."""
     return F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int")
 
 

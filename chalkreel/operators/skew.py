@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One bit of a bigint per salt.
+# One bit of a bigint per salt. Adaptive execution splits a salted part further if it is still too large.
 SALTS = 64
 
 

@@ -35,18 +35,22 @@ class Inputs:
         self._csv_files = csv_files or {}
         roots = list(data_dir) if isinstance(data_dir, (list, tuple)) else [data_dir]
         self._places = [(Folder(spark, root), Warehouse(spark, root)) for root in roots]
+        self._opened: dict[str, DataFrame] = {}
 
     def refresh(self) -> None:
         """See what other jobs have committed since. Until then, all tables are read as of one moment."""
         self._places = [(folder, Warehouse(self.spark, folder.path)) for folder, _ in self._places]
+        self._opened = {}
 
     def has(self, name: str) -> bool:
         return self._reader(name) is not None
 
     def table(self, name: str, missing_ok: bool = False) -> DataFrame:
         """The table with its declared columns. With ``missing_ok``, an absent table is an empty one."""
+        if name in self._opened:
+            return self._opened[name]
         if read := self._reader(name):
-            return read()
+            return self._opened.setdefault(name, read())
         if missing_ok:
             return empty_table(self.spark, ddl(name))
         raise self._missing(name)

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from chalkreel.session import build_session
+from tests.made_up import write_catalog
 from tests.support import write_tables
 
 
@@ -21,6 +22,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def catalog(tmp_path_factory):
+    """The data folder of the made-up catalogue."""
+    return write_catalog(tmp_path_factory.mktemp("catalog"))
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Makes a data folder from rows: ``tables(videos=[{"id": "v1"}])``."""

@@ -10,7 +10,7 @@ import pytest
 from chalkreel.operators.sketches import frequent_texts
 from chalkreel.plans.analytics import duplicates, engagement
 from chalkreel.plans.analytics.ad_hoc import query_catalog_sql
-from tests.support import database, rows_of, shared_tables
+from tests.support import database, rows_of
 
 
 def numbered(rows):
@@ -99,16 +99,23 @@ def test_frequent_texts_keep_their_error_bound_in_any_row_order(spark, settings,
     assert max(truth.values()) <= min(returned) + slack
 
 
+def test_with_room_for_every_text_the_estimates_are_the_exact_counts(spark, catalog):
+    counts = Counter(text for (text,) in database(catalog).execute("SELECT text FROM video_comments").fetchall())
+    top = sorted(counts, key=lambda text: (-counts[text], text))[:15]
+    expected = [(rank, text, counts[text], counts.total()) for rank, text in enumerate(top, 1)]
+    assert rows_of(duplicates.approx_top_duplicates(spark, catalog)) == expected
+
+
 def test_frequent_texts_fill_the_list_when_nothing_repeats(spark):
     assert frequent_texts(spark.range(5_000).selectExpr("string(id) AS text"), counters=20).count() == 15
 
 
-def test_channel_profiles_are_close_to_the_exact_figures(spark):
-    data, channels = shared_tables("sf0.1"), defaultdict(list)
+def test_channel_profiles_are_close_to_the_exact_figures(spark, catalog):
+    channels = defaultdict(list)
     joined = "SELECT id_channel, text, c.like_count FROM video_comments c JOIN videos v ON v.id = id_video"
-    for channel, *comment in database(data).execute(joined).fetchall():
+    for channel, *comment in database(catalog).execute(joined).fetchall():
         channels[channel].append(comment)
-    profiles = engagement.approx_channel_profile(spark, data).collect()
+    profiles = engagement.approx_channel_profile(spark, catalog).collect()
     assert {row.id_channel: row.n_comments for row in profiles} == {name: len(rows) for name, rows in channels.items()}
     for row in profiles:
         distinct = len({text for text, _ in channels[row.id_channel]})

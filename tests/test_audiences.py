@@ -13,18 +13,12 @@ from chalkreel.plans.audience import pairs
 from chalkreel.plans.audience.learning import audit_sentiment_scores, comment_communities
 from chalkreel.scratch import checkpoint
 from chalkreel.sources.warehouse import Warehouse
-from tests.support import blobs, database, padded, rows_of, shared_tables, staged, units, vector_text
+from tests.support import blobs, database, padded, rows_of, staged, units, vector_text
 
 OTHER_PARTITIONING = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.fixture(scope="module")
-def data():
-    return shared_tables("sf0.01")
-
-
-@pytest.fixture(scope="module")
-def comments(data):
+def comments_with_vectors(data):
     """The video, text and unit vector of each comment that has a vector."""
     sql = f"SELECT id, id_video, text, vector FROM ({plain_sql('comments_with_vectors')}) WHERE vector IS NOT NULL"
     return {
@@ -86,10 +80,11 @@ def test_a_pair_needs_ten_usable_vectors_on_each_side(spark, tables):
 @pytest.mark.parametrize(
     "job, shared, limit", [(pairs.project_each_pair, False, 0.8), (pairs.project_all_pairs, True, 0.7)]
 )
-def test_maps_cover_the_cohorts_and_keep_neighbours_near(spark, settings, data, comments, job, shared, limit):
-    placed = rows_of(job(spark, data))
+def test_maps_cover_the_cohorts_and_keep_neighbours_near(spark, catalog, settings, job, shared, limit):
+    comments = comments_with_vectors(catalog)
+    placed = rows_of(job(spark, catalog))
     assert [row[:4] for row in placed] == sorted(
-        row[:4] for row in database(data).execute(plain_sql("paired_comment_cohorts")).fetchall()
+        row[:4] for row in database(catalog).execute(plain_sql("paired_comment_cohorts")).fetchall()
     )
     maps = defaultdict(dict)
     for request_id, name, _, _, *place in placed:
@@ -97,7 +92,7 @@ def test_maps_cover_the_cohorts_and_keep_neighbours_near(spark, settings, data,
     for places in maps.values():
         assert neighbour_ratio([comments[name][2] for name in places], list(places.values())) <= limit
     with settings(OTHER_PARTITIONING):
-        assert rows_of(job(spark, data)) == placed
+        assert rows_of(job(spark, catalog)) == placed
 
 
 def test_a_map_merged_from_many_slices_equals_one_made_at_once(spark):
@@ -107,7 +102,8 @@ def test_a_map_merged_from_many_slices_equals_one_made_at_once(spark):
     assert np.allclose([row[1:] for row in sliced], [row[1:] for row in whole], atol=1e-5)
 
 
-def test_audience_overlap_equals_the_mean_over_all_comment_pairs(spark, data, comments):
+def test_audience_overlap_equals_the_mean_over_all_comment_pairs(spark, catalog):
+    comments = comments_with_vectors(catalog)
     cohorts = defaultdict(list)
     for video, _, vector in comments.values():
         cohorts[video].append(vector)
@@ -117,10 +113,10 @@ def test_audience_overlap_equals_the_mean_over_all_comment_pairs(spark, data, co
     """
     titles = {
         name: units([vector])[0]
-        for name, vector in database(data).execute(listed).fetchall()
+        for name, vector in database(catalog).execute(listed).fetchall()
         if len(cohorts[name]) >= 10
     }
-    overlaps, nearly_best = rows_of(pairs.audience_overlap(spark, data)), []
+    overlaps, nearly_best = rows_of(pairs.audience_overlap(spark, catalog)), []
     assert [row[0] for row in overlaps] == sorted(titles)
     for video, peer, title_score, n_comments, n_similar, audience_score in overlaps:
         scores = {other: (1 + titles[video] @ title) / 2 for other, title in titles.items() if other != video}
@@ -131,8 +127,9 @@ def test_audience_overlap_equals_the_mean_over_all_comment_pairs(spark, data, co
     assert np.mean(nearly_best) >= 0.9
 
 
-def test_communities_are_compact_settled_and_repeatable(spark, settings, data, comments, output_dir):
-    rows = rows_of(comment_communities(spark, data, output_dir=output_dir))
+def test_communities_are_compact_settled_and_repeatable(spark, catalog, settings, output_dir):
+    comments = comments_with_vectors(catalog)
+    rows = rows_of(comment_communities(spark, catalog, output_dir=output_dir))
     assert [row[:2] for row in rows] == sorted((name, comment[0]) for name, comment in comments.items())
     vectors, labels = np.array([comments[row[0]][2] for row in rows]), np.array([row[2] for row in rows])
     centres = np.array([vectors[labels == number].mean(axis=0) for number in range(16)])
@@ -146,7 +143,7 @@ def test_communities_are_compact_settled_and_repeatable(spark, settings, data, c
     assert [row[:2] for row in written] == list(enumerate(np.bincount(labels)))
     assert np.allclose([row[2] for row in written], centres, atol=1e-6)
     with settings(OTHER_PARTITIONING):
-        assert rows_of(comment_communities(spark, data)) == rows
+        assert rows_of(comment_communities(spark, catalog)) == rows
 
 
 def test_fewer_distinct_vectors_than_communities(spark):
@@ -156,8 +153,9 @@ def test_fewer_distinct_vectors_than_communities(spark):
     assert {row[2] for row in assigned} == {0.0}
 
 
-def test_the_audit_predicts_held_out_scores(spark, data, comments, output_dir):
-    rows = audit_sentiment_scores(spark, data, output_dir=output_dir).collect()
+def test_the_audit_predicts_held_out_scores(spark, catalog, output_dir):
+    comments = comments_with_vectors(catalog)
+    rows = audit_sentiment_scores(spark, catalog, output_dir=output_dir).collect()
     assert sorted(row.id for row in rows) == sorted(comments)
     folds = {}
     assert all(folds.setdefault(comments[row.id][1], row.fold) == row.fold for row in rows)

@@ -17,7 +17,7 @@ from chalkreel.plans.enrich.summaries import clean_summaries, merge_video_summar
 from chalkreel.plans.extract.responses import summarize_channel_videos
 from chalkreel.sources.inputs import Inputs
 from chalkreel.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, database, padded, rows_of, shared_tables, staged
+from tests.support import assert_matches_sql, database, padded, rows_of, staged
 
 
 def words(text):
@@ -35,14 +35,13 @@ def model_of(answer):
     return lambda: predictor
 
 
-@pytest.fixture(scope="module")
-def held_out_scores():
+def held_out_scores(data):
     """The feed's own scores, by ``row_no``, of comments that the default model did not learn from."""
     sql = """
         SELECT DISTINCT row_no, sentiment_score::INT FROM comment_feed ANTI JOIN video_comments USING (id)
         WHERE sentiment_score IN ('1', '2', '3', '4', '5')
     """
-    return dict(database(shared_tables("sf0.01")).execute(sql).fetchall())
+    return dict(database(data).execute(sql).fetchall())
 
 
 def test_echoed_prompts_are_removed_pass_by_pass(spark, tables):
@@ -82,10 +81,9 @@ def test_merged_records_keep_all_their_other_fields(spark, tables, output_dir):
     assert rows_of(Warehouse(spark, output_dir).read("rejected_merge_files"), "source_id") == [(3,)]
 
 
-def test_default_summaries_are_short_and_about_their_video(spark):
-    data = shared_tables("sf0.01")
-    summarized = summarize_channel_videos(spark, data)
-    assert_matches_sql(summarized.drop("summary"), "videos_to_summarize", data)
+def test_default_summaries_are_short_and_about_their_video(spark, catalog):
+    summarized = summarize_channel_videos(spark, catalog)
+    assert_matches_sql(summarized.drop("summary"), "videos_to_summarize", catalog)
     odd = [("", ""), ("🔥 " * 300 + "late", ""), ("a-b " * 400, "unseen"), ("Title: x", "y " * 2000)]
     extra = enrichment.summarize_videos(spark.createDataFrame(odd, "title string, description string"))
     for title, description, summary in rows_of(summarized, *extra.columns) + rows_of(extra):
@@ -99,16 +97,18 @@ def test_a_summary_model_sees_only_the_cut_prompt(spark):
     assert rows_of(summarized, "summary") == [("100% A / " + "👏" * 1015,), ("boom then the lead",)]
 
 
-def test_default_sentiment_beats_guessing_the_commonest_score(spark, held_out_scores):
-    scored = {row.row_no: row for row in score_comment_sentiment(spark, shared_tables("sf0.01")).collect()}
-    right = sum(scored[row_no].sentiment_score == score for row_no, score in held_out_scores.items())
-    assert right >= max(Counter(held_out_scores.values()).values()) + 0.15 * len(held_out_scores)
+def test_default_sentiment_beats_guessing_the_commonest_score(spark, catalog):
+    held_out = held_out_scores(catalog)
+    scored = {row.row_no: row for row in score_comment_sentiment(spark, catalog).collect()}
+    right = sum(scored[row_no].sentiment_score == score for row_no, score in held_out.items())
+    assert right >= max(Counter(held_out.values()).values()) + 0.15 * len(held_out)
     assert all(enrichment.SENTIMENT_LABELS[row.sentiment_score - 1] == row.label for row in scored.values())
 
 
-def test_default_stars_beat_always_answering_three(spark, held_out_scores):
-    labels = dict(rows_of(label_comment_stars(spark, shared_tables("sf0.01")), "row_no", "sentiment_label"))
-    truth, stars = np.array([(score, int(labels[n][0])) for n, score in held_out_scores.items() if labels[n]]).T
+def test_default_stars_beat_always_answering_three(spark, catalog):
+    held_out = held_out_scores(catalog)
+    labels = dict(rows_of(label_comment_stars(spark, catalog), "row_no", "sentiment_label"))
+    truth, stars = np.array([(score, int(labels[n][0])) for n, score in held_out.items() if labels[n]]).T
     assert np.abs(stars - truth).mean() <= 0.8 * np.abs(3 - truth).mean()
 
 
@@ -141,14 +141,13 @@ def test_a_star_model_sees_512_code_points(spark, tables):
     assert [row[2:] for row in rows_of(labelled)] == [(512, "512"), (0, "0"), (None, None)]
 
 
-def test_titles_lie_closer_to_their_own_topic_than_to_others(spark):
-    data = shared_tables("sf0.01")
+def test_titles_lie_closer_to_their_own_topic_than_to_others(spark, catalog):
     texts = {
         row[0]: row[1:]
-        for row in database(data).execute("SELECT id, title_processed, description, topic FROM videos").fetchall()
+        for row in database(catalog).execute("SELECT id, title_processed, description, topic FROM videos").fetchall()
     }
     vectors = {}
-    for video_id, *embeddings in embed_videos(spark, data).collect():
+    for video_id, *embeddings in embed_videos(spark, catalog).collect():
         for text, embedding in zip(texts[video_id], embeddings):
             assert vectors.setdefault(text, json.loads(embedding)) == json.loads(embedding)
             assert len(vectors[text]) == 384 and np.linalg.norm(vectors[text]) == pytest.approx(
@@ -160,8 +159,8 @@ def test_titles_lie_closer_to_their_own_topic_than_to_others(spark):
     assert cosines.diagonal().mean() >= cosines.mean() + 0.05
 
 
-def test_comments_that_share_words_lie_close_and_files_are_limited(spark, output_dir):
-    embedded = embed_comments(spark, shared_tables("sf0.01"), output_dir=output_dir, rows_per_file=1_000)
+def test_comments_that_share_words_lie_close_and_files_are_limited(spark, catalog, output_dir):
+    embedded = embed_comments(spark, catalog, output_dir=output_dir, rows_per_file=1_000)
     files = [
         list(csv.DictReader(path.open(newline=""))) for path in Path(output_dir).glob("comment_vectors.csv/*/*.csv")
     ]

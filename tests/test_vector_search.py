@@ -167,31 +167,30 @@ def test_searches_give_the_same_answers_from_published_documents(spark, output_d
         assert_matches_sql(job(spark, [output_dir, data]), job.__name__, data)
 
 
-def test_the_comment_index_finds_most_true_neighbours_and_is_reused(spark, output_dir, monkeypatch):
-    data, truth = shared_tables("sf0.01"), defaultdict(dict)
+def test_the_comment_index_finds_most_true_neighbours_and_is_reused(spark, catalog, output_dir, monkeypatch):
+    truth = defaultdict(dict)
     scores = f"SELECT request_id, id, score FROM ({plain_sql('comment_similarities')}) WHERE id != anchor_id"
-    for request_id, name, score in database(data).execute(scores).fetchall():
+    for request_id, name, score in database(catalog).execute(scores).fetchall():
         truth[request_id][name] = score
-    hits = rows_of(approx_similar_comments(spark, data, output_dir=output_dir))
+    hits = rows_of(approx_similar_comments(spark, catalog, output_dir=output_dir))
     assert_good_neighbours(hits, truth, 50)
 
     monkeypatch.delattr(Quantizer, "fit")
-    assert rows_of(approx_similar_comments(spark, data, output_dir=output_dir)) == hits
+    assert rows_of(approx_similar_comments(spark, catalog, output_dir=output_dir)) == hits
     assert_good_neighbours(
-        rows_of(approx_similar_comments(spark, data, output_dir=output_dir, candidates=10**4)), truth, 50, 1
+        rows_of(approx_similar_comments(spark, catalog, output_dir=output_dir, candidates=10**4)), truth, 50, 1
     )
     assert_good_neighbours(
-        rows_of(approx_similar_comments(spark, data, output_dir=output_dir, candidates=1)), truth, 50, 0.3
+        rows_of(approx_similar_comments(spark, catalog, output_dir=output_dir, candidates=1)), truth, 50, 0.3
     )
 
 
-def test_related_videos_are_mostly_the_true_ones_however_rows_are_partitioned(spark, settings):
-    data = shared_tables("sf0.01")
+def test_related_videos_are_mostly_the_true_ones_however_rows_are_partitioned(spark, catalog, settings):
     titled = f"SELECT id, title_vector FROM ({plain_sql('videos_with_vectors')}) WHERE title_vector IS NOT NULL"
-    related = rows_of(approx_related_videos(spark, data))
-    assert_good_neighbours(related, peer_scores(*zip(*database(data).execute(titled).fetchall())), 10)
+    related = rows_of(approx_related_videos(spark, catalog))
+    assert_good_neighbours(related, peer_scores(*zip(*database(catalog).execute(titled).fetchall())), 10)
     with settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert rows_of(approx_related_videos(spark, data)) == related
+        assert rows_of(approx_related_videos(spark, catalog)) == related
 
 
 def test_peers_when_a_third_of_all_vectors_are_copies(spark):
