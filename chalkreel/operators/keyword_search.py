@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chalkreel.functions.text import tokens
 from chalkreel.operators.ranking import best_hits, top_per_group
+from chalkreel.operators.skew import splittable_join
 from chalkreel.operators.term_index import Corpus
 from chalkreel.scratch import scratch_table
 
@@ -69,10 +70,9 @@ def neighbour_videos(corpus: Corpus, anchors: DataFrame, k: int = 10) -> DataFra
 
 def discussion_texts(anchors: DataFrame, comments: DataFrame, max_comments: int = 80) -> DataFrame:
     """Seed texts for each anchor video: its lowest-id comments or, if none of them has text, its title and topic."""
-    # Ranking by another key than the one joined on leaves Spark free to split a much-commented video in the join.
-    requested = anchors.groupBy(F.col("id").alias("id_video")).agg(F.min("request_id").alias("first_request"))
-    discussions = comments.select("id", "id_video", "text").join(requested, "id_video")
-    first = top_per_group(discussions, ["first_request"], ["id"], max_comments).where("text != ''")
+    requested = anchors.selectExpr("id AS id_video").distinct()
+    discussions = splittable_join(comments.select("id", "id_video", "text"), requested, "id_video")
+    first = top_per_group(discussions, ["id_video"], ["id"], max_comments).where("text != ''")
     seeds = anchors.join(first.selectExpr("id_video AS id", "text"), "id", "left")
     return seeds.selectExpr("request_id", "coalesce(text, concat_ws(' ', title_raw, topic)) AS text")
 

@@ -78,8 +78,8 @@ def creator_nationality(graph: Graph) -> DataFrame:
     creators = graph.pairs(CREATORS, "entity", "subject").join(labels, "subject").join(nationalities, "subject", "left")
     people = channels.select("entity").distinct().join(creators.drop("subject"), "entity", "left")
     people = _fill_from_entity(_fill_from_entity(people, "person", labels), "nationality", nationalities)
-    named = with_channel_name(channels, graph).join(people.distinct(), "entity")
-    return named.select("channel", "channel_name", "person", "nationality").distinct().orderBy("person")
+    named = splittable_join(with_channel_name(channels, graph), people.distinct(), "entity")
+    return named.select("channel", "channel_name", "person", "nationality").distinct().orderBy("person", "channel")
 
 
 def creator_universities(graph: Graph) -> DataFrame:
@@ -176,7 +176,7 @@ def like_view_ratio_by_birth_date(graph: Graph) -> DataFrame:
         .join(records.dropna(), "channel")
         .select("channel", "channel_name", "birth_date", "max_views", "max_likes")
         .withColumn("ratio", F.try_divide("max_likes", "max_views"))
-        .orderBy("birth_date")
+        .orderBy("birth_date", "channel")
     )
 
 
@@ -232,4 +232,4 @@ def _facts_of_people(graph: Graph, facts: DataFrame) -> DataFrame:
     of_creators = graph.pairs(CREATORS, "entity", "subject").join(labelled, "subject").drop("subject")
     known = labelled.withColumnRenamed("subject", "entity").unionByName(of_creators)
     columns = ["channel_name", "person", *facts.drop("subject").columns]
-    return named.join(known, "entity").select(*columns).distinct().orderBy("channel_name")
+    return named.join(known, "entity").select(*columns).distinct().orderBy(*columns)

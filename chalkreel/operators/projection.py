@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chalkreel.functions.matrices import on_grid, to_matrix
+from chalkreel.functions.matrices import in_blocks, on_grid, to_matrix
 from chalkreel.operators.unit_vectors import sum_over_batches
 from chalkreel.schemas import VECTOR_DIMENSIONS
 from chalkreel.scratch import scratch_table
@@ -40,7 +40,7 @@ def project_together(points: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFr
     axes = np.linalg.eigh(totals[:-1, :-1] - np.outer(sums, mean)).eigenvectors.T[::-1][:2]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_with_coordinates(batch, mean, axes) for batch in batches)
+        return (_with_coordinates(batch, mean, axes) for batch in in_blocks(batches))
 
     return points.mapInArrow(place, _placed_schema(points))
 
@@ -58,8 +58,9 @@ def project_separately(
     sliced = points.withColumn("_map", F.col(map_id)).join(sizes, "_map")
     sliced = sliced.withColumn("_slice", F.expr("pmod(xxhash64(id), _slices)")).drop("_slices")
 
-    summaries = sliced.select("_map", "_slice", "id", "vector").groupBy("_map", "_slice")
-    summaries = summaries.applyInArrow(_summarize_slice, _SUMMARY_SCHEMA)
+    # The join may have left the rows partitioned by map, which Spark would accept as a grouping by slice.
+    dealt = sliced.select("_map", "_slice", "id", "vector").repartition("_map", "_slice")
+    summaries = dealt.groupBy("_map", "_slice").applyInArrow(_summarize_slice, _SUMMARY_SCHEMA)
     remaining = sizes.select(F.max("_slices")).first()[0] or 0
     while remaining > 1:
         regrouped = summaries.withColumn("_merged", F.expr(f"_slice div {summaries_per_merge}"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.functions.matrices import on_grid, to_matrix
+from chalkreel.functions.matrices import in_blocks, on_grid, to_matrix
 from chalkreel.operators.unit_vectors import sum_over_batches
 from chalkreel.schemas import VECTOR_DIMENSIONS
 
@@ -40,12 +42,13 @@ def cross_validated_scores(points: DataFrame, penalty: float = 0.1, dims: int =
     others = np.array([np.delete(per_fold, number, axis=0).sum(axis=0) for number in range(FOLDS)])
     weights = on_grid(np.linalg.solve(others[:, :-1, :-1] + penalty * np.eye(dims + 1), others[:, :-1, -1:])[:, :, 0])
 
-    @F.arrow_udf("int")
-    def predict_score(vectors: pa.Array, folds: pa.Array) -> pa.Array:
-        scores = NEUTRAL_SCORE + np.einsum("ij,ij->i", _features(vectors), weights[folds.to_numpy()])
-        return pa.array(np.rint(scores).clip(LOWEST_SCORE, HIGHEST_SCORE).astype(np.int32))
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_blocks(batches):
+            by_every_model = NEUTRAL_SCORE + weights @ _features(batch["vector"]).T
+            scores = np.rint(batch["fold"].to_numpy().choose(by_every_model)).clip(LOWEST_SCORE, HIGHEST_SCORE)
+            yield batch.drop_columns("vector").append_column("predicted", pa.array(scores, pa.int32()))
 
-    predicted = points.withColumn("predicted", predict_score("vector", "fold")).drop("vector")
+    predicted = points.mapInArrow(predict, points.drop("vector").schema.add("predicted", "integer"))
     return predicted.withColumn("disputed", _error() >= DISPUTE_GAP)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Input bytes per task: below the first a task is not worth starting, and from the second on a scan splits itself.
-_TASK_BYTES_RANGE = (256 << 10, 32 << 20)
+_TASK_BYTES_RANGE = (256 << 10, 4 << 20)
 
 
 def spread(table: DataFrame) -> DataFrame:
