@@ -72,7 +72,8 @@ class Catalog:
         return merged
 
     def _upsert(self, changes: Transaction, table: str, stored: DataFrame, accepted: DataFrame) -> DataFrame:
-        return changes.replace(table, upsert_with_outcome(stored, accepted, ["id"], intake.ARRIVAL_ORDER))
+        merged = upsert_with_outcome(stored, accepted, ["id"], intake.ARRIVAL_ORDER)
+        return changes.replace(table, merged, hidden=["outcome"])
 
     def _insert(self, changes: Transaction, table: str, stored: DataFrame, accepted: DataFrame) -> DataFrame:
         """Write only the new rows, except that the very first load also copies the rows it starts from."""

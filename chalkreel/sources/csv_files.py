@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,20 +74,18 @@ def _declared_columns(part: DataFrame, columns: Mapping[str, str], path: str) ->
     absent = [name for name in columns if name not in part.columns]
     if required := [name for name in absent if name not in _OPTIONAL_COLUMNS]:
         raise ValueError(f"The header of {path} lacks {', '.join(required)}.")
-    return part.selectExpr(
-        *(f"CAST({'NULL' if name in absent else f'`{name}`'} AS {kind}) AS `{name}`" for name, kind in columns.items())
-    )
+    complete = part.withColumns(dict.fromkeys(absent, F.lit(None)))
+    return complete.select(*(F.col(name).cast(kind) for name, kind in columns.items()))
 
 
 def _with_record_order(part: DataFrame, files: Sequence[str], files_before: int) -> DataFrame:
     """Number records by file, then position. Files are never split, so the row counter rises within each."""
-    numbers = part.sparkSession.createDataFrame(enumerate(files, files_before), "_file_no bigint, _file string")
+    listing = pa.table({"_file": files, "_file_no": range(files_before, files_before + len(files))})
     counter = F.monotonically_increasing_id() % (1 << _ROW_COUNTER_BITS)
     counted = part.withColumns({"_file": F.col("_metadata.file_path"), "_counter": counter})
     # The two sides spell the scheme of a local path differently.
     bare_path = F.regexp_replace("_file", r"^\w+:/+", "")
-    return (
-        counted.withColumn("_file", bare_path)
-        .join(numbers.withColumn("_file", bare_path), "_file")
-        .withColumn(RECORD_ORDER, F.shiftleft("_file_no", _ROW_COUNTER_BITS) + F.col("_counter"))
-    )
+    numbers = part.sparkSession.createDataFrame(listing).withColumn("_file", bare_path)
+    numbered = counted.withColumn("_file", bare_path).join(numbers, "_file", "left")
+    file_no = F.expr("coalesce(_file_no, raise_error('Not among the listed files: ' || _file))")
+    return numbered.withColumn(RECORD_ORDER, F.shiftleft(file_no, _ROW_COUNTER_BITS) + F.col("_counter"))

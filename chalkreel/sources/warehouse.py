@@ -112,10 +112,12 @@ class Transaction:
         self._layouts = dict(warehouse._layouts)
         self._appending = threading.Lock()
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        self._layouts[table] = self._write(table, rows)
-        return self.warehouse._rows(self._layouts[table])
+    def replace(self, table: str, rows: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table. Columns in ``hidden`` are written and returned but are no part of it."""
+        written = self._write(table, rows)
+        columns = {name: kind for name, kind in written.columns.items() if name not in hidden}
+        self._layouts[table] = _Layout(columns, written.folders)
+        return self.warehouse._rows(written)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without rewriting the table. Threads may append to the same table."""

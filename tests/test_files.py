@@ -62,10 +62,12 @@ def test_csv_columns_are_found_by_name(spark, tmp_path, line_end):
 
 def test_vector_parts_keep_their_order_and_repeats(spark, tmp_path):
     (tmp_path / "later parts").mkdir()
-    (tmp_path / "z first.csv").write_text('id,text,vector\nb,hello,"[1, 2]"\na,again,"[3, 4]"\n')
+    (tmp_path / "z 100% né+first.csv").write_text('id,text,vector\nb,hello,"[1, 2]"\na,again,"[3, 4]"\n')
     (tmp_path / "later parts" / "1.csv").write_text('vector,id\n"[5, 6]",a\n')
     (tmp_path / "later parts" / "2.csv").write_text("vector,id\n,c\n,d\n")
-    parts = read_embedding_parts(spark, [str(tmp_path / "z first.csv"), str(tmp_path / "later parts")], ["vector"])
+    parts = read_embedding_parts(
+        spark, [str(tmp_path / "z 100% né+first.csv"), str(tmp_path / "later parts")], ["vector"]
+    )
     assert [row[1:] for row in rows_of(parts)] == [
         ("b", "[1, 2]"), ("a", "[3, 4]"), ("a", "[5, 6]"), ("c", None), ("d", None)
     ]

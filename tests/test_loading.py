@@ -13,6 +13,7 @@ from chalkreel.plans.load import tables as loads
 from chalkreel.plans.load.audits import check_staged_constraints
 from chalkreel.plans.load.key_changes import propagate_key_changes
 from chalkreel.plans.load.whole_import import full_import
+from chalkreel.schemas import CATALOG_TABLES, TABLES
 from chalkreel.sources.inputs import MissingInput
 from chalkreel.sources.warehouse import Transaction, Warehouse
 from tests.support import assert_matches_sql, rows_of, shared_tables, staged
@@ -180,6 +181,22 @@ def test_an_import_halts_at_a_failure_and_resumes_with_the_same_report(spark, ou
     assert set(rows_of(second, "inserted")) == {(0,)}
 
 
+def test_a_first_import_needs_nothing_but_the_incoming_files(spark, tmp_path, output_dir):
+    incoming = tmp_path / "incoming"
+    for kind, content in {"channels": {"Only": channel("c1")}, "videos": video("v1")}.items():
+        (incoming / "staged" / kind).mkdir(parents=True)
+        (incoming / "staged" / kind / "first.json").write_text(json.dumps(content))
+    (incoming / "comment_feed.csv").write_text("id,text,published_at,like_count,sentiment_score,id_video\nm,,,,4,v1\n")
+    report = full_import(spark, str(incoming), output_dir=output_dir)
+    assert rows_of(report, "table_name", "inserted", "total", "success_rate", "documents") == [
+        ("categories", 0, 0, 0.0, None),
+        *((table, 1, 1, 100.0, 1) for table in ("channels", "video_comments", "videos")),
+    ]
+    warehouse = Warehouse(spark, output_dir)
+    assert all(warehouse.read(table).dtypes == list(TABLES[table].items()) for table in CATALOG_TABLES)
+    assert rows_of(warehouse.read("comment_documents"), "id", "comment_embedding") == [("m", None)]
+
+
 def test_the_audit_lists_every_rule_that_a_record_breaks(spark, tables, output_dir):
     data = tables(
         channels=[{"id": "c1"}],
