@@ -7,30 +7,22 @@ works on less data than the one before (Boegeholz et al., "In-database connected
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.scratch import scratch_table
+from chalkreel.scratch import counted_scratch_table, scratch_table
 
-# Once this few edges are left, one task finishes sooner than another pass would start.
-EDGES_FOR_ONE_TASK = 100_000
 
-
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``src``, ``dst`` with its ``component``, named after any one member."""
     merges = []
     for seed in count():
         merges.append(scratch_table(_choose_leaders(edges, seed)))
-        edges = scratch_table(_contract(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= edges_for_one_task:
+        edges, remaining = counted_scratch_table(_contract(edges, merges[-1]))
+        if not remaining:
             break
-    if remaining:
-        merges.append(edges.coalesce(1).mapInArrow(_finish, "node string, leader string"))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -40,7 +32,9 @@ def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_O
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS priority, {end} AS id)" for end in ("src", "dst"))
+    """The first pass goes by the nodes' own order, which at once settles every star around its least node."""
+    priorities = {end: f"xxhash64({seed}, {end})" if seed else "0" for end in ("src", "dst")}
+    ends = ", ".join(f"struct({priority} AS priority, {end} AS id)" for end, priority in priorities.items())
     offers = edges.selectExpr(f"least({ends}) AS offer", "explode(array(src, dst)) AS node")
     return offers.groupBy("node").agg(F.expr("min(offer).id AS leader"))
 
@@ -50,20 +44,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         leaders.selectExpr("node AS dst", "leader AS b"), "dst"
     )
     return relabelled.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct()
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the edges that are left."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            low, high = sorted((root(src), root(dst)))
-            parent[high] = low
-    yield pa.record_batch({"node": list(parent), "leader": [root(node) for node in parent]})

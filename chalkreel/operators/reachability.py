@@ -2,46 +2,49 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.operators.components import EDGES_FOR_ONE_TASK
-from chalkreel.scratch import scratch_table
-
-_REACHED = pa.schema([("node", pa.string()), ("origin", pa.string()), ("hops", pa.int32())])
+from chalkreel.scratch import counted_scratch_table, scratch_table
 
+# The edges that leave one node are dealt over as many partitions as it takes to stay under this number in each.
+EDGES_PER_PART = 1 << 20
 # Finished levels are merged into one table at this count, which keeps the plan of a deep search short.
 _LEVELS_PER_TABLE = 16
 
 
-def hop_distances(edges: DataFrame, starts: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def hop_distances(edges: DataFrame, starts: DataFrame, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
     """Every ``node`` that the directed edges ``src``, ``dst`` lead to from ``starts`` (``node``, ``origin``).
 
-    ``hops`` is the least number of steps, and ``origin`` the least of those that get there in so few. Edges into
-    reached nodes are dropped at doubling intervals; once few are left, one task follows them to the end.
+    ``hops`` is the least number of steps, and ``origin`` the least of those that get there in so few. The edges are
+    partitioned and sorted once; at each level only the frontier moves to them.
     """
-    levels = [scratch_table(_least_origins(starts, 0))]
-    frontier = levels[0]
-    for hops in count(1):
-        offers = edges.join(frontier.selectExpr("node AS src", "origin"), "src").selectExpr("dst AS node", "origin")
-        frontier = scratch_table(_least_origins(offers, hops).join(_union(levels), "node", "left_anti"))
-        if frontier.isEmpty():
-            return _union(levels)
-        levels.append(frontier)
-        if len(levels) > _LEVELS_PER_TABLE:
-            levels = [scratch_table(_union(levels))]
-        if hops.bit_count() == 1:
-            edges = scratch_table(edges.distinct().join(_union(levels).selectExpr("node AS dst"), "dst", "left_anti"))
-            if edges.count() <= edges_for_one_task:
-                remainder = edges.join(frontier.selectExpr("node AS src", "origin"), "src", "left").repartition(1)
-                rest = remainder.mapInArrow(partial(_finish, hops=hops), "node string, origin string, hops int")
-                return _union([*levels, rest])
+    edges = scratch_table(edges.select("src", "dst"))
+    hubs = scratch_table(
+        edges.groupBy("src").agg(F.ceil(F.count("*") / edges_per_part).alias("parts")).where("parts > 1")
+    )
+    dealt = edges.join(hubs, "src", "left").selectExpr("src", "pmod(xxhash64(dst), coalesce(parts, 1)) AS part", "dst")
+    outgoing = dealt.repartition("src", "part").sortWithinPartitions("src", "part").persist()
+
+    levels = [frontier := scratch_table(_least_origins(starts, 0))]
+    try:
+        for hops in count(1):
+            visits = frontier.withColumnRenamed("node", "src").join(hubs, "src", "left")
+            visits = visits.selectExpr("src", "origin", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part")
+            offers = outgoing.join(visits, ["src", "part"]).selectExpr("dst AS node", "origin")
+            frontier, size = counted_scratch_table(
+                _least_origins(offers, hops).join(_union(levels), "node", "left_anti")
+            )
+            if not size:
+                return _union(levels)
+            levels.append(frontier)
+            if len(levels) > _LEVELS_PER_TABLE:
+                levels = [scratch_table(_union(levels))]
+    finally:
+        outgoing.unpersist()
 
 
 def _least_origins(offers: DataFrame, hops: int) -> DataFrame:
@@ -50,19 +53,3 @@ def _least_origins(offers: DataFrame, hops: int) -> DataFrame:
 
 def _union(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
-
-
-def _finish(batches: Iterator[pa.RecordBatch], hops: int) -> Iterator[pa.RecordBatch]:
-    """Search the edges into nodes not yet reached. Those that leave the frontier carry its ``origin``."""
-    targets, frontier, reached = defaultdict(list), {}, {}
-    for batch in batches:
-        for src, dst, origin in zip(*(batch[name].to_pylist() for name in ("src", "dst", "origin"))):
-            targets[src].append(dst)
-            if origin is not None:
-                frontier[src] = origin
-    while frontier:
-        hops += 1
-        offers = [(origin, dst) for src, origin in frontier.items() for dst in targets[src] if dst not in reached]
-        frontier = {node: origin for origin, node in sorted(offers, reverse=True)}
-        reached.update({node: {"node": node, "origin": origin, "hops": hops} for node, origin in frontier.items()})
-    yield pa.RecordBatch.from_pylist(list(reached.values()), _REACHED)

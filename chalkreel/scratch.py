@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chalkreel.session import is_single_process
 
@@ -45,3 +46,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     path = new_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A ``scratch_table`` and its number of rows, which are counted as they are written."""
+    written = Observation()
+    return scratch_table(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]

@@ -121,19 +121,18 @@ def test_settings_narrow_the_answers(spark, tangled_graph):
     assert questions.linked_labels(spark, tangled_graph, preview=True, preview_rows=2).count() == 2
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 1_000])
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_for_one_task):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = [f"c{n:03d}" for n in range(300)], [f"s{n}" for n in range(300)]
     edges = [*zip(chain, chain[1:]), *((leaf, "s0") for leaf in star), ("c001", "c000"), ("self", "self")]
     groups = defaultdict(set)
     graph = spark.createDataFrame(edges, "src string, dst string")
-    for node, component in connected_components(graph, edges_for_one_task).collect():
+    for node, component in connected_components(graph).collect():
         groups[component].add(node)
     assert sorted(groups.values(), key=min) == [set(chain), set(star), {"self"}]
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 12, 1_000])
-def test_hops_take_the_shortest_way_from_the_least_origin(spark, edges_for_one_task):
+@pytest.mark.parametrize("edges_per_part", [1, 1_000])
+def test_hops_take_the_shortest_way_from_the_least_origin(spark, edges_per_part):
     chain = [f"n{n}" for n in range(19)]
     edges = [
         *zip(chain, chain[1:]),
@@ -148,7 +147,7 @@ def test_hops_take_the_shortest_way_from_the_least_origin(spark, edges_for_one_t
     reached = hop_distances(
         spark.createDataFrame(edges * 2, "src string, dst string"),
         spark.createDataFrame(starts, "node string, origin string"),
-        edges_for_one_task,
+        edges_per_part,
     )
     expected = [(node, "m" if hops < 3 else "a", hops) for hops, node in enumerate(chain)]
     expected += [("side", "a", 0), ("x", "a", 1), ("y", "a", 2)]
