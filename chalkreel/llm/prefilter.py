@@ -1,0 +1,27 @@
+"""Sparing most texts the shuffle of a join that concerns only a few documents.
+
+The other side's ids go into a Bloom filter with all bits of an id in one word (Putze et al., "Cache-, hash- and
+space-efficient Bloom filters", 2007). As a table of words it has a fixed bound, so it can always be broadcast. It
+only decides which rows take part in the join, never a result, and beyond some 30 million ids it lets most through.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+FILTER_WORDS = 1 << 20
+
+
+def part_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``doc_id`` may be that of a row of ``ids``, and those whose ``doc_id`` is certainly not."""
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_WORDS)).alias("filter_word")
+    bits = _bit(58).bitwiseOR(_bit(52))
+    words = ids.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "filter_word", "left")
+    maybe = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(maybe).select(rows.columns), probed.where(~maybe).select(rows.columns)
+
+
+def _bit(shift: int) -> Column:
+    return F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(doc_id), {shift}) & 63))")
