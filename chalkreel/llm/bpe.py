@@ -13,27 +13,38 @@ from __future__ import annotations
 
 import base64
 import json
-import math
 import zlib
-from collections.abc import Iterator, Sequence
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.llm.rows import doc_id, whole_text
+from chalkreel.llm.rows import doc_id, text_bytes
 
 # How GPT-2 and the vocabularies that follow it split a text into words.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Larger blocks merge fewer words twice. One of this size takes about 150 MB while it is encoded.
-BLOCK_WORDS = 3_000_000
+# Larger blocks merge fewer words twice. One of this size takes about 200 MB while it is encoded.
+BLOCK_WORDS = 6_000_000
+
+# A block of words that are repeated less often than this ends early, to stay within that memory.
+_REPEATS = 10
+# The documents of a block get their ids in this many groups, so that those of only one are in memory at a time.
+_GROUPS = 16
+_BLOCK = "words array<binary>, groups array<array<struct<doc_id: bigint, words: array<int>>>>"
 
 _FIRST_SYMBOL, _SYMBOL_BYTES = 0x10000, 4
-_BLOCK = "words array<binary>, docs array<struct<doc_id: bigint, words: array<int>>>"
+_UNFINISHED = "."
+# Where the pairs of an unfinished word start, by its length in bytes, for all but the longest words.
+_PLACES = [list(range(1, length - 2 * _SYMBOL_BYTES + 1, _SYMBOL_BYTES)) for length in range(32 * _SYMBOL_BYTES)]
 
 
 @dataclass(frozen=True)
@@ -73,17 +84,16 @@ class Vocabulary:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per row: ``doc_id`` and the token ``ids`` of its text. Special tokens are ordinary text; null has no ids."""
-    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
-    blocks = docs.select(doc_id(), words.alias("words")).mapInArrow(partial(_pack, block_words), _BLOCK)
-    merged = blocks.select("docs", F.transform("words", lambda word: _word_ids(word, vocabulary)).alias("word_ids"))
+    blocks = docs.select(doc_id(), text_bytes().alias("text")).mapInArrow(
+        partial(_pack, vocabulary.pattern, block_words), _BLOCK
+    )
+    merged = blocks.select("groups", F.transform("words", lambda word: _word_ids(word, vocabulary)).alias("word_ids"))
 
     def assembled(doc: Column) -> Column:
         ids = F.flatten(F.transform(doc.words, lambda number: F.col("word_ids")[number]))
         return F.struct(doc.doc_id.alias("doc_id"), ids.alias("ids"))
 
-    # Exploding a list of one is a barrier: the optimizer would otherwise inline the merging into the lambda above.
-    settled = merged.select("docs", F.explode(F.array("word_ids")).alias("word_ids"))
-    return settled.select(F.inline(F.transform("docs", assembled)))
+    return merged.select("word_ids", F.explode("groups").alias("docs")).select(F.inline(F.transform("docs", assembled)))
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -113,60 +123,69 @@ def _symbols(*ranks: int) -> str:
 
 
 def _word_ids(word: Column, vocabulary: Vocabulary) -> Column:
-    """Fold the merges over a word's bytes. Each step finds the lowest-ranked pair and merges it wherever it occurs."""
-    rank_map = _RankMap(vocabulary)
-
-    def step(state: Column, _: Column) -> Column:
-        def apply(rule: Column) -> Column:
-            merged = F.replace(state.symbols.cast("string"), F.substring(rule, 2, 2), F.substring(rule, 1, 1))
-            return F.struct(
-                F.coalesce(merged.cast("binary"), state.symbols).alias("symbols"), rule.isNull().alias("done")
-            )
+    """Fold the merges over a word's bytes. Each step finds the lowest-ranked pair and merges it wherever it occurs.
+
+    Spark copies a text or a struct after every step of a fold, but not bytes or a number. So the state is just the
+    symbols, with one byte more for as long as the word is unfinished. A last rule, ranked after all, removes it.
+    """
+    rank_of, last_rank = _rank_map(vocabulary), len(vocabulary.pieces)
+    by_rank = {rank: _symbols(*pair) for pair, rank in vocabulary.merges.items()}
+    pairs = _literal([*map(by_rank.get, range(last_rank)), _UNFINISHED], "array<string>")
+    merged = _literal([*map(_symbols, range(last_rank)), ""], "array<string>")
 
+    def step(symbols: Column, _: Column) -> Column:
         def lower(best: Column, place: Column) -> Column:
-            return F.least(best, rank_map.rule(F.substring(state.symbols, place, 2 * _SYMBOL_BYTES)))
+            return F.least(best, rank_of(F.substring(symbols, place, 2 * _SYMBOL_BYTES)))
 
-        places = F.sequence(
-            F.lit(1), F.greatest(F.length(state.symbols) - _SYMBOL_BYTES, F.lit(1)), F.lit(_SYMBOL_BYTES)
-        )
-        return F.when(state.done, state).otherwise(F.aggregate(places, F.lit(None).cast("string"), lower, apply))
+        def merge(rank: Column) -> Column:
+            return F.replace(symbols.cast("string"), pairs[rank], merged[rank]).cast("binary")
 
-    def ids(state: Column) -> Column:
-        return F.transform(F.split(state.symbols.cast("string"), ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+        length = F.length(symbols)
+        counted = F.sequence(F.lit(1), length - 2 * _SYMBOL_BYTES, F.lit(_SYMBOL_BYTES))
+        places = F.coalesce(F.get(_literal(_PLACES, "array<array<int>>"), length), counted)
+        unfinished = F.bit_get(length, F.lit(0)).cast("boolean")
+        return F.when(unfinished, F.aggregate(places, F.lit(last_rank), lower, merge)).otherwise(symbols)
+
+    def ids(symbols: Column) -> Column:
+        return F.transform(F.split(symbols.cast("string"), ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     byte_symbols = _symbols(*(vocabulary.ranks[bytes([byte])] for byte in range(256)))
-    symbols = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), byte_symbols)
-    unmerged = F.struct(symbols.cast("binary").alias("symbols"), F.lit(False).alias("done"))
-    return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 1), unmerged, step, ids)
+    unmerged = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), byte_symbols)
+    start = F.concat(unmerged, F.lit(_UNFINISHED)).cast("binary")
+    return F.aggregate(F.array_repeat(F.lit(0), F.length(word)), start, step, ids)
 
 
-class _RankMap:
-    """A literal map from a pair of symbols to its *rule*: the merged symbol and then the pair, so rules sort by rank.
+def _rank_map(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """Looks up the rank of a pair of symbols in a literal map; null if the two never merge.
 
     Spark searches a map from end to end. This one is therefore a list of tiny maps, indexed by the pair's hash.
     """
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._mask = (1 << len(vocabulary.merges).bit_length()) - 1
-        buckets: list[dict[str, str]] = [{} for _ in range(self._mask + 1)]
-        for pair, rank in vocabulary.merges.items():
-            buckets[zlib.crc32(_symbols(*pair).encode()) & self._mask][_symbols(*pair)] = _symbols(rank, *pair)
-        self._buckets = _literal([bucket or None for bucket in buckets], "array<map<string, string>>")
-
-    def rule(self, pair: Column) -> Column:
-        return F.try_element_at(self._buckets[F.crc32(pair).bitwiseAND(self._mask)], pair.cast("string"))
-
-
-def _pack(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each batch into even blocks of whole documents, and dictionary-encode the words of each block."""
-    for batch in batches:
-        totals = batch["words"].value_lengths().to_numpy().cumsum()
-        cuts = totals.searchsorted(np.linspace(0, totals[-1], math.ceil(totals[-1] / block_words) + 1)[1:-1], "right")
-        for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
-            block = batch[start:stop]
-            words = block["words"].flatten().cast(pa.binary()).dictionary_encode()
-            offsets = np.concatenate([[0], block["words"].value_lengths().to_numpy().cumsum()])
-            numbered = pa.ListArray.from_arrays(offsets, words.indices)
-            docs = pa.StructArray.from_arrays([block["doc_id"], numbered], ["doc_id", "words"])
-            columns = {"words": words.dictionary, "docs": docs}
-            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()})
+    mask = (1 << len(vocabulary.merges).bit_length()) - 1
+    buckets: list[dict[str, int]] = [{} for _ in range(mask + 1)]
+    for pair, rank in vocabulary.merges.items():
+        buckets[zlib.crc32(_symbols(*pair).encode()) & mask][_symbols(*pair)] = rank
+    maps = _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<binary, int>>")
+    return lambda pair: F.try_element_at(maps[F.crc32(pair).bitwiseAND(mask)], pair)
+
+
+def _pack(pattern: str, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split texts into words, and gather whole documents into blocks that number their distinct words."""
+    split = regex.compile(pattern).findall
+    rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))
+    while True:
+        numbers, ids, words, ends = defaultdict(count().__next__), [], array("i"), [0]
+        for identifier, text in rows:
+            ids.append(identifier)
+            words.fromlist(
+                list(map(numbers.__getitem__, split(text.as_py().decode(errors="replace"), concurrent=False)))
+            )
+            ends.append(len(words))
+            if len(words) + len(ids) >= block_words or len(numbers) * _REPEATS >= block_words:
+                break
+        if not ids:
+            return
+        numbered = pa.ListArray.from_arrays(ends, np.frombuffer(words, np.int32))
+        docs = pa.StructArray.from_arrays([pa.array(ids, pa.int64()), numbered], ["doc_id", "words"])
+        groups = pa.ListArray.from_arrays(np.linspace(0, len(docs), _GROUPS + 1, dtype=np.int32), docs)
+        columns = {"words": pa.array(list(numbers), pa.binary()), "groups": groups}
+        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()})

@@ -90,9 +90,12 @@ def near_duplicates(spark: SparkSession, data_dir: DataDir, *, similarity: float
     return near_copies(read_documents(spark, data_dir), similarity)
 
 
-def token_ids(spark: SparkSession, data_dir: DataDir, *, rank_file: str | None = None) -> DataFrame:
-    """Encode each document into byte-level BPE tokens, and decode it again."""
-    return token_report(read_documents(spark, data_dir), rank_file)
+def token_ids(
+    spark: SparkSession, data_dir: DataDir, *, rank_file: str | None = None, with_ids: bool = False
+) -> DataFrame:
+    """Encode each document into byte-level BPE tokens and decode it again; ``with_ids`` returns more than digests."""
+    report = token_report(read_documents(spark, data_dir), rank_file)
+    return report if with_ids else report.drop("ids")
 
 
 def repeated_passages(

@@ -27,7 +27,7 @@ def test_the_shared_documents_match_tiktoken(spark):
     for doc_id, text in rows_of(read_table(spark, data, "documents"), "doc_id", "text"):
         ids = expected_ids(text)
         expected.append((doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text), ids))
-    assert rows_of(jobs.token_ids(spark, data)) == expected
+    assert rows_of(jobs.token_ids(spark, data, with_ids=True)) == expected
 
 
 @pytest.mark.parametrize("name", [jobs.RANK_FILE, "byte_bpe_50k.tiktoken"])
