@@ -19,8 +19,6 @@ from chalkreel.scratch import checkpoint
 # Fewer comments than this say too little about an audience.
 MIN_COHORT = 10
 
-_PEER_RECALL = 0.97
-
 
 def first_positions(entries: DataFrame, first: int | None = None) -> DataFrame:
     """Each listed ``id`` with the ``pos`` of its first entry when all lists are joined in order of ``file_id``.
@@ -73,7 +71,7 @@ def audience_overlap(
     cohorts = with_unit_vectors(comments.select("id_video", "vector"), dims)
     audiences = mean_vectors(cohorts, "id_video").where(F.col("size") >= min_comments).toDF("id", "size", "mean")
     eligible = checkpoint(with_unit_vectors(videos.select("id", "vector").join(audiences, "id"), dims))
-    peers = nearest_peers(eligible, 1, recall=_PEER_RECALL)
+    peers = nearest_peers(eligible, 1)
     pairs = (
         peers.selectExpr("request_id AS id_video", "id AS id_similar", "score AS title_score")
         .join(eligible.selectExpr("id AS id_similar", "size AS n_similar", "mean AS theirs"), "id_similar")

@@ -1,11 +1,12 @@
 """Two-dimensional maps of unit vectors, by principal components.
 
-A map is an origin and two axes. Both are learned from sums or summaries that tasks compute for slices of the rows
-and that merge, so a map may cover any number of vectors.
+A map is an origin and two axes. Both follow exactly from sums that tasks compute for slices of the rows, so a map
+may cover any number of vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,27 +21,17 @@ from chalkreel.schemas import VECTOR_DIMENSIONS
 from chalkreel.scratch import scratch_table
 
 SLICE_ROWS = 4_096
-SUMMARIES_PER_MERGE = 128
+SUMMARIES_PER_MERGE = 64
 
-# Directions that a slice's summary keeps; the two that matter in the end are almost wholly among them.
-_SUMMARY_RANK = 32
-_SUMMARY_SCHEMA = "_map bigint, _slice bigint, size bigint, summary binary"
+_SUMMARY_SCHEMA = "_map bigint, _slice bigint, _slices bigint, summary binary"
 
 
 def project_together(points: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
     """Replace each unit ``vector`` by ``x`` and ``y`` on one map learned from all. ``points`` is read twice."""
-
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        extended = np.column_stack([to_matrix(batch["vector"]), np.ones(len(batch))])
-        return extended.T @ extended
-
-    totals = sum_over_batches(points.select("vector"), products, (dims + 1, dims + 1))
-    sums = totals[-1, :-1]
-    mean = sums / max(totals[-1, -1], 1)
-    axes = np.linalg.eigh(totals[:-1, :-1] - np.outer(sums, mean)).eigenvectors.T[::-1][:2]
+    frame = _origin_and_axes(sum_over_batches(points.select("vector"), _products, (dims + 1, dims + 1)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_with_coordinates(batch, mean, axes) for batch in in_blocks(batches))
+        return (_with_coordinates(batch, frame[0], frame[1:]) for batch in in_blocks(batches))
 
     return points.mapInArrow(place, _placed_schema(points))
 
@@ -50,26 +41,32 @@ def project_separately(
 ) -> DataFrame:
     """Replace each unit ``vector`` by ``x`` and ``y`` on the map of its own ``map_id``, a bigint column.
 
-    ``points``, whose ``id`` is unique within a map, is read several times. Each slice of a map is reduced to its
-    mean and leading directions, and these merge in a tree (Liang et al., "Improved distributed PCA", 2014).
+    The points of a map are dealt into slices by their ``id``. The slices' cross products are added up in a tree, and
+    the task that has a map's last sum turns it into the origin and axes. Only those return to the slices.
     """
     slices = F.ceil(F.count("*") / slice_rows).alias("_slices")
     sizes = scratch_table(points.groupBy(F.col(map_id).alias("_map")).agg(slices))
     sliced = points.withColumn("_map", F.col(map_id)).join(sizes, "_map")
-    sliced = sliced.withColumn("_slice", F.expr("pmod(xxhash64(id), _slices)")).drop("_slices")
+    # Summing and placing both read this one shuffle.
+    dealt = sliced.withColumn("_slice", F.expr("pmod(xxhash64(id), _slices)")).repartition("_map", "_slice")
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        totals = sum(np.frombuffer(cell.as_buffer()) for cell in rows.sort_by("_slice")["summary"])
+        return _summary(rows, totals.reshape(math.isqrt(len(totals)), -1), summaries_per_merge)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return add_up(rows) if rows["_slices"][0].as_py() > 1 else rows.drop_columns("_merged")
 
-    # The join may have left the rows partitioned by map, which Spark would accept as a grouping by slice.
-    dealt = sliced.select("_map", "_slice", "id", "vector").repartition("_map", "_slice")
     summaries = dealt.groupBy("_map", "_slice").applyInArrow(_summarize_slice, _SUMMARY_SCHEMA)
     remaining = sizes.select(F.max("_slices")).first()[0] or 0
     while remaining > 1:
         regrouped = summaries.withColumn("_merged", F.expr(f"_slice div {summaries_per_merge}"))
-        summaries = regrouped.groupBy("_map", "_merged").applyInArrow(_merge_summaries, _SUMMARY_SCHEMA)
-        remaining = -(-remaining // summaries_per_merge)
+        summaries = regrouped.groupBy("_map", "_merged").applyInArrow(merge, _SUMMARY_SCHEMA)
+        remaining = math.ceil(remaining / summaries_per_merge)
 
     every_slice = "explode(sequence(0, _slices - 1)) AS _slice"
-    per_slice = summaries.join(sizes, "_map").selectExpr("_map", every_slice, "summary")
-    tiles = sliced.groupBy("_map", "_slice").cogroup(per_slice.groupBy("_map", "_slice"))
+    per_slice = summaries.select("_map", "summary").join(sizes, "_map").selectExpr("_map", every_slice, "summary")
+    tiles = dealt.groupBy("_map", "_slice").cogroup(per_slice.groupBy("_map", "_slice"))
     return tiles.applyInArrow(_place_slice, _placed_schema(points))
 
 
@@ -77,44 +74,37 @@ def _placed_schema(points: DataFrame) -> StructType:
     return points.drop("vector").schema.add("x", "double").add("y", "double")
 
 
-def _summarize_slice(key: tuple, rows: pa.Table) -> pa.Table:
-    units = to_matrix(rows.sort_by("id")["vector"])
-    mean = units.mean(axis=0)
-    return _summary(key, len(units), mean, units - mean)
+def _products(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The cross products of the vectors, each extended by a 1, so that the last row holds their sum and number."""
+    extended = np.column_stack([to_matrix(rows["vector"]), np.ones(len(rows))])
+    return extended.T @ extended
 
 
-def _merge_summaries(key: tuple, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("_slice")
-    sizes, parts = rows["size"].to_numpy(), np.array([_unpack(cell) for cell in rows["summary"]])
-    mean = np.average(parts[:, 0], axis=0, weights=sizes)
-    between = np.sqrt(sizes)[:, None] * (parts[:, 0] - mean)
-    return _summary(key, int(sizes.sum()), mean, np.vstack([between, *parts[:, 1:]]))
+def _origin_and_axes(products: np.ndarray) -> np.ndarray:
+    sums = products[-1, :-1]
+    mean = sums / max(products[-1, -1], 1)
+    return np.vstack([mean, np.linalg.eigh(products[:-1, :-1] - np.outer(sums, mean)).eigenvectors.T[::-1][:2]])
 
 
-def _summary(key: tuple, size: int, mean: np.ndarray, deviations: np.ndarray) -> pa.Table:
-    """The mean, followed by the leading directions of ``deviations``, each scaled by the spread along it."""
-    if len(deviations) < len(mean):
-        leading = np.linalg.eigh(deviations @ deviations.T).eigenvectors.T[::-1][:_SUMMARY_RANK] @ deviations
-    else:
-        variances, directions = np.linalg.eigh(deviations.T @ deviations)
-        leading = (directions * np.sqrt(variances.clip(0))).T[::-1][:_SUMMARY_RANK]
-    packed = np.vstack([mean, leading, np.zeros((_SUMMARY_RANK - len(leading), len(mean)))]).tobytes()
-    return pa.table({"_map": [key[0].as_py()], "_slice": [key[1].as_py()], "size": [size], "summary": [packed]})
+def _summarize_slice(rows: pa.Table) -> pa.Table:
+    return _summary(rows, _products(rows.sort_by("id")), 1)
 
 
-def _unpack(summary: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(summary.as_py()).reshape(1 + _SUMMARY_RANK, -1)
+def _summary(rows: pa.Table, products: np.ndarray, merged: int) -> pa.Table:
+    """The row for ``merged`` slices of a map: their cross products or, if they are all it has, its origin and axes."""
+    map_id, number, slices = (rows[name][0].as_py() for name in ("_map", "_slice", "_slices"))
+    left = math.ceil(slices / merged)
+    summary = products if left > 1 else _origin_and_axes(products)
+    return pa.table({"_map": [map_id], "_slice": [number // merged], "_slices": [left], "summary": [summary.tobytes()]})
 
 
 def _place_slice(rows: pa.Table, summaries: pa.Table) -> pa.Table:
-    summary = _unpack(summaries["summary"][0])
-    return _with_coordinates(rows.drop_columns(["_map", "_slice"]), summary[0], summary[1:3])
+    frame = np.frombuffer(summaries["summary"][0].as_py()).reshape(3, -1)
+    return _with_coordinates(rows.drop_columns(["_map", "_slice", "_slices"]), frame[0], frame[1:])
 
 
 def _with_coordinates(rows: pa.Table | pa.RecordBatch, origin: np.ndarray, axes: np.ndarray):
-    # An axis has no natural sign; making its largest value positive fixes one. An axis without spread stays zero.
-    signs = np.sign(axes[[0, 1], np.abs(axes).argmax(axis=1)])
-    lengths = np.linalg.norm(axes, axis=1)
-    axes = on_grid(axes * np.divide(signs, lengths, out=np.zeros(2), where=lengths > 1e-9)[:, None])
+    # An axis has no natural sign; making its largest value positive fixes one.
+    axes = on_grid(axes * np.sign(axes[[0, 1], np.abs(axes).argmax(axis=1)])[:, None])
     x, y = axes @ (to_matrix(rows["vector"]) - on_grid(origin)).T
     return rows.drop_columns("vector").append_column("x", pa.array(x)).append_column("y", pa.array(y))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,6 @@ from chalkreel.schemas import VECTOR_DIMENSIONS
 # How many partial sums one task adds up, and how many may be left to fetch in the end.
 _FAN_IN = 16
 
-_LOTS = 1 << 62
-
 
 def with_unit_vectors(rows: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
     """The rows whose ``vector`` is usable, with it scaled to length 1 and packed."""
@@ -31,8 +30,8 @@ def with_unit_vectors(rows: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFra
     return rows.mapInArrow(scale, rows.drop("vector").selectExpr("*", "binary(NULL) AS vector").schema)
 
 
-def mean_vectors(points: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: the number of its points as ``size``, and their mean as a packed ``vector``.
+def mean_vectors(points: DataFrame, key: str, weight: str = "1L") -> DataFrame:
+    """Per ``key``: the total SQL ``weight`` of its points as ``size``, and their mean as a packed ``vector``.
 
     As in a built-in aggregate, each task reduces its own rows first, so a key sends one row per task at most.
     """
@@ -53,7 +52,7 @@ def mean_vectors(points: DataFrame, key: str) -> DataFrame:
     def reduced(rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(key).mapInArrow(merge_runs, rows.schema)
 
-    return reduced(reduced(points.selectExpr(key, "1L AS size", "vector")).repartition(key))
+    return reduced(reduced(points.selectExpr(key, f"{weight} AS size", "vector")).repartition(key))
 
 
 def dot_product(left: str, right: str) -> Column:
@@ -66,34 +65,31 @@ def dot_product(left: str, right: str) -> Column:
     return dot(left, right)
 
 
-def pick_points(points: DataFrame, count: int, limit: int, draw: int = 0) -> pa.Table:
-    """Fetch about ``limit``, and never more, of ``count`` points for a model to start from or to be tried on.
-
-    They are those with the lowest hash of ``id`` and ``draw``, so reruns agree. Tasks send only rows whose hash is
-    low enough to qualify, so the traffic does not grow with the number of tasks.
-    """
-    lot = F.pmod(F.xxhash64(F.lit(draw), "id"), F.lit(_LOTS))
-    qualified = points.where(lot < min(_LOTS, _LOTS * 2 * limit // count))
-    return qualified.orderBy(lot, "id").limit(limit).select("id", "vector").toArrow()
-
-
 def sum_over_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], dtype=np.float64
 ) -> np.ndarray:
     """The sum of a ``statistic`` of fixed ``shape`` over all Arrow batches of ``rows``, added up in a tree."""
+    return fold_over_batches(rows, statistic, np.add, lambda: np.zeros(shape, dtype))
+
 
-    def total_of(parts: Iterable[np.ndarray]) -> np.ndarray:
-        return sum(parts, np.zeros(shape, dtype))
+def fold_over_batches(
+    rows: DataFrame,
+    statistic: Callable[[pa.RecordBatch], np.ndarray],
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    nothing: Callable[[], np.ndarray],
+) -> np.ndarray:
+    """``combine`` the statistics of all Arrow batches in a tree. Its results keep the shape of ``nothing()``."""
+    shape, dtype = nothing().shape, nothing().dtype
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (np.frombuffer(cell.as_buffer(), dtype).reshape(shape) for batch in batches for cell in batch["total"])
 
     def pack(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"total": [total_of(parts).tobytes()]})
+        yield pa.record_batch({"total": [reduce(combine, parts, nothing()).tobytes()]})
 
     partials = rows.mapInArrow(lambda batches: pack(map(statistic, in_blocks(batches))), "total binary")
     tasks = rows.rdd.getNumPartitions()
     while tasks > _FAN_IN:
         tasks = math.ceil(tasks / _FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(lambda batches: pack(unpack(batches)), "total binary")
-    return total_of(unpack(partials.toArrow().to_batches()))
+    return reduce(combine, unpack(partials.toArrow().to_batches()), nothing())

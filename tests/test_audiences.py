@@ -96,10 +96,10 @@ def test_maps_cover_the_cohorts_and_keep_neighbours_near(spark, catalog, setting
 
 
 def test_a_map_merged_from_many_slices_equals_one_made_at_once(spark):
-    points = points_of(spark, blobs(600, 4, 12)[0])
-    sliced = rows_of(project_separately(points, "map", slice_rows=9, summaries_per_merge=5), "id", "x", "y")
-    whole = rows_of(project_together(points, dims=12), "id", "x", "y")
-    assert np.allclose([row[1:] for row in sliced], [row[1:] for row in whole], atol=1e-5)
+    points = points_of(spark, blobs(600, 50, 384, spread=2)[0])
+    sliced = rows_of(project_separately(points, "map", slice_rows=60, summaries_per_merge=4), "id", "x", "y")
+    whole = rows_of(project_together(points), "id", "x", "y")
+    assert np.allclose([row[1:] for row in sliced], [row[1:] for row in whole], atol=1e-6)
 
 
 def test_audience_overlap_equals_the_mean_over_all_comment_pairs(spark, catalog):
@@ -153,6 +153,11 @@ def test_fewer_distinct_vectors_than_communities(spark):
     assert {row[2] for row in assigned} == {0.0}
 
 
+def test_rare_vectors_among_very_many_copies_still_get_communities(spark):
+    points = points_of(spark, np.eye(4).repeat([5_000, 1, 1, 1], axis=0))
+    assert sorted(fit_clusters(points, 4).sizes) == [1, 1, 1, 5_000]
+
+
 def test_the_audit_predicts_held_out_scores(spark, catalog, output_dir):
     comments = comments_with_vectors(catalog)
     rows = audit_sentiment_scores(spark, catalog, output_dir=output_dir).collect()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from chalkreel.operators.unit_vectors import with_unit_vectors
-from chalkreel.operators.vector_index import Quantizer, VectorIndex, measure_budget, nearest_peers
+from chalkreel.operators.vector_index import Quantizer, VectorIndex, nearest_peers
 from chalkreel.operators.vector_search import Filter, Search, nearest, nearest_in_tiles
 from chalkreel.plain_sql import plain_sql
 from chalkreel.plans.documents.publishing import resync_documents
@@ -173,7 +173,7 @@ def test_the_comment_index_finds_most_true_neighbours_and_is_reused(spark, catal
     for request_id, name, score in database(catalog).execute(scores).fetchall():
         truth[request_id][name] = score
     hits = rows_of(approx_similar_comments(spark, catalog, output_dir=output_dir))
-    assert_good_neighbours(hits, truth, 50)
+    assert_good_neighbours(hits, truth, 50, 0.9)
 
     monkeypatch.delattr(Quantizer, "fit")
     assert rows_of(approx_similar_comments(spark, catalog, output_dir=output_dir)) == hits
@@ -188,7 +188,7 @@ def test_the_comment_index_finds_most_true_neighbours_and_is_reused(spark, catal
 def test_related_videos_are_mostly_the_true_ones_however_rows_are_partitioned(spark, catalog, settings):
     titled = f"SELECT id, title_vector FROM ({plain_sql('videos_with_vectors')}) WHERE title_vector IS NOT NULL"
     related = rows_of(approx_related_videos(spark, catalog))
-    assert_good_neighbours(related, peer_scores(*zip(*database(catalog).execute(titled).fetchall())), 10)
+    assert_good_neighbours(related, peer_scores(*zip(*database(catalog).execute(titled).fetchall())), 10, 0.9)
     with settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows_of(approx_related_videos(spark, catalog)) == related
 
@@ -200,12 +200,12 @@ def test_peers_when_a_third_of_all_vectors_are_copies(spark):
     assert_good_neighbours(rows_of(nearest_peers(points, 10)), peer_scores(names, vectors), 10, 0.9)
 
 
-def test_an_index_with_several_codebooks_reaches_the_recall_it_measured(spark):
+def test_an_index_with_several_codebooks_reaches_a_high_recall_from_a_few_cells(spark):
     vectors = blobs(1_500, 40, DIMS)[0]
     names, points = unit_points(spark, vectors)
     quantizer = Quantizer.from_table(Quantizer.fit(points, len(names), max_centroids=3).to_table())
     index = VectorIndex(quantizer, checkpoint(quantizer.file(points)))
-    budget = measure_budget(index, len(names), 10)
+    budget = 6 * quantizer.cell_size
     assert len(quantizer.codebooks) == 3 and budget < len(names) / 3
     queries = points.selectExpr("id AS request_id", "id AS anchor_id", "vector")
     assert_good_neighbours(rows_of(index.search(queries, 10, budget, many=True)), peer_scores(names, vectors), 10, 0.88)
