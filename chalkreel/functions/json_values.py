@@ -5,9 +5,12 @@ Such fields are held as ``variant``, which tells a number from numeric text and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MARK = uuid.uuid4().hex
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,19 +22,20 @@ def with_parsed_json(rows: DataFrame, text: str, object_type: str = "variant") -
     """Parse column ``text`` once and add ``is_json``, ``json_array`` and ``json_object``.
 
     A document that is an array fills ``json_array`` with its elements; any other fills ``json_object``. Spark's
-    parsers stop after the first value and ignore what follows it, so the text is wrapped in an envelope whose
-    last field is reached only if the text is exactly one value.
+    parsers stop after the first value and ignore what follows it, so the text is put in a list, before an end mark.
+    The mark is second of two only if the text is exactly one value, and no text can forge it or the list's name.
     """
-    opening = F.when(F.col(text).rlike(r"\A\s*\["), '{"json_array":').otherwise('{"json_object":')
-    envelope = F.from_json(
-        F.concat(opening, text, F.lit(',"complete":true}')),
-        f"json_array array<variant>, json_object {object_type}, complete boolean, corrupt string",
-        _STRICT_JSON,
-    )
+    is_array = F.col(text).rlike(r"\A\s*\[")
+    opening = F.when(is_array, f'{{"arrays{_MARK}":[').otherwise(f'{{"others{_MARK}":[')
+    closing = F.when(is_array, f',["{_MARK}"]]}}').otherwise(f',{{"{_MARK}":0}}]}}')
+    schema = f"arrays{_MARK} array<array<variant>>, others{_MARK} array<{object_type}>, corrupt string"
+    envelope = F.from_json(F.concat(opening, text, closing), schema, _STRICT_JSON)
     # A generator's output is computed once, whereas a plain column is recomputed by each filter that uses it.
-    parsed = rows.select("*", F.inline(F.array(envelope)))
-    is_json = F.expr("complete IS NOT NULL AND corrupt IS NULL")
-    return parsed.withColumn("is_json", is_json).drop("complete", "corrupt")
+    parsed = rows.select("*", F.inline(F.array(envelope)).alias("_arrays", "_others", "_corrupt"))
+    second = F.coalesce(*(F.when(F.size(name) == 2, F.to_json(F.get(name, 1))) for name in ("_arrays", "_others")))
+    is_json = F.isnull("_corrupt") & second.contains(_MARK).eqNullSafe(True)
+    columns = {"json_array": F.get("_arrays", 0), "json_object": F.get("_others", 0), "is_json": is_json}
+    return parsed.withColumns(columns).drop("_arrays", "_others", "_corrupt")
 
 
 def json_text(value: Column) -> Column:

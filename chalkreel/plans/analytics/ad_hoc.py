@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,8 @@ def query_catalog_sql(
 ) -> DataFrame:
     """Run Spark SQL over ``categories``, ``channels``, ``videos`` and ``video_comments``.
 
-    Values for the ``:name`` markers are bound after parsing, so they are never read as SQL. The four names are
-    temporary views only while the statement is analysed.
+    Values for the ``:name`` markers are bound after parsing, so they are never read as SQL. The four names hold
+    only within the query; the session's own views of those names are left alone.
     """
     if sql is None:
         sql, parameters = CATEGORY_OVERVIEW, {**CATEGORY_OVERVIEW_PARAMETERS, **(parameters or {})}
@@ -54,11 +55,13 @@ def query_catalog_sql(
 def query_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], sql: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """The result of ``sql`` with named ``parameters`` over the given tables."""
+    """The result of the query ``sql`` with named ``parameters`` over the given tables."""
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
     try:
         for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
-        return spark.sql(sql, args=dict(parameters or {}))
+            rows.createTempView(views[name])
+        return spark.sql(f"WITH {definitions} ({sql.strip().rstrip(';')}\n)", args=dict(parameters or {}))
     finally:
-        for name in tables:
-            spark.catalog.dropTempView(name)
+        for view in views.values():
+            spark.catalog.dropTempView(view)

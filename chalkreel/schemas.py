@@ -97,6 +97,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# The column that holds the text of a CSV record whose fields are not as many as its header's.
+RAGGED_RECORD = "ragged_record"
+
 # Older exports and databases misspell this column; readers accept either name.
 LEGACY_COLUMN_NAMES = {"suscriber_count": "subscriber_count"}
 

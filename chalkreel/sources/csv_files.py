@@ -5,20 +5,27 @@ Null is an empty field and ``''`` a pair of quotes; no text, not even ``NA`` or
 
 from __future__ import annotations
 
+import csv
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkreel.schemas import LEGACY_COLUMN_NAMES
+from chalkreel.parallel import run_together
+from chalkreel.schemas import LEGACY_COLUMN_NAMES, RAGGED_RECORD, empty_table
+from chalkreel.sources.storage import first_line
 
 RECORD_ORDER = "row_no"
+ROWS_PER_FILE = 100_000
 
 # Columns that the pipeline adds on receipt, so files from outside need not have them.
-_OPTIONAL_COLUMNS = (RECORD_ORDER, "received_at")
+_OPTIONAL_COLUMNS = (RECORD_ORDER, "received_at", RAGGED_RECORD)
 
 _DIALECT = {
     "header": True,
@@ -33,32 +40,46 @@ _DIALECT = {
 _ROW_COUNTER_BITS = 33
 
 
-def write_csv_parts(rows: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
+def write_csv_parts(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write ``rows`` to a new folder and return them as read back from it.
 
     Multi-line CSV is read one file per task, so ``rows_per_file`` also sets how parallel later readers can be.
     """
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file or 0).csv(path)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
     return _reader(rows.sparkSession).schema(rows.schema).csv(path)
 
 
-def read_csv_table(spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str], files_before: int = 0
+) -> DataFrame:
     """The declared ``columns`` (name to type) of CSV files or folders, found by header name.
 
-    Other columns are ignored, and each of ``paths`` may have its own layout. If ``row_no`` is declared but not
-    in the files, it is made up so that it rises with the order of ``paths``, file names and records.
+    Other columns are ignored, each file may have its own layout, and a value that is not of its type is null. A
+    record with too many or too few fields is read as far as it goes; if ``ragged_record`` is declared, that holds
+    its text. If ``row_no`` is declared but not in a file, it is made up so that it rises with the order of
+    ``paths``, file names and records, and comes after the numbers given to so many ``files_before``.
     """
-    parts, files_before = [], 0
-    for path in [paths] if isinstance(paths, str) else paths:
-        part = _reader(spark).csv(path)
-        files = sorted(part.inputFiles())
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    files = list(dict.fromkeys(file for path in paths for file in sorted(spark.read.text(path).inputFiles())))
+    layouts = defaultdict(list)
+    for file, header in zip(files, run_together(spark, [partial(first_line, spark, unquote(file)) for file in files])):
+        if header:
+            layouts[header].append(file)
+
+    parts = [empty_table(spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()))]
+    for header, own in layouts.items():
+        part = _read_layout(spark, paths if len(layouts) == 1 else list(map(literal_path, own)), header, columns)
         if RECORD_ORDER in columns and RECORD_ORDER not in part.columns:
             part = _with_record_order(part, files, files_before)
-        parts.append(_declared_columns(part.withColumnsRenamed(LEGACY_COLUMN_NAMES), columns, path))
-        files_before += len(files)
+        parts.append(_declared_columns(part, columns, unquote(own[0])))
     return reduce(DataFrame.unionByName, parts)
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as Spark lists it, in the form that makes a reader open just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def read_embedding_parts(spark: SparkSession, paths: Sequence[str], vector_columns: Sequence[str]) -> DataFrame:
     """Several vector files as one table of ``row_no``, ``id`` and vector text, repeated ids included."""
     columns = {RECORD_ORDER: "bigint", "id": "string", **dict.fromkeys(vector_columns, "string")}
@@ -67,7 +88,15 @@ def read_embedding_parts(spark: SparkSession, paths: Sequence[str], vector_colum
 
 def _reader(spark: SparkSession):
     # Spark turns the text named by ``nullValue`` into null, by default ``''``. No record holds this one.
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
+    return spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+
+
+def _read_layout(spark: SparkSession, paths: Sequence[str], header: str, columns: Mapping[str, str]) -> DataFrame:
+    """Files with one ``header``, all fields as text. A column that is not declared, or repeated, gets a new name."""
+    names = [LEGACY_COLUMN_NAMES.get(name, name) for name in next(csv.reader([header]))]
+    fields = [name if name in columns and name not in names[:n] else f"_unused_{n}" for n, name in enumerate(names)]
+    schema = ", ".join(f"{name} string" for name in [*fields, "_ragged"])
+    return _reader(spark).schema(schema).option("columnNameOfCorruptRecord", "_ragged").csv(paths)
 
 
 def _declared_columns(part: DataFrame, columns: Mapping[str, str], path: str) -> DataFrame:
@@ -75,7 +104,10 @@ def _declared_columns(part: DataFrame, columns: Mapping[str, str], path: str) ->
     if required := [name for name in absent if name not in _OPTIONAL_COLUMNS]:
         raise ValueError(f"The header of {path} lacks {', '.join(required)}.")
     complete = part.withColumns(dict.fromkeys(absent, F.lit(None)))
-    return complete.select(*(F.col(name).cast(kind) for name, kind in columns.items()))
+    if RAGGED_RECORD in columns:
+        # A file that a job has rewritten still says which records were ragged in the original.
+        complete = complete.withColumn(RAGGED_RECORD, F.coalesce("_ragged", RAGGED_RECORD))
+    return complete.select(*(F.col(name).try_cast(kind) for name, kind in columns.items()))
 
 
 def _with_record_order(part: DataFrame, files: Sequence[str], files_before: int) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkreel.schemas import TABLES, ddl, empty_table
+from chalkreel.schemas import RAGGED_RECORD, TABLES, ddl, empty_table
 from chalkreel.sources.csv_files import read_csv_table
 from chalkreel.sources.exports import latest_export
 from chalkreel.sources.staged import STAGING_FOLDER, read_staging_folder
@@ -15,6 +16,14 @@ from chalkreel.sources.warehouse import Warehouse
 
 DataDir = str | Sequence[str]
 
+# The feed also keeps its records with too many or too few fields, so that a load can quarantine them.
+CSV_COLUMNS = {**TABLES, "comment_feed": {**TABLES["comment_feed"], RAGGED_RECORD: "string"}}
+
+
+class _Source(NamedTuple):
+    read: Callable[[], DataFrame]
+    version: Callable[[], list]
+
 
 class MissingInput(FileNotFoundError):
     """A table that a job needs is in none of its data folders."""
@@ -43,14 +52,14 @@ class Inputs:
         self._opened = {}
 
     def has(self, name: str) -> bool:
-        return self._reader(name) is not None
+        return self._source(name) is not None
 
     def table(self, name: str, missing_ok: bool = False) -> DataFrame:
         """The table with its declared columns. With ``missing_ok``, an absent table is an empty one."""
         if name in self._opened:
             return self._opened[name]
-        if read := self._reader(name):
-            return self._opened.setdefault(name, read())
+        if source := self._source(name):
+            return self._opened.setdefault(name, source.read())
         if missing_ok:
             return empty_table(self.spark, ddl(name))
         raise self._missing(name)
@@ -68,20 +77,38 @@ class Inputs:
                 return reader.parquet(f"{folder.path}/{name}.parquet")
         raise self._missing(f"{name}.parquet")
 
-    def _reader(self, name: str) -> Callable[[], DataFrame] | None:
+    def version(self, name: str) -> list | None:
+        """A value that changes when the table does, fit to be committed as a note; ``None`` for an absent table."""
+        return source.version() if (source := self._source(name)) else None
+
+    def note(self, name: str):
+        """The note that was committed under the name of warehouse table ``name``, if there is one."""
+        return next((warehouse.note(name) for _, warehouse in self._places if warehouse.has(name)), None)
+
+    def _source(self, name: str) -> _Source | None:
+        def files(read: Callable[[], DataFrame], *paths: str) -> _Source:
+            return _Source(read, lambda: [Folder(self.spark, path).fingerprint() for path in paths])
+
+        def csv(*paths: str) -> _Source:
+            return files(lambda: read_csv_table(self.spark, paths, CSV_COLUMNS[name]), *paths)
+
         if paths := self._csv_files.get(name):
-            return lambda: read_csv_table(self.spark, paths, TABLES[name])
+            return csv(*paths)
         for folder, warehouse in self._places:
             if warehouse.has(name):
-                return lambda: warehouse.read(name).select(*TABLES.get(name, ["*"]))
+                return _Source(
+                    lambda: warehouse.read(name).select(*TABLES.get(name, ["*"])), lambda: warehouse.version(name)
+                )
             if name not in TABLES:
                 continue
             if folder.has(f"{name}.parquet"):
-                return lambda: self.spark.read.schema(ddl(name)).parquet(f"{folder.path}/{name}.parquet")
+                path = f"{folder.path}/{name}.parquet"
+                return files(lambda: self.spark.read.schema(ddl(name)).parquet(path), path)
             if folder.has(f"{name}.csv") and (path := latest_export(self.spark, f"{folder.path}/{name}.csv")):
-                return lambda: read_csv_table(self.spark, path, TABLES[name])
+                return csv(path)
             if name == "staged_files" and folder.has(STAGING_FOLDER):
-                return lambda: read_staging_folder(self.spark, f"{folder.path}/{STAGING_FOLDER}")
+                path = f"{folder.path}/{STAGING_FOLDER}"
+                return files(lambda: read_staging_folder(self.spark, path), path)
         return None
 
     def _missing(self, name: str) -> MissingInput:

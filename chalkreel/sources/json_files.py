@@ -2,7 +2,8 @@
 
 The ``unpack_`` functions take a table with one row per file and its text in ``content``. They return one row
 per record with its zero-based ``pos``, the ``record`` itself and its declared fields. A file that is not valid
-JSON yields a single row in which ``readable`` is false, so that it can be reported without being parsed twice.
+JSON yields a single row in which ``readable`` is false and ``broken_content`` is its text, so that it can be
+reported without being parsed twice.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from chalkreel.functions.json_values import with_parsed_json
 
+_ABOUT_THE_FILE = ("readable", "broken_content")
+
 
 def unpack_records(files: DataFrame, schema: str | None = None) -> DataFrame:
     """The elements of each file's array; a lone object counts as one record."""
@@ -28,10 +31,10 @@ def unpack_keyed_records(files: DataFrame, schema: str | None = None) -> DataFra
 def unpack_id_lists(files: DataFrame) -> DataFrame:
     """The ``pos`` and ``id`` of every element of each readable file's array, nulls and repeats included."""
     elements = _one_row_per_record(with_parsed_json(files, "content"), "json_array", "pos, id", None)
-    return elements.where("readable").drop("readable").withColumn("id", F.col("id").cast("string"))
+    return elements.where("readable").drop(*_ABOUT_THE_FILE).withColumn("id", F.col("id").cast("string"))
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+def read_whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per file under ``path``: its ``file_name`` (the full path), ``landed_at`` and ``content``."""
     return spark.read.text(path, wholetext=True).selectExpr(
         "_metadata.file_path AS file_name",
@@ -42,12 +45,14 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The records of the readable array or lone-object files under ``path``."""
-    return unpack_records(read_whole_files(spark, path), schema).where("readable").drop("readable", "record")
+    return unpack_records(read_whole_files(spark, path), schema).where("readable").drop(*_ABOUT_THE_FILE, "record")
 
 
 def read_keyed_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The entries of the readable keyed-object files under ``path``."""
-    return unpack_keyed_records(read_whole_files(spark, path), schema).where("readable").drop("readable", "record")
+    return unpack_keyed_records(read_whole_files(spark, path), schema).where("readable").drop(
+        *_ABOUT_THE_FILE, "record"
+    )
 
 
 def read_id_list(spark: SparkSession, path: str, first: int | None = None) -> DataFrame:
@@ -66,8 +71,8 @@ def _one_row_per_record(parsed: DataFrame, elements: str, names: str, schema: st
     """Explode the SQL ``elements`` of each parsed file and add the declared fields; one of another type is null."""
     kept = parsed.drop("content", "is_json", "json_array", "json_object").columns
     # Nothing after the explode may refer to a whole file, or Spark would copy the file into each of its records.
-    files = parsed.selectExpr(*kept, f"CASE WHEN is_json THEN {elements} END AS elements")
-    files = files.withColumn("readable", F.isnotnull("elements"))
-    records = files.selectExpr(*kept, "readable", f"posexplode_outer(elements) AS ({names})")
+    files = parsed.selectExpr(*kept, "content", f"CASE WHEN is_json THEN {elements} END AS elements")
+    files = files.selectExpr("*", "elements IS NOT NULL AS readable", "nvl2(elements, NULL, content) AS broken_content")
+    records = files.selectExpr(*kept, "readable", "broken_content", f"posexplode_outer(elements) AS ({names})")
     records = records.where("pos IS NOT NULL OR NOT readable")
     return records.selectExpr("*", f"inline(array(try_cast(record AS struct<{schema}>)))") if schema else records

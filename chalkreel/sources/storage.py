@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
 
+    def fingerprint(self) -> list:
+        """The path with the number, total size and latest change of what is there; it changes when the files do."""
+        summary = self._files.getContentSummary(self._locate())
+        changed = self._files.getFileStatus(self._locate()).getModificationTime()
+        return [self.path, summary.getFileCount(), summary.getLength(), changed]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -45,5 +53,27 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._locate(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """The path of a new folder within this one, which is removed again with its contents after the block."""
+        name = uuid.uuid4().hex
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file that is not blank. The file may be compressed."""
+    hadoop, io, settings = spark._jvm.org.apache.hadoop, spark._jvm.java.io, spark._jsc.hadoopConfiguration()
+    location = hadoop.fs.Path(path)
+    stream = location.getFileSystem(settings).open(location)
+    try:
+        codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+        lines = io.BufferedReader(io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        return next((line for line in iter(lines.readLine, None) if line.strip()), "").removeprefix("\ufeff")
+    finally:
+        stream.close()

@@ -30,6 +30,8 @@ from chalkreel.sources.storage import Folder
 # grown to this share of its size, and otherwise only with each other.
 MAX_PENDING_UPSERTS = 16
 REWRITE_SHARE = 0.25
+# However few they are, they are merged into the table once they are this many times its size.
+MAX_PENDING_SHARE = 2
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class _Layout:
     folders: Sequence[str]
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
 
 class Warehouse:
@@ -66,6 +69,10 @@ class Warehouse:
             raise FileNotFoundError(f"There is no table {table!r} in {self.root}.")
         return empty_table(self.spark, or_empty)
 
+    def version(self, table: str) -> list[str]:
+        """The folders that make up ``table``. No folder ever changes, so these stand for its rows."""
+        return [*self._layouts[table].folders, *self._layouts[table].upserts]
+
     def note(self, name: str):
         """A value that a job committed together with its tables, such as its progress; else ``None``."""
         return self._notes.get(name)
@@ -85,7 +92,9 @@ class Warehouse:
         return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def _rows(self, layout: _Layout) -> DataFrame:
-        rows = self._scan(layout.columns, layout.folders)
+        # Spark discovers partitions under only one root at a time.
+        roots = [[folder] for folder in layout.folders] if layout.partition_by else [layout.folders]
+        rows = reduce(DataFrame.union, (self._scan(layout.columns, folders) for folders in roots))
         if not layout.upserts:
             return rows
         untouched = rows_not_in(rows, self._scan(layout.columns, layout.upserts), layout.key)
@@ -112,16 +121,22 @@ class Transaction:
         self._layouts = dict(warehouse._layouts)
         self._appending = threading.Lock()
 
-    def replace(self, table: str, rows: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
+        """The rows of ``table`` as they will be committed."""
+        return self.warehouse._rows(self._layouts[table])
+
+    def replace(
+        self, table: str, rows: DataFrame, hidden: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Make ``rows`` the whole table. Columns in ``hidden`` are written and returned but are no part of it."""
-        written = self._write(table, rows)
+        written = self._write(table, rows, partition_by)
         columns = {name: kind for name, kind in written.columns.items() if name not in hidden}
-        self._layouts[table] = _Layout(columns, written.folders)
+        self._layouts[table] = replace(written, columns=columns)
         return self.warehouse._rows(written)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without rewriting the table. Threads may append to the same table."""
-        written = self._write(table, rows)
+        written = self._write(table, rows, self._layouts[table].partition_by if table in self._layouts else ())
         with self._appending:
             held = self._layouts.get(table, _Layout({}, []))
             folders = [*held.folders, *written.folders]
@@ -135,20 +150,20 @@ class Transaction:
         held, written = self._layouts[table], self._write(table, rows)
         upserts = [*held.upserts, *written.folders]
         self._layouts[table] = _Layout(held.columns | written.columns, held.folders, upserts, key)
-        if len(upserts) > MAX_PENDING_UPSERTS:
-            self._merge_upserts(table)
+        self._merge_upserts(table)
         return self.warehouse._rows(written)
 
     def _merge_upserts(self, table: str) -> None:
         warehouse, layout = self.warehouse, self._layouts[table]
         pending, settled = (warehouse._scan(layout.columns, folders) for folders in (layout.upserts, layout.folders))
-        if estimated_bytes(pending) >= REWRITE_SHARE * estimated_bytes(settled):
+        crowded = len(layout.upserts) > MAX_PENDING_UPSERTS
+        if estimated_bytes(pending) >= (REWRITE_SHARE if crowded else MAX_PENDING_SHARE) * estimated_bytes(settled):
             self.replace(table, warehouse._rows(layout))
-        else:
+        elif crowded:
             merged = self._write(table, warehouse._latest_upserts(layout))
             self._layouts[table] = replace(layout, upserts=merged.folders)
 
-    def _write(self, table: str, rows: DataFrame) -> _Layout:
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Layout:
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.warehouse.root}/{folder}")
-        return _Layout(dict(rows.dtypes), [folder])
+        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
+        return _Layout(dict(rows.dtypes), [folder], partition_by=partition_by)

@@ -84,6 +84,10 @@ def test_only_exactly_one_json_value_is_readable(spark):
         "[{'id': 1}]",
         "[NaN]",
         "[1,]",
+        '[{"id": "a"}],"x":1',
+        '[{"id": "a"}]],"x":[[1]',
+        '{"id": "a"},{"id": "b"}',
+        '{"id": "a"},{"id": "b"}]}',
         "7",
     ]
     good = ['\n [{"id": "a"}, null, 3, {"id": 4}] ', '{"id": "b"}', "[]"]
