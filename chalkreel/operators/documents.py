@@ -13,16 +13,16 @@ from chalkreel.operators.ranking import first_per_key
 from chalkreel.schemas import VECTOR_DIMENSIONS, VIDEO_VECTOR_COLUMNS
 
 
-def first_embeddings(vectors: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``id``, ``columns`` of its row with the lowest ``row_no``. A later row never stands in for a bad one."""
-    return first_per_key(vectors.select("id", "row_no", *columns), ["id"], ["row_no"]).drop("row_no")
-
-
 def attach_embeddings(rows: DataFrame, vectors: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
-    """Add the ``first_embeddings`` of each row's ``id``."""
+    """Add ``columns`` from the ``vectors`` row of each ``id`` with the lowest ``row_no``, which must be unique.
+
+    A later row never stands in for a bad one. The choice is made on those two columns alone, so that the vector
+    text is moved only once.
+    """
+    chosen = rows.join(vectors.groupBy("id").agg(F.min("row_no").alias("row_no")), "id", how)
     # Vector text is many times larger in memory than on disk, so it must not be broadcast on the strength of its
-    # file size. It leaves the aggregation sorted by id, which is what a merge join needs.
-    return rows.join(first_embeddings(vectors, columns).hint("merge"), "id", how)
+    # file size.
+    return chosen.join(vectors.select("id", "row_no", *columns).hint("merge"), ["id", "row_no"], how).drop("row_no")
 
 
 def validate_vectors(rows: DataFrame, columns: Sequence[str], dims: int = VECTOR_DIMENSIONS) -> DataFrame:
@@ -46,10 +46,15 @@ def video_documents(videos: DataFrame, vectors: DataFrame, dims: int = VECTOR_DI
     return validate_vectors(attach_embeddings(shaped, vectors, VIDEO_VECTOR_COLUMNS), VIDEO_VECTOR_COLUMNS, dims)
 
 
-def comment_documents(comments: DataFrame, vectors: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
-    shaped = comments.selectExpr(
+def comment_fields(comments: DataFrame) -> DataFrame:
+    """A comment's document without its vector."""
+    return comments.selectExpr(
         "id", "id_video", "text", "published_at", "coalesce(like_count, 0) AS like_count", "sentiment_score"
     )
+
+
+def comment_documents(comments: DataFrame, vectors: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
+    shaped = comment_fields(comments)
     return validate_vectors(attach_embeddings(shaped, vectors, ["comment_embedding"]), ["comment_embedding"], dims)
 
 
@@ -58,17 +63,12 @@ def channel_documents(channels: DataFrame) -> DataFrame:
     return channels.fillna({**texts, "subscriber_count": 0})
 
 
-def reconcile_counts(batch: DataFrame, earlier: DataFrame, written: DataFrame, stale: DataFrame) -> DataFrame:
-    """One row that accounts for a publication, from the documents offered, there before, written and left behind."""
-    parts = {"errors": batch.where("id IS NULL"), "earlier": earlier, "written": written, "stale": stale}
+def reconcile_counts(written: DataFrame, earlier: DataFrame, afterwards: DataFrame) -> DataFrame:
+    """One row that accounts for a publication, from the ids that were written, there before, and there afterwards."""
+    parts = {"written": written, "earlier": earlier, "replaced": written.join(earlier, "id"), "total": afterwards}
     tagged = reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS part") for name, rows in parts.items()))
     return tagged.selectExpr(*(f"count_if(part = '{name}') AS {name}" for name in parts)).selectExpr(
-        "written",
-        "earlier - stale AS replaced",
-        "written - (earlier - stale) AS added",
-        "stale",
-        "errors",
-        "written + stale AS total",
+        "written", "replaced", "written - replaced AS added", "earlier - replaced AS stale", "total"
     )
 
 
@@ -78,7 +78,8 @@ def vector_coverage(
     """Per vector column (``field``) and ``status``: the number ``n`` and ``share`` of the rows in that state."""
     # Vectors are judged before the shuffle, so that only a word per vector has to move.
     judged = vectors.withColumns({column: vector_status(column, dims) for column in columns})
-    statuses = attach_embeddings(rows.select("id"), judged, columns).fillna("no_row", list(columns))
+    firsts = first_per_key(judged.select("id", "row_no", *columns), ["id"], ["row_no"])
+    statuses = rows.select("id").join(firsts, "id", "left").fillna("no_row", list(columns))
     per_vector = statuses.unpivot([], list(columns), "field", "status")
     counts = per_vector.groupBy("field", "status").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.expr("n / sum(n) OVER (PARTITION BY field)"))

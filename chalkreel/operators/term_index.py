@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.functions.text import tokens
@@ -27,19 +27,24 @@ _PARENT = {"videos": "id_channel", "video_comments": "id_video", "channels": "st
 def build_postings(rows: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The postings of a table's searchable columns.
 
-    A term's frequency is the length of its run among the document's sorted tokens, so nothing is shuffled.
+    A term's frequency is the length of its run among the document's sorted tokens, so nothing is shuffled. One
+    posting of each document and field ``is_first``, so that documents can be counted without a shuffle too.
     """
     columns = columns or SEARCHABLE_COLUMNS[table]
     lists = _token_lists(rows.selectExpr("id", f"{_PARENT[table]} AS parent_id", *columns), table, columns)
     run_ends = "if(length > 0, filter(sequence(1, length), n -> n = length OR tokens[n - 1] != tokens[n]), NULL)"
     runs = """
         transform(ends, (end, run) -> struct(
-            tokens[end - 1] AS term, bigint(end - if(run = 0, 0, ends[run - 1])) AS freq))
+            tokens[end - 1] AS term, bigint(end - if(run = 0, 0, ends[run - 1])) AS freq, run = 0 AS is_first))
     """
     counted = lists.withColumn("tokens", F.sort_array("tokens")).withColumn("ends", F.expr(run_ends))
     return counted.selectExpr("field", "id", "parent_id", "length", f"inline({runs})")
 
 
+def term_bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("term"), F.lit(buckets))
+
+
 def term_statistics(postings: DataFrame) -> DataFrame:
     """Per field and term: the documents holding it, its occurrences, and its most occurrences in one document."""
     return postings.groupBy("field", "term").agg(
@@ -50,7 +55,7 @@ def term_statistics(postings: DataFrame) -> DataFrame:
 def field_statistics(postings: DataFrame) -> DataFrame:
     """Per field: the documents with a token in it, and their tokens in all."""
     return postings.groupBy("field").agg(
-        F.count_distinct("id").alias("field_docs"), F.sum("freq").alias("field_tokens")
+        F.count_if("is_first").alias("field_docs"), F.sum("freq").alias("field_tokens")
     )
 
 
@@ -63,11 +68,15 @@ def merge_statistics(statistics: DataFrame, addition: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredIndex:
-    """Answers a search's two questions from index tables that were built beforehand."""
+    """Answers a search's two questions from index tables that were built beforehand.
+
+    The postings lie in a folder per field and ``term_bucket``, and a search opens only those of its terms.
+    """
 
     all_postings: DataFrame
     term_stats: DataFrame
     field_stats: DataFrame
+    buckets: int
 
     def statistics(self, terms: DataFrame | None = None) -> DataFrame:
         """Term statistics with the ``field_docs`` and ``avg_length`` of their field, for some ``terms`` or all."""
@@ -76,7 +85,8 @@ class StoredIndex:
 
     def postings(self, terms: DataFrame, parents: DataFrame | None = None) -> DataFrame:
         """The postings of some ``terms``, optionally only under some ``parents``."""
-        chosen = self.all_postings.join(terms, "term", "left_semi")
+        wanted = [bucket for (bucket,) in terms.select(term_bucket(self.buckets)).distinct().collect()]
+        chosen = self.all_postings.where(F.col("term_bucket").isin(wanted)).join(terms, "term", "left_semi")
         return chosen if parents is None else chosen.join(parents, "parent_id", "left_semi")
 
 

@@ -56,6 +56,10 @@ class Search:
     keep_missing: bool = False
     dims: int = VECTOR_DIMENSIONS
 
+    @property
+    def conditions(self) -> list[Filter]:
+        return [*([Filter(self.within, "=", self.within)] if self.within else []), *self.filters]
+
 
 def nearest(
     queries: DataFrame,
@@ -73,7 +77,8 @@ def nearest(
         table = pa.Table.from_pylist([row.asDict() for row in few], to_arrow_schema(queries.schema))
         partial = _scan(table, documents, search, _hit_schema(queries, documents))
     else:
-        partial = _tiles(checkpoint(queries), checkpoint(documents), search, TILE_ROWS)
+        queries = scratch_table(queries)
+        partial = _tiles(queries, checkpoint(_wanted_by_many(documents, queries, search)), search, TILE_ROWS)
     if not with_total:
         return best_hits(partial, search.k).drop("total")
     partial = checkpoint(partial)
@@ -110,8 +115,7 @@ def _scan(queries: pa.Table, documents: DataFrame, search: Search, schema: Struc
 
 def _wanted_by_any(documents: DataFrame, queries: pa.Table, search: Search) -> DataFrame:
     """Drop the documents that no query admits, by conditions that Spark can push down to the source."""
-    same_group = [Filter(search.within, "=", search.within)] if search.within else []
-    for column, comparison, query_column in [*same_group, *search.filters]:
+    for column, comparison, query_column in search.conditions:
         wanted = queries[query_column].unique().to_pylist()
         if comparison == "=" and None not in wanted:
             documents = documents.where(F.col(column).isin(wanted))
@@ -120,6 +124,20 @@ def _wanted_by_any(documents: DataFrame, queries: pa.Table, search: Search) -> D
     return documents
 
 
+def _wanted_by_many(documents: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
+    """As ``_wanted_by_any``, for more queries than may be fetched."""
+    for column, comparison, query_column in search.conditions:
+        if comparison == "!=":
+            continue
+        unrestricted, least = queries.agg(F.bool_or(F.isnull(query_column)), F.min(query_column)).first()
+        if comparison == "=" and not unrestricted:
+            wanted = scratch_table(queries.select(F.col(query_column).alias(column)).distinct())
+            documents = documents.join(wanted, column).select(*documents.columns)
+        elif not unrestricted:
+            documents = documents.where(F.col(column) >= least)
+    return documents
+
+
 def _tiles(queries: DataFrame, documents: DataFrame, search: Search, tile_rows: int) -> DataFrame:
     """Cut each group's queries and documents into slices of bounded size and search every pair of slices."""
     schema = _hit_schema(queries, documents)

@@ -44,7 +44,9 @@ def nearest_listed_video(
         listed = audiences.first_positions(allow_list_entries(data.table("staged_files")))
         requests = listed.where(F.col("pos").isin(*positions)).selectExpr("pos AS request_id", "id AS anchor_id")
     anchors = data.anchors(requests, "videos", "title_embedding")
-    pairs = audiences.nearest_video(anchors, _listed_videos(data).select("id", "vector", "title_raw"))
+    pairs = audiences.nearest_video(
+        anchors, _listed_videos(data, _listed_ids(data)).select("id", "vector", "title_raw")
+    )
     return pairs.select("request_id", "id_video", "id_similar", "score", "title_raw")
 
 
@@ -87,13 +89,18 @@ def project_all_pairs(
 def audience_overlap(spark: SparkSession, data_dir: DataDir, *, min_comments: int = MIN_COHORT) -> DataFrame:
     """Pair every allow-listed video with about its closest peer and measure how alike their comments are."""
     data = Searchable(spark, data_dir)
-    comments = data.documents("video_comments", "comment_embedding")
-    return audiences.audience_overlap(_listed_videos(data), comments, min_comments)
+    listed = _listed_ids(data)
+    on_listed = listed.withColumnRenamed("id", "id_video")
+    comments = data.documents("video_comments", "comment_embedding", lambda rows: rows.join(on_listed, "id_video"))
+    return audiences.audience_overlap(_listed_videos(data, listed), comments, min_comments)
 
 
-def _listed_videos(data: Searchable) -> DataFrame:
-    listed = allow_list_entries(data.table("staged_files")).select("id").distinct()
-    return data.documents("videos", "title_embedding", lambda videos: videos.join(listed, "id", "left_semi"))
+def _listed_ids(data: Searchable) -> DataFrame:
+    return scratch_table(allow_list_entries(data.table("staged_files")).select("id").distinct())
+
+
+def _listed_videos(data: Searchable, listed: DataFrame) -> DataFrame:
+    return data.documents("videos", "title_embedding", lambda videos: videos.join(listed, "id"))
 
 
 def _parsed_cohorts(comments: DataFrame) -> DataFrame:
@@ -114,8 +121,8 @@ def _paired_cohorts(
     """The members of the pairs worth comparing, and the cohort of every paired video, each comment once."""
     data = Searchable(spark, data_dir)
     members = scratch_table(audiences.pair_members(nearest_listed_video(spark, data_dir, positions=positions)))
-    comments = data.table("video_comments").select("id", "id_video").join(members, "id_video", "left_semi")
-    # If these comments prove few, the vectors of all others are dropped during the scan.
-    comments = scratch_table(comments)
-    cohorts = keep_usable(data.vectors("video_comments", "comment_embedding", comments).join(comments, "id"))
+    comments = data.documents(
+        "video_comments", "comment_embedding", lambda rows: rows.join(members, "id_video", "semi")
+    )
+    cohorts = keep_usable(comments.select("id", "id_video", "vector"))
     return scratch_table(audiences.comparable_members(members, cohorts, min_comments)), cohorts

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.functions.vectors import vector_norm
@@ -63,25 +63,29 @@ def resync_documents(spark: SparkSession, data_dir: DataDir, *, output_dir: str
 
 def publish_tables(changes: Transaction, tables: Mapping[str, DataFrame], inputs: Inputs) -> DataFrame:
     """Publish the rows of ``tables`` with the vectors among ``inputs``, and return one row of counts for each."""
-    publications = [
-        partial(publish_documents, changes, table, _build_documents(table, rows, inputs))
-        for table, rows in tables.items()
-    ]
-    counts = reduce(DataFrame.union, run_together(inputs.spark, publications))
+    return publish_batches(changes, {table: _build_documents(table, rows, inputs) for table, rows in tables.items()})
+
+
+def publish_batches(changes: Transaction, batches: Mapping[str, DataFrame]) -> DataFrame:
+    """Publish the finished documents of some tables, and return one row of counts for each."""
+    publications = [partial(publish_documents, changes, table, batch) for table, batch in batches.items()]
+    counts = reduce(DataFrame.union, run_together(changes.warehouse.spark, publications))
     report = changes.append("publish_reports", counts)
     log_report("Published", report)
     return report
 
 
 def publish_documents(changes: Transaction, table: str, batch: DataFrame) -> DataFrame:
-    """Write ``batch`` over the documents of ``table``, creating their table if it is absent; returns the counts."""
+    """Write ``batch``, and nothing else, over the documents of ``table``; returns the counts.
+
+    The table is created if it is absent. Its ``total`` is counted from all the files that are about to be committed.
+    """
     name = DOCUMENT_TABLES[table]
-    earlier = stale = changes.warehouse.read(name, or_empty=batch.schema)
-    written = changes.replace(name, batch.where("id IS NOT NULL"))
-    if changes.warehouse.has(name):
-        stale = changes.append(name, earlier.join(written, "id", "left_anti"))
-    counts = documents.reconcile_counts(batch, earlier, written, stale)
-    return counts.select(F.lit(table.removeprefix("video_")).alias("doc_table"), "*")
+    earlier, offered = changes.warehouse.read(name, or_empty=batch.schema), Observation()
+    valid = batch.observe(offered, F.count_if(F.isnull("id")).alias("errors")).where("id IS NOT NULL")
+    counts = documents.reconcile_counts(changes.upsert(name, valid, ["id"]), earlier, changes.read(name))
+    errors = F.lit(offered.get["errors"]).cast("long").alias("errors")
+    return counts.select(F.lit(table.removeprefix("video_")).alias("doc_table"), *counts.columns[:-1], errors, "total")
 
 
 def _build_documents(table: str, rows: DataFrame, inputs: Inputs) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.operators.documents import attach_embeddings, first_embeddings
+from chalkreel.operators.documents import attach_embeddings, validate_vectors
 from chalkreel.operators.lookups import lookup_documents
+from chalkreel.operators.prefilter import prefiltered
 from chalkreel.operators.term_index import Corpus, ScannedText, StoredIndex
 from chalkreel.plans.documents.publishing import DOCUMENT_TABLES
 from chalkreel.sources.inputs import Inputs
@@ -18,9 +19,10 @@ INDEX_PARTS = ("postings", "term_stats", "field_stats")
 
 
 class Searchable(Inputs):
-    """Input tables, with published documents and a built keyword index preferred where a data folder has them.
+    """Input tables, with published documents and a built keyword index used where a data folder has them.
 
-    Without those, a search joins the vector files and tokenizes the text itself, and gives the same answers.
+    Searches always answer for the stored tables as they are now. Documents only save parsing the vectors of the
+    rows that they cover, and an index is used only while its table is the version that it was built from.
     """
 
     def requests(self, kind: str, *columns: str) -> DataFrame:
@@ -29,28 +31,23 @@ class Searchable(Inputs):
 
     def vectors(self, table: str, column: str, wanted: DataFrame) -> DataFrame:
         """The ``vector`` of each ``id`` in ``wanted`` that has one, as numbers or text, usable or not."""
-        if self.has(DOCUMENT_TABLES[table]):
-            source = self.table(DOCUMENT_TABLES[table])
-        else:
-            source = first_embeddings(self.table(VECTOR_TABLES[table]), [column])
-        return source.selectExpr("id", f"{column} AS vector").join(wanted, "id", "left_semi")
+        return self._with_vectors(wanted.select("id").distinct(), table, column, "inner", narrowed=True)
 
     def documents(
         self,
         table: str,
         column: str,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
         keep_missing: bool = False,
+        derived: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """The rows of ``table`` with the ``vector`` in ``column``; those without one stay only on request.
 
-        ``narrow`` joins or filters the rows before vectors make them wide.
+        ``narrow`` filters the rows. The vectors of those that it drops are neither shuffled nor parsed. ``derived``
+        columns are computed before the shuffle.
         """
-        if self.has(DOCUMENT_TABLES[table]):
-            published = self.table(DOCUMENT_TABLES[table]).withColumnRenamed(column, "vector")
-            return narrow(published if keep_missing else published.where("vector IS NOT NULL"))
-        vectors = self.table(VECTOR_TABLES[table]).withColumnRenamed(column, "vector")
-        return attach_embeddings(narrow(self.table(table)), vectors, ["vector"], "left" if keep_missing else "inner")
+        rows = (narrow(self.table(table)) if narrow else self.table(table)).withColumns(dict(derived or {}))
+        return self._with_vectors(rows, table, column, "left" if keep_missing else "inner", narrowed=bool(narrow))
 
     def anchors(self, requests: DataFrame, table: str, column: str) -> DataFrame:
         """Each request whose ``anchor_id`` is stored in ``table``, with that row and its ``vector`` or null."""
@@ -59,6 +56,21 @@ class Searchable(Inputs):
 
     def corpus(self, table: str, columns: Sequence[str]) -> Corpus:
         parts = [f"{table}_{part}" for part in INDEX_PARTS]
-        if self.has(parts[0]):
-            return StoredIndex(*map(self.table, parts))
+        if (built := self.note(parts[0])) and built["covers"] == self.version(table):
+            searched = F.col("field").isin([f"{table}.{column}" for column in columns])
+            return StoredIndex(*(self.table(part).where(searched) for part in parts), built["buckets"])
         return ScannedText(self.table(table), table, list(columns))
+
+    def _with_vectors(self, rows: DataFrame, table: str, column: str, how: str, narrowed: bool) -> DataFrame:
+        is_published = self.has(DOCUMENT_TABLES[table])
+        texts = self.table(VECTOR_TABLES[table], missing_ok=is_published).withColumnRenamed(column, "vector")
+        if not is_published:
+            return attach_embeddings(rows, prefiltered(texts, rows, "id") if narrowed else texts, ["vector"], how)
+
+        parsed = self.table(DOCUMENT_TABLES[table]).selectExpr("id", f"{column} AS vector").dropna()
+        parsed = prefiltered(parsed, rows, "id") if narrowed else parsed
+        others = rows.join(parsed, "id", "left_anti")
+        late = validate_vectors(
+            attach_embeddings(others, prefiltered(texts, others, "id"), ["vector"], how), ["vector"]
+        )
+        return rows.join(parsed.hint("merge"), "id").unionByName(late)

@@ -1,7 +1,7 @@
 """Searching by meaning through a vector index. Scores are exact; a few of the true best hits may be missed.
 
-``candidates`` is about how many stored vectors each query is compared with. Left unset, it is measured on the data
-when the index is built.
+``candidates`` is about how many stored vectors each query is compared with. Left unset, it follows from ``k`` and
+the size of the index.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.operators.unit_vectors import with_unit_vectors
-from chalkreel.operators.vector_index import Quantizer, VectorIndex, measure_budget, nearest_peers
+from chalkreel.operators.vector_index import Quantizer, VectorIndex, nearest_peers
 from chalkreel.parallel import run_together
 from chalkreel.plans.documents.searchable import Searchable
 from chalkreel.plans.search.meaning import comment_queries
@@ -20,7 +20,7 @@ from chalkreel.sources.warehouse import Warehouse
 
 _ENTRIES = "comment_index"
 _CODEBOOKS = "comment_index_codebooks"
-_MEASURED_BUDGET = "comment_index_candidates"
+_SOURCES = ("video_comments", "comment_vectors", "comment_documents")
 
 
 def approx_similar_comments(
@@ -34,20 +34,20 @@ def approx_similar_comments(
 ) -> DataFrame:
     """Find other comments close in meaning to each requested one, from the index in ``output_dir``.
 
-    The index is built if it is absent, and reused until ``rebuild`` is asked for.
+    The index is built if it is absent. If the comments or their vectors have changed since, they are filed anew
+    under the stored cells; ``rebuild`` learns the cells again too.
     """
     data, warehouse = Searchable(spark, data_dir), Warehouse(spark, output_dir)
-    reuse = warehouse.has(_ENTRIES) and not rebuild
     index, queries = run_together(
         spark,
         [
-            lambda: _read_index(warehouse) if reuse else _build_index(data, warehouse, k),
+            lambda: _current_index(data, warehouse, rebuild),
             lambda: checkpoint(with_unit_vectors(comment_queries(data).drop("id_video"))),
         ],
     )
     if index is None:
         return empty_table(spark, "request_id bigint, rank int, id string, score double")
-    return index.search(queries, k, candidates or warehouse.note(_MEASURED_BUDGET))
+    return index.search(queries, k, candidates)
 
 
 def approx_related_videos(
@@ -60,26 +60,21 @@ def approx_related_videos(
         return changes.replace("related_videos", related.withColumnRenamed("request_id", "id_video"))
 
 
-def _read_index(warehouse: Warehouse) -> VectorIndex:
-    return VectorIndex(Quantizer.from_table(warehouse.read(_CODEBOOKS).toArrow()), warehouse.read(_ENTRIES))
+def _current_index(data: Searchable, warehouse: Warehouse, rebuild: bool) -> VectorIndex | None:
+    """An index of exactly the stored comments that have a vector, if there are any."""
+    versions = [data.version(table) for table in _SOURCES]
+    reuse = warehouse.has(_CODEBOOKS) and not rebuild
+    quantizer = Quantizer.from_table(warehouse.read(_CODEBOOKS).toArrow()) if reuse else None
+    if reuse and warehouse.note(_ENTRIES) == versions:
+        return VectorIndex(quantizer, warehouse.read(_ENTRIES))
 
-
-def _build_index(data: Searchable, warehouse: Warehouse, k: int) -> VectorIndex | None:
-    """Write the index of all comment vectors, if there are any."""
-    comments = data.documents("video_comments", "comment_embedding").select("id", "vector")
-    points = checkpoint(with_unit_vectors(comments))
+    points = checkpoint(with_unit_vectors(data.documents("video_comments", "comment_embedding").select("id", "vector")))
     if not (count := points.count()):
         return None
-    quantizer = Quantizer.fit(points, count)
-    entries = quantizer.file(points)
+    quantizer = quantizer or Quantizer.fit(points, count)
+    # Keeping each cell's entries together lets a search skip the parts of the files that it does not probe.
+    entries = quantizer.file(points).hint("rebalance", "cell").sortWithinPartitions("cell")
     with warehouse.transaction() as changes:
-        # Keeping each cell's entries together lets a search skip the parts of the files that it does not probe.
-        written, _, changes.notes[_MEASURED_BUDGET] = run_together(
-            data.spark,
-            [
-                lambda: changes.replace(_ENTRIES, entries.hint("rebalance", "cell").sortWithinPartitions("cell")),
-                lambda: changes.replace(_CODEBOOKS, data.spark.createDataFrame(quantizer.to_table())),
-                lambda: measure_budget(VectorIndex(quantizer, entries), count, k),
-            ],
-        )
-    return VectorIndex(quantizer, written)
+        changes.notes[_ENTRIES] = versions
+        changes.replace(_CODEBOOKS, data.spark.createDataFrame(quantizer.to_table()))
+        return VectorIndex(quantizer, changes.replace(_ENTRIES, entries))

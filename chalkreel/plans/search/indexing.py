@@ -1,7 +1,7 @@
 """Building and refreshing the keyword index.
 
 Each catalogue table gets ``TABLE_postings``, ``TABLE_term_stats`` and ``TABLE_field_stats``. Keyword searches use
-them when their output folder is among the data folders.
+them when their output folder is among the data folders, for as long as they cover exactly the stored table.
 """
 
 from __future__ import annotations
@@ -13,49 +13,63 @@ from pyspark.sql import functions as F
 
 from chalkreel.operators import intake, term_index
 from chalkreel.operators.keyword_search import idf
-from chalkreel.operators.merging import narrowed, rows_not_in
-from chalkreel.operators.ranking import first_per_key
+from chalkreel.operators.merging import new_rows
 from chalkreel.operators.sizing import spread
 from chalkreel.operators.term_index import SEARCHABLE_COLUMNS, StoredIndex
 from chalkreel.parallel import run_together
-from chalkreel.scratch import checkpoint
+from chalkreel.scratch import counted_scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.warehouse import Transaction, Warehouse
 
+# More buckets let a search read less of a large index, and cut a small one into needlessly many files.
+TERM_BUCKETS = 8
+
 _COMMENTS = "video_comments"
+_COMMENT_POSTINGS = f"{_COMMENTS}_postings"
 _INDEXED_COMMENTS = "indexed_comments"
-_LAST_ADDITION = "last_added_term_stats"
+_PARTITIONS = ["field", "term_bucket"]
+
 
+def build_term_index(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, term_buckets: int = TERM_BUCKETS
+) -> DataFrame:
+    """Index all searchable text, and return the statistics of every term in every field.
 
-def build_term_index(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
-    """Index all searchable text, and return the statistics of every term in every field."""
+    Choose ``term_buckets`` so that each holds a few GB at most.
+    """
     inputs = Inputs(spark, data_dir)
+
+    def build(table: str) -> StoredIndex:
+        changes.notes[f"{table}_postings"] = {"covers": inputs.version(table), "buckets": term_buckets}
+        return _build(changes, table, inputs.table(table), term_buckets)
+
     with Warehouse(spark, output_dir).transaction() as changes:
-        builds = [partial(_build, changes, table, inputs.table(table)) for table in SEARCHABLE_COLUMNS]
-        indexes = run_together(spark, builds)
+        indexes = run_together(spark, [partial(build, table) for table in SEARCHABLE_COLUMNS])
     return reduce(DataFrame.union, (index.statistics() for index in indexes))
 
 
 def refresh_term_statistics(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
-    """Add the feed's new comments to the comment index, which is built first if it is absent.
+    """Bring the comment index up to date with the stored comments and with those of the feed that are not stored.
 
-    Only the new comments are tokenized, and the index remembers which comments it holds, so none counts twice.
-    Returns each term's document frequency before and after the latest addition, and its rarity now.
+    The index remembers which comments it holds, so only the others are tokenized and none counts twice. It is built
+    anew if it is absent, or if a comment in it has changed or gone. Returns each term's document frequency without
+    and with the feed's comments, and its rarity now.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    if not warehouse.has(_INDEXED_COMMENTS):
-        with warehouse.transaction() as changes:
-            _build(changes, _COMMENTS, inputs.table(_COMMENTS))
-
+    stored = inputs.table(_COMMENTS).select("id", "id_video", "text")
     accepted = intake.accepted(intake.screen_comments(inputs.table("comment_feed"), inputs.table("videos")))
-    earliest = first_per_key(accepted.select("id", "id_video", "text", "source_id"), ["id"], ["source_id"])
-    indexed = narrowed(warehouse.read(_INDEXED_COMMENTS), inputs.table("comment_feed"), ["id"])
-    new = checkpoint(rows_not_in(earliest, indexed, ["id"]))
-    if not warehouse.note(_LAST_ADDITION) or not new.isEmpty():
-        with warehouse.transaction() as changes:
-            _add_comments(changes, new)
-
-    added = warehouse.read(_LAST_ADDITION).selectExpr("term", "doc_freq AS added")
+    new, n_new = counted_scratch_table(new_rows(stored, accepted, ["id"], intake.ARRIVAL_ORDER))
+    wanted, built = stored.union(new), warehouse.note(_COMMENT_POSTINGS)
+    buckets = built["buckets"] if built else TERM_BUCKETS
+
+    with warehouse.transaction() as changes:
+        changes.notes[_COMMENT_POSTINGS] = {"covers": None if n_new else inputs.version(_COMMENTS), "buckets": buckets}
+        if built and warehouse.read(_INDEXED_COMMENTS).join(_digests(wanted), ["id", "digest"], "left_anti").isEmpty():
+            _add_missing(changes, wanted, buckets)
+        else:
+            _build(changes, _COMMENTS, wanted, buckets)
+
+    added = term_index.build_postings(new, _COMMENTS).groupBy("term").agg(F.count("*").alias("added"))
     documents = warehouse.read(f"{_COMMENTS}_field_stats").select(F.sum("field_docs")).scalar()
     return warehouse.read(f"{_COMMENTS}_term_stats").join(added, "term", "left").select(
         "term",
@@ -65,21 +79,26 @@ def refresh_term_statistics(spark: SparkSession, data_dir: DataDir, *, output_di
     )
 
 
-def _build(changes: Transaction, table: str, rows: DataFrame) -> StoredIndex:
-    postings = changes.replace(f"{table}_postings", _sorted_postings(spread(rows), table))
+def _build(changes: Transaction, table: str, rows: DataFrame, buckets: int) -> StoredIndex:
+    filed = _filed_postings(spread(rows), table, buckets)
+    postings = changes.replace(f"{table}_postings", filed, partition_by=_PARTITIONS)
     writes = [
         partial(changes.replace, f"{table}_term_stats", term_index.term_statistics(postings)),
         partial(changes.replace, f"{table}_field_stats", term_index.field_statistics(postings)),
     ]
     if table == _COMMENTS:
-        writes.append(partial(changes.replace, _INDEXED_COMMENTS, rows.select("id")))
-        changes.notes[_LAST_ADDITION] = False
+        writes.append(partial(changes.replace, _INDEXED_COMMENTS, _digests(rows)))
     term_stats, field_stats, *_ = run_together(rows.sparkSession, writes)
-    return StoredIndex(postings, term_stats, field_stats)
+    return StoredIndex(postings, term_stats, field_stats, buckets)
 
 
-def _add_comments(changes: Transaction, comments: DataFrame) -> None:
-    postings = changes.append(f"{_COMMENTS}_postings", _sorted_postings(comments, _COMMENTS))
+def _add_missing(changes: Transaction, wanted: DataFrame, buckets: int) -> None:
+    indexed = changes.warehouse.read(_INDEXED_COMMENTS)
+    missing, count = counted_scratch_table(wanted.select("id").join(indexed, "id", "left_anti"))
+    if not count:
+        return
+    comments = wanted.join(missing, "id")
+    postings = changes.append(_COMMENT_POSTINGS, _filed_postings(comments, _COMMENTS, buckets))
 
     def merge(table: str, addition: DataFrame) -> None:
         changes.replace(table, term_index.merge_statistics(changes.warehouse.read(table), addition))
@@ -89,12 +108,16 @@ def _add_comments(changes: Transaction, comments: DataFrame) -> None:
         [
             partial(merge, f"{_COMMENTS}_term_stats", term_index.term_statistics(postings)),
             partial(merge, f"{_COMMENTS}_field_stats", term_index.field_statistics(postings)),
-            partial(changes.replace, _LAST_ADDITION, term_index.term_statistics(postings)),
-            partial(changes.append, _INDEXED_COMMENTS, comments.select("id")),
+            partial(changes.append, _INDEXED_COMMENTS, _digests(comments)),
         ],
     )
-    changes.notes[_LAST_ADDITION] = True
 
 
-def _sorted_postings(rows: DataFrame, table: str) -> DataFrame:
-    return term_index.build_postings(rows, table).sortWithinPartitions("term")
+def _digests(comments: DataFrame) -> DataFrame:
+    return comments.select("id", F.xxhash64("id_video", "text").alias("digest"))
+
+
+def _filed_postings(rows: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Rebalancing gathers each folder's postings into few files, yet splits the folder of a very common term."""
+    postings = term_index.build_postings(rows, table).withColumn("term_bucket", term_index.term_bucket(buckets))
+    return postings.hint("rebalance", *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, "term")

@@ -87,11 +87,13 @@ def test_refreshing_equals_rebuilding_and_counts_nothing_twice(spark, tables, tm
 
     for _ in range(2):
         assert refresh(old="ignored", a="sun star", b=None) == [("moon", 1, 1), ("star", 0, 1), ("sun", 1, 2)]
-    assert refresh(b="edited", c="star star star") == [("moon", 1, 1), ("star", 1, 2), ("sun", 2, 2)]
+    # Comments stored by other means are added to the index, and their stored text wins over the feed's.
+    stored += [{"id": "a", "text": "sun star"}, {"id": "c", "text": "star star star"}]
+    assert refresh(b=None, c="edited") == [("moon", 1, 1), ("star", 2, 2), ("sun", 2, 2)]
+    assert len(Warehouse(spark, output_dir).version("video_comments_postings")) == 2
 
-    everything = [*stored, {"id": "a", "text": "sun star"}, {"id": "c", "text": "star star star"}]
     build_term_index(
-        spark, write_tables(tmp_path / "all", video_comments=everything), output_dir=str(tmp_path / "rebuilt")
+        spark, write_tables(tmp_path / "all", video_comments=stored), output_dir=str(tmp_path / "rebuilt")
     )
     for part in ("postings", "term_stats", "field_stats"):
         refreshed, rebuilt = (
@@ -99,6 +101,9 @@ def test_refreshing_equals_rebuilding_and_counts_nothing_twice(spark, tables, tm
         )
         assert rows_of(refreshed) == rows_of(rebuilt)
 
+    del stored[0]
+    assert refresh() == [("star", 2, 2), ("sun", 1, 1)]
+
 
 @pytest.mark.parametrize("job", [keywords.search_videos_text, keywords.comments_like_video])
 def test_searches_do_not_depend_on_broadcasting(spark, settings, job):
