@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from chalkreel.functions.text import shorten
 from chalkreel.operators.components import connected_components
+from chalkreel.operators.prefilter import prefiltered
 from chalkreel.operators.ranking import top_per_group, top_rows
 from chalkreel.operators.skew import with_group_totals
-from chalkreel.scratch import checkpoint
+from chalkreel.scratch import checkpoint, scratch_table
 
 # Texts up to this many code points are stock phrases that strangers write independently.
 STOCK_PHRASE_LENGTH = 30
@@ -30,29 +31,51 @@ def duplicate_comments(comments: DataFrame) -> DataFrame:
     return copies.select("id", "text", "published_at", "id_video", "like_count", "copies")
 
 
+def duplicate_group_videos(comments: DataFrame) -> DataFrame:
+    """Per group and video that it was posted on: how often there, how often in all, and on how many videos."""
+    per_video = _maybe_repeated(comments).groupBy("text", "id_video").agg(F.count("*").alias("n_on_video"))
+    totals = {"n": F.sum("n_on_video"), "n_videos": F.count("*")}
+    return with_group_totals(per_video, ["text"], totals, ["id_video"], "n > 1")
+
+
 def duplicate_groups(comments: DataFrame, list_videos: bool = True) -> DataFrame:
     """How often, when, on which videos and with how many likes each group was posted, largest first.
 
     The ``videos`` column is the only value that grows with a group: it holds each distinct video once. Turn
-    ``list_videos`` off where one text may be on more videos than fit in a cell.
+    ``list_videos`` off, and use ``duplicate_group_videos``, where one text may be on more videos than fit in a cell.
     """
-    per_video = comments.groupBy("text", "id_video").agg(
+    per_video = _maybe_repeated(comments).groupBy("text", "id_video").agg(
         F.expr("count(*) AS copies"),
         F.expr("min(published_at) AS first_date"),
         F.expr("max(published_at) AS last_date"),
         F.expr("sum(double(coalesce(like_count, 0))) AS likes"),
     )
-    groups = per_video.groupBy("text").agg(
+    pieces = video_list_pieces(per_video) if list_videos else per_video.withColumn("listed", F.lit(1))
+    videos = F.expr("array_join(sort_array(collect_list(piece)).ids, ',') AS videos")
+    groups = pieces.groupBy("text").agg(
         F.expr("sum(copies) AS n"),
         F.expr("min(first_date) AS first_date"),
         F.expr("max(last_date) AS last_date"),
-        *([F.expr("array_join(sort_array(collect_list(id_video)), ',') AS videos")] if list_videos else []),
-        F.expr("count(*) AS n_videos"),
+        *([videos] if list_videos else []),
+        F.expr("sum(listed) AS n_videos"),
         F.expr("sum(likes) / sum(copies) AS avg_likes"),
     )
     return groups.where("n > 1").orderBy(F.desc("n"), "text")
 
 
+def video_list_pieces(per_video: DataFrame) -> DataFrame:
+    """Sort all rows by text and video, and let each task join its range of a text's video ids into one ``piece``."""
+    ranged = per_video.repartitionByRange("text", "id_video").withColumn("_range", F.spark_partition_id())
+    return ranged.groupBy("text", "_range").agg(
+        F.expr("sum(copies) AS copies"),
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
+        F.expr("sum(likes) AS likes"),
+        F.expr("count(*) AS listed"),
+        F.expr("struct(min(id_video) AS least, array_join(sort_array(collect_list(id_video)), ',') AS ids) AS piece"),
+    )
+
+
 def top_duplicates(comments: DataFrame, k: int = 15, label_width: int = 30) -> DataFrame:
     """The ``k`` largest groups, ties by text, each with a short ``label`` for a chart."""
     largest = top_rows(group_sizes(comments), [F.desc("n"), "text"], k)
@@ -93,5 +116,12 @@ def copied_comment_networks(comments: DataFrame, stock_phrase_length: int = STOC
     return sized.selectExpr("node AS id_video", *totals).join(members, "id_video")
 
 
+def _maybe_repeated(comments: DataFrame) -> DataFrame:
+    """The comments whose text shares its hash with another. Nearly all others are dropped without being shuffled."""
+    hashed = comments.withColumn("_hash", F.xxhash64("text"))
+    repeated = scratch_table(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    return prefiltered(hashed, repeated, "_hash").join(repeated, "_hash").drop("_hash")
+
+
 def _postings(comments: DataFrame) -> DataFrame:
     return comments.selectExpr("id", "text", "published_at", "id_video", "coalesce(like_count, 0) AS like_count")

@@ -20,6 +20,11 @@ def duplicate_groups(spark: SparkSession, data_dir: DataDir, *, list_videos: boo
     return duplicates.duplicate_groups(_comments(spark, data_dir), list_videos)
 
 
+def duplicate_group_videos(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List the videos on which each repeated text was posted, one row per text and video."""
+    return duplicates.duplicate_group_videos(_comments(spark, data_dir))
+
+
 def top_duplicates(spark: SparkSession, data_dir: DataDir, *, k: int = 15, label_width: int = 30) -> DataFrame:
     """Rank the most repeated texts, with short labels for a chart."""
     return duplicates.top_duplicates(_comments(spark, data_dir), k, label_width)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.session import is_single_process
+from chalkreel.sources.storage import Folder
+
+_SCOPE = "chalkreel.scratch.scope"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,7 +32,20 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """The path of a folder on shared storage that nothing has used yet."""
-    return f"{shared_root(spark)}/chalkreel-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE) or _own_root(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove after the block all scratch tables made within it, also by the threads of ``run_together``."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Folder(spark, _own_root(spark)).temporary_child() as path:
+        context.setLocalProperty(_SCOPE, path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,3 +70,7 @@ def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """A ``scratch_table`` and its number of rows, which are counted as they are written."""
     written = Observation()
     return scratch_table(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
+def _own_root(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/chalkreel-{spark.sparkContext.applicationId}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.operators import intake
@@ -10,7 +10,7 @@ from chalkreel.operators.engagement import HIGHEST_NEGATIVE_SCORE, with_channel_
 from chalkreel.operators.merging import narrowed, rows_in
 from chalkreel.operators.ranking import first_per_key
 from chalkreel.parallel import run_together
-from chalkreel.scratch import checkpoint, scratch_table
+from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.warehouse import Transaction, Warehouse
 from chalkreel.streaming.runner import run_stream
@@ -18,6 +18,7 @@ from chalkreel.streaming.runner import run_stream
 _DAY = ["id_channel", "published_on"]
 _DAILY_SUMS = ["n", "n_negative", "n_late", "score_sum"]
 _DAILY_SCHEMA = "id_channel string, published_on date, " + ", ".join(f"{name} bigint" for name in _DAILY_SUMS)
+_STORED_COUNTS = "stored_text_counts"
 _TALLY_SCHEMA = "text string, n_new bigint, n_stored bigint, first_received timestamp_ntz, last_received timestamp_ntz"
 
 
@@ -71,7 +72,8 @@ def stream_duplicate_groups(
     """Keep table ``repeated_texts`` current: the feed's texts that occur twice, counting stored comments too.
 
     Rows without an id, or with a stored one, are ignored. Table ``seen_postings`` remembers each pair of id and
-    text, so a redelivery adds nothing while an edited comment counts under each of its texts.
+    text, so a redelivery adds nothing while an edited comment counts under each of its texts. The stored texts
+    are read, into table ``stored_text_counts``, only when the comment table has changed.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
 
@@ -82,7 +84,11 @@ def stream_duplicate_groups(
         seen = narrowed(warehouse.read("seen_postings", or_empty="id string, text string"), offered, ["id"])
         postings = offered.join(seen.withColumn("seen", F.lit(True)), ["id", "text"], "left")
         earlier = warehouse.read("text_tallies", or_empty=_TALLY_SCHEMA)
-        tallies = checkpoint(_tallies(offered.select("text").distinct(), postings, earlier, stored))
+        if (version := inputs.version("video_comments")) != warehouse.note(_STORED_COUNTS):
+            changes.replace(_STORED_COUNTS, stored.groupBy(_digest()).agg(F.count("*").alias("n_stored")))
+            changes.notes[_STORED_COUNTS] = version
+        texts = offered.select("text").distinct()
+        tallies = scratch_table(_tallies(texts, postings, earlier, changes.read(_STORED_COUNTS)))
         run_together(
             spark,
             [
@@ -128,15 +134,17 @@ def _unstored_postings(feed: DataFrame, stored: DataFrame) -> DataFrame:
     return spans.join(narrowed(stored, feed, ["id"]), "id", "left_anti")
 
 
-def _tallies(texts: DataFrame, postings: DataFrame, earlier: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new tallies of a batch's ``texts``. Their stored copies are counted afresh."""
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _tallies(texts: DataFrame, postings: DataFrame, earlier: DataFrame, stored_counts: DataFrame) -> DataFrame:
+    """The new tallies of a batch's ``texts``, with their stored copies as of now."""
+    stored = texts.select("text", _digest()).join(stored_counts, "digest").drop("digest")
     parts = (
         postings.selectExpr("text", "if(seen, 0L, 1L) AS n_new", "0L AS n_stored", "first_received", "last_received")
         .unionByName(earlier.join(texts, "text", "left_semi").withColumn("n_stored", F.lit(0)))
-        .unionByName(
-            stored.groupBy("text").agg(F.count("*").alias("n_stored")).join(texts, "text", "left_semi"),
-            allowMissingColumns=True,
-        )
+        .unionByName(stored, allowMissingColumns=True)
     )
     return parts.groupBy("text").agg(
         F.sum("n_new").alias("n_new"),

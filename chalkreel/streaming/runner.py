@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from chalkreel.scratch import scratch_scope
 from chalkreel.sources.warehouse import Transaction, Warehouse
 
 
@@ -19,11 +20,12 @@ def run_stream(
     """Call ``merge`` for each micro-batch until the input is used up or, with ``every``, until the query stops.
 
     The stream's progress is kept in the warehouse under ``_streams/NAME``. A batch whose tables were committed
-    just before a crash is offered again, so ``merge`` must change nothing the second time.
+    just before a crash is offered again, so ``merge`` must change nothing the second time. The scratch tables
+    of a batch are removed when it ends.
     """
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        with warehouse.transaction() as changes:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
             merge(batch, changes)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

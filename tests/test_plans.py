@@ -6,15 +6,20 @@ import re
 
 import pytest
 
+from chalkreel.operators.documents import attach_embeddings
+from chalkreel.operators.duplicates import video_list_pieces
 from chalkreel.operators.keyword_search import search_videos_text
 from chalkreel.operators.term_index import ScannedText, build_postings
 from chalkreel.plans.analytics.duplicates import duplicate_examples
 from chalkreel.plans.analytics.engagement import channel_engagement
+from chalkreel.plans.audience.pairs import audience_overlap
+from chalkreel.plans.documents import searchable
 from chalkreel.plans.graph.questions import top_video_per_channel_category
-from chalkreel.plans.search.meaning import knn_videos_by_title
+from chalkreel.plans.search.indexing import build_term_index
+from chalkreel.plans.search.meaning import knn_videos_by_title, similar_comments_in_channel
 from chalkreel.sources.inputs import Inputs
 from chalkreel.sources.staged import staged_entries
-from tests.support import shared_tables
+from tests.support import shared_tables, staged, vector_text
 
 
 @pytest.fixture
@@ -48,9 +53,10 @@ def test_groups_are_cut_to_their_first_rows_before_the_shuffle(spark, data, fina
 
 
 def test_records_do_not_carry_their_whole_file(spark, data, final_plan):
-    plan = final_plan(staged_entries(Inputs(spark, data).table("staged_files"), "videos"))
+    plan = final_plan(entries := staged_entries(Inputs(spark, data).table("staged_files"), "videos"))
     carried = re.search(r"Generate posexplode\(.*\), \[(.*)\], true", plan)[1]
-    assert re.findall(r"(\w+)#", carried) == ["file_id", "file_name", "readable"]
+    assert re.findall(r"(\w+)#", carried) == ["file_id", "file_name", "readable", "broken_content"]
+    assert entries.where("readable AND broken_content IS NOT NULL").isEmpty()
 
 
 def test_text_is_tokenized_once_for_statistics_and_postings_need_no_shuffle(spark, data, final_plan):
@@ -72,9 +78,47 @@ def test_keyword_matches_are_never_shuffled(spark, data, final_plan):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_vector_search_reads_one_vector_column_and_never_broadcasts_it(spark, data, final_plan):
+def test_vector_search_reads_one_vector_column_and_only_merge_joins_it(spark, data, final_plan):
     plan = final_plan(knn_videos_by_title(spark, data))
-    assert "struct<row_no:bigint,id:string,title_embedding:string>" in plan and "Broadcast" not in plan
+    assert "struct<row_no:bigint,id:string,title_embedding:string>" in plan and "SortAggregate" not in plan
+    assert re.search(r"SortMergeJoin \[id#\d+, row_no#", plan)
+
+
+def test_the_vectors_of_other_videos_and_channels_are_dropped_before_the_shuffle(spark, tables, monkeypatch):
+    data = tables(
+        videos=[{"id": f"v{n}", "id_channel": f"c{n}"} for n in range(30)],
+        video_vectors=[{"id": f"v{n}", "title_embedding": vector_text(1, n)} for n in range(30)],
+        video_comments=[{"id": str(n), "id_video": f"v{n % 30}"} for n in range(300)],
+        comment_vectors=[{"id": str(n), "comment_embedding": vector_text(1, n)} for n in range(300)],
+        staged_files=[staged("allow_list", ["v0"])],
+        search_requests=[{"kind": "comment", "anchor_id": "1"}],
+    )
+    shuffled = []
+
+    def recording(rows, vectors, *rest):
+        shuffled.append(vectors.count())
+        return attach_embeddings(rows, vectors, *rest)
+
+    monkeypatch.setattr(searchable, "attach_embeddings", recording)
+    audience_overlap(spark, data)
+    similar_comments_in_channel(spark, data)
+    assert shuffled and max(shuffled) <= 10
+
+
+def test_an_indexed_search_opens_only_the_folders_of_its_fields_and_terms(spark, tables, output_dir, final_plan):
+    data = tables(videos=[{"id": "v1", "title_raw": "a b c d e f g h", "topic": "a", "description": "a"}])
+    build_term_index(spark, data, output_dir=output_dir)
+    corpus = searchable.Searchable(spark, [output_dir, data]).corpus("videos", ["title_raw"])
+    plan = final_plan(corpus.postings(spark.sql("SELECT 'a' AS term")))
+    assert re.search(r"PartitionFilters: \[.*= videos.title_raw.*term_bucket#\d+ = \d", plan)
+
+
+def test_the_videos_of_a_hot_text_are_listed_in_pieces_by_many_tasks(spark, settings):
+    per_video = spark.range(4_000).selectExpr(
+        "'hot' AS text", "string(id) AS id_video", "1L AS copies", "0 AS first_date", "0 AS last_date", "0D AS likes"
+    )
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert max(piece.listed for piece in video_list_pieces(per_video).collect()) < 1_000
 
 
 def test_a_graph_question_does_not_return_to_the_triples_after_gathering_its_patterns(spark, data):

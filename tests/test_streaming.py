@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chalkreel.plans.load.tables import load_comments, load_videos
+from chalkreel.scratch import new_folder
 from chalkreel.sources.storage import Folder
 from chalkreel.sources.warehouse import Warehouse
 from chalkreel.streaming.comment_watch import stream_daily_sentiment, stream_duplicate_groups
@@ -86,6 +87,17 @@ def test_a_running_stream_sees_new_files_and_newly_loaded_videos(spark, tables,
     assert rows_of(running.result(), "id") == [("m",)]
 
 
+def test_later_batches_read_no_stored_text_and_leave_no_scratch_tables(spark, tables, tmp_path, output_dir):
+    data = [str(tmp_path), tables(video_comments=[{"id": "old", "text": "hi"}])]
+    for name in "ab":
+        land(tmp_path, "comment_feed", arrow_table("comment_feed", [{"id": name, "text": "hi"}]))
+    scratch = Folder(spark, new_folder(spark).rpartition("/")[0])
+    before = scratch.names()
+    groups = stream_duplicate_groups(spark, data, output_dir=output_dir, files_per_batch=1)
+    assert rows_of(groups, "n_new", "n_stored") == [(2, 1)]
+    assert len(Folder(spark, f"{output_dir}/stored_text_counts").names()) == 1 and scratch.names() == before
+
+
 def test_the_stream_and_the_batch_load_build_the_same_tables(spark, tmp_path):
     data = shared_tables("sf0.001")
     stream_load_comments(spark, data, output_dir=str(tmp_path / "stream"))
