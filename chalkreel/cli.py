@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from chalkreel.jobs import Job, all_jobs
 from chalkreel.session import build_session
@@ -18,6 +18,7 @@ from chalkreel.sources.results import FORMATS, write_table
 _OPTION_STYLES = {
     "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int, "metavar": "N"},
+    "float": {"type": float, "metavar": "X"},
     "Sequence[int]": {"type": int, "nargs": "+", "metavar": "N"},
     "Sequence[str]": {"nargs": "+"},
     "Mapping": {"type": json.loads, "metavar": "JSON"},
@@ -26,8 +27,8 @@ _OPTION_STYLES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    parser = _parser(jobs or all_jobs())
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chalkreel").setLevel(logging.INFO)
@@ -44,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", nargs="+", required=True, metavar="FOLDER", help="input folders, preferred first")
     common.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
@@ -57,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="chalkreel", description="Run a job; see JOB --help for its settings.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chalkreel.functions.matrices import STATUSES, judge_vectors, to_lists, usable_vectors
+from chalkreel.functions.matrices import STATUSES, judge_vectors, to_lists, to_text, usable_vectors
 from chalkreel.schemas import VECTOR_DIMENSIONS
 
 
@@ -37,3 +37,14 @@ def vector_status(vector: Column | str, dims: int = VECTOR_DIMENSIONS) -> Column
 def vector_norm(vector: str) -> Column:
     """The Euclidean length of a column of number arrays."""
     return F.expr(f"sqrt(aggregate({vector}, 0D, (total, value) -> total + value * value))")
+
+
+def vector_as_text(vector: str, dims: int = VECTOR_DIMENSIONS) -> Column:
+    """A column of number arrays as ``[a, b, ...]`` in single precision; null unless the vector is usable."""
+
+    @F.arrow_udf("string")
+    def write_vector(column: pa.Array) -> pa.Array:
+        usable, matrix = usable_vectors(column, dims)
+        return to_text(matrix.astype("f4")).take(pa.array(usable.cumsum() - 1, mask=~usable))
+
+    return write_vector(vector)

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,19 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function in ``plans`` and ``streaming`` whose first parameters are ``spark`` and ``data_dir``."""
+    """The jobs of every module in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(entry.name)).items():
-                defined_here = inspect.isfunction(value) and value.__module__ == entry.name and not name.startswith("_")
-                if defined_here and list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = value
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module whose first parameters are ``spark`` and ``data_dir``."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(value).parameters)[:2] == ["spark", "data_dir"]
+    }

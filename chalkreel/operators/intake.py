@@ -6,21 +6,20 @@ Each ``screen_`` function returns one row per record with the columns of its tab
 - ``reject_reason``: null for an accepted record;
 - ``raw_record``: what was received, kept for rejected records only.
 
-A file that cannot be read appears as one rejected row without a ``pos``.
+A file that cannot be read appears as one rejected row without a ``pos``, with all its text as the record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.operators import cleaning
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.operators.constraints import Check, ForeignKey, Rule, with_reject_reason
-from chalkreel.operators.merging import narrowed
-from chalkreel.schemas import TABLES
+from chalkreel.schemas import RAGGED_RECORD, TABLES
 
 ARRIVAL_ORDER = ["source_id", "pos"]
 UNREADABLE_FILE = "unreadable_file"
@@ -50,20 +49,22 @@ def screen_videos(
 
 
 def screen_comments(
-    feed: DataFrame, videos: DataFrame, fallback_date: Moment | None = DEFAULT_FALLBACK_TIME
+    feed: DataFrame, videos: DataFrame, fallback_date: Moment | None = DEFAULT_FALLBACK_TIME, scored: bool = True
 ) -> DataFrame:
-    """A comment needs a non-empty id, a stored video and a whole score. The result also keeps ``received_at``.
+    """A comment needs all its fields, a non-empty id, a stored video and, if the feed is ``scored``, a whole score.
 
-    A row that was delivered twice is still there twice. Choosing one row per id removes the copy anyway, and
-    ``rejected`` and ``load_report`` do so with far less data than a shuffle of the whole feed would move.
+    The result also keeps ``received_at``. A row that was delivered twice is still there twice. Choosing one row per
+    id removes the copy anyway, and ``rejected`` does so with far less data than a shuffle of the feed would move.
     """
     fields = ", ".join(TABLES["video_comments"])
+    ragged = RAGGED_RECORD if RAGGED_RECORD in feed.columns else "NULL"
     received = feed.selectExpr("*", f"struct({fields}) AS record")
     rules = [
+        Check(RAGGED_RECORD, f"{ragged} IS NOT NULL"),
         Check("empty_id", "coalesce(id, '') = ''"),
         Check("null_video", "id_video IS NULL"),
         ForeignKey("unknown_video", "id_video", videos),
-        Check("unreadable_sentiment", "sentiment_score IS NULL"),
+        Check("bad_sentiment", f"{scored} AND sentiment_score IS NULL"),
     ]
     return with_reject_reason(cleaning.normalize_comments(received, fallback_date), rules).selectExpr(
         *TABLES["video_comments"],
@@ -71,7 +72,7 @@ def screen_comments(
         "row_no AS source_id",
         "0 AS pos",
         "reject_reason",
-        "CASE WHEN reject_reason IS NOT NULL THEN to_json(record) END AS raw_record",
+        f"CASE WHEN reject_reason IS NOT NULL THEN coalesce({ragged}, to_json(record)) END AS raw_record",
     )
 
 
@@ -92,38 +93,28 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """The place, reason and raw form of each screened record or file that was turned away."""
-    return screened.where("reject_reason IS NOT NULL").select(*ARRIVAL_ORDER, "reject_reason", "raw_record").distinct()
+    """The place, reason, raw form and id of each screened record or file that was turned away."""
+    turned_away = screened.where("reject_reason IS NOT NULL")
+    return turned_away.select(*ARRIVAL_ORDER, "reject_reason", "raw_record", "id").distinct()
 
 
 def unreadable_files(entries: DataFrame) -> DataFrame:
-    """The broken files among staged entries, with the columns of ``rejected``."""
+    """The broken files among staged entries, each with its name as the record."""
     return entries.where("NOT readable").selectExpr(
         "file_id AS source_id", "pos", f"'{UNREADABLE_FILE}' AS reject_reason", "file_name AS raw_record"
     )
 
 
-def load_report(stored: DataFrame, screened: DataFrame, overwrite: bool) -> DataFrame:
-    """One row that accounts for every record: ``n_read = rejected + inserted + repeated``.
+def load_report(records: int, rejects: int, broken_files: int, inserted: int, updated: int) -> dict[str, Column]:
+    """Columns that account for every record: ``n_read = rejected + inserted + repeated``.
 
-    ``inserted`` counts accepted ids that were not stored and ``repeated`` all other accepted records.
-    ``updated`` counts the stored rows written over, which happens only with ``overwrite``.
+    ``inserted`` counts accepted ids that were not stored, ``repeated`` all other accepted records, and ``updated``
+    the stored rows that were written over.
     """
-    records = screened.selectExpr(*ARRIVAL_ORDER, "CASE WHEN reject_reason IS NULL THEN id END AS id").distinct()
-    per_id = records.groupBy("id").agg(F.expr("count(pos) AS records"), F.expr("count_if(pos IS NULL) AS files"))
-    stored_ids = narrowed(stored, screened, ["id"]).selectExpr("id", "true AS was_stored")
-    totals = per_id.join(stored_ids, "id", "left").selectExpr(
-        "coalesce(sum(records), 0) AS n_read",
-        "coalesce(sum(records) FILTER (WHERE id IS NULL), 0) AS rejected",
-        "count(id) - count(was_stored) AS inserted",
-        f"count_if(was_stored AND {overwrite}) AS updated",
-        "coalesce(sum(files), 0) AS unreadable_files",
-    )
-    return totals.selectExpr(
-        "*",
-        "n_read - rejected - inserted AS repeated",
-        "coalesce(try_divide(100D * inserted, n_read), 0D) AS success_rate",
-    )
+    counts = dict(n_read=records, rejected=rejects, inserted=inserted, updated=updated, unreadable_files=broken_files)
+    counts["repeated"] = records - rejects - inserted
+    success_rate = F.lit(100 * inserted / records if records else 0.0)
+    return {**{name: F.lit(count).cast("long") for name, count in counts.items()}, "success_rate": success_rate}
 
 
 def _screen_file_entries(entries: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
@@ -132,5 +123,5 @@ def _screen_file_entries(entries: DataFrame, table: str, rules: Sequence[Rule])
         "file_id AS source_id",
         "pos",
         "reject_reason",
-        "CASE WHEN NOT readable THEN file_name WHEN reject_reason IS NOT NULL THEN to_json(record) END AS raw_record",
+        "CASE WHEN reject_reason IS NOT NULL THEN coalesce(broken_content, to_json(record)) END AS raw_record",
     )

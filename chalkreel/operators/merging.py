@@ -7,18 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.operators.ranking import first_per_key, last_per_key
+from chalkreel.operators.ranking import first_per_key
 from chalkreel.operators.sizing import is_broadcastable
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``target`` with the last ``batch`` row of each key inserted or written over the stored one."""
-    latest = last_per_key(batch.select(*target.columns, *_beyond(order, target)), key, order)
-    return rows_not_in(target, batch, key).unionByName(latest.select(*target.columns))
-
-
 def upsert_with_outcome(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """As ``upsert``, with an ``outcome`` column: ``inserted``, ``updated`` or ``kept``."""
+    """``target`` with the last ``batch`` row of each key, and each row's ``outcome``: inserted, updated or kept."""
     values = F.struct(*(column for column in target.columns if column not in key))
     stored = target.select(*key, values.alias("stored"))
     incoming = batch.select(*key, values.alias("incoming"), F.struct(*order).alias("position"))
@@ -38,11 +32,6 @@ def new_rows(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Seq
     return rows_not_in(earliest.select(*target.columns), narrowed(target, batch, key), key)
 
 
-def insert_new(target: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``target`` and the ``new_rows`` of ``batch``: a stored row always wins."""
-    return target.unionByName(new_rows(target, batch, key, order))
-
-
 def narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A part of ``table`` that holds all rows with a key in ``batch``, to join the batch with.
 

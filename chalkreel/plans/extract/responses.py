@@ -7,19 +7,23 @@ Error responses, cut-off bodies and superseded pages contribute nothing and neve
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.models.inference import TextModel
 from chalkreel.models.summary import PROMPT_TEMPLATE
-from chalkreel.operators import engagement, extraction
+from chalkreel.operators import engagement, extraction, intake
+from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.operators.enrichment import summarize_videos
 from chalkreel.operators.extraction import DEFAULT_REGION, EDUCATIONAL_CATEGORIES
+from chalkreel.parallel import run_together
+from chalkreel.plans.load.catalog import Catalog
 from chalkreel.sources.exports import next_export
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.json_files import write_json_records
-from chalkreel.sources.staged import STAGING_FOLDER
+from chalkreel.sources.staged import STAGING_FOLDER, read_staging_folder, staged_entries
 
 
 def extract_categories(
@@ -91,6 +95,55 @@ def crawl_to_engagement(
     return engagement.channel_engagement(videos, channels)
 
 
+def crawl_to_catalog(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    categories: Sequence[str] = EDUCATIONAL_CATEGORIES,
+    region: str = DEFAULT_REGION,
+    fallback_time: Moment = DEFAULT_FALLBACK_TIME,
+) -> DataFrame:
+    """Stage the categories, channels and uploads of the saved responses, and load them in one commit.
+
+    A video that several channels list goes to the existing one with the least id. The result has every row of the
+    three tables, with what happened to it.
+    """
+    catalog = Catalog(Inputs(spark, data_dir), output_dir, create_tables=True)
+    pages, root = catalog.inputs.table("api_pages"), catalog.warehouse.root
+    channels = extraction.flatten_channels(pages)
+    uploads = _uploads(channels, extraction.flatten_videos(pages), pages, categories)
+    records = {
+        "categories": extraction.flatten_categories(pages, region),
+        "channels": channels.drop("uploads"),
+        # A load takes the first acceptable record of a video.
+        "videos": uploads.repartition("video_id").sortWithinPartitions("video_id", "id_channel"),
+    }
+    run_together(spark, [partial(_stage, rows, root, kind) for kind, rows in records.items()])
+    entries = partial(staged_entries, read_staging_folder(spark, f"{root}/{STAGING_FOLDER}"))
+
+    with catalog.warehouse.transaction() as changes:
+        load = partial(catalog.load, changes)
+        known_categories, known_channels = run_together(
+            spark,
+            [
+                lambda: load("categories", intake.screen_categories(entries("categories"))),
+                lambda: load("channels", intake.screen_channels(entries("channels"))),
+            ],
+        )
+        videos = load(
+            "videos", intake.screen_videos(entries("videos"), known_channels, known_categories, fallback_time)
+        )
+    shown = [
+        known_categories.selectExpr("'categories'", "id", "outcome", "name", "NULL", "NULL"),
+        known_channels.selectExpr("'channels'", "id", "outcome", "name", "subscriber_count", "NULL"),
+        videos.selectExpr("'videos'", "id", "if(is_new, 'inserted', 'kept')", "title_raw", "view_count", "id_channel"),
+    ]
+    return reduce(DataFrame.union, shown).toDF(
+        "table_name", "id", "outcome", "text_value", "number_value", "id_channel"
+    )
+
+
 def _uploads(channels: DataFrame, details: DataFrame, pages: DataFrame, categories: Sequence[str]) -> DataFrame:
     listed = extraction.list_channel_videos(channels.selectExpr("id AS id_channel", "uploads"), pages)
     wanted = extraction.filter_by_category(details, categories)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chalkreel.operators import intake
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.operators.merging import new_rows, upsert_with_outcome
 from chalkreel.parallel import run_together
-from chalkreel.reporting import log_report
+from chalkreel.reporting import log_report, one_row
 from chalkreel.schemas import TABLES
 from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import Inputs
@@ -24,18 +25,28 @@ UPSERTED_TABLES = ("categories", "channels")
 
 LOAD_REPORTS = "load_reports"
 
+_FED_TABLE = "video_comments"
+
 
 class Catalog:
     """The tables in ``output_dir``. One that is not there yet starts from its namesake among the ``inputs``.
 
-    If that is absent too, the table starts empty with ``create_tables``, and is an error without.
+    If that is absent too, the table starts empty with ``create_tables``, and is an error without. Rows that
+    are about to be inserted, and only those, pass through ``complete``.
     """
 
-    def __init__(self, inputs: Inputs, output_dir: str | None, create_tables: bool = False):
+    def __init__(
+        self,
+        inputs: Inputs,
+        output_dir: str | None,
+        create_tables: bool = False,
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = inputs.spark
         self.inputs = inputs
         self.warehouse = Warehouse(inputs.spark, output_dir)
         self._create_tables = create_tables
+        self._complete = complete
 
     def stored(self, table: str) -> DataFrame:
         if self.warehouse.has(table):
@@ -44,7 +55,7 @@ class Catalog:
 
     def screen(self, table: str, fallback_time: Moment = DEFAULT_FALLBACK_TIME) -> DataFrame:
         """The records waiting for ``table``, cleaned and checked against the parent tables as they now stand."""
-        if table == "video_comments":
+        if table == _FED_TABLE:
             return intake.screen_comments(self.inputs.table("comment_feed"), self.stored("videos"), fallback_time)
         entries = staged_entries(self.inputs.table("staged_files"), table)
         if table == "videos":
@@ -54,34 +65,45 @@ class Catalog:
     def load(self, changes: Transaction, table: str, screened: DataFrame, load_id: str | None = None) -> DataFrame:
         """Merge the accepted records into ``table``, quarantine the others and report the counts.
 
-        Returns the table afterwards, with each row's ``outcome`` if it is upserted and else with ``is_new``.
+        Returns the table afterwards, with each row's ``outcome`` if it is upserted and else with ``is_new``. The
+        counts are taken from the rows as they are written, so the stored table is joined only once.
         """
-        stored, screened = self.stored(table), scratch_table(screened)
-        overwrite = table in UPSERTED_TABLES
-        merge = self._upsert if overwrite else self._insert
-        labels = [F.lit(load_id or uuid.uuid4().hex).alias("load_id"), F.lit(table).alias("table_name")]
-        report = intake.load_report(stored, screened, overwrite).select(*labels, "*")
-        merged, *_ = run_together(
+        read, turned_away, outcomes = Observation(), Observation(), Observation()
+        places = F.count("pos").alias("records"), F.count_if(F.isnull("pos")).alias("files")
+        stored, screened = self.stored(table), scratch_table(screened.observe(read, *places))
+        merge = self._upsert if table in UPSERTED_TABLES else self._insert
+        merged, _, records = run_together(
             self.spark,
             [
-                lambda: merge(changes, table, stored, intake.accepted(screened)),
-                lambda: quarantine(changes, table, intake.rejected(screened)),
-                lambda: log_report("Loaded", changes.append(LOAD_REPORTS, report)),
+                lambda: merge(changes, table, stored, intake.accepted(screened), outcomes),
+                lambda: quarantine(changes, table, intake.rejected(screened).observe(turned_away, *places)),
+                # Only the feed can deliver the very same record twice.
+                lambda: screened.select("source_id").distinct().count() if table == _FED_TABLE else read.get["records"],
             ],
         )
+        counts = intake.load_report(records, turned_away.get["records"], turned_away.get["files"], **outcomes.get)
+        labels = {"load_id": F.lit(load_id or uuid.uuid4().hex), "table_name": F.lit(table)}
+        log_report("Loaded", changes.append(LOAD_REPORTS, one_row(self.spark, labels | counts)))
         return merged
 
-    def _upsert(self, changes: Transaction, table: str, stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    def _upsert(
+        self, changes: Transaction, table: str, stored: DataFrame, accepted: DataFrame, outcomes: Observation
+    ) -> DataFrame:
         merged = upsert_with_outcome(stored, accepted, ["id"], intake.ARRIVAL_ORDER)
-        return changes.replace(table, merged, hidden=["outcome"])
+        counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("inserted", "updated"))
+        return changes.replace(table, merged.observe(outcomes, *counts), hidden=["outcome"])
 
-    def _insert(self, changes: Transaction, table: str, stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    def _insert(
+        self, changes: Transaction, table: str, stored: DataFrame, accepted: DataFrame, outcomes: Observation
+    ) -> DataFrame:
         """Write only the new rows, except that the very first load also copies the rows it starts from."""
+        new = self._complete(new_rows(stored, accepted, ["id"], intake.ARRIVAL_ORDER)).select(*stored.columns)
+        counted = new.observe(outcomes, F.count("*").alias("inserted"), F.lit(0).alias("updated"))
         earlier, added = run_together(
             self.spark,
             [
                 lambda: stored if self.warehouse.has(table) else changes.append(table, stored),
-                lambda: changes.append(table, new_rows(stored, accepted, ["id"], intake.ARRIVAL_ORDER)),
+                lambda: changes.append(table, counted),
             ],
         )
         return earlier.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))

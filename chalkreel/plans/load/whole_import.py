@@ -20,6 +20,8 @@ from chalkreel.sources.warehouse import Transaction
 
 _PROGRESS = "full_import"
 _IMPORT_REPORT = "import_report"
+_FIGURES = ("n_read", "rejected", "inserted", "repeated", "total", "success_rate", "documents")
+_LOAD_ORDER = (["categories", "channels"], ["videos"], ["video_comments"])
 
 
 def full_import(
@@ -40,13 +42,7 @@ def full_import(
     load_id, done = (unfinished["load_id"], unfinished["stages_done"]) if unfinished else (uuid.uuid4().hex, 0)
 
     run = _Import(catalog, load_id, fallback_time)
-    stages = [
-        partial(run.load, ["categories", "channels"]),
-        partial(run.load, ["videos"]),
-        partial(run.load, ["video_comments"]),
-        run.publish,
-        run.reconcile,
-    ]
+    stages = [*(partial(run.load, tables) for tables in _LOAD_ORDER), run.publish]
     for number, stage in enumerate(stages[done:], start=done + 1):
         with catalog.warehouse.transaction() as changes:
             stage(changes)
@@ -54,6 +50,32 @@ def full_import(
     return catalog.warehouse.read(_IMPORT_REPORT)
 
 
+def rejected_records(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, load: bool = True
+) -> DataFrame:
+    """List every record and file in quarantine, with its origin and reason, so that it can be mended and sent again.
+
+    The waiting input is first loaded into ``output_dir``. Without ``load``, this only lists what earlier imports
+    have left in the data folders.
+    """
+    inputs = Inputs(spark, data_dir)
+    if load:
+        run = _Import(Catalog(inputs, output_dir, create_tables=True), uuid.uuid4().hex, DEFAULT_FALLBACK_TIME)
+        for tables in _LOAD_ORDER:
+            with run.catalog.warehouse.transaction() as changes:
+                run.load(tables, changes)
+        inputs = Inputs(spark, run.catalog.warehouse.root)
+
+    def listed(table: str) -> DataFrame:
+        # To whoever mends a record, a parent that is not named is as unknown as one that is not stored.
+        reason = "regexp_replace(reject_reason, '^null_(channel|video)$', 'unknown_$1') AS reason"
+        return inputs.table(f"rejected_{table}").selectExpr(
+            f"'{table.removeprefix('video_')}' AS source", "source_id", "pos", "id", reason, "raw_record AS record"
+        )
+
+    return reduce(DataFrame.union, map(listed, CATALOG_TABLES))
+
+
 @dataclass(frozen=True)
 class _Import:
     """The stages of one import."""
@@ -69,25 +91,18 @@ class _Import:
         run_together(self.catalog.spark, [partial(load_table, table) for table in tables])
 
     def publish(self, changes: Transaction) -> None:
-        publish_tables(changes, {table: self.catalog.stored(table) for table in DOCUMENT_TABLES}, self.catalog.inputs)
-
-    def reconcile(self, changes: Transaction) -> None:
-        """Documents may outnumber rows, since those of deleted rows stay, but no table may have fewer."""
+        """Every row must give one document. Those of deleted rows stay in their tables, and are not counted here."""
+        stored = {table: self.catalog.stored(table) for table in CATALOG_TABLES}
+        published = publish_tables(changes, {table: stored[table] for table in DOCUMENT_TABLES}, self.catalog.inputs)
         loads = self.catalog.warehouse.read(LOAD_REPORTS).where(F.col("load_id") == self.load_id)
-        counts = loads.join(self._sizes(), "table_name", "left").fillna(0)
-        documents = F.when(F.col("table_name").isin(*DOCUMENT_TABLES), F.col("documents")).alias("documents")
-        columns = ["table_name", "n_read", "rejected", "inserted", "repeated", "total", "success_rate", documents]
-        report = changes.replace(_IMPORT_REPORT, counts.select(*columns))
-        if short := report.where("documents < total").first():
-            raise RuntimeError(f"{short.table_name} has {short.total} rows but only {short.documents} documents.")
-
-    def _sizes(self) -> DataFrame:
-        """The rows and documents that each table now has, counted in the written files."""
-        sources = [(table, table, False) for table in CATALOG_TABLES]
-        sources += [(table, documents, True) for table, documents in DOCUMENT_TABLES.items()]
-        labelled = (
-            self.catalog.warehouse.read(source).selectExpr(f"'{table}' AS table_name", f"{is_document} AS is_document")
-            for table, source, is_document in sources
-        )
-        counts = [F.expr("count_if(NOT is_document) AS total"), F.expr("count_if(is_document) AS documents")]
-        return reduce(DataFrame.union, labelled).groupBy("table_name").agg(*counts)
+        parts = [
+            loads.withColumn("total", F.lit(0)),
+            published.selectExpr(
+                "replace(doc_table, 'comments', 'video_comments') AS table_name", "written AS documents"
+            ),
+            *(rows.selectExpr(f"'{table}' AS table_name", "1 AS total") for table, rows in stored.items()),
+        ]
+        figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("table_name")
+        report = changes.replace(_IMPORT_REPORT, figures.agg(*(F.sum(name).alias(name) for name in _FIGURES)))
+        if wrong := report.where("documents != total").first():
+            raise RuntimeError(f"{wrong.table_name} has {wrong.total} rows, but {wrong.documents} were published.")

@@ -1,10 +1,11 @@
-"""Showing a job's small reports in its log."""
+"""Making a job's small reports, and showing them in its log."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 MAX_LOGGED_ROWS = 20
 
@@ -16,3 +17,7 @@ def log_report(title: str, report: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         for row in report.take(MAX_LOGGED_ROWS):
             log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+
+
+def one_row(spark: SparkSession, values: Mapping[str, Column]) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))

@@ -8,5 +8,5 @@ from chalkreel.sources.warehouse import Transaction
 
 
 def quarantine(changes: Transaction, source: str, rejects: DataFrame) -> None:
-    """Add ``rejects`` to table ``rejected_SOURCE``. One that an earlier run put there still appears only once."""
-    changes.upsert(f"rejected_{source}", rejects, key=rejects.columns)
+    """Add ``rejects`` to table ``rejected_SOURCE``. One that is there already appears once, with its latest reason."""
+    changes.upsert(f"rejected_{source}", rejects, key=rejects.drop("reject_reason").columns)

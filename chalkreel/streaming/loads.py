@@ -42,7 +42,7 @@ def stream_load_comments(
     def merge(feed: DataFrame, changes: Transaction) -> None:
         catalog.inputs.refresh()
         screened = intake.screen_comments(feed, catalog.stored("videos"), fallback_date)
-        _merge(catalog, changes, "video_comments", screened)
+        merge_records(catalog, changes, "video_comments", scratch_table(screened))
 
     feed = catalog.inputs.stream("comment_feed", files_per_batch)
     run_stream("load_comments", feed, catalog.warehouse, merge, every)
@@ -62,7 +62,8 @@ def stream_upsert_channels(
     catalog = Catalog(Inputs(spark, data_dir), output_dir)
 
     def merge(files: DataFrame, changes: Transaction) -> None:
-        _merge(catalog, changes, "channels", intake.screen_channels(staged_entries(files, "channels")))
+        screened = intake.screen_channels(staged_entries(files, "channels"))
+        merge_records(catalog, changes, "channels", scratch_table(screened))
 
     landing = catalog.inputs.stream("staged_files", files_per_batch)
     run_stream("upsert_channels", landing, catalog.warehouse, merge, every)
@@ -76,9 +77,11 @@ def _with_origin(catalog: Catalog, table: str) -> DataFrame:
     return rows.unionByName(empty_table(catalog.spark, "source_id bigint, pos int"), allowMissingColumns=True)
 
 
-def _merge(catalog: Catalog, changes: Transaction, table: str, screened: DataFrame) -> None:
-    """Upsert the accepted records that win over what the table holds, and quarantine the rejected ones."""
-    screened = scratch_table(screened)
+def merge_records(catalog: Catalog, changes: Transaction, table: str, screened: DataFrame) -> None:
+    """Upsert the accepted records that win over what the table holds, and quarantine the rejected ones.
+
+    ``screened`` is read several times.
+    """
     accepted = intake.accepted(screened).select(*TABLES[table], *intake.ARRIVAL_ORDER)
     held = narrowed(_with_origin(catalog, table), accepted, ["id"]).selectExpr("id", "struct(source_id, pos) AS held")
     if table in UPSERTED_TABLES:

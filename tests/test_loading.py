@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chalkreel.operators.merging import insert_new, upsert
+from chalkreel.operators.merging import new_rows, upsert_with_outcome
 from chalkreel.plans.load import tables as loads
 from chalkreel.plans.load.audits import check_staged_constraints
 from chalkreel.plans.load.key_changes import propagate_key_changes
@@ -36,10 +36,10 @@ def comment(comment_id, **fields):
 def fail_on_table(monkeypatch, failing):
     write = Transaction._write
 
-    def write_or_fail(self, table, rows):
+    def write_or_fail(self, table, *rest):
         if table == failing:
             raise OSError("disk full")
-        return write(self, table, rows)
+        return write(self, table, *rest)
 
     monkeypatch.setattr(Transaction, "_write", write_or_fail)
 
@@ -50,8 +50,9 @@ def test_merges_equal_applying_the_batch_row_by_row(spark, stored, keys):
     target = spark.createDataFrame(list(stored.items()), "id string, n int")
     rows = [(key, position) for position, key in enumerate(keys)]
     batch = spark.createDataFrame(rows, "id string, n int")
-    assert rows_of(upsert(target, batch, ["id"], ["n"])) == sorted({**stored, **dict(rows)}.items())
-    assert rows_of(insert_new(target, batch, ["id"], ["n"])) == sorted({**dict(reversed(rows)), **stored}.items())
+    upserted, new = (merge(target, batch, ["id"], ["n"]) for merge in (upsert_with_outcome, new_rows))
+    assert rows_of(upserted, "id", "n") == sorted({**stored, **dict(rows)}.items())
+    assert rows_of(target.union(new)) == sorted({**dict(reversed(rows)), **stored}.items())
 
 
 def test_categories_tell_a_missing_title_from_a_null_one(spark, tables):
@@ -98,7 +99,7 @@ def test_channels_are_validated_quarantined_and_reported(spark, tables, output_d
     assert [row[:3] for row in rejects] == [
         (1, 3, "null_entry"), (1, 4, "empty_banner"), (1, 5, "null_subscriber_count"), (2, None, "unreadable_file"),
     ]
-    assert json.loads(rejects[1][3]) == entries["no banner"] and rejects[3][3] == "cut.json"
+    assert json.loads(rejects[1][3]) == entries["no banner"] and rejects[3][3] == '{"cut'
 
 
 def test_videos_come_from_their_first_accepted_record(spark, tables, output_dir):
