@@ -51,7 +51,8 @@ def personal_data(spark: SparkSession, data_dir: DataDir, *, max_examples: int =
 
 def quality_scores(spark: SparkSession, data_dir: DataDir, *, threshold: float = quality.THRESHOLD) -> DataFrame:
     """Score the quality of each document. The labels of a fifth of them are held out, to measure the model by."""
-    scores = quality.score_quality(read_documents(spark, data_dir), training_labels(spark, data_dir), threshold)
+    labels = training_labels(read_table(spark, data_dir, "labels"))
+    scores = quality.score_quality(read_documents(spark, data_dir), labels, threshold)
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -105,9 +106,9 @@ def repeated_passages(
     return remove_repeated_passages(read_documents(spark, data_dir), min_words, similarity)
 
 
-def training_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that are not held out."""
-    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return labels.where(~_is_held_out())
 
 
 def token_report(docs: DataFrame, rank_file: str | None = None) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.llm.banding import BLOCK_WEIGHT, SKETCH_FIELDS, Bands, Collisions, Likeness, set_digest
-from chalkreel.llm.prefilter import part_by_ids
 from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, text_bytes
 from chalkreel.llm.spans import code_points, without
 from chalkreel.llm.words import Words, covered, distinct, mixed, runs
+from chalkreel.operators.prefilter import part_by_keys, prefiltered
 
 # The most hash functions in a signature, and how often the bands may miss a pair that lies exactly at the threshold.
 PERMUTATIONS = 96
@@ -116,7 +116,7 @@ def _excerpts(rows: DataFrame, paragraphs: DataFrame, anchors: DataFrame, window
     """Fetch in one join the colliding ``paragraphs`` and the ``stretches`` of windows around shared anchors."""
     places = paragraphs.groupBy("origin.row.doc_id").agg(F.collect_list(F.struct("unit", "origin.*")).alias("places"))
     wanted = stored(places.join(anchors, "doc_id", "full"))
-    fetched = part_by_ids(rows, wanted)[0].join(wanted, "doc_id")
+    fetched = prefiltered(rows, wanted, "doc_id").join(wanted, "doc_id")
     cut_out = F.transform(
         F.filter("places", lambda place: place.row == F.col("row")),
         lambda place: F.struct(
@@ -175,9 +175,8 @@ def _cut(docs: DataFrame, removals: DataFrame) -> DataFrame:
 
     changed = F.col("sources").isNotNull()
     cut = per_row(_cut_text, _CUT)(F.when(changed, text_bytes()), "starts", "stops")
-    suspects, others = part_by_ids(
-        docs.select(doc_id(), row_identity().alias("row"), "text"), plans.select("row.doc_id")
-    )
+    texts = docs.select(doc_id(), row_identity().alias("row"), "text")
+    suspects, others = part_by_keys(texts, plans.select("row.doc_id"), "doc_id")
     rows = suspects.join(plans, "row", "left").unionByName(others, allowMissingColumns=True)
     return rows.withColumn("cut", cut).select(
         "doc_id",

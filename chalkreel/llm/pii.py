@@ -13,7 +13,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,7 +20,7 @@ from pyspark.sql.types import DataType
 
 from chalkreel.llm.pii_examples import planted_examples
 from chalkreel.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from chalkreel.llm.rows import doc_id, text_bytes, whole_text
+from chalkreel.llm.rows import doc_id, in_chunks, text_bytes, whole_text
 from chalkreel.llm.skip_chain import Graph, fit_skip_chain
 from chalkreel.llm.spans import SPANS, Span, in_order
 from chalkreel.llm.words import mixed, runs, slice_hashes
@@ -34,7 +33,6 @@ VOCABULARY = 256
 # Personal data is far commoner in the examples than in a corpus, so an entity needs one token this sure of it.
 CONFIDENCE = 0.8
 
-_CHUNK_BYTES = 1 << 18
 _LONGEST_EXAMPLE_LINE = 400
 _SHORTEST_LINKED = 3
 _FINDINGS = f"struct<base_spans: {SPANS}, spans: {SPANS}>"
@@ -144,8 +142,7 @@ class PersonalDataTagger:
         arrow_type = to_arrow_type(spark_type)
 
         def tag(texts: pa.Array) -> pa.Array:
-            found = (self.tag([text.decode(errors="replace") for text in chunk]) for chunk in _chunks(texts))
-            return pa.concat_arrays([pa.array(some, arrow_type) for some in found])
+            return pa.concat_arrays([pa.array(self.tag(chunk), arrow_type) for chunk in in_chunks(texts)])
 
         return F.arrow_udf(tag, spark_type)(text)
 
@@ -212,10 +209,3 @@ def find_personal_data(docs: DataFrame, tagger: PersonalDataTagger | None = None
     """
     findings = (tagger or train_tagger(docs)).findings(text_bytes())
     return docs.select(doc_id(), findings.alias("findings")).select("doc_id", "findings.*")
-
-
-def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Whole texts in groups that are large enough for NumPy and small enough for the processor's cache."""
-    chunk_of = pc.binary_length(texts).to_numpy().cumsum() // _CHUNK_BYTES
-    bounds = [0, *(np.diff(chunk_of).nonzero()[0] + 1), len(texts)]
-    return (texts[start:stop].to_pylist() for start, stop in zip(bounds, bounds[1:]))

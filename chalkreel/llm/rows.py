@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -16,6 +18,7 @@ from chalkreel.scratch import scratch_table
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Results are Python objects, many times their Arrow size, only for this many rows at a time.
 _ROWS_AT_ONCE = 256
+_CHUNK_BYTES = 1 << 18
 
 
 def whole_text() -> Column:
@@ -56,6 +59,14 @@ def per_row(function: Callable, result_type: str, run_once: bool = False) -> Cal
     return column_function.asNondeterministic() if run_once else column_function
 
 
+def in_chunks(texts: pa.Array) -> Iterator[list[str]]:
+    """Whole binary texts, decoded, in groups large enough for NumPy and small enough for the processor's cache."""
+    chunk_of = pc.binary_length(texts).to_numpy().cumsum() // _CHUNK_BYTES
+    bounds = [0, *(np.diff(chunk_of).nonzero()[0] + 1), len(texts)]
+    for start, stop in zip(bounds, bounds[1:]):
+        yield [text.decode(errors="replace") for text in texts[start:stop].to_pylist()]
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage and read it back, so that no lost executor repeats the step.
 
