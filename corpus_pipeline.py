@@ -19,7 +19,7 @@ from chalkreel.llm.tables import read_documents, read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects, and texts without words. Without usable labels, it rejects nothing else."""
-    return drop_low_quality(docs, training_labels(spark, sf_dir))
+    return drop_low_quality(docs, training_labels(read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
