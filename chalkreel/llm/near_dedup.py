@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from chalkreel.llm import hyperminhash
 from chalkreel.llm.banding import BLOCK_WEIGHT, SKETCH_FIELDS, Bands, Collisions, Likeness, set_digest
 from chalkreel.llm.hyperminhash import densified, registers_of
-from chalkreel.llm.rows import per_row, row_identity, stored, text_bytes
+from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, text_bytes
 from chalkreel.llm.words import Words, distinct
+from chalkreel.operators.prefilter import part_by_keys, prefiltered
 
 # How often the bands may miss a pair that lies exactly at the threshold. Closer pairs are missed far more rarely.
 MISS_RATE = 1e-6
@@ -32,12 +33,13 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5, block_w
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The rows that ``near_copies`` keeps, unchanged."""
     dropped = stored(_components(docs, threshold, width, BLOCK_WEIGHT).where("NOT kept").select("origin"))
-    rows = docs.select(row_identity().alias("origin"), F.struct("*").alias("doc"))
-    return rows.join(dropped, "origin", "left_anti").select("doc.*")
+    rows = docs.select(doc_id(), row_identity().alias("origin"), F.struct("*").alias("doc"))
+    suspects, others = part_by_keys(rows, dropped.select("origin.doc_id"), "doc_id")
+    return suspects.join(dropped, "origin", "left_anti").select("doc.*").union(others.select("doc.*"))
 
 
 def _components(docs: DataFrame, threshold: float, width: int, block_weight: int) -> DataFrame:
-    rows = docs.select(row_identity().alias("origin"), text_bytes().alias("text"))
+    rows = docs.select(doc_id(), row_identity().alias("origin"), text_bytes().alias("text"))
     bands = Bands(threshold, hyperminhash.BUCKETS, MISS_RATE)
     sketch = per_row(partial(_sketch, bands, width), f"struct<{SKETCH_FIELDS}, registers: binary>")
     sketches = stored(
@@ -45,7 +47,9 @@ def _components(docs: DataFrame, threshold: float, width: int, block_weight: int
     )
 
     collisions = Collisions(sketches.where("size > 0"), block_weight)
-    texts = stored(rows.join(stored(collisions.wanted()), "origin").select("unit", "text"))
+    wanted = stored(collisions.wanted())
+    suspects = prefiltered(rows, wanted.select("origin.doc_id"), "doc_id")
+    texts = stored(suspects.join(wanted, "origin").select("unit", "text"))
     classes = collisions.classes(texts, Likeness(threshold, width, hyperminhash.may_reach))
 
     labelled = sketches.join(classes, "digest", "left").withColumn("component_id", F.coalesce("first_id", "doc_id"))
