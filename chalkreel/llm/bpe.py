@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions, equal to the tiktoken library's.
 
-Texts are split into words by the vocabulary's pattern and packed into blocks, in which each distinct word is listed
-once and documents refer to it by number. A fold then applies the ranked merges to each distinct word, and the
-documents pick up their words' ids. Nothing is shuffled: sending every word to a join would cost far more than
-merging the common ones once in each block.
+Texts are split into words and packed into blocks, in which each distinct word is listed once and documents refer to
+it by number. A fold then applies the ranked merges to each distinct word, and the documents pick up their words'
+ids. Nothing is shuffled: sending every word to a join would cost far more than merging the common ones once in each
+block.
 
 While a word is merged, each of its tokens is one *symbol*, a code point of four bytes that grows with the token's
 rank. That makes a pair of tokens a fixed slice of a byte array, and applying a merge a plain ``replace``.
@@ -14,28 +14,23 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.llm.rows import doc_id, text_bytes
+from chalkreel.llm.pretokenizer import Pretokenizer
+from chalkreel.llm.rows import doc_id, in_chunks, text_bytes
 
-# How GPT-2 and the vocabularies that follow it split a text into words.
-GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Larger blocks merge fewer words twice. One of this size takes about 200 MB while it is encoded.
 BLOCK_WORDS = 6_000_000
 
-# A block of words that are repeated less often than this ends early, to stay within that memory.
+# A block of words that are repeated less often than this is made smaller, to stay within that memory.
 _REPEATS = 10
 # The documents of a block get their ids in this many groups, so that those of only one are in memory at a time.
 _GROUPS = 16
@@ -49,17 +44,16 @@ _PLACES = [list(range(1, length - 2 * _SYMBOL_BYTES + 1, _SYMBOL_BYTES)) for len
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token, in order of rank, and the ``pattern`` whose matches are encoded separately."""
+    """The bytes of each token, in order of rank."""
 
     pieces: Sequence[bytes]
-    pattern: str = GPT2_PATTERN
 
     @classmethod
-    def from_rank_file(cls, path: str | Path, pattern: str = GPT2_PATTERN) -> Vocabulary:
+    def from_rank_file(cls, path: str | Path) -> Vocabulary:
         """Read a ``.tiktoken`` file. Only the application needs it, not the executors."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         by_rank = {int(rank): base64.b64decode(piece) for piece, rank in lines}
-        return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pattern)
+        return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)])
 
     @cached_property
     def ranks(self) -> dict[bytes, int]:
@@ -85,7 +79,7 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per row: ``doc_id`` and the token ``ids`` of its text. Special tokens are ordinary text; null has no ids."""
     blocks = docs.select(doc_id(), text_bytes().alias("text")).mapInArrow(
-        partial(_pack, vocabulary.pattern, block_words), _BLOCK
+        partial(_pack, Pretokenizer(), block_words), _BLOCK
     )
     merged = blocks.select("groups", F.transform("words", lambda word: _word_ids(word, vocabulary)).alias("word_ids"))
 
@@ -107,10 +101,11 @@ def packed(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
-    # Spark joins arrays of text but not of bytes. A cast between the two neither checks nor changes any byte.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
     known = (F.size(ids) == 0) | (F.array_min(ids) >= 0) & (F.array_max(ids) < len(pieces))
-    return F.when(known, F.array_join(F.transform(ids, lambda token: table[token]), "").cast("binary"))
+    own = F.transform(ids, lambda token: table[token])
+    # Spark joins arrays of text but not of bytes. A cast between the two neither checks nor changes any byte.
+    return F.when(known, F.array_join(own.cast("array<string>"), "").cast("binary"))
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -168,24 +163,22 @@ def _rank_map(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     return lambda pair: F.try_element_at(maps[F.crc32(pair).bitwiseAND(mask)], pair)
 
 
-def _pack(pattern: str, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split texts into words, and gather whole documents into blocks that number their distinct words."""
-    split = regex.compile(pattern).findall
-    rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))
-    while True:
-        numbers, ids, words, ends = defaultdict(count().__next__), [], array("i"), [0]
-        for identifier, text in rows:
-            ids.append(identifier)
-            words.fromlist(
-                list(map(numbers.__getitem__, split(text.as_py().decode(errors="replace"), concurrent=False)))
-            )
-            ends.append(len(words))
-            if len(words) + len(ids) >= block_words or len(numbers) * _REPEATS >= block_words:
-                break
-        if not ids:
-            return
-        numbered = pa.ListArray.from_arrays(ends, np.frombuffer(words, np.int32))
-        docs = pa.StructArray.from_arrays([pa.array(ids, pa.int64()), numbered], ["doc_id", "words"])
-        groups = pa.ListArray.from_arrays(np.linspace(0, len(docs), _GROUPS + 1, dtype=np.int32), docs)
-        columns = {"words": pa.array(list(numbers), pa.binary()), "groups": groups}
-        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()})
+def _pack(pretokenizer: Pretokenizer, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, counts = zip(*map(pretokenizer.split, in_chunks(batch["text"])))
+        yield from _blocks(batch["doc_id"], pa.chunked_array(words), np.concatenate(counts), block_words)
+
+
+def _blocks(ids: pa.Array, words: pa.ChunkedArray, counts: np.ndarray, block_words: int) -> Iterator[pa.RecordBatch]:
+    """Number the distinct words of some documents, which are halved for as long as that makes too large a block."""
+    numbered = words.dictionary_encode().combine_chunks()
+    if len(ids) > 1 and max(len(words), _REPEATS * len(numbered.dictionary)) > block_words:
+        half = len(ids) // 2
+        yield from _blocks(ids[:half], words[: counts[:half].sum()], counts[:half], block_words)
+        yield from _blocks(ids[half:], words[counts[:half].sum() :], counts[half:], block_words)
+        return
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *counts]), numbered.indices)
+    docs = pa.StructArray.from_arrays([ids, lists], ["doc_id", "words"])
+    groups = pa.ListArray.from_arrays(np.linspace(0, len(docs), _GROUPS + 1, dtype=np.int32), docs)
+    columns = {"words": numbered.dictionary, "groups": groups}
+    yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()})

@@ -6,18 +6,24 @@ import struct
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chalkreel.llm import bpe, jobs
+from chalkreel.llm.pretokenizer import PATTERN, Pretokenizer
 from chalkreel.llm.tables import read_table
 from tests.llm.support import documents, prose, sha256
 from tests.support import assert_same_rows, rows_of, shared_tables
 
+PRETOKENIZER = Pretokenizer()
+
 
 def _load(name):
     vocabulary = bpe.Vocabulary.from_rank_file(Path(os.environ["TOKENIZER_DIR"], name))
-    library = tiktoken.Encoding(name, pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    library = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return vocabulary, library.encode_ordinary
 
 
@@ -52,3 +58,12 @@ def test_unknown_ids_no_documents_and_ranks_that_are_no_merges(spark):
     assert not bpe.encode(documents(spark, []), vocabulary).collect()
     with pytest.raises(ValueError):
         bpe.encode(documents(spark, []), bpe.Vocabulary([*single_bytes, b"abc"]))
+
+
+@settings(max_examples=1_000)
+@given(st.lists(st.text("' strevmldS1\n!é\xa0\x1c") | st.text("' lres") | st.text(), max_size=4))
+def test_words_are_the_matches_of_the_pattern(texts):
+    words, counts = PRETOKENIZER.split(texts)
+    expected = [regex.findall(PATTERN, text) for text in texts]
+    assert words.to_pylist() == [word.encode() for own in expected for word in own]
+    assert counts.tolist() == list(map(len, expected))
