@@ -32,6 +32,7 @@ def test_tables_change_together_or_not_at_all(spark, pairs, output_dir):
 def test_the_latest_upsert_wins_however_upserts_are_merged(spark, pairs, output_dir, monkeypatch, share, folders):
     monkeypatch.setattr(warehouse_module, "REWRITE_SHARE", share)
     monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_PENDING_SHARE", 100)
     expected = {}
     for step, keys in enumerate([["a", None], ["a", "b"], ["b", None], ["c"], ["a"]]):
         with Warehouse(spark, output_dir).transaction() as changes:
@@ -42,6 +43,13 @@ def test_the_latest_upsert_wins_however_upserts_are_merged(spark, pairs, output_
     assert len({path.rsplit("/", 1)[0] for path in table.inputFiles()}) == folders
 
 
+def test_upserts_of_whole_tables_do_not_pile_up(spark, pairs, output_dir):
+    for step in range(6):
+        with Warehouse(spark, output_dir).transaction() as changes:
+            changes.upsert("table", pairs(("a", step)), ["id"])
+        assert rows_of(changes.warehouse.read("table")) == [("a", step)] and len(changes.warehouse.version("table")) <= 3
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, pairs, output_dir):
     first, second = Warehouse(spark, output_dir), Warehouse(spark, output_dir)
     with first.transaction() as changes:
