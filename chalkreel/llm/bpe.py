@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from chalkreel.llm.pretokenizer import Pretokenizer
 from chalkreel.llm.rows import doc_id, in_chunks, text_bytes
 
-# Larger blocks merge fewer words twice. One of this size takes about 200 MB while it is encoded.
-BLOCK_WORDS = 6_000_000
+# Larger blocks merge fewer words twice. One of this size takes about 150 MB while it is encoded.
+BLOCK_WORDS = 3_000_000
 
 # A block of words that are repeated less often than this is made smaller, to stay within that memory.
 _REPEATS = 10
+# Text with more bytes than this for each word allowed is halved without being split first.
+_BYTES_PER_WORD = 6
 # The documents of a block get their ids in this many groups, so that those of only one are in memory at a time.
 _GROUPS = 16
 _BLOCK = "words array<binary>, groups array<array<struct<doc_id: bigint, words: array<int>>>>"
@@ -163,22 +165,27 @@ def _rank_map(vocabulary: Vocabulary) -> Callable[[Column], Column]:
     return lambda pair: F.try_element_at(maps[F.crc32(pair).bitwiseAND(mask)], pair)
 
 
-def _pack(pretokenizer: Pretokenizer, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(pretokenizer: Pretokenizer, block_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make a block of each batch of documents, or of its halves for as long as the block would be too large."""
     for batch in batches:
-        words, counts = zip(*map(pretokenizer.split, in_chunks(batch["text"])))
-        yield from _blocks(batch["doc_id"], pa.chunked_array(words), np.concatenate(counts), block_words)
-
-
-def _blocks(ids: pa.Array, words: pa.ChunkedArray, counts: np.ndarray, block_words: int) -> Iterator[pa.RecordBatch]:
-    """Number the distinct words of some documents, which are halved for as long as that makes too large a block."""
-    numbered = words.dictionary_encode().combine_chunks()
-    if len(ids) > 1 and max(len(words), _REPEATS * len(numbered.dictionary)) > block_words:
-        half = len(ids) // 2
-        yield from _blocks(ids[:half], words[: counts[:half].sum()], counts[:half], block_words)
-        yield from _blocks(ids[half:], words[counts[:half].sum() :], counts[half:], block_words)
-        return
-    lists = pa.ListArray.from_arrays(np.cumsum([0, *counts]), numbered.indices)
-    docs = pa.StructArray.from_arrays([ids, lists], ["doc_id", "words"])
+        if block := _block(pretokenizer, block_words, batch):
+            yield block
+        else:
+            yield from _pack(pretokenizer, block_words, [batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+
+
+def _block(pretokenizer: Pretokenizer, block_words: int, batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    """Number the words chunk by chunk and then unify the numbers, so that they are never all in memory at once."""
+    if len(batch) > 1 and batch.nbytes > _BYTES_PER_WORD * block_words:
+        return None
+    chunks = map(pretokenizer.split, in_chunks(batch["text"]))
+    parts, counts = zip(*((words.dictionary_encode(), own_counts) for words, own_counts in chunks))
+    # Arrow's own allocator would keep the outgrown hash tables for as long as the worker lives.
+    numbered = pa.concat_arrays(parts, pa.system_memory_pool())
+    if len(batch) > 1 and max(len(numbered), _REPEATS * len(numbered.dictionary)) > block_words:
+        return None
+    lists = pa.ListArray.from_arrays(np.concatenate([[0], *counts]).cumsum(), numbered.indices)
+    docs = pa.StructArray.from_arrays([batch["doc_id"], lists], ["doc_id", "words"])
     groups = pa.ListArray.from_arrays(np.linspace(0, len(docs), _GROUPS + 1, dtype=np.int32), docs)
     columns = {"words": numbered.dictionary, "groups": groups}
-    yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()})
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()})

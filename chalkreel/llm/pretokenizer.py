@@ -20,7 +20,8 @@ _CLASSES = {r"\s+": _WHITE_SPACE, r"\p{L}+": 2, r"\p{N}+": 3}
 
 class Pretokenizer:
     def __init__(self):
-        self._classes, everything = np.zeros(sys.maxunicode + 1, np.uint8), "".join(map(chr, range(sys.maxunicode + 1)))
+        everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        self._classes = np.zeros(len(everything), np.uint8)
         for pattern, number in _CLASSES.items():
             for run in regex.finditer(pattern, everything):
                 self._classes[run.start() : run.end()] = number
