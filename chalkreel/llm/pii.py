@@ -193,9 +193,11 @@ class PersonalDataTagger:
 def train_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> PersonalDataTagger:
     """Fit a tagger without annotations, on ``max_examples`` short lines of ``docs`` with made-up data planted in them.
 
-    The lines are those with the lowest hash in the whole corpus, so reruns agree.
+    The lines are chosen by hash from the whole corpus, so reruns agree. Only about twice as many documents offer
+    theirs, so what is fetched does not grow with the number of tasks.
     """
-    lines = docs.select(doc_id(), F.explode(F.split(whole_text(), "\n")).alias("line"))
+    offering = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(docs.count() or 1)) < 2 * max_examples)
+    lines = offering.select(doc_id(), F.explode(F.split(whole_text(), "\n")).alias("line"))
     short = lines.where(F.octet_length("line").between(1, _LONGEST_EXAMPLE_LINE))
     chosen = short.orderBy(F.xxhash64(F.lit(seed), "doc_id", "line")).limit(max_examples).collect()
     return PersonalDataTagger(list(planted_examples([row.line for row in chosen], max_examples, seed)))
