@@ -135,10 +135,7 @@ def test_searches_by_wording(spark, tables):
 @pytest.fixture(scope="module")
 def graph(tmp_path_factory):
     """Zoe runs her own channel, Abe's has the creator Bo, and nothing is known of the entity of a second Abe."""
-    triples = [
-        link("local", "vg:zoe", v.SAME_AS, "pd:Zoe"),
-        *(literal("pedia", "pd:Zoe", v.LABEL, text) for text in "ab"),
-    ]
+    triples = [literal("pedia", "wd:zoe", v.LABEL, text) for text in "ab"]
     for name, title in {"zoe": "Zoe", "abe": "Abe", "twin": "Abe"}.items():
         triples += [link("local", f"vg:{name}", *fact) for fact in [(v.TYPE, v.CHANNEL), (v.SAME_AS, f"wd:{name}")]]
         triples.append(literal("local", f"vg:{name}", v.NAME, title))
@@ -189,7 +186,7 @@ def test_questions_about_the_local_graph(spark, graph):
 
 
 def test_questions_about_linked_entities_in_their_order(spark, graph):
-    assert rows_of(questions.linked_predicates(spark, graph)) == [(iri("vg:zoe"), iri("pd:Zoe"), iri(v.LABEL))]
+    assert rows_of(questions.linked_predicates(spark, graph)) == [(iri("vg:zoe"), iri("wd:zoe"), iri(v.LABEL))]
     people = in_order(questions.creator_nationality(spark, graph), "channel_name", "person", "nationality")
     people.remove(("Abe", None, None))
     assert people == [("Abe", "Bo", "Chile"), ("Zoe", "Zoe", "Peru")]
