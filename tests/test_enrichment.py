@@ -127,8 +127,8 @@ def test_a_sentiment_failure_stays_in_its_row_and_other_fields_survive(spark, ta
     rewritten, original = (
         Inputs(spark, folder).table("comment_feed").drop("sentiment_score") for folder in (output_dir, data)
     )
-    assert rows_of(rewritten.drop("ragged_record")) == rows_of(original)
-    assert rewritten.where("ragged_record IS NOT NULL").isEmpty()
+    assert rewritten.columns[-1] == "ragged_record"
+    assert rows_of(rewritten) == [(*row, None) for row in rows_of(original)]
 
 
 def test_a_model_that_cannot_be_loaded_fails_the_job(spark, tables):
