@@ -38,6 +38,8 @@ _BYTES_PER_WORD = 6
 _GROUPS = 16
 _BLOCK = "words array<binary>, groups array<array<struct<doc_id: bigint, words: array<int>>>>"
 
+_RULES = "struct<ranks: array<map<{pair}, int>>, pairs: array<string>, merged: array<string>, byte_symbols: string>"
+_RANK_BUCKETS = 1 << 16
 _FIRST_SYMBOL, _SYMBOL_BYTES = 0x10000, 4
 _UNFINISHED = "."
 # Where the pairs of an unfinished word start, by its length in bytes, for all but the longest words.
@@ -83,12 +85,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     blocks = docs.select(doc_id(), text_bytes().alias("text")).mapInArrow(
         partial(_pack, Pretokenizer(), block_words), _BLOCK
     )
-    merged = blocks.select("groups", F.transform("words", lambda word: _word_ids(word, vocabulary)).alias("word_ids"))
+
+    def word_ids(rules: Column) -> Column:
+        return F.transform("words", lambda word: _word_ids(word, rules, len(vocabulary.pieces)))
 
     def assembled(doc: Column) -> Column:
         ids = F.flatten(F.transform(doc.words, lambda number: F.col("word_ids")[number]))
         return F.struct(doc.doc_id.alias("doc_id"), ids.alias("ids"))
 
+    merged = blocks.select("groups", _with_rules(vocabulary, word_ids).alias("word_ids"))
     return merged.select("word_ids", F.explode("groups").alias("docs")).select(F.inline(F.transform("docs", assembled)))
 
 
@@ -112,30 +117,33 @@ def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
 
 def _literal(value: list, data_type: str) -> Column:
     """A large constant. It reaches the JVM as one text, and the optimizer folds that into a literal."""
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
+    return F.from_json(F.lit(_as_json(value)), data_type)
+
+
+def _as_json(value: list | dict) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
 def _symbols(*ranks: int) -> str:
     return "".join(chr(_FIRST_SYMBOL + rank) for rank in ranks)
 
 
-def _word_ids(word: Column, vocabulary: Vocabulary) -> Column:
+def _word_ids(word: Column, rules: Column, last_rank: int) -> Column:
     """Fold the merges over a word's bytes. Each step finds the lowest-ranked pair and merges it wherever it occurs.
 
     Spark copies a text or a struct after every step of a fold, but not bytes or a number. So the state is just the
     symbols, with one byte more for as long as the word is unfinished. A last rule, ranked after all, removes it.
     """
-    rank_of, last_rank = _rank_map(vocabulary), len(vocabulary.pieces)
-    by_rank = {rank: _symbols(*pair) for pair, rank in vocabulary.merges.items()}
-    pairs = _literal([*map(by_rank.get, range(last_rank)), _UNFINISHED], "array<string>")
-    merged = _literal([*map(_symbols, range(last_rank)), ""], "array<string>")
+
+    def rank_of(pair: Column) -> Column:
+        return F.try_element_at(rules.ranks[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)], pair)
 
     def step(symbols: Column, _: Column) -> Column:
         def lower(best: Column, place: Column) -> Column:
             return F.least(best, rank_of(F.substring(symbols, place, 2 * _SYMBOL_BYTES)))
 
         def merge(rank: Column) -> Column:
-            return F.replace(symbols.cast("string"), pairs[rank], merged[rank]).cast("binary")
+            return F.replace(symbols.cast("string"), rules.pairs[rank], rules.merged[rank]).cast("binary")
 
         length = F.length(symbols)
         counted = F.sequence(F.lit(1), length - 2 * _SYMBOL_BYTES, F.lit(_SYMBOL_BYTES))
@@ -146,23 +154,34 @@ def _word_ids(word: Column, vocabulary: Vocabulary) -> Column:
     def ids(symbols: Column) -> Column:
         return F.transform(F.split(symbols.cast("string"), ""), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
-    byte_symbols = _symbols(*(vocabulary.ranks[bytes([byte])] for byte in range(256)))
-    unmerged = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), byte_symbols)
+    all_bytes = F.lit(bytes(range(256)).decode("latin-1"))
+    unmerged = F.call_function("translate", F.decode(word, "ISO-8859-1"), all_bytes, rules.byte_symbols)
     start = F.concat(unmerged, F.lit(_UNFINISHED)).cast("binary")
     return F.aggregate(F.array_repeat(F.lit(0), F.length(word)), start, step, ids)
 
 
-def _rank_map(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """Looks up the rank of a pair of symbols in a literal map; null if the two never merge.
+def _with_rules(vocabulary: Vocabulary, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of the vocabulary's ``_RULES``, a literal that is unpacked once for each row.
 
-    Spark searches a map from end to end. This one is therefore a list of tiny maps, indexed by the pair's hash.
+    The optimizer would otherwise spell it out, as megabytes of text in every plan description that Spark retains.
+    Spark also searches a map from end to end, so the map of ``ranks`` is a list of tiny maps, indexed by hash.
     """
-    mask = (1 << len(vocabulary.merges).bit_length()) - 1
-    buckets: list[dict[str, int]] = [{} for _ in range(mask + 1)]
-    for pair, rank in vocabulary.merges.items():
-        buckets[zlib.crc32(_symbols(*pair).encode()) & mask][_symbols(*pair)] = rank
-    maps = _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<binary, int>>")
-    return lambda pair: F.try_element_at(maps[F.crc32(pair).bitwiseAND(mask)], pair)
+    ranks = range(len(vocabulary.pieces))
+    pairs = {rank: _symbols(*pair) for pair, rank in vocabulary.merges.items()}
+    buckets: dict[int, dict[str, int]] = {}
+    for rank, pair in pairs.items():
+        buckets.setdefault(zlib.crc32(pair.encode()) % _RANK_BUCKETS, {})[pair] = rank
+    rules = {
+        "ranks": [*map(buckets.get, range(_RANK_BUCKETS))],
+        "pairs": [*map(pairs.get, ranks), _UNFINISHED],
+        "merged": [*map(_symbols, ranks), ""],
+        "byte_symbols": _symbols(*(vocabulary.ranks[bytes([byte])] for byte in range(256))),
+    }
+
+    def unpacked(text: Column) -> Column:
+        return F.from_json(text.cast("string"), _RULES.format(pair="string")).cast(_RULES.format(pair="binary"))
+
+    return F.transform(F.transform(F.array(F.lit(_as_json(rules).encode())), unpacked), use)[0]
 
 
 def _pack(pretokenizer: Pretokenizer, block_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

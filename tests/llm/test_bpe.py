@@ -49,6 +49,11 @@ def test_odd_texts_match_tiktoken_and_decode_exactly(spark, name):
     assert_same_rows(rows_of(result), [(n, expected_ids(text or ""), (text or "").encode()) for n, text in rows])
 
 
+def test_the_plan_does_not_spell_out_the_merges(spark, capsys):
+    bpe.encode(documents(spark, [(1, "word")]), _load(jobs.RANK_FILE)[0]).explain("formatted")
+    assert len(capsys.readouterr().out) < 50_000
+
+
 def test_unknown_ids_no_documents_and_ranks_that_are_no_merges(spark):
     single_bytes = [bytes([byte]) for byte in range(256)]
     vocabulary = bpe.Vocabulary([*single_bytes, b"ab"])
