@@ -119,9 +119,8 @@ class _Matcher:
         item_ids += [self._item_ids[item] for state in found for item in self._automaton.holders(state)]
         firsts, stops = runs(covered(len(words), np.array(firsts), np.array(stops)))
         spans = list(zip(code_points(text, words.starts[firsts]), code_points(text, words.ends[stops - 1])))
-        return len(words), (
-            stops - firsts
-        ).sum(), longest, sorted(set(item_ids)), spans, firsts.tolist(), stops.tolist()
+        n_hit = (stops - firsts).sum()
+        return len(words), n_hit, longest, sorted(set(item_ids)), spans, firsts.tolist(), stops.tolist()
 
     def _address(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (shingles & len(self._bits) - 1).view(np.int64), (1 << (shingles >> 61)).astype(np.uint8)

@@ -45,15 +45,18 @@ _JOINING_GAPS = [_GAPS.index(gap) for gap in (" ", "-", ") ")]
 _SHAPES = 4 * 4 * 8
 
 
+def _class_of(character: str) -> int:
+    if character.isdigit():
+        return _DIGIT
+    if character.isupper():
+        return _UPPER
+    return _LOWER if character.isalpha() or unicodedata.combining(character) else _OTHER
+
+
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """For each 16-bit code point its class, and a byte that stands for it without case or accent."""
     characters = [chr(point) for point in range(1 << 16)]
-    classes = [
-        _DIGIT if c.isdigit() else _UPPER if c.isupper() else _LOWER if c.isalpha() or unicodedata.combining(
-            c
-        ) else _OTHER
-        for c in characters
-    ]
+    classes = [_class_of(c) for c in characters]
     bare = np.array([ord(unicodedata.normalize("NFD", c.lower())[0]) for c in characters])
     return np.array(classes, np.uint8), np.where(bare < 128, bare, bare | 128).astype(np.uint8)
 
@@ -81,9 +84,8 @@ class _Tokens:
         ends = self.ends[self.nodes]
         for offset, own in zip(self.offsets, spans):
             for kind, start, end in own:
-                marks[
-                    ends.searchsorted(offset + start, "right") : starts.searchsorted(offset + end)
-                ] = kinds.index(kind)
+                first, stop = ends.searchsorted(offset + start, "right"), starts.searchsorted(offset + end)
+                marks[first:stop] = kinds.index(kind)
         return marks
 
     def beside(self, values: np.ndarray, shift: int) -> np.ndarray:

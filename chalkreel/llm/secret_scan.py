@@ -35,9 +35,8 @@ _LONG_PART = re.compile(rf"[A-Za-z0-9]{{{MIN_LENGTH},}}")
 _ORDINARY_WORD = re.compile(r"\b(?:[A-Za-z]{3,12}|[0-9]{1,4})\b")
 
 _SCAN = f"""struct<
-    base_spans: {
-        SPANS
-    }, candidates: array<struct<start: int, end: int, length_class: int, level: int, decoy_level: int>>
+    base_spans: {SPANS},
+    candidates: array<struct<start: int, end: int, length_class: int, level: int, decoy_level: int>>
 >"""
 
 
