@@ -139,10 +139,22 @@ def _wanted_by_many(documents: DataFrame, queries: DataFrame, search: Search) ->
 
 
 def _tiles(queries: DataFrame, documents: DataFrame, search: Search, tile_rows: int) -> DataFrame:
-    """Cut each group's queries and documents into slices of bounded size and search every pair of slices."""
+    """Group by the first equality of the search, so that a query which names a value meets only its documents."""
+    key = next((condition for condition in search.conditions if condition.comparison == "="), None)
+    hits = _tiles_by(key, queries, documents, search, tile_rows)
+    if key is None or search.within:
+        return hits
+    return hits.union(_tiles_by(None, queries.where(F.isnull(key.query_column)), documents, search, tile_rows))
+
+
+def _tiles_by(
+    key: Filter | None, queries: DataFrame, documents: DataFrame, search: Search, tile_rows: int
+) -> DataFrame:
+    """Cut the queries and documents of each non-null ``key`` into bounded slices and search every pair of slices."""
     schema = _hit_schema(queries, documents)
-    group = F.col(search.within) if search.within else F.lit(0)
-    queries, documents = queries.withColumn("_group", group), documents.withColumn("_group", group)
+    wanted, held = (F.col(key.query_column), F.col(key.document_column)) if key else (F.lit(0), F.lit(0))
+    queries = queries.withColumn("_group", wanted)
+    documents = documents.withColumn("_group", held.cast(queries.schema["_group"].dataType))
 
     def slices(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("_group").agg(F.ceil(F.count("*") / tile_rows).alias(name))
