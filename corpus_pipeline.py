@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.llm.decontamination import decontaminate
 from chalkreel.llm.exact_dedup import drop_exact_copies
-from chalkreel.llm.jobs import NEAR_COPY_SIMILARITY, token_report, training_labels
+from chalkreel.llm.jobs import token_report, training_labels
 from chalkreel.llm.near_dedup import drop_near_copies
 from chalkreel.llm.quality import drop_low_quality
 from chalkreel.llm.rows import stored
@@ -28,8 +28,8 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words are in no group."""
-    return drop_near_copies(docs, NEAR_COPY_SIMILARITY)
+    """Keep the smallest id of each group linked by a similarity of 0.8 or more. Texts without words are in none."""
+    return drop_near_copies(docs, 0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from tests.llm.support import documents, edited, prose, sha256
+from chalkreel.llm.jobs import near_duplicates
+from tests.llm.support import documents, edited, prose, sha256, shingles
 from tests.support import rows_of
 
 
@@ -33,5 +34,17 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, tmp
     ]
 
 
+def test_the_near_copy_stage_links_from_a_similarity_of_four_fifths(spark, tmp_path):
+    rows = []
+    for percent in (79, 80, 82):
+        whole, start = prose(104, percent), prose(percent + 4, percent)
+        assert len(shingles(whole) & shingles(start)) / len(shingles(whole) | shingles(start)) == percent / 100
+        rows += [(percent, whole), (100 + percent, start)]
+    data = _write_corpus(spark, tmp_path, rows, [], [])
+    kept = corpus_pipeline.keep_one_near_copy(spark, documents(spark, rows), data)
+    assert sorted(row.doc_id for row in kept.collect()) == [79, 80, 82, 179]
+    assert near_duplicates(spark, data).where("kept").count() == len(rows)
+
+
 def test_empty_tables(spark, tmp_path):
     assert not corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, [], [], [])).collect()
