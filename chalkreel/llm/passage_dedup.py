@@ -1,20 +1,24 @@
 """Removing long passages that an earlier document already holds.
 
-Every long paragraph gets a MinHash signature. Paragraphs that collide in a band are verified by their exact Jaccard
-similarity and clustered into components, and only the earliest document of a component keeps its paragraphs.
-
-A passage that is pasted into the middle of a paragraph, or spread over several short ones, leaves no two paragraphs
-similar. So there is one more band, the min-hash of each sliding window of words (Schleimer et al., "Winnowing",
-2003). Equal windows always collide in it, and neighbouring windows mostly share one value, their *anchor*. Windows
-are compared only where an anchor occurs in two documents.
+Every paragraph gets a MinHash signature. So do runs of short paragraphs, since one edit can make a short paragraph
+unlike its original. Passages that collide in a band are verified by their exact Jaccard similarity and clustered into
+components. Outside the earliest document of their component they go, if alone or side by side they are long enough.
+
+A passage that is pasted into the middle of a paragraph leaves no two paragraphs similar. So there is one more band,
+the min-hash of each sliding window of words (Schleimer et al., "Winnowing", 2003). Equal windows always collide in
+it, and neighbouring windows mostly share one value, their *anchor*. Windows are compared only where an anchor occurs
+in two documents.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkreel.llm.banding import BLOCK_WEIGHT, SKETCH_FIELDS, Bands, Collisions, Likeness, set_digest
@@ -31,7 +35,7 @@ _FACTORS = (mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | 1).astype(n
 _SHINGLES_AT_ONCE = 4096
 
 _SKETCH = f"""struct<
-    paragraphs: array<struct<word: int, words: int, byte: int, bytes: int, {SKETCH_FIELDS}>>, anchors: array<bigint>
+    passages: array<struct<word: int, words: int, byte: int, bytes: int, {SKETCH_FIELDS}>>, anchors: array<bigint>
 >"""
 _STRETCHES = "array<struct<anchor: bigint, source_id: bigint, word: int, windows: array<bigint>>>"
 _CUT = "struct<text: binary, n_removed_words: bigint, spans: array<struct<start: int, end: int>>>"
@@ -44,10 +48,14 @@ def remove_repeated_passages(
 
     Words are separated by ASCII white space, with A-Z lower-cased, and paragraphs by line feeds. A document loses
 
-    * each paragraph of at least ``min_words`` words that is connected to one in a document with a smaller id,
-      through paragraphs whose shingles of ``width`` words have a Jaccard similarity of at least ``threshold``;
+    * matched passages that, alone or side by side, cover at least ``min_words`` consecutive words;
     * any ``min_words`` consecutive words that a document with a smaller id has too.
 
+    A passage is matched if it is connected to one in a document with a smaller id, through passages whose shingles
+    of ``width`` words have a Jaccard similarity of at least ``threshold``. Passages are all paragraphs and, where
+    adjacent ones reach ``min_words`` only together, their whole sequence and its shortest run of that many words
+    from each paragraph on, or up to each. Such a run is linked only to runs with the same first, or last, shingle.
+
     ``spans`` are the removed code points of the original text, and ``source_ids`` the documents that came first.
     White space around a span stays, as do repeats within one document or between rows of one id. A row with a null
     id loses nothing and is no source. A null text stays null.
@@ -60,14 +68,14 @@ def remove_repeated_passages(
     sketch = per_row(partial(_sketch, Bands(threshold, PERMUTATIONS, MISS_RATE), width, min_words), _SKETCH)
     sketches = stored(rows.select("row", "doc_id", sketch("text").alias("sketch")).select("row", "doc_id", "sketch.*"))
 
-    paragraphs = sketches.select("row", "doc_id", F.inline("paragraphs"))
+    passages = sketches.select("row", "doc_id", F.inline("passages"))
     collisions = Collisions(
-        paragraphs.where("doc_id IS NOT NULL").withColumn("origin", F.struct("row", "byte", "bytes")), block_weight
+        passages.where("doc_id IS NOT NULL").withColumn("origin", F.struct("row", "byte", "bytes")), block_weight
     )
     excerpts = _excerpts(rows, collisions.wanted(), _shared_anchors(sketches), min_words)
 
-    classes = collisions.classes(excerpts.select(F.inline("paragraphs")), Likeness(threshold, width))
-    later = paragraphs.join(classes, "digest").where("doc_id > first_id")
+    classes = collisions.classes(excerpts.select(F.inline("passages")), Likeness(threshold, width))
+    later = _long_together(passages.join(classes, "digest").where("doc_id > first_id"), min_words)
     similar = later.selectExpr("row", "first_id AS source_id", "array(word) AS starts", "words")
     verbatim = _repeated_windows(excerpts.select("row", F.inline("stretches"))).withColumn("words", F.lit(min_words))
     return _cut(docs, similar.unionByName(verbatim))
@@ -77,14 +85,44 @@ def _sketch(bands: Bands, width: int, min_words: int, text: bytes) -> tuple:
     words = Words(text)
     shingles = words.shingles(width)
     line_feeds = (np.frombuffer(text, np.uint8) == ord("\n")).nonzero()[0]
-    bounds = [0, *words.starts.searchsorted(line_feeds).tolist(), len(words)]
-    paragraphs = []
-    for first, stop in zip(bounds, bounds[1:]):
-        if stop - first >= min_words:
+    bounds = sorted({0, *words.starts.searchsorted(line_feeds).tolist(), len(words)})
+    passages = []
+    for first, stop, edge in _passages(bounds, shingles, width, min_words):
+        if stop - first < width:
+            own = words.shingle(first, stop)
+        else:
             own = distinct(shingles[first : stop - width + 1])
-            place = first, stop - first, int(words.starts[first]), int(words.ends[stop - 1] - words.starts[first])
-            paragraphs.append((*place, set_digest(own), len(own), bands.keys(_signature(own, bands.values))))
-    return paragraphs, distinct(_anchors(words, min_words))
+        place = first, stop - first, int(words.starts[first]), int(words.ends[stop - 1] - words.starts[first])
+        digest = set_digest(np.append(own, edge) if edge else own)
+        passages.append((*place, digest, len(own), bands.keys(_signature(own, bands.values) ^ edge)))
+    return passages, distinct(_anchors(words, min_words))
+
+
+def _passages(bounds: list[int], shingles: np.ndarray, width: int, min_words: int) -> Iterator[tuple]:
+    """The first word and exclusive end of each passage, and the hash of the edge that a match must share, or 0.
+
+    Runs overlap. Without their edges, each would link to the next, and one match would spread through the text.
+    """
+    for short, group in groupby(pairwise(bounds), lambda paragraph: paragraph[1] - paragraph[0] < min_words):
+        firsts, stops = zip(*group)
+        for first, stop in zip(firsts, stops):
+            yield first, stop, 0
+            if short and stops[-1] - first >= min_words:
+                yield first, stops[bisect_left(stops, first + min_words)], shingles[first]
+            if short and stop - firsts[0] >= min_words:
+                yield firsts[bisect_right(firsts, stop - min_words) - 1], stop, ~shingles[stop - width]
+        if short and stops[-1] - firsts[0] >= min_words:
+            yield firsts[0], stops[-1], 0
+
+
+def _long_together(passages: DataFrame, min_words: int) -> DataFrame:
+    """The passages that, with those they touch or overlap in their ``row``, cover ``min_words`` words without a gap."""
+    in_order, stop = Window.partitionBy("row").orderBy("word"), F.col("word") + F.col("words")
+    after_gap = F.col("word") > F.max(stop).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    numbered = passages.withColumn("after_gap", after_gap).withColumn("gaps", F.count_if("after_gap").over(in_order))
+    together = Window.partitionBy("row", "gaps")
+    length = F.max(stop).over(together) - F.min("word").over(together)
+    return numbered.withColumn("length", length).where(F.col("length") >= min_words).select(passages.columns)
 
 
 def _signature(shingles: np.ndarray, length: int) -> np.ndarray:
@@ -112,9 +150,9 @@ def _shared_anchors(sketches: DataFrame) -> DataFrame:
     return shared.groupBy("doc_id").agg(F.expr("map_from_entries(collect_set(struct(anchor, source_id))) AS anchors"))
 
 
-def _excerpts(rows: DataFrame, paragraphs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
-    """Fetch in one join the colliding ``paragraphs`` and the ``stretches`` of windows around shared anchors."""
-    places = paragraphs.groupBy("origin.row.doc_id").agg(F.collect_list(F.struct("unit", "origin.*")).alias("places"))
+def _excerpts(rows: DataFrame, passages: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
+    """Fetch in one join the colliding ``passages`` and the ``stretches`` of windows around shared anchors."""
+    places = passages.groupBy("origin.row.doc_id").agg(F.collect_list(F.struct("unit", "origin.*")).alias("places"))
     wanted = stored(places.join(anchors, "doc_id", "full"))
     fetched = prefiltered(rows, wanted, "doc_id").join(wanted, "doc_id")
     cut_out = F.transform(
@@ -124,7 +162,7 @@ def _excerpts(rows: DataFrame, paragraphs: DataFrame, anchors: DataFrame, window
         ),
     )
     stretches = per_row(partial(_stretches, window), _STRETCHES)("text", F.map_keys("anchors"), F.map_values("anchors"))
-    return stored(fetched.select("row", cut_out.alias("paragraphs"), stretches.alias("stretches")))
+    return stored(fetched.select("row", cut_out.alias("passages"), stretches.alias("stretches")))
 
 
 def _stretches(window: int, text: bytes, shared: list[int] | None, source_ids: list[int] | None) -> list[tuple]:

@@ -73,6 +73,10 @@ class Words:
         sums = self._sums[width:] - self._sums[:-width]
         return mixed(sums * self._scales[: len(sums)])
 
+    def shingle(self, first: int, stop: int) -> np.ndarray:
+        """The hash of the words from ``first`` to before ``stop``, as a set of one shingle."""
+        return mixed((self._sums[stop : stop + 1] - self._sums[first]) * self._scales[first])
+
 
 def shingle_set(text: bytes, width: int) -> set[bytes]:
     """The distinct shingles themselves, for exact comparisons. Fewer than ``width`` words make one shingle."""

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import re
-from itertools import groupby
+from collections import defaultdict
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow.parquet as pq
 
@@ -14,21 +15,39 @@ from tests.support import assert_same_rows, rows_of, shared_tables
 COLUMNS = ("doc_id", "text", "changed", "n_removed_words", "spans")
 
 
+def _passages(text, plain, min_words):
+    """Ranges of words, each with what it must have in common with a match."""
+    bounds = sorted({0, *accumulate(len(line.encode().split()) for line in text.split("\n"))})
+    yield from ((None, *line) for line in pairwise(bounds))
+    for short, lines in groupby(pairwise(bounds), lambda line: line[1] - line[0] < min_words):
+        own = sorted({bound for line in lines for bound in line})
+        if short and own[-1] - own[0] >= min_words:
+            yield None, own[0], own[-1]
+            for at in own:
+                if stops := [stop for stop in own if stop - at >= min_words]:
+                    yield ("from", *plain[at : at + 5]), at, min(stops)
+                if firsts := [first for first in own if at - first >= min_words]:
+                    yield ("to", *plain[at - 5 : at]), max(firsts), at
+
+
 def _brute_force(rows, min_words=50):
     words = {n: list(re.finditer(r"[^\x20\x09-\x0D]+", ascii_lower(text))) for n, text in rows}
-    removed, first_holder, paragraphs = {n: set() for n in words}, {}, {}
+    removed, matched, first_holder, passages = defaultdict(set), defaultdict(set), {}, defaultdict(dict)
     for n, text in sorted(rows):
-        plain, first = [word[0] for word in words[n]], 0
+        plain = [word[0] for word in words[n]]
         for start in range(len(plain) - min_words + 1):
             if first_holder.setdefault(" ".join(plain[start : start + min_words]), n) < n:
                 removed[n].update(range(start, start + min_words))
-        for line in text.split("\n"):
-            if (count := len(line.encode().split())) >= min_words:
-                paragraphs[n, first, first + count] = shingles(line)
-            first += count
-    for (n, first, stop), members in classes(paragraphs, "0.8").items():
-        if min(members)[0] < n:
-            removed[n].update(range(first, stop))
+        for edge, first, stop in _passages(text, plain, min_words):
+            passages[edge][n, first, stop] = shingles(" ".join(plain[first:stop]))
+    for comparable in passages.values():
+        for (n, first, stop), members in classes(comparable, "0.8").items():
+            if min(members)[0] < n:
+                matched[n].update(range(first, stop))
+    for n, places in matched.items():
+        for start in places:
+            if places.issuperset(window := range(start, start + min_words)):
+                removed[n].update(window)
 
     for n, text in sorted(rows):
         stretches = [list(run) for gone, run in groupby(range(len(words[n])), removed[n].__contains__) if gone]
@@ -59,6 +78,30 @@ def test_edited_paragraphs_and_pasted_passages_go_and_short_repeats_stay(spark):
     assert {row.doc_id: row.source_ids for row in result}[45] == [41]
 
 
+def test_edited_passages_of_short_lines_go_and_their_surroundings_stay(spark):
+    def lines(count, seed, per_line, edits=()):
+        words = [f"edit{n}" if n in edits else word for n, word in enumerate(prose(count, seed).split())]
+        return "\n".join(" ".join(words[start : start + per_line]) for start in range(0, count, per_line))
+
+    before, after = prose(30, 1), prose(30, 2)
+    originals_copies_and_rests = [
+        # Similar only as a whole, only in runs of lines, and only line by line.
+        (lines(96, 3, 32), lines(96, 3, 32, {40, 55}), ""),
+        (lines(120, 4, 10), f"{before}\n{lines(120, 4, 10, {35, 85})}\n{after}", f"{before}\n\n{after}"),
+        (lines(62, 5, 20), lines(62, 5, 20, {19, 39, 59}), ""),
+        # One word too short.
+        (lines(49, 6, 7), f"{lines(49, 6, 7)}\n{prose(30, 7)}", f"{lines(49, 6, 7)}\n{prose(30, 7)}"),
+    ]
+    rows = list(enumerate(text for original, copy, _ in originals_copies_and_rests for text in (original, copy)))
+    rows += [(20, lines(60, 8, 2)), (21, lines(200, 8, 2))]
+    result = rows_of(remove_repeated_passages(documents(spark, rows)), *COLUMNS)
+    left = {n: text for n, text, *_ in result}
+    for n, (original, _, rest) in enumerate(originals_copies_and_rests):
+        assert (left[2 * n], left[2 * n + 1]) == (original, rest)
+    assert left[21].split()[-135:] == prose(200, 8).split()[65:]
+    assert sorted(result) == list(_brute_force(rows))
+
+
 def test_odd_rows(spark):
     long, passage = prose(120_000, 5), prose(60, 6)
     rows = [(1, None), (2, ""), (3, long), (4, f"start\n{long}"), (5, passage), (5, passage), (None, passage)]
