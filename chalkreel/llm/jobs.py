@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, data_dir: DataDir, *, threshold: float =
 
 def url_verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Allow or block each page by its address: by a rule, or by what the rules say of its host's similar paths."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, back_off=True)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: DataDir, *, window: int = WINDOW) -> DataFrame:

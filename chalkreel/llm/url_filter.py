@@ -6,7 +6,8 @@ The paths of each host form a tree of segments. Three steps turn its branches in
    that the host rarely has at that depth.
 2. Sibling branches merge, subtrees and all, if a z-test cannot tell their shares of unwanted pages from that of
    their parent. The merged branch is written ``{first..last}``. A branch without labels is like no other.
-3. A template is rejected if the smoothed share of unwanted pages among its labelled ones is high.
+3. A template is rejected if the smoothed share of unwanted pages among its labelled ones is high. One without
+   labels can back off to its nearest ancestor that has some, which at the furthest is the host.
 
 All levels are handled at once, so depth is not limited. Everything is built-in expressions, and works on counts
 per distinct path shape, so a huge host is no hot key.
@@ -45,13 +46,16 @@ def judge_urls(
     max_z: float = 1.96,
     smoothing: float = 2.0,
     min_purity: float = 0.8,
+    back_off: bool = False,
 ) -> DataFrame:
     """Per page with a ``url``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
 
     Of the rules that fit, the longest decides, and of equally long ones one that blocks. Any other page is blocked
     if its template's ``purity`` reaches ``min_purity``. That is the share of unwanted pages, with ``smoothing``
     imaginary ones added of which half are unwanted, so it is 0.5 without evidence. Pages are labelled by the boolean
-    expression ``unwanted`` and, where that is null or not given, by their rule.
+    expression ``unwanted`` and, where that is null or not given, by their rule. With ``back_off``, a template without
+    labels takes the purity of all pages under its longest prefix that has some, so a host whose labels are nearly all
+    unwanted loses its unlabelled branches too.
 
     The host has A-Z lower-cased and keeps any port. A null url, or one without ``://``, has an empty host and path.
     Repeated rows count each time.
@@ -73,6 +77,9 @@ def judge_urls(
     templates = stored(_merge_similar_branches(stored(_generalise(stored(shapes), min_support)), max_z))
     purity = (F.sum("bad") + smoothing / 2) / (F.sum("labelled") + smoothing)
     purities = stored(templates.groupBy("host", "template").agg(purity.alias("purity")))
+    if back_off:
+        inherited = purities.join(stored(_inherited(templates, purity)), ["host", "template"], "left")
+        purities = stored(inherited.selectExpr("host", "template", "coalesce(inherited, purity) AS purity"))
     by_shape = stored(templates.join(purities, ["host", "template"]).select("host", "leaf", "template", "purity"))
 
     judged = urls.withColumn("leaf", F.xxhash64("shape")).join(by_shape, ["host", "leaf"])
@@ -121,6 +128,16 @@ def _merge_similar_branches(leaves: DataFrame, max_z: float) -> DataFrame:
     return _rejoined(steps.join(stored(merged), [*node, "segment"], "left"), F.coalesce("merged", "segment"))
 
 
+def _inherited(leaves: DataFrame, purity: Column) -> DataFrame:
+    """For each ``template`` without labels, the purity ``inherited`` from the smallest labelled subtree around it."""
+    counts = leaves.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    step = "struct(depth, xxhash64(depth, substring_index(template, '/', depth)) AS prefix)"
+    steps = counts.selectExpr("*", f"inline(transform(sequence(0, size(split(template, '/'))), depth -> {step}))")
+    subtrees = stored(steps.where("labelled > 0").groupBy("host", "prefix").agg(purity.alias("purity")))
+    around = steps.where("labelled = 0").join(subtrees, ["host", "prefix"])
+    return around.groupBy("host", "template").agg(F.max_by("purity", "depth").alias("inherited"))
+
+
 def _rejoined(steps: DataFrame, segment: Column) -> DataFrame:
     """Put the steps of each leaf together again, each replaced by ``segment``."""
     ordered = F.sort_array(F.collect_list(F.struct("depth", segment.alias("segment"))))

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from chalkreel.llm.jobs import URL_RULES
+from chalkreel.llm.jobs import URL_RULES, url_verdicts
 from chalkreel.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -77,5 +77,23 @@ def test_rules_label_the_pages_that_they_do_not_fit(spark):
     assert rows_of(result.where("rule IS NULL"), "page_id", "verdict") == [(2020, BLOCK), (2021, BLOCK)]
 
 
+def test_unlabelled_templates_of_a_large_host_take_its_purity(spark, tmp_path):
+    sections = ["a.net/es", "a.net/fr", "a.net/de", "b.net/de"]
+    rows = [(n, f"http://{sections[n % 4]}/{n}", None) for n in range(40)]
+    _pages(spark, rows).select("page_id", "url").write.parquet(f"{tmp_path}/pages.parquet")
+    unruled = url_verdicts(spark, str(tmp_path)).where("rule IS NULL")
+    expected = [("a.net", BLOCK, 21 / 22), ("b.net", ALLOW, 0.5)] * 10
+    assert_same_rows(rows_of(unruled, "host", "verdict", "purity"), expected)
+
+
+def test_the_nearest_labelled_ancestor_decides(spark):
+    rows = [(-1, f"http://shop.org/tag/pills/{n}", True) for n in range(6)]
+    rows += [(-1, f"http://shop.org/item/old/{n}", False) for n in range(20)]
+    rows += [(n, f"http://shop.org/{path}/1", None) for n, path in enumerate(["tag/bets", "item/new", "help"])] * 3
+    result = judge_urls(_pages(spark, rows), unwanted=F.col("spam"), back_off=True).where("page_id >= 0")
+    expected = [(0, BLOCK, 7 / 8), (1, ALLOW, 1 / 22), (2, ALLOW, 7 / 28)] * 3
+    assert_same_rows(rows_of(result, "page_id", "verdict", "purity"), expected)
+
+
 def test_no_pages(spark):
     assert not judge_urls(_pages(spark, []), URL_RULES).collect()
