@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkreel.llm.rows import whole_text
+from chalkreel.llm.rows import stored, whole_text
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 # The start of this template's markers, and the markers of other common templates, which a tokenizer may know too.
@@ -47,8 +47,9 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to ``conv_id``, ``part``, ``formatted``, ``loss_mask``.
 
     The mask lists the code points of the texts of ``loss_role``, one span each, without any marker. A conversation
-    is cut into parts of ``turns_per_part`` turn numbers, so that no task has to hold an endless one. Each part is a
-    whole training text, and in order they are the conversation.
+    is cut into parts of ``turns_per_part`` turn numbers, so that no task has to hold an endless one. A block stays
+    open where its role goes on in the next part, so the parts, joined in order, are the same text wherever the cuts
+    fall. Each part's mask counts from its own start.
 
     Null roles and texts are empty. Rows with the same turn number, repeated ones too, all stay, ordered by role and
     text; those without one make a last part. Rows without a ``conv_id`` are one conversation.
@@ -56,14 +57,19 @@ def format_conversations(
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
     rows = turns.select("conv_id", part_number(turns_per_part).alias("part"), turn.alias("turn"))
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    pieces = parts.select("conv_id", "part", _pieces(_merged(F.col("turns")), loss_role).alias("pieces"))
+    edges = stored(_open_edges(rows))
+    parts = parts.join(edges, F.expr("conv_id <=> open_id AND part = open_part"), "left")
+    starts_open, ends_open = (F.coalesce(name, F.lit(False)) for name in ("starts_open", "ends_open"))
+    pieces = parts.select(
+        "conv_id", "part", _pieces(_merged(F.col("turns")), loss_role, starts_open, ends_open).alias("pieces")
+    )
     return pieces.select(
         "conv_id", "part", F.array_join("pieces.text", "").alias("formatted"), _mask(F.col("pieces")).alias("loss_mask")
     )
 
 
 def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted text, with merged turns apart again."""
+    """The ``role`` and ``text`` of each turn of a whole formatted conversation, with merged turns apart again."""
 
     def turns_of(fields: Column) -> Column:
         texts = F.slice(fields, 2, F.size(fields))
@@ -81,6 +87,19 @@ def masked_text(formatted: Column, mask: Column) -> Column:
     return F.array_join(texts, "")
 
 
+def _open_edges(rows: DataFrame) -> DataFrame:
+    """The parts that start or end within a run of one role. Only the roles at the edges of each part are shuffled."""
+    speaker = F.struct("turn.turn", "turn.role")
+    roles = rows.groupBy("conv_id", "part").agg(F.min(speaker).role.alias("first"), F.max(speaker).role.alias("last"))
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    return roles.select(
+        F.col("conv_id").alias("open_id"),
+        F.col("part").alias("open_part"),
+        (F.lag("last").over(in_order) == F.col("first")).alias("starts_open"),
+        (F.lead("first").over(in_order) == F.col("last")).alias("ends_open"),
+    ).where("starts_open OR ends_open")
+
+
 def _merged(turns: Column) -> Column:
     """Fold sorted turns into blocks: a turn joins the last block if that has its role, and else opens one."""
 
@@ -95,21 +114,21 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_BLOCKS), add)
 
 
-def _pieces(blocks: Column, loss_role: str) -> Column:
-    """The formatted text in pieces, each a ``text`` and whether it is ``learned``."""
+def _pieces(blocks: Column, loss_role: str, starts_open: Column, ends_open: Column) -> Column:
+    """The formatted text in pieces, each a ``text`` and whether it is ``learned``. An open edge gets no marker."""
 
     def piece(text: Column, learned: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(learned).alias("learned"))
 
-    def of_block(block: Column) -> Column:
+    def of_block(block: Column, index: Column) -> Column:
         texts = F.transform(
             block.texts, lambda text: F.array(piece(F.lit(TEXT)), piece(escaped(text), block.role == loss_role))
         )
-        return F.concat(
-            F.array(piece(F.concat(F.lit(TURN), escaped(block.role)))), F.flatten(texts), F.array(piece(F.lit(END)))
-        )
+        header = F.concat(F.lit(TURN), escaped(block.role))
+        opening = F.when(index > 0, F.concat(F.lit(END), header)).when(starts_open, "").otherwise(header)
+        return F.concat(F.array(piece(opening)), F.flatten(texts))
 
-    return F.flatten(F.transform(blocks, of_block))
+    return F.concat(F.flatten(F.transform(blocks, of_block)), F.array(piece(F.when(ends_open, "").otherwise(END))))
 
 
 def _mask(pieces: Column) -> Column:

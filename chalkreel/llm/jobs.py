@@ -136,26 +136,20 @@ def chat_report(turns: DataFrame) -> DataFrame:
     spoken = F.transform(
         chat.read_turns(F.col("formatted")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
     )
-    read_back = [
-        spoken.alias("turns"),
-        chat.masked_text(F.col("formatted"), F.col("loss_mask")).alias("loss"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    ]
+    loss = chat.masked_text(F.col("formatted"), F.col("loss_mask")).alias("loss")
     short, long = (
-        formatted.join(in_parts, F.expr("conv_id <=> long_id"), how).select("conv_id", "part", *read_back)
+        formatted.join(in_parts, F.expr("conv_id <=> long_id"), how).select("conv_id", "part", "formatted", loss)
         for how in ("left_anti", "left_semi")
     )
-    ordered = F.sort_array(F.collect_list(F.struct("part", "turns", "loss")))
-    gathered = long.groupBy("conv_id").agg(
-        F.flatten(ordered.turns), F.array_join(ordered.loss, ""), F.sum("formatted_chars")
-    )
-    return short.drop("part").union(gathered).selectExpr(
+    ordered = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss")))
+    gathered = long.groupBy("conv_id").agg(F.array_join(ordered.formatted, ""), F.array_join(ordered.loss, ""))
+    return short.drop("part").union(gathered).withColumn("turns", spoken).selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
         "sha2(array_join(turns, ''), 256) AS turns_sha256",
         "bigint(length(loss)) AS loss_chars",
         "sha2(loss, 256) AS loss_sha256",
-        "formatted_chars",
+        "bigint(length(formatted)) AS formatted_chars",
     )
 
 

@@ -60,5 +60,22 @@ def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
     assert [(part, formatted.count(TEXT)) for part, formatted in parts] == [(0, 2), (1, 2), (2, 1)]
 
 
+def test_the_text_and_its_mask_do_not_depend_on_where_parts_are_cut(spark):
+    roles = {0: "user", 1023: "assistant", 1024: "assistant", 3000: "assistant", 5000: None, 9000: "", None: ""}
+    turns = _turns(spark, [(n, turn, role, str(turn)) for n in (1, None) for turn, role in roles.items()])
+    expected = (
+        f"{TURN}user{TEXT}0{END}{TURN}assistant{TEXT}1023{TEXT}1024{TEXT}3000{END}"
+        f"{TURN}{TEXT}5000{TEXT}9000{TEXT}None{END}"
+    )
+    for turns_per_part in (1, 1024, 10_000):
+        parts = format_conversations(turns, turns_per_part=turns_per_part).orderBy("part").collect()
+        for conv_id in (1, None):
+            own = [part for part in parts if part.conv_id == conv_id]
+            assert "".join(part.formatted for part in own) == expected
+            learned = [part.formatted[start:end] for part in own for start, end in part.loss_mask]
+            assert learned == ["1023", "1024", "3000"]
+    assert rows_of(chat_report(turns), "n_turns", "formatted_chars") == [(len(roles), len(expected))] * 2
+
+
 def test_no_turns(spark):
     assert not chat_report(_turns(spark, [])).collect()
