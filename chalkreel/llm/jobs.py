@@ -13,9 +13,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkreel.llm import bpe, chat, quality
+from chalkreel.llm import bpe, chat, quality, quality_rules
 from chalkreel.llm.decontamination import WINDOW, benchmark_overlap
 from chalkreel.llm.exact_dedup import exact_copies
+from chalkreel.llm.fill_in_middle import fill_in_middle, restored
+from chalkreel.llm.manifest import Manifest, build_manifest
 from chalkreel.llm.near_dedup import near_copies
 from chalkreel.llm.passage_dedup import remove_repeated_passages
 from chalkreel.llm.pii import MAX_EXAMPLES, find_personal_data, train_tagger
@@ -25,7 +27,7 @@ from chalkreel.llm.secret_scan import find_secrets
 from chalkreel.llm.spans import listed
 from chalkreel.llm.tables import read_documents, read_table
 from chalkreel.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from chalkreel.sources.inputs import DataDir
+from chalkreel.sources.inputs import DataDir, MissingInput
 
 NEAR_COPY_SIMILARITY = 0.85
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -106,6 +108,47 @@ def repeated_passages(
     return remove_repeated_passages(read_documents(spark, data_dir), min_words, similarity)
 
 
+def quality_verdicts(
+    spark: SparkSession, data_dir: DataDir, *, outlier_rate: float = quality_rules.OUTLIER_RATE
+) -> DataFrame:
+    """Keep or reject each document by its length, its repeats, and how unlike its language and source it is."""
+    return quality_rules.judge_quality(read_documents(spark, data_dir), outlier_rate=outlier_rate)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the documents, and return each one's proof that it belongs under the root."""
+    manifest = build_manifest(read_table(spark, data_dir, "documents"))
+    manifest.write(output_dir)
+    return manifest.with_proofs(manifest.leaves).select("doc_id", "leaf", "subroot", "root", "proof")
+
+
+def verified_documents(spark: SparkSession, data_dir: DataDir, *, manifest_dir: str | None = None) -> DataFrame:
+    """Tell for each document of the manifest in ``manifest_dir`` whether the data folder still holds it unchanged."""
+    if manifest_dir is None:
+        raise MissingInput("There is no manifest to verify against; give manifest_dir.")
+    return audit_report(Manifest.read(spark, manifest_dir), read_table(spark, data_dir, "documents"))
+
+
+def infilling_examples(
+    spark: SparkSession, data_dir: DataDir, *, seed: int = 1, unit: str = "token", with_output: bool = False
+) -> DataFrame:
+    """Move a random middle of most documents to their end, and undo it; ``with_output`` returns more than digests."""
+    examples = fill_in_middle(read_documents(spark, data_dir), seed, unit=unit)
+    return examples.select(
+        *examples.drop("output").columns,
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+        *(["output"] if with_output else []),
+    )
+
+
+def audit_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """The manifest's audit of ``docs``, with each proof given as the digest of its siblings in a row."""
+    siblings = F.flatten(F.transform("proof", lambda step: F.concat(step.left, step.right)))
+    digest = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    return manifest.audit(docs).select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
 def training_labels(labels: DataFrame) -> DataFrame:
     """The labels that are not held out."""
     return labels.where(~_is_held_out())

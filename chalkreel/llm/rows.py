@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import islice, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +61,15 @@ def per_row(function: Callable, result_type: str, run_once: bool = False) -> Cal
 
 def in_chunks(texts: pa.Array) -> Iterator[list[str]]:
     """Whole binary texts, decoded, in groups large enough for NumPy and small enough for the processor's cache."""
-    chunk_of = pc.binary_length(texts).to_numpy().cumsum() // _CHUNK_BYTES
-    bounds = [0, *(np.diff(chunk_of).nonzero()[0] + 1), len(texts)]
-    for start, stop in zip(bounds, bounds[1:]):
-        yield [text.decode(errors="replace") for text in texts[start:stop].to_pylist()]
+    for rows in _chunks(texts):
+        yield [text.decode(errors="replace") for text in texts[rows].to_pylist()]
+
+
+def joined_chunks(texts: pa.Array, ending: bytes = b"") -> Iterator[tuple[slice, bytes, np.ndarray]]:
+    """For each such group: its rows, their bytes in a row, each with an ``ending``, and the offsets of their edges."""
+    for rows in _chunks(texts):
+        own = texts[rows].to_pylist()
+        yield rows, ending.join([*own, b""]), np.cumsum([0, *(len(text) + len(ending) for text in own)])
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -80,3 +85,8 @@ def stored(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+def _chunks(texts: pa.Array) -> Iterator[slice]:
+    chunk_of = pc.binary_length(texts).to_numpy().cumsum() // _CHUNK_BYTES
+    return starmap(slice, pairwise([0, *(np.diff(chunk_of).nonzero()[0] + 1), len(texts)]))

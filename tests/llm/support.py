@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, rows_of
 # Names that the operators use for their own columns, and two that are awkward in any query.
 CLASHING_COLUMNS = (
     "key slot pages members others keep_id kept origin row doc size digest unit statistics quality score overlap "
-    "n_hit spans words ids findings scan line host path rule shape part turns cut a.b `tick"
+    "n_hit spans words ids findings scan line host path rule shape part turns cut a.b `tick "
+    "group leaf tree index rank block root pool pools n n_words windows rest form draws cuts output"
 ).split()
 
 _SYLLABLES = "ka lo mi ren tu sha vel dor an is que ño über ti en".split()
@@ -52,6 +53,14 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return with_clashing_columns(spark.createDataFrame(table).repartition(3))
 
 
+def described_documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """As ``documents``, for rows of id, text, language and source."""
+    schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string())})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    docs = spark.createDataFrame(table).withColumn("n_chars", F.length("text").cast("long"))
+    return with_clashing_columns(docs.repartition(3))
+
+
 def sha256(data: str | bytes | None) -> str:
     return hashlib.sha256(data if isinstance(data, bytes) else (data or "").encode()).hexdigest()
 
