@@ -1,26 +1,52 @@
 """Sparing most wide rows the shuffle of a join that concerns only some of them.
 
-The other side's keys go into a Bloom filter with all bits of a key in one word (Putze et al., "Cache-, hash- and
-space-efficient Bloom filters", 2007). As a table of words it has a fixed bound, so it can always be broadcast. It
-only decides which rows take part in the join, never a result, and beyond some 30 million keys it lets most through.
+The other side's keys go into a split-block Bloom filter (Putze et al., "Cache-, hash- and space-efficient Bloom
+filters", 2007): a table with a row per block of eight words, in each of which a key sets one bit. It is built by one
+aggregation, sized from the number of keys, and broadcast. It only decides which rows take part in the join, never a
+result.
+
+A filter takes at most ``spark.chalkreel.prefilter.maxBytes``, by default enough for 134 million keys. Up to four
+times as many share those bits and let more rows through. Beyond that there is no filter, and the join shuffles all.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 20
+MAX_BYTES_SETTING = "spark.chalkreel.prefilter.maxBytes"
+MAX_BYTES = 256 << 20
+# With the first, one row in a thousand passes by chance; with the second, one in three.
+BITS_PER_KEY, LEAST_BITS_PER_KEY = 16, 4
+
+_WORDS = 8
+_BLOCK_BITS = 64 * _WORDS
+
+
+def filter_blocks(keys: int, max_bytes: int = MAX_BYTES) -> int | None:
+    """How many blocks a filter of so many ``keys`` gets, or ``None`` if none within the bound would be worthwhile."""
+    if keys * LEAST_BITS_PER_KEY > 8 * max_bytes:
+        return None
+    return max(1, math.ceil(min(keys * BITS_PER_KEY, 8 * max_bytes) / _BLOCK_BITS))
 
 
 def part_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` whose column ``key`` may equal that of a row of ``keys``, and those where it certainly does not."""
-    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)).alias("_word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (52, 58)))
-    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
-    maybe = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(maybe).select(rows.columns), probed.where(~maybe).select(rows.columns)
+    """The ``rows`` whose column ``key`` may equal that of a row of ``keys``, and those where it certainly does not.
+
+    ``keys`` is counted at once, and read again with the result.
+    """
+    blocks = filter_blocks(keys.count(), int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(MAX_BYTES))))
+    if blocks is None:
+        return rows, rows.limit(0)
+    block = f"pmod(xxhash64(`{key}`), {blocks})"
+    bits = [f"shiftleft(1L, int(shiftright(xxhash64(1, `{key}`), {6 * word}) & 63))" for word in range(_WORDS)]
+    words = keys.groupBy(F.expr(block).alias("_block")).agg(
+        *(F.expr(f"bit_or({bit}) AS _word_{word}") for word, bit in enumerate(bits))
+    )
+    maybe = " AND ".join([f"{block} = _block", *(f"(_word_{word} & {bit}) != 0" for word, bit in enumerate(bits))])
+    return tuple(rows.join(F.broadcast(words), F.expr(maybe), how) for how in ("left_semi", "left_anti"))
 
 
 def prefiltered(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
