@@ -10,6 +10,7 @@ import pkgutil
 from collections.abc import Mapping, Sequence
 
 from chalkreel.jobs import Job, all_jobs
+from chalkreel.scratch import scratch_scope
 from chalkreel.session import build_session
 from chalkreel.sources.inputs import MissingInput
 from chalkreel.sources.results import FORMATS, write_table
@@ -35,14 +36,15 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
 
     spark = build_session(f"chalkreel {options.job.__name__}", options.master, dict(options.conf))
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(options.job)}
-    try:
-        result = options.job(spark, options.data, **settings)
-    except MissingInput as error:
-        parser.exit(1, f"{error}\n")
-    if options.save:
-        write_table(result, options.save, options.format)
-    else:
-        result.show(options.rows, truncate=40)
+    with scratch_scope(spark):
+        try:
+            result = options.job(spark, options.data, **settings)
+        except MissingInput as error:
+            parser.exit(1, f"{error}\n")
+        if options.save:
+            write_table(result, options.save, options.format)
+        else:
+            result.show(options.rows, truncate=40)
 
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:

@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.functions.vectors import parsed_vector, vector_status
 from chalkreel.operators.ranking import first_per_key
 from chalkreel.schemas import VECTOR_DIMENSIONS, VIDEO_VECTOR_COLUMNS
 
+BOOKKEEPING = DIGESTS, HAS_VECTOR = "digests", "has_vector"
+
+# The fields of a video's document besides its id, as SQL over its row.
+VIDEO_FIELDS = {
+    "title_raw": "title_raw",
+    "duration_seconds": "coalesce(duration, 0)",
+    "topic": "topic",
+    "published_at": "published_at",
+    "view_count": "coalesce(view_count, 0)",
+    "like_count": "coalesce(like_count, 0)",
+    "language": "coalesce(language, '')",
+    "description": "coalesce(description, '')",
+    "id_channel": "id_channel",
+}
+
 
 def attach_embeddings(rows: DataFrame, vectors: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
     """Add ``columns`` from the ``vectors`` row of each ``id`` with the lowest ``row_no``, which must be unique.
@@ -30,46 +46,100 @@ def validate_vectors(rows: DataFrame, columns: Sequence[str], dims: int = VECTOR
     return rows.withColumns({column: parsed_vector(column, dims) for column in columns})
 
 
-def video_documents(videos: DataFrame, vectors: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
-    shaped = videos.selectExpr(
-        "id",
-        "title_raw",
-        "coalesce(duration, 0) AS duration_seconds",
-        "topic",
-        "published_at",
-        "coalesce(view_count, 0) AS view_count",
-        "coalesce(like_count, 0) AS like_count",
-        "coalesce(language, '') AS language",
-        "coalesce(description, '') AS description",
-        "id_channel",
-    )
-    return validate_vectors(attach_embeddings(shaped, vectors, VIDEO_VECTOR_COLUMNS), VIDEO_VECTOR_COLUMNS, dims)
+def vector_digests(vectors: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``id``, a hash of each vector text in its row with the lowest ``row_no``. Only the hashes are shuffled."""
+    return vectors.groupBy("id").agg(*(F.min_by(_text_digest(column), "row_no").alias(column) for column in columns))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """A hash of some columns. Spark's own skips nulls, so where they are is hashed too."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def video_values(fields: Collection[str]) -> list[str]:
+    """SQL for some of the ``VIDEO_FIELDS``, each once."""
+    if unknown := [name for name in fields if name not in VIDEO_FIELDS]:
+        raise ValueError(f"A video has no {', '.join(unknown)}; choose from {', '.join(VIDEO_FIELDS)}.")
+    return [f"{VIDEO_FIELDS[name]} AS {name}" for name in dict.fromkeys(fields)]
+
+
+def video_fields(videos: DataFrame) -> DataFrame:
+    return videos.selectExpr("id", *video_values(VIDEO_FIELDS))
 
 
 def comment_fields(comments: DataFrame) -> DataFrame:
-    """A comment's document without its vector."""
     return comments.selectExpr(
         "id", "id_video", "text", "published_at", "coalesce(like_count, 0) AS like_count", "sentiment_score"
     )
 
 
-def comment_documents(comments: DataFrame, vectors: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
-    shaped = comment_fields(comments)
-    return validate_vectors(attach_embeddings(shaped, vectors, ["comment_embedding"]), ["comment_embedding"], dims)
-
-
-def channel_documents(channels: DataFrame) -> DataFrame:
+def channel_fields(channels: DataFrame) -> DataFrame:
     texts = dict.fromkeys(["language", "description", "banner", "category_link"], "")
     return channels.fillna({**texts, "subscriber_count": 0})
 
 
-def reconcile_counts(written: DataFrame, earlier: DataFrame, afterwards: DataFrame) -> DataFrame:
-    """One row that accounts for a publication, from the ids that were written, there before, and there afterwards."""
-    parts = {"written": written, "earlier": earlier, "replaced": written.join(earlier, "id"), "total": afterwards}
+@dataclass(frozen=True)
+class DocumentKind:
+    """How the rows of one table become documents: their ``fields``, and then their ``vectors``.
+
+    A document also has ``digests`` of its fields and of each vector's text, by which a change is noticed without
+    parsing, and ``has_vector``, which tells without reading it whether the first of its vectors is there.
+    """
+
+    fields: Callable[[DataFrame], DataFrame]
+    vectors: Sequence[str] = ()
+    parent: str | None = None
+    text: str | None = None
+
+    def with_stored_vectors(self, fields: DataFrame, vectors: DataFrame | None) -> DataFrame:
+        """Finished documents, with the vectors that a table of vector text holds for them."""
+        attached = attach_embeddings(fields, vectors, self.vectors) if self.vectors else fields
+        return self._finished(attached, _text_digest)
+
+    def with_own_vectors(self, embedded: DataFrame) -> DataFrame:
+        """Finished documents, from fields that have their vectors already. No text stands behind those."""
+        return self._finished(embedded, lambda _: F.lit(None).cast("long"))
+
+    def outdated_ids(self, fields: DataFrame, vectors: DataFrame | None, documents: DataFrame) -> DataFrame:
+        """The ids whose document is absent, or was made from other fields or vector text than they have now."""
+        current = fields.select("id", row_digest(fields.columns).alias("fields"))
+        if self.vectors:
+            current = current.join(vector_digests(vectors, self.vectors), "id", "left")
+        digests = current.select("id", F.struct("fields", *self.vectors).alias(DIGESTS))
+        return digests.join(documents, ["id", DIGESTS], "left_anti").select("id")
+
+    def outline(self, documents: DataFrame) -> DataFrame:
+        """The narrow part of documents that a lookup shows."""
+        return documents.select("id", self.parent, F.col(self.text).alias("text"), HAS_VECTOR)
+
+    def _finished(self, rows: DataFrame, vector_digest: Callable[[str], Column]) -> DataFrame:
+        fields = row_digest(rows.drop(*self.vectors).columns).alias("fields")
+        digests = F.struct(fields, *(vector_digest(column).alias(column) for column in self.vectors))
+        parsed = validate_vectors(rows.withColumn(DIGESTS, digests), self.vectors)
+        return parsed.withColumn(HAS_VECTOR, F.isnotnull(self.vectors[0])) if self.vectors else parsed
+
+
+KINDS = {
+    "videos": DocumentKind(video_fields, VIDEO_VECTOR_COLUMNS, "id_channel", "title_raw"),
+    "video_comments": DocumentKind(comment_fields, ["comment_embedding"], "id_video", "text"),
+    "channels": DocumentKind(channel_fields),
+}
+
+
+def reconcile_counts(offered: DataFrame, changed: DataFrame, earlier: DataFrame, afterwards: DataFrame) -> DataFrame:
+    """One row that accounts for a publication, from the ids offered, found changed, there before and there after."""
+    parts = {
+        "written": offered.where("id IS NOT NULL"),
+        "errors": offered.where("id IS NULL"),
+        "changed": changed.where("id IS NOT NULL"),
+        "replaced": offered.join(earlier, "id"),
+        "earlier": earlier,
+        "total": afterwards,
+    }
     tagged = reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS part") for name, rows in parts.items()))
-    return tagged.selectExpr(*(f"count_if(part = '{name}') AS {name}" for name in parts)).selectExpr(
-        "written", "replaced", "written - replaced AS added", "earlier - replaced AS stale", "total"
-    )
+    counts = tagged.selectExpr(*(f"count_if(part = '{name}') AS {name}" for name in parts))
+    differences = "written - replaced AS added", "earlier - replaced AS stale"
+    return counts.selectExpr("written", "replaced", *differences, "errors", "total", "changed")
 
 
 def vector_coverage(
@@ -83,3 +153,7 @@ def vector_coverage(
     per_vector = statuses.unpivot([], list(columns), "field", "status")
     counts = per_vector.groupBy("field", "status").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.expr("n / sum(n) OVER (PARTITION BY field)"))
+
+
+def _text_digest(column: str) -> Column:
+    return F.when(F.isnotnull(column), F.xxhash64(column))

@@ -3,7 +3,9 @@
 Each ``screen_`` function returns one row per record with the columns of its table and:
 
 - ``source_id`` and ``pos``: the file or feed row that the record came from, and its place there;
+- ``source_name``: the name of that file, which settles the order of files with one number;
 - ``reject_reason``: null for an accepted record;
+- ``waits_for``: the id of the parent, if the reason is that it is unknown;
 - ``raw_record``: what was received, kept for rejected records only.
 
 A file that cannot be read appears as one rejected row without a ``pos``, with all its text as the record.
@@ -12,6 +14,7 @@ A file that cannot be read appears as one rejected row without a ``pos``, with a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +24,27 @@ from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.operators.constraints import Check, ForeignKey, Rule, with_reject_reason
 from chalkreel.schemas import RAGGED_RECORD, TABLES
 
-ARRIVAL_ORDER = ["source_id", "pos"]
+ARRIVAL_ORDER = ["source_id", "source_name", "pos"]
 UNREADABLE_FILE = "unreadable_file"
 
 
+class Parent(NamedTuple):
+    """A record is rejected for ``reason`` while its ``column`` names no row of ``table``."""
+
+    table: str
+    column: str
+    reason: str
+
+    def rule(self, rows: DataFrame) -> ForeignKey:
+        return ForeignKey(self.reason, self.column, rows)
+
+
+_CHANNEL = Parent("channels", "id_channel", "unknown_channel")
+_CATEGORY = Parent("categories", "id_category", "unknown_category")
+_VIDEO = Parent("videos", "id_video", "unknown_video")
+PARENTS = {"videos": (_CHANNEL, _CATEGORY), "video_comments": (_VIDEO,)}
+
+
 def screen_categories(entries: DataFrame) -> DataFrame:
     """A category needs an id."""
     return _screen_file_entries(cleaning.normalize_categories(entries), "categories", [Check("null_id", "id IS NULL")])
@@ -55,7 +75,9 @@ def screen_comments(
 
     The result also keeps ``received_at``. A row that was delivered twice is still there twice. Choosing one row per
     id removes the copy anyway, and ``rejected`` does so with far less data than a shuffle of the feed would move.
+    A feed that says where its records come from, by the columns of ``ARRIVAL_ORDER``, needs no ``row_no``.
     """
+    origin = ARRIVAL_ORDER if "pos" in feed.columns else ["row_no AS source_id", "string(NULL) source_name", "0 AS pos"]
     fields = ", ".join(TABLES["video_comments"])
     ragged = RAGGED_RECORD if RAGGED_RECORD in feed.columns else "NULL"
     received = feed.selectExpr("*", f"struct({fields}) AS record")
@@ -63,15 +85,15 @@ def screen_comments(
         Check(RAGGED_RECORD, f"{ragged} IS NOT NULL"),
         Check("empty_id", "coalesce(id, '') = ''"),
         Check("null_video", "id_video IS NULL"),
-        ForeignKey("unknown_video", "id_video", videos),
+        _VIDEO.rule(videos),
         Check("bad_sentiment", f"{scored} AND sentiment_score IS NULL"),
     ]
     return with_reject_reason(cleaning.normalize_comments(received, fallback_date), rules).selectExpr(
         *TABLES["video_comments"],
         "received_at",
-        "row_no AS source_id",
-        "0 AS pos",
+        *origin,
         "reject_reason",
+        _waits_for("video_comments"),
         f"CASE WHEN reject_reason IS NOT NULL THEN coalesce({ragged}, to_json(record)) END AS raw_record",
     )
 
@@ -82,20 +104,20 @@ def video_rules(channels: DataFrame, categories: DataFrame) -> list[Rule]:
         Check("null_id", "id IS NULL"),
         Check("null_title", "title_raw IS NULL"),
         Check("null_channel", "id_channel IS NULL"),
-        ForeignKey("unknown_channel", "id_channel", channels),
-        ForeignKey("unknown_category", "id_category", categories),
+        _CHANNEL.rule(channels),
+        _CATEGORY.rule(categories),
     ]
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened records that may be loaded."""
-    return screened.where("reject_reason IS NULL").drop("reject_reason", "raw_record")
+    return screened.where("reject_reason IS NULL").drop("reject_reason", "waits_for", "raw_record")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """The place, reason, raw form and id of each screened record or file that was turned away."""
-    turned_away = screened.where("reject_reason IS NOT NULL")
-    return turned_away.select(*ARRIVAL_ORDER, "reject_reason", "raw_record", "id").distinct()
+    """The origin, reason, raw form and id of each screened record or file that was turned away."""
+    columns = "source_id", "pos", "reject_reason", "raw_record", "id", "source_name", "waits_for"
+    return screened.where("reject_reason IS NOT NULL").select(*columns).distinct()
 
 
 def unreadable_files(entries: DataFrame) -> DataFrame:
@@ -121,7 +143,14 @@ def _screen_file_entries(entries: DataFrame, table: str, rules: Sequence[Rule])
     return with_reject_reason(entries, [Check(UNREADABLE_FILE, "NOT readable"), *rules]).selectExpr(
         *TABLES[table],
         "file_id AS source_id",
+        "substring_index(file_name, '/', -1) AS source_name",
         "pos",
         "reject_reason",
+        _waits_for(table),
         "CASE WHEN reject_reason IS NOT NULL THEN coalesce(broken_content, to_json(record)) END AS raw_record",
     )
+
+
+def _waits_for(table: str) -> str:
+    lacking = (f"if(reject_reason = '{parent.reason}', {parent.column}, NULL), " for parent in PARENTS.get(table, ()))
+    return f"coalesce({''.join(lacking)}string(NULL)) AS waits_for"

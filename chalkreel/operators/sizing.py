@@ -28,3 +28,12 @@ def is_broadcastable(rows: DataFrame) -> bool:
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate: close to the file size for a scan, and far too high after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest set of files that ``rows`` is made from, which no join inflates; 0 without any."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    # A source that does not know its size, such as a database, claims the largest there is.
+    sizes = (int(str(scan.relation().sizeInBytes())) for scan in scans)
+    return max((size for size in sizes if size < 2**63 - 1), default=0)

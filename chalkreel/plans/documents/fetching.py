@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.functions.vectors import parsed_vector, vector_norm, vector_status
 from chalkreel.operators import lookups
-from chalkreel.operators.documents import vector_coverage
+from chalkreel.operators.documents import KINDS, vector_coverage
 from chalkreel.parallel import run_together
 from chalkreel.plans.documents.searchable import Searchable
 from chalkreel.schemas import VIDEO_VECTOR_COLUMNS
@@ -15,30 +18,35 @@ from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
 
 
+class _Lookup(NamedTuple):
+    """The rows that meet the SQL ``condition`` and whose column ``on`` is the anchor of a request of some kind."""
+
+    relation: str
+    request_kind: str
+    on: str
+    condition: str = "true"
+
+
+_LOOKUPS = {
+    "videos": [
+        _Lookup("video", "video", "id"),
+        _Lookup("channel_video", "channel", "id_channel"),
+    ],
+    "video_comments": [
+        _Lookup("comment", "comment", "id"),
+        _Lookup("video_comment", "video", "id_video", "text != ''"),
+    ],
+}
+
+
 def lookup_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fetch each requested video and comment, each requested video's comments and each requested channel's videos.
 
-    Comments with empty text are left out of a video's list. ``has_vector`` refers to a video's title.
+    Comments with empty text are left out of a video's list. ``has_vector`` refers to a video's title. While the
+    published documents mirror a table, only the partitions of the requested keys are opened; otherwise it is scanned.
     """
     data = Searchable(spark, data_dir)
-    videos, comments = data.table("videos").withColumnRenamed("title_raw", "text"), data.table("video_comments")
-
-    def fetch(relation: str, kind: str, rows: DataFrame, on: str) -> DataFrame:
-        found = lookups.lookup_documents(rows, data.requests(kind, "anchor_id"), on)
-        return found.selectExpr("request_id", f"'{relation}' AS relation", "id", "text")
-
-    found_videos = fetch("video", "video", videos, "id").union(fetch("channel_video", "channel", videos, "id_channel"))
-    found_comments = fetch("comment", "comment", comments, "id").union(
-        fetch("video_comment", "video", comments.where("text != ''"), "id_video")
-    )
-    found_videos, found_comments = run_together(
-        spark,
-        [
-            lambda: _with_vector_flag(found_videos, data, "videos", "title_embedding"),
-            lambda: _with_vector_flag(found_comments, data, "video_comments", "comment_embedding"),
-        ],
-    )
-    return found_videos.union(found_comments)
+    return DataFrame.union(*run_together(spark, [partial(_look_up, data, table) for table in _LOOKUPS]))
 
 
 def head_comment_vectors(
@@ -67,8 +75,25 @@ def vector_coverage_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return videos.union(comments)
 
 
-def _with_vector_flag(found: DataFrame, data: Searchable, table: str, column: str) -> DataFrame:
-    """Add ``has_vector``. If the documents found prove few, only their vectors are shuffled and parsed."""
+def _look_up(data: Searchable, table: str) -> DataFrame:
+    is_mirrored = data.is_mirrored(table)
+
+    def fetch(lookup: _Lookup) -> DataFrame:
+        requests = data.requests(lookup.request_kind, "anchor_id")
+        keys = requests.select(F.col("anchor_id").alias(lookup.on))
+        if is_mirrored:
+            rows = data.outlines(table, keys)
+        else:
+            rows = data.part(table, keys).select("id", KINDS[table].parent, F.col(KINDS[table].text).alias("text"))
+        found = lookups.lookup_documents(rows.where(lookup.condition), requests, lookup.on)
+        relation = F.lit(lookup.relation).alias("relation")
+        return found.select("request_id", relation, *rows.drop(KINDS[table].parent).columns)
+
+    found = reduce(DataFrame.union, map(fetch, _LOOKUPS[table]))
+    if is_mirrored:
+        return found
+    # Only the vectors of the rows found are shuffled and parsed.
     found = scratch_table(found)
-    statuses = data.vectors(table, column, found).select("id", vector_status("vector").alias("status"))
+    vectors = data.vectors(table, KINDS[table].vectors[0], found)
+    statuses = vectors.select("id", vector_status("vector").alias("status"))
     return found.join(statuses, "id", "left").selectExpr(*found.columns, "status <=> 'usable' AS has_vector")

@@ -1,103 +1,179 @@
 """Publishing table rows as search documents.
 
-Documents are replaced by id, and those whose id is not in the batch stay. Each publication adds a row of counts to
-table ``publish_reports``. Until it is committed, readers go on seeing the earlier documents.
+Documents are replaced by id, and those whose id is not in the batch stay unless ``drop_stale`` is asked for. Each
+carries digests of what it was made from, so only the rows that have changed are parsed and written again. Every
+publication adds a row of counts to table ``publish_reports``. Until it is committed, readers see the earlier documents.
+
+Documents are filed by id. Table ``NAME_by_parent`` lists them again, without vectors, filed by their parent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.functions.vectors import vector_norm
-from chalkreel.operators import documents
+from chalkreel.operators.documents import BOOKKEEPING, DIGESTS, KINDS, DocumentKind, reconcile_counts
+from chalkreel.operators.prefilter import prefiltered
 from chalkreel.parallel import run_together
-from chalkreel.reporting import log_report
+from chalkreel.reporting import log_report, one_row
 from chalkreel.schemas import VIDEO_VECTOR_COLUMNS
+from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.warehouse import Transaction, Warehouse
 
 DOCUMENT_TABLES = {"videos": "video_documents", "video_comments": "comment_documents", "channels": "channel_documents"}
+VECTOR_TABLES = {"videos": "video_vectors", "video_comments": "comment_vectors"}
 
 
 def sync_video_documents(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, vector_files: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    vector_files: Sequence[str] = (),
+    drop_stale: bool = False,
 ) -> DataFrame:
     """Publish every video with its three validated vectors. The result shows each vector's length.
 
     Vectors come from the CSV files or folders in ``vector_files``, or else from the data folders.
     """
     inputs = Inputs(spark, data_dir, csv_files={"video_vectors": vector_files})
-    published = _sync(inputs, Warehouse(spark, output_dir), "videos")
+    published = _sync(inputs, Warehouse(spark, output_dir), "videos", drop_stale)
     norms = {column.replace("embedding", "norm"): vector_norm(column) for column in VIDEO_VECTOR_COLUMNS}
     return published.withColumns(norms).drop(*VIDEO_VECTOR_COLUMNS)
 
 
 def sync_comment_documents(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, vector_files: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    vector_files: Sequence[str] = (),
+    drop_stale: bool = False,
 ) -> DataFrame:
     """Publish every comment with its validated vector. The result shows the vector's length and first number.
 
     Vectors come from the CSV files or folders in ``vector_files``, read as one, or else from the data folders.
     """
     inputs = Inputs(spark, data_dir, csv_files={"comment_vectors": vector_files})
-    published = _sync(inputs, Warehouse(spark, output_dir), "video_comments")
+    published = _sync(inputs, Warehouse(spark, output_dir), "video_comments", drop_stale)
     shown = {"vector_norm": vector_norm("comment_embedding"), "vector_first": F.get("comment_embedding", 0)}
     return published.withColumns(shown).drop("comment_embedding")
 
 
-def sync_channel_documents(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
+def sync_channel_documents(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, drop_stale: bool = False
+) -> DataFrame:
     """Publish every channel."""
-    return _sync(Inputs(spark, data_dir), Warehouse(spark, output_dir), "channels")
+    return _sync(Inputs(spark, data_dir), Warehouse(spark, output_dir), "channels", drop_stale)
 
 
-def resync_documents(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
+def resync_documents(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, drop_stale: bool = False
+) -> DataFrame:
     """Publish all three kinds of document in one commit, and count what was replaced, added and left behind."""
-    inputs = Inputs(spark, data_dir)
     with Warehouse(spark, output_dir).transaction() as changes:
-        return publish_tables(changes, {table: inputs.table(table) for table in DOCUMENT_TABLES}, inputs)
+        return _publish_inputs(changes, Inputs(spark, data_dir), DOCUMENT_TABLES, drop_stale).drop("changed")
 
 
-def publish_tables(changes: Transaction, tables: Mapping[str, DataFrame], inputs: Inputs) -> DataFrame:
-    """Publish the rows of ``tables`` with the vectors among ``inputs``, and return one row of counts for each."""
-    return publish_batches(changes, {table: _build_documents(table, rows, inputs) for table, rows in tables.items()})
+def publish_tables(
+    changes: Transaction,
+    tables: Mapping[str, DataFrame],
+    inputs: Inputs,
+    versions: Mapping[str, list] | None = None,
+    drop_stale: bool = False,
+) -> DataFrame:
+    """Publish the rows of ``tables`` with the vectors among ``inputs``, and return one row of counts for each.
 
+    Until there are vector files, documents have no vectors. If ``versions`` says which state of a table its rows
+    are, and no other document is left, the commit notes that the documents mirror that state.
+    """
 
-def publish_batches(changes: Transaction, batches: Mapping[str, DataFrame]) -> DataFrame:
-    """Publish the finished documents of some tables, and return one row of counts for each."""
-    publications = [partial(publish_documents, changes, table, batch) for table, batch in batches.items()]
-    counts = reduce(DataFrame.union, run_together(changes.warehouse.spark, publications))
-    report = changes.append("publish_reports", counts)
-    log_report("Published", report)
-    return report
+    def publish(table: str) -> dict:
+        kind, name, vector_table = KINDS[table], DOCUMENT_TABLES[table], VECTOR_TABLES.get(table)
+        sources = versions and [versions[table], vector_table and inputs.version(vector_table)]
+        vectors = inputs.table(vector_table, missing_ok=True) if vector_table else None
+        fields = offered = changed = kind.fields(tables[table])
+        if DIGESTS in (earlier := changes.read(name, or_empty="id string")).columns:
+            changed = scratch_table(kind.outdated_ids(offered, vectors, earlier))
+            fields = offered.join(changed, "id", "left_semi")
+            vectors = prefiltered(vectors, changed, "id") if vector_table else None
+        batch = kind.with_stored_vectors(fields, vectors)
+        counts = _publish(changes, table, batch, offered.select("id"), changed.select("id"), drop_stale)
+        changes.notes[name] = sources if counts["total"] == counts["written"] else None
+        return counts
 
+    return _report(changes, [partial(publish, table) for table in tables])
 
-def publish_documents(changes: Transaction, table: str, batch: DataFrame) -> DataFrame:
-    """Write ``batch``, and nothing else, over the documents of ``table``; returns the counts.
 
-    The table is created if it is absent. Its ``total`` is counted from all the files that are about to be committed.
+def publish_embedded(changes: Transaction, table: str, fields: DataFrame, embedded: DataFrame) -> DataFrame:
+    """Publish the ``fields`` of some documents as ``embedded`` by a model, which runs once, and return the counts."""
+    ids = fields.select("id")
+    return _report(changes, [partial(_publish, changes, table, KINDS[table].with_own_vectors(embedded), ids, ids)])
+
+
+def listing_table(documents: str) -> str:
+    return f"{documents}_by_parent"
+
+
+def _publish(
+    changes: Transaction, table: str, batch: DataFrame, offered: DataFrame, changed: DataFrame, drop_stale: bool = False
+) -> dict:
+    """Write ``batch``, the documents of the ``changed`` ones among the ids ``offered``, and return the counts.
+
+    The table is created if it is absent. Its ``total`` is counted from the files that are about to be committed.
     """
     name = DOCUMENT_TABLES[table]
-    earlier, offered = changes.warehouse.read(name, or_empty=batch.schema), Observation()
-    valid = batch.observe(offered, F.count_if(F.isnull("id")).alias("errors")).where("id IS NOT NULL")
-    counts = documents.reconcile_counts(changes.upsert(name, valid, ["id"]), earlier, changes.read(name))
-    errors = F.lit(offered.get["errors"]).cast("long").alias("errors")
-    return counts.select(F.lit(table.removeprefix("video_")).alias("doc_table"), *counts.columns[:-1], errors, "total")
+    earlier = changes.read(name, or_empty="id string").select("id")
+    dropped = earlier.join(offered, "id", "left_anti") if drop_stale else None
+    changes.upsert(name, batch.where("id IS NOT NULL"), ["id"], removed=dropped)
+    changes.notes[name] = None
+
+    touched = changed.union(dropped) if drop_stale else changed
+    counts, _ = run_together(
+        changes.spark,
+        [
+            reconcile_counts(offered, changed, earlier, changes.read(name)).first,
+            partial(_list_by_parent, changes, name, KINDS[table], touched),
+        ],
+    )
+    return {"doc_table": table.removeprefix("video_"), **counts.asDict()}
+
+
+def _list_by_parent(changes: Transaction, name: str, kind: DocumentKind, touched: DataFrame) -> None:
+    if kind.parent is None:
+        return
+    if not changes.has(listing_table(name)):
+        changes.replace(listing_table(name), kind.outline(changes.read(name)), filed_by=[kind.parent])
+        return
+    before, after = (
+        kind.outline(tables.read(name, keys=touched)).join(touched, "id", "left_semi")
+        for tables in (changes.warehouse, changes)
+    )
+    changes.upsert(listing_table(name), after, [kind.parent, "id"], [kind.parent], removed=before)
+
+
+def _report(changes: Transaction, publications: Iterable[Callable[[], dict]]) -> DataFrame:
+    def as_row(counts: dict) -> DataFrame:
+        numbers = {name: F.lit(value).cast("long") for name, value in counts.items()}
+        return one_row(changes.spark, numbers | {"doc_table": F.lit(counts["doc_table"])})
+
+    rows = reduce(DataFrame.union, map(as_row, run_together(changes.spark, publications)))
+    report = changes.append("publish_reports", rows.coalesce(1))
+    log_report("Published", report)
+    return report
 
 
-def _build_documents(table: str, rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Until there are vector files, documents simply have no vectors."""
-    if table == "videos":
-        return documents.video_documents(rows, inputs.table("video_vectors", missing_ok=True))
-    if table == "video_comments":
-        return documents.comment_documents(rows, inputs.table("comment_vectors", missing_ok=True))
-    return documents.channel_documents(rows)
+def _publish_inputs(changes: Transaction, inputs: Inputs, tables: Iterable[str], drop_stale: bool) -> DataFrame:
+    versions = {table: inputs.version(table) for table in tables}
+    return publish_tables(changes, {table: inputs.table(table) for table in versions}, inputs, versions, drop_stale)
 
 
-def _sync(inputs: Inputs, warehouse: Warehouse, table: str) -> DataFrame:
+def _sync(inputs: Inputs, warehouse: Warehouse, table: str, drop_stale: bool) -> DataFrame:
     with warehouse.transaction() as changes:
-        publish_tables(changes, {table: inputs.table(table)}, inputs)
-    return warehouse.read(DOCUMENT_TABLES[table])
+        _publish_inputs(changes, inputs, [table], drop_stale)
+    return warehouse.read(DOCUMENT_TABLES[table]).drop(*BOOKKEEPING)

@@ -7,22 +7,24 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.operators.documents import attach_embeddings, validate_vectors
+from chalkreel.operators.documents import DIGESTS, KINDS, attach_embeddings, validate_vectors, vector_digests
 from chalkreel.operators.lookups import lookup_documents
 from chalkreel.operators.prefilter import prefiltered
 from chalkreel.operators.term_index import Corpus, ScannedText, StoredIndex
-from chalkreel.plans.documents.publishing import DOCUMENT_TABLES
+from chalkreel.plans.documents.publishing import DOCUMENT_TABLES, VECTOR_TABLES, listing_table
+from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import Inputs
 
-VECTOR_TABLES = {"videos": "video_vectors", "video_comments": "comment_vectors"}
 INDEX_PARTS = ("postings", "term_stats", "field_stats")
 
 
 class Searchable(Inputs):
     """Input tables, with published documents and a built keyword index used where a data folder has them.
 
-    Searches always answer for the stored tables as they are now. Documents only save parsing the vectors of the
-    rows that they cover, and an index is used only while its table is the version that it was built from.
+    Searches always answer for the stored tables as they are now. An index is used only while its table is the
+    version that it was built from. A document saves parsing a vector only while its digest equals that of the id's
+    row in the vector table; the others are parsed afresh. Documents are the source of a vector only if there is no
+    vector table, or if a model gave it to them directly and the table has none for that id.
     """
 
     def requests(self, kind: str, *columns: str) -> DataFrame:
@@ -31,13 +33,13 @@ class Searchable(Inputs):
 
     def vectors(self, table: str, column: str, wanted: DataFrame) -> DataFrame:
         """The ``vector`` of each ``id`` in ``wanted`` that has one, as numbers or text, usable or not."""
-        return self._with_vectors(wanted.select("id").distinct(), table, column, "inner", narrowed=True)
+        return self._with_vectors(wanted.select("id").distinct(), table, column, "inner", wanted)
 
     def documents(
         self,
         table: str,
         column: str,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         keep_missing: bool = False,
         derived: Mapping[str, Column] | None = None,
     ) -> DataFrame:
@@ -46,13 +48,40 @@ class Searchable(Inputs):
         ``narrow`` filters the rows. The vectors of those that it drops are neither shuffled nor parsed. ``derived``
         columns are computed before the shuffle.
         """
-        rows = (narrow(self.table(table)) if narrow else self.table(table)).withColumns(dict(derived or {}))
-        return self._with_vectors(rows, table, column, "left" if keep_missing else "inner", narrowed=bool(narrow))
+        rows, how = narrow(self.table(table)), "left" if keep_missing else "inner"
+        wanted = None if rows is self.table(table) else rows
+        return self._with_vectors(rows.withColumns(dict(derived or {})), table, column, how, wanted)
 
     def anchors(self, requests: DataFrame, table: str, column: str) -> DataFrame:
         """Each request whose ``anchor_id`` is stored in ``table``, with that row and its ``vector`` or null."""
-        vectors = self.vectors(table, column, requests.selectExpr("anchor_id AS id"))
-        return lookup_documents(self.table(table), requests).join(vectors, "id", "left")
+        ids = requests.selectExpr("anchor_id AS id")
+        return lookup_documents(self.part(table, ids), requests).join(self.vectors(table, column, ids), "id", "left")
+
+    def vector_digests(self, table: str, column: str) -> DataFrame:
+        """For each ``id`` that has a vector, usable or not, a ``digest`` that changes with it. Nothing is parsed."""
+        is_published = self.has(DOCUMENT_TABLES[table])
+        texts = self.table(VECTOR_TABLES[table], missing_ok=is_published)
+        listed = vector_digests(texts, [column]).selectExpr("id", f"{column} AS digest").dropna()
+        if not is_published:
+            return listed
+        documents = self.table(DOCUMENT_TABLES[table]).dropna(subset=column)
+        own = documents.where(F.col(DIGESTS)[column].isNull()) if self.has(VECTOR_TABLES[table]) else documents
+        return listed.union(own.select("id", F.xxhash64(column)).join(listed, "id", "left_anti"))
+
+    def vector_sources(self, table: str) -> list:
+        """The versions of all that the rows of ``table`` and their vectors can come from."""
+        return [self.version(name) for name in (table, VECTOR_TABLES[table], DOCUMENT_TABLES[table])]
+
+    def is_mirrored(self, table: str) -> bool:
+        """Whether there is a document for exactly the rows of ``table``, made from it and its vectors as they are."""
+        return bool(noted := self.note(DOCUMENT_TABLES[table])) and noted == self.vector_sources(table)[:2]
+
+    def outlines(self, table: str, keys: DataFrame) -> DataFrame:
+        """The outlines of the published documents in the partitions of ``keys``, which are ids or parent ids."""
+        name = DOCUMENT_TABLES[table]
+        if "id" in keys.columns:
+            return KINDS[table].outline(self.part(name, keys))
+        return self.part(listing_table(name), keys)
 
     def corpus(self, table: str, columns: Sequence[str]) -> Corpus:
         parts = [f"{table}_{part}" for part in INDEX_PARTS]
@@ -61,16 +90,26 @@ class Searchable(Inputs):
             return StoredIndex(*(self.table(part).where(searched) for part in parts), built["buckets"])
         return ScannedText(self.table(table), table, list(columns))
 
-    def _with_vectors(self, rows: DataFrame, table: str, column: str, how: str, narrowed: bool) -> DataFrame:
-        is_published = self.has(DOCUMENT_TABLES[table])
-        texts = self.table(VECTOR_TABLES[table], missing_ok=is_published).withColumnRenamed(column, "vector")
-        if not is_published:
-            return attach_embeddings(rows, prefiltered(texts, rows, "id") if narrowed else texts, ["vector"], how)
-
-        parsed = self.table(DOCUMENT_TABLES[table]).selectExpr("id", f"{column} AS vector").dropna()
-        parsed = prefiltered(parsed, rows, "id") if narrowed else parsed
-        others = rows.join(parsed, "id", "left_anti")
-        late = validate_vectors(
-            attach_embeddings(others, prefiltered(texts, others, "id"), ["vector"], how), ["vector"]
-        )
-        return rows.join(parsed.hint("merge"), "id").unionByName(late)
+    def _with_vectors(self, rows: DataFrame, table: str, column: str, how: str, wanted: DataFrame | None) -> DataFrame:
+        """``wanted`` has the ids of ``rows``, if those are only some of the table's."""
+
+        def needed(name: str) -> DataFrame:
+            return self.table(name) if wanted is None else prefiltered(self.part(name, wanted), wanted, "id")
+
+        if not self.has(DOCUMENT_TABLES[table]):
+            texts = needed(VECTOR_TABLES[table]).withColumnRenamed(column, "vector")
+            return attach_embeddings(rows, texts, ["vector"], how)
+        documents = needed(DOCUMENT_TABLES[table])
+        if self.has(VECTOR_TABLES[table]) and not self.is_mirrored(table):
+            documents = _brought_up_to_date(documents, needed(VECTOR_TABLES[table]), rows.select("id"), column)
+        # Vectors are many times larger in memory than on disk, so they must not be broadcast.
+        return rows.join(documents.selectExpr("id", f"{column} AS vector").hint("merge"), "id", how)
+
+
+def _brought_up_to_date(documents: DataFrame, texts: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The current vectors of ``ids``: those of their documents, except where the digests differ."""
+    held = documents.select("id", F.col(DIGESTS)[column].alias("held"))
+    compared = ids.join(vector_digests(texts, [column]), "id", "left").join(held, "id", "left")
+    changed = scratch_table(compared.where(~F.col(column).eqNullSafe(F.col("held"))).select("id"))
+    fresh = attach_embeddings(changed, prefiltered(texts, changed, "id"), [column], "inner")
+    return documents.select("id", column).join(changed, "id", "left_anti").union(validate_vectors(fresh, [column]))

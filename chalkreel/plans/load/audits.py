@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from chalkreel.operators import cleaning
 from chalkreel.operators.constraints import Check, ForeignKey, NotStored, Rule, Unique, check_constraints
-from chalkreel.operators.intake import ARRIVAL_ORDER, video_rules
+from chalkreel.operators.intake import video_rules
 from chalkreel.sources.inputs import DataDir, Inputs
 from chalkreel.sources.staged import staged_records
 from chalkreel.sources.warehouse import Warehouse
 
+_PLACE = ["source_id", "pos"]
+
 
 def check_staged_constraints(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
     """List every table constraint that each staged video and incoming comment would break.
@@ -44,7 +46,7 @@ def check_staged_constraints(spark: SparkSession, data_dir: DataDir, *, output_d
     bad_comments = _offenders("comments", comments, comment_rules, inputs.table("video_comments"))
     with Warehouse(spark, output_dir).transaction() as changes:
         written = changes.replace("constraint_violations", bad_videos.unionByName(bad_comments))
-    return written.selectExpr("source", *ARRIVAL_ORDER, "explode(broken_rules) AS rule", "id")
+    return written.selectExpr("source", *_PLACE, "explode(broken_rules) AS rule", "id")
 
 
 def normalize_clock_durations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -56,6 +58,6 @@ def normalize_clock_durations(spark: SparkSession, data_dir: DataDir) -> DataFra
 
 def _offenders(source: str, records: DataFrame, rules: Sequence[Rule], stored: DataFrame) -> DataFrame:
     # Uniqueness reads its input twice, so it comes before the joins of the other rules.
-    primary_key = [Unique("repeated_id", "id", ARRIVAL_ORDER), NotStored("stored_id", "id", stored)]
+    primary_key = [Unique("repeated_id", "id", _PLACE), NotStored("stored_id", "id", stored)]
     broken = check_constraints(records, [*primary_key, *rules]).where("size(broken_rules) > 0")
-    return broken.selectExpr(f"'{source}' AS source", *ARRIVAL_ORDER, "id", "broken_rules", "to_json(record) AS record")
+    return broken.selectExpr(f"'{source}' AS source", *_PLACE, "id", "broken_rules", "to_json(record) AS record")

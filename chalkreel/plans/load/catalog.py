@@ -16,7 +16,7 @@ from chalkreel.reporting import log_report, one_row
 from chalkreel.schemas import TABLES
 from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import Inputs
-from chalkreel.sources.quarantine import quarantine
+from chalkreel.sources.quarantine import judged_again, quarantine_records
 from chalkreel.sources.staged import staged_entries
 from chalkreel.sources.warehouse import Transaction, Warehouse
 
@@ -48,10 +48,14 @@ class Catalog:
         self._create_tables = create_tables
         self._complete = complete
 
-    def stored(self, table: str) -> DataFrame:
+    def stored(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The committed rows of ``table``, or at least those with an ``id`` in ``keys``."""
         if self.warehouse.has(table):
-            return self.warehouse.read(table).select(*TABLES[table])
-        return self.inputs.table(table, missing_ok=self._create_tables)
+            return self.warehouse.read(table, keys=keys).select(*TABLES[table])
+        return self.inputs.part(table, keys, missing_ok=self._create_tables)
+
+    def version(self, table: str) -> list | None:
+        return self.warehouse.version(table) if self.warehouse.has(table) else self.inputs.version(table)
 
     def screen(self, table: str, fallback_time: Moment = DEFAULT_FALLBACK_TIME) -> DataFrame:
         """The records waiting for ``table``, cleaned and checked against the parent tables as they now stand."""
@@ -65,18 +69,20 @@ class Catalog:
     def load(self, changes: Transaction, table: str, screened: DataFrame, load_id: str | None = None) -> DataFrame:
         """Merge the accepted records into ``table``, quarantine the others and report the counts.
 
-        Returns the table afterwards, with each row's ``outcome`` if it is upserted and else with ``is_new``. The
-        counts are taken from the rows as they are written, so the stored table is joined only once.
+        A record that was in quarantine leaves it if it is accepted now. Returns the table afterwards, with each
+        row's ``outcome`` if it is upserted and else with ``is_new``. The counts are taken from the rows as they are
+        written, so the stored table is joined only once.
         """
         read, turned_away, outcomes = Observation(), Observation(), Observation()
         places = F.count("pos").alias("records"), F.count_if(F.isnull("pos")).alias("files")
         stored, screened = self.stored(table), scratch_table(screened.observe(read, *places))
         merge = self._upsert if table in UPSERTED_TABLES else self._insert
+        rejects = intake.rejected(screened).observe(turned_away, *places)
         merged, _, records = run_together(
             self.spark,
             [
                 lambda: merge(changes, table, stored, intake.accepted(screened), outcomes),
-                lambda: quarantine(changes, table, intake.rejected(screened).observe(turned_away, *places)),
+                lambda: quarantine_records(changes, table, rejects, judged_again(self.warehouse, table, screened)),
                 # Only the feed can deliver the very same record twice.
                 lambda: screened.select("source_id").distinct().count() if table == _FED_TABLE else read.get["records"],
             ],

@@ -14,13 +14,15 @@ from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.parallel import run_together
 from chalkreel.plans.documents.publishing import DOCUMENT_TABLES, publish_tables
 from chalkreel.plans.load.catalog import LOAD_REPORTS, Catalog
-from chalkreel.schemas import CATALOG_TABLES
+from chalkreel.schemas import CATALOG_TABLES, empty_table
 from chalkreel.sources.inputs import DataDir, Inputs
+from chalkreel.sources.quarantine import quarantine_table
 from chalkreel.sources.warehouse import Transaction
 
 _PROGRESS = "full_import"
 _IMPORT_REPORT = "import_report"
 _FIGURES = ("n_read", "rejected", "inserted", "repeated", "total", "success_rate", "documents")
+_QUARANTINE = "source_id bigint, pos int, id string, reject_reason string, raw_record string"
 _LOAD_ORDER = (["categories", "channels"], ["videos"], ["video_comments"])
 
 
@@ -56,7 +58,7 @@ def rejected_records(
     """List every record and file in quarantine, with its origin and reason, so that it can be mended and sent again.
 
     The waiting input is first loaded into ``output_dir``. Without ``load``, this only lists what earlier imports
-    have left in the data folders.
+    have left in the data folders. A record that has been accepted since, once its parent came, is no longer listed.
     """
     inputs = Inputs(spark, data_dir)
     if load:
@@ -69,7 +71,8 @@ def rejected_records(
     def listed(table: str) -> DataFrame:
         # To whoever mends a record, a parent that is not named is as unknown as one that is not stored.
         reason = "regexp_replace(reject_reason, '^null_(channel|video)$', 'unknown_$1') AS reason"
-        return inputs.table(f"rejected_{table}").selectExpr(
+        name = quarantine_table(table)
+        return (inputs.table(name) if inputs.has(name) else empty_table(spark, _QUARANTINE)).selectExpr(
             f"'{table.removeprefix('video_')}' AS source", "source_id", "pos", "id", reason, "raw_record AS record"
         )
 
@@ -93,7 +96,8 @@ class _Import:
     def publish(self, changes: Transaction) -> None:
         """Every row must give one document. Those of deleted rows stay in their tables, and are not counted here."""
         stored = {table: self.catalog.stored(table) for table in CATALOG_TABLES}
-        published = publish_tables(changes, {table: stored[table] for table in DOCUMENT_TABLES}, self.catalog.inputs)
+        versions = {table: self.catalog.version(table) for table in DOCUMENT_TABLES}
+        published = publish_tables(changes, {table: stored[table] for table in versions}, self.catalog.inputs, versions)
         loads = self.catalog.warehouse.read(LOAD_REPORTS).where(F.col("load_id") == self.load_id)
         parts = [
             loads.withColumn("total", F.lit(0)),

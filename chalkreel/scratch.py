@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{spark.sparkContext.getLocalProperty(_SCOPE) or _own_root(spark)}/{uuid.uuid4().hex}"
 
 
+def new_output_folder(spark: SparkSession) -> str:
+    """As ``new_folder``, for the output of a job that was told no place for it. It outlasts a ``scratch_scope``."""
+    return f"{_own_root(spark)}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove after the block all scratch tables made within it, also by the threads of ``run_together``."""
@@ -60,10 +65,14 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     This costs a little more than ``checkpoint``, but the planner learns the true size. It broadcasts the table
     only if that size is under its threshold, and otherwise plans a shuffle join whose hot partitions it can split.
     """
-    spark = rows.sparkSession
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+def scoped_tables(spark: SparkSession, build: Callable[[], Iterable[DataFrame]]) -> list[DataFrame]:
+    """A ``scratch_table`` of each result of ``build``. The scratch tables that it makes on the way are removed."""
     path = new_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return [_written(rows, f"{path}/{number}") for number, rows in enumerate(build())]
 
 
 def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -72,5 +81,10 @@ def counted_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     return scratch_table(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _own_root(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/chalkreel-{spark.sparkContext.applicationId}"

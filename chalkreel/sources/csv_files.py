@@ -22,10 +22,11 @@ from chalkreel.schemas import LEGACY_COLUMN_NAMES, RAGGED_RECORD, empty_table
 from chalkreel.sources.storage import first_line
 
 RECORD_ORDER = "row_no"
+PLACE_IN_FILE = {"place_in_file": "struct<file_name: string, landed_at: timestamp_ntz, pos: int>"}
 ROWS_PER_FILE = 100_000
 
 # Columns that the pipeline adds on receipt, so files from outside need not have them.
-_OPTIONAL_COLUMNS = (RECORD_ORDER, "received_at", RAGGED_RECORD)
+_OPTIONAL_COLUMNS = (RECORD_ORDER, "received_at", RAGGED_RECORD, *PLACE_IN_FILE)
 
 _DIALECT = {
     "header": True,
@@ -49,15 +50,14 @@ def write_csv_parts(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
     return _reader(rows.sparkSession).schema(rows.schema).csv(path)
 
 
-def read_csv_table(
-    spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str], files_before: int = 0
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """The declared ``columns`` (name to type) of CSV files or folders, found by header name.
 
     Other columns are ignored, each file may have its own layout, and a value that is not of its type is null. A
     record with too many or too few fields is read as far as it goes; if ``ragged_record`` is declared, that holds
     its text. If ``row_no`` is declared but not in a file, it is made up so that it rises with the order of
-    ``paths``, file names and records, and comes after the numbers given to so many ``files_before``.
+    ``paths``, file names and records. Declare ``PLACE_IN_FILE`` to get that for such records instead, which does not
+    depend on the other files read.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     files = list(dict.fromkeys(file for path in paths for file in sorted(spark.read.text(path).inputFiles())))
@@ -70,7 +70,7 @@ def read_csv_table(
     for header, own in layouts.items():
         part = _read_layout(spark, paths if len(layouts) == 1 else list(map(literal_path, own)), header, columns)
         if RECORD_ORDER in columns and RECORD_ORDER not in part.columns:
-            part = _with_record_order(part, files, files_before)
+            part = _with_place(part) if PLACE_IN_FILE.keys() <= columns.keys() else _with_record_order(part, files)
         parts.append(_declared_columns(part, columns, unquote(own[0])))
     return reduce(DataFrame.unionByName, parts)
 
@@ -110,9 +110,18 @@ def _declared_columns(part: DataFrame, columns: Mapping[str, str], path: str) ->
     return complete.select(*(F.col(name).try_cast(kind) for name, kind in columns.items()))
 
 
-def _with_record_order(part: DataFrame, files: Sequence[str], files_before: int) -> DataFrame:
+def _with_place(part: DataFrame) -> DataFrame:
+    """A file is parsed by one task, so numbering its records in one task gathers no more than that did."""
+    landed_at = "convert_timezone('UTC', CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ))"
+    about = f"struct(_metadata.file_path, _metadata.file_name, {landed_at} AS landed_at) AS _file"
+    pos = "row_number() OVER (PARTITION BY _file.file_path ORDER BY _counter) - 1"
+    counted = part.selectExpr("*", about, "monotonically_increasing_id() AS _counter")
+    return counted.withColumn("place_in_file", F.expr(f"struct(_file.file_name, _file.landed_at, {pos} AS pos)"))
+
+
+def _with_record_order(part: DataFrame, files: Sequence[str]) -> DataFrame:
     """Number records by file, then position. Files are never split, so the row counter rises within each."""
-    listing = pa.table({"_file": files, "_file_no": range(files_before, files_before + len(files))})
+    listing = pa.table({"_file": files, "_file_no": range(len(files))})
     counter = F.monotonically_increasing_id() % (1 << _ROW_COUNTER_BITS)
     counted = part.withColumns({"_file": F.col("_metadata.file_path"), "_counter": counter})
     # The two sides spell the scheme of a local path differently.

@@ -10,13 +10,13 @@ import re
 
 from pyspark.sql import SparkSession
 
-from chalkreel.scratch import new_folder
+from chalkreel.scratch import new_output_folder
 from chalkreel.sources.storage import Folder
 
 
 def next_export(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where to write the next version of export ``name``. Without ``output_dir`` it goes to a scratch folder."""
-    folder = Folder(spark, f"{output_dir or new_folder(spark)}/{name}")
+    """Where to write the next version of export ``name``. Without ``output_dir`` it goes to shared storage."""
+    folder = Folder(spark, f"{output_dir or new_output_folder(spark)}/{name}")
     newest = max((int(version[1:]) for version in _versions(folder)), default=0)
     return f"{folder.path}/v{newest + 1:06d}"
 

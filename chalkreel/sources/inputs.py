@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ CSV_COLUMNS = {**TABLES, "comment_feed": {**TABLES["comment_feed"], RAGGED_RECOR
 class _Source(NamedTuple):
     read: Callable[[], DataFrame]
     version: Callable[[], list]
+    read_part: Callable[[DataFrame | None], DataFrame] | None = None
 
 
 class MissingInput(FileNotFoundError):
@@ -45,11 +47,12 @@ class Inputs:
         roots = list(data_dir) if isinstance(data_dir, (list, tuple)) else [data_dir]
         self._places = [(Folder(spark, root), Warehouse(spark, root)) for root in roots]
         self._opened: dict[str, DataFrame] = {}
+        self._versions: dict[str, list | None] = {}
 
     def refresh(self) -> None:
         """See what other jobs have committed since. Until then, all tables are read as of one moment."""
         self._places = [(folder, Warehouse(self.spark, folder.path)) for folder, _ in self._places]
-        self._opened = {}
+        self._opened, self._versions = {}, {}
 
     def has(self, name: str) -> bool:
         return self._source(name) is not None
@@ -64,6 +67,11 @@ class Inputs:
             return empty_table(self.spark, ddl(name))
         raise self._missing(name)
 
+    def part(self, name: str, keys: DataFrame | None, missing_ok: bool = False) -> DataFrame:
+        """As ``table``, but only the partitions of ``keys`` if a job has filed the table by their columns."""
+        source = self._source(name)
+        return source.read_part(keys) if source and source.read_part else self.table(name, missing_ok)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """``NAME.parquet`` as a stream of the files that it holds now and receives later."""
         reader = self.spark.readStream.schema(ddl(name))
@@ -79,7 +87,9 @@ class Inputs:
 
     def version(self, name: str) -> list | None:
         """A value that changes when the table does, fit to be committed as a note; ``None`` for an absent table."""
-        return source.version() if (source := self._source(name)) else None
+        if name not in self._versions:
+            self._versions[name] = source.version() if (source := self._source(name)) else None
+        return self._versions[name]
 
     def note(self, name: str):
         """The note that was committed under the name of warehouse table ``name``, if there is one."""
@@ -92,13 +102,15 @@ class Inputs:
         def csv(*paths: str) -> _Source:
             return files(lambda: read_csv_table(self.spark, paths, CSV_COLUMNS[name]), *paths)
 
+        def from_warehouse(warehouse: Warehouse, keys: DataFrame | None = None) -> DataFrame:
+            return warehouse.read(name, keys=keys).select(*TABLES.get(name, ["*"]))
+
         if paths := self._csv_files.get(name):
             return csv(*paths)
         for folder, warehouse in self._places:
             if warehouse.has(name):
-                return _Source(
-                    lambda: warehouse.read(name).select(*TABLES.get(name, ["*"])), lambda: warehouse.version(name)
-                )
+                read = partial(from_warehouse, warehouse)
+                return _Source(read, partial(warehouse.version, name), read)
             if name not in TABLES:
                 continue
             if folder.has(f"{name}.parquet"):

@@ -1,12 +1,49 @@
-"""Keeping what a job turned away, with the reason, so that it can be looked into and sent again."""
+"""Keeping what a job turned away, with the reason, so that it can be looked into and sent again.
+
+The quarantine of a catalogue table is also where its records wait for a missing parent. They are filed under that
+parent's id, so the arrival of a few parents opens only the partitions of their own children.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkreel.operators.intake import ARRIVAL_ORDER
+from chalkreel.operators.merging import rows_in
+from chalkreel.sources.warehouse import Tables, Transaction
+
+_FILED_UNDER = "filed_under"
 
-from chalkreel.sources.warehouse import Transaction
+
+def quarantine_table(source: str) -> str:
+    return f"rejected_{source}"
 
 
 def quarantine(changes: Transaction, source: str, rejects: DataFrame) -> None:
     """Add ``rejects`` to table ``rejected_SOURCE``. One that is there already appears once, with its latest reason."""
-    changes.upsert(f"rejected_{source}", rejects, key=rejects.drop("reject_reason").columns)
+    changes.upsert(quarantine_table(source), rejects, key=rejects.drop("reject_reason").columns)
+
+
+def quarantine_records(changes: Transaction, table: str, rejects: DataFrame, retracted: DataFrame | None) -> None:
+    """Take the ``retracted`` rows out of the quarantine of a catalogue table, and put the ``rejects`` in."""
+    filed = rejects.withColumn(_FILED_UNDER, F.coalesce("waits_for", F.col("source_id").cast("string")))
+    key = [_FILED_UNDER, *ARRIVAL_ORDER, "raw_record"]
+    changes.upsert(quarantine_table(table), filed, key, [_FILED_UNDER], retracted)
+
+
+def judged_again(tables: Tables, table: str, screened: DataFrame) -> DataFrame | None:
+    """The quarantined records that ``screened`` has a new verdict on, or ``None`` if there is no quarantine.
+
+    A record is known by its place and its id, since files without record numbers reuse places from load to load.
+    """
+    if not tables.has(quarantine_table(table)):
+        return None
+    return rows_in(tables.read(quarantine_table(table)).where("id IS NOT NULL"), screened, [*ARRIVAL_ORDER, "id"])
+
+
+def waiting_for(tables: Tables, table: str, reason: str, parents: DataFrame) -> DataFrame:
+    """The records that were quarantined for ``reason`` because they lack a row of ``parents``."""
+    ids = parents.select(F.col("id").alias(_FILED_UNDER))
+    waiting = tables.read(quarantine_table(table), keys=ids).where(F.col("reject_reason") == reason)
+    return waiting.join(ids, _FILED_UNDER, "left_semi")

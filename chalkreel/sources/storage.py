@@ -14,6 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate().getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,10 +31,12 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate()))
 
     def fingerprint(self) -> list:
-        """The path with the number, total size and latest change of what is there; it changes when the files do."""
-        summary = self._files.getContentSummary(self._locate())
-        changed = self._files.getFileStatus(self._locate()).getModificationTime()
-        return [self.path, summary.getFileCount(), summary.getLength(), changed]
+        """A value that changes when any file here, or the file that the path names, is added, removed or rewritten."""
+        if self.has_file(""):
+            status = self._files.getFileStatus(self._locate())
+            return [self.path, status.getLen(), status.getModificationTime()]
+        files = self._spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        return [self.path, *files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))

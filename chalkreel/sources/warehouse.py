@@ -1,8 +1,8 @@
 """Parquet tables that jobs can change safely.
 
-Plain Parquet has no ``MERGE`` and no way to change two tables at once. So every write goes to a new folder, and
-a small JSON file under ``_commits`` then lists the folders that make up each table. A job that stops half-way
-leaves the last commit, and with it all tables, as they were. One job at a time may write to a warehouse.
+Plain Parquet has no way to change two tables at once. So every write goes to a new folder, and a small JSON file
+under ``_commits`` then lists the folders that make up each table. Reading a table is one Parquet scan of those. A job
+that stops half-way leaves the last commit, and with it all tables, as they were. One job at a time may write.
 """
 
 from __future__ import annotations
@@ -13,65 +13,80 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkreel.operators.merging import rows_not_in
-from chalkreel.operators.ranking import last_per_key
-from chalkreel.operators.sizing import estimated_bytes
+from chalkreel.operators.sizing import scanned_bytes
 from chalkreel.schemas import empty_table
-from chalkreel.scratch import new_folder
+from chalkreel.scratch import new_output_folder, scratch_table
+from chalkreel.sources.key_partitions import KEY_PARTITION, in_partitions_of, key_partition, partitions_for
 from chalkreel.sources.storage import Folder
 
-# Readers apply upserts on the fly. Beyond this many they are merged: into the table's other rows if they have
-# grown to this share of its size, and otherwise only with each other.
-MAX_PENDING_UPSERTS = 16
-REWRITE_SHARE = 0.25
-# However few they are, they are merged into the table once they are this many times its size.
-MAX_PENDING_SHARE = 2
+# The folder of each write is named like a partition, which lets Spark discover the true ones under several of them.
+_WRITE = "write_id"
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """A table's columns and their types, the folders with its rows, and those that overwrite rows by ``key``."""
+    """A table's columns with their types, its folders, and how it is partitioned: by columns, or by a key's hash."""
 
     columns: dict[str, str]
-    folders: Sequence[str]
-    upserts: Sequence[str] = ()
-    key: Sequence[str] = ()
+    folders: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    filed_by: Sequence[str] = ()
+    key_partitions: int = 0
 
 
-class Warehouse:
-    """The tables under ``root`` as of its latest commit. Without ``root``, a new warehouse in a scratch folder."""
+class Tables:
+    """The tables under ``root`` at one moment."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = str(root or new_folder(spark)).rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/_commits")
-        self._number, self._layouts, self._notes = 0, {}, {}
-        if names := [name for name in self._commits.names() if name.endswith(".json")]:
-            commit = json.loads(self._commits.read_text(names[-1]))
-            self._number, self._notes = commit["number"], commit["notes"]
-            self._layouts = {table: _Layout(**layout) for table, layout in commit["tables"].items()}
+    def __init__(self, spark: SparkSession, root: str, layouts: dict[str, _Layout]):
+        self.spark, self.root, self._layouts = spark, root, layouts
 
     def has(self, table: str) -> bool:
         return table in self._layouts
 
-    def read(self, table: str, or_empty: StructType | str | None = None) -> DataFrame:
-        """The rows of ``table``. If it is absent: no rows with schema ``or_empty``, or else an error."""
+    def read(self, table: str, or_empty: StructType | str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of ``table``. If it is absent: no rows with schema ``or_empty``, or else an error.
+
+        If ``keys`` has the columns that the table is filed by, only the partitions of those keys are read. They may
+        hold other rows too, so this prepares a join and does not replace it.
+        """
         if self.has(table):
-            return self._rows(self._layouts[table])
+            return self._scan(table, self._layouts[table], keys)
         if or_empty is None:
             raise FileNotFoundError(f"There is no table {table!r} in {self.root}.")
         return empty_table(self.spark, or_empty)
 
     def version(self, table: str) -> list[str]:
         """The folders that make up ``table``. No folder ever changes, so these stand for its rows."""
-        return [*self._layouts[table].folders, *self._layouts[table].upserts]
+        return list(self._layouts[table].folders)
+
+    def _scan(self, table: str, layout: _Layout, keys: DataFrame | None = None) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in layout.columns.items())
+        if not layout.folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(f"{schema}, {_WRITE} string").option("basePath", f"{self.root}/{table}")
+        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in layout.folders))
+        if keys is not None and layout.key_partitions > 1 and set(layout.filed_by) <= set(keys.columns):
+            typed = keys.select(*(F.col(name).cast(layout.columns[name]) for name in layout.filed_by))
+            rows = in_partitions_of(rows, typed, layout.key_partitions)
+        return rows.select(*(f"`{name}`" for name in layout.columns))
+
+
+class Warehouse(Tables):
+    """The tables under ``root`` as of its latest commit. Without ``root``, a new warehouse on shared storage."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        super().__init__(spark, str(root or new_output_folder(spark)).rstrip("/"), {})
+        self._commits, self._number, self._notes = Folder(spark, f"{self.root}/_commits"), 0, {}
+        if names := [name for name in self._commits.names() if name.endswith(".json")]:
+            commit = json.loads(self._commits.read_text(names[-1]))
+            self._number, self._notes = commit["number"], commit["notes"]
+            self._layouts = {table: _Layout(**layout) for table, layout in commit["tables"].items()}
 
     def note(self, name: str):
         """A value that a job committed together with its tables, such as its progress; else ``None``."""
@@ -82,88 +97,92 @@ class Warehouse:
         """Make all writes of the block visible together, unless the block raises."""
         changes = Transaction(self)
         yield changes
+        if (changes._layouts, changes.notes) == (self._layouts, self._notes):
+            return
         tables = {table: asdict(layout) for table, layout in changes._layouts.items()}
         commit = {"number": self._number + 1, "tables": tables, "notes": changes.notes}
         self._commits.create_text(f"{commit['number']:010d}.json", json.dumps(commit, indent=1))
         self._number, self._layouts, self._notes = commit["number"], changes._layouts, changes.notes
 
-    def _scan(self, columns: dict[str, str], folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
-    def _rows(self, layout: _Layout) -> DataFrame:
-        # Spark discovers partitions under only one root at a time.
-        roots = [[folder] for folder in layout.folders] if layout.partition_by else [layout.folders]
-        rows = reduce(DataFrame.union, (self._scan(layout.columns, folders) for folders in roots))
-        if not layout.upserts:
-            return rows
-        untouched = rows_not_in(rows, self._scan(layout.columns, layout.upserts), layout.key)
-        return untouched.union(self._latest_upserts(layout))
+class Transaction(Tables):
+    """The tables as they will be committed. Several threads may write, each to its own table.
 
-    def _latest_upserts(self, layout: _Layout) -> DataFrame:
-        numbered = (
-            self._scan(layout.columns, [folder]).withColumn("_sequence", F.lit(sequence))
-            for sequence, folder in enumerate(layout.upserts)
-        )
-        return last_per_key(reduce(DataFrame.union, numbered), layout.key, ["_sequence"]).drop("_sequence")
-
-
-class Transaction:
-    """Writes that are made at once but published together. Several threads may write, each to its own table.
-
-    Every write returns its rows as read from their new files. A table that is absent is created, and a column
-    that only some of its files have reads as null in the others.
+    A table that is absent is created, and a column that only some of its files have reads as null in the others.
     """
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root, dict(warehouse._layouts))
         self.warehouse = warehouse
         self.notes = dict(warehouse._notes)
-        self._layouts = dict(warehouse._layouts)
         self._appending = threading.Lock()
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of ``table`` as they will be committed."""
-        return self.warehouse._rows(self._layouts[table])
-
     def replace(
-        self, table: str, rows: DataFrame, hidden: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        hidden: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        filed_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Make ``rows`` the whole table. Columns in ``hidden`` are written and returned but are no part of it."""
-        written = self._write(table, rows, partition_by)
+        """Make ``rows`` the whole table, and return them as written. ``hidden`` columns are only returned."""
+        count = partitions_for(self.spark, scanned_bytes(rows)) if filed_by else 0
+        written = self._write(table, rows, _Layout({}, (), partition_by, list(filed_by), count))
         columns = {name: kind for name, kind in written.columns.items() if name not in hidden}
         self._layouts[table] = replace(written, columns=columns)
-        return self.warehouse._rows(written)
+        return self._scan(table, written)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without rewriting the table. Threads may append to the same table."""
-        written = self._write(table, rows, self._layouts[table].partition_by if table in self._layouts else ())
+        """Add ``rows`` without rewriting any, and return them as written. Threads may append to the same table."""
+        written = self._write(table, rows, self._layouts.get(table, _Layout({})))
         with self._appending:
-            held = self._layouts.get(table, _Layout({}, []))
+            held = self._layouts.get(table, _Layout({}))
             folders = [*held.folders, *written.folders]
             self._layouts[table] = replace(held, columns=held.columns | written.columns, folders=folders)
-        return self.warehouse._rows(written)
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add or overwrite ``rows``, which are unique on ``key``, at a cost that follows their number."""
-        if table not in self._layouts:
-            return self.replace(table, rows)
-        held, written = self._layouts[table], self._write(table, rows)
-        upserts = [*held.upserts, *written.folders]
-        self._layouts[table] = _Layout(held.columns | written.columns, held.folders, upserts, key)
-        self._merge_upserts(table)
-        return self.warehouse._rows(written)
-
-    def _merge_upserts(self, table: str) -> None:
-        warehouse, layout = self.warehouse, self._layouts[table]
-        pending, settled = (warehouse._scan(layout.columns, folders) for folders in (layout.upserts, layout.folders))
-        crowded = len(layout.upserts) > MAX_PENDING_UPSERTS
-        if estimated_bytes(pending) >= (REWRITE_SHARE if crowded else MAX_PENDING_SHARE) * estimated_bytes(settled):
-            self.replace(table, warehouse._rows(layout))
-        elif crowded:
-            merged = self._write(table, warehouse._latest_upserts(layout))
-            self._layouts[table] = replace(layout, upserts=merged.folders)
-
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Layout:
-        folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
-        return _Layout(dict(rows.dtypes), [folder], partition_by=partition_by)
+        return self._scan(table, written)
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        filed_by: Sequence[str] = (),
+        removed: DataFrame | None = None,
+    ) -> None:
+        """Delete the keys in ``removed``, and add or overwrite ``rows``, which are unique on ``key``.
+
+        This is an anti-join and a union over the key partitions that they touch. The table is filed by its key, or
+        by those columns of it in ``filed_by``. It is rewritten whole only if it is not yet, or has grown fourfold.
+        """
+        filed_by = list(filed_by or key)
+        if not self.has(table):
+            self.replace(table, rows, filed_by=filed_by)
+            return
+        held, rows = self._layouts[table], scratch_table(rows)
+        keys = rows.select(*key) if removed is None else rows.select(*key).union(scratch_table(removed.select(*key)))
+        count = partitions_for(self.spark, scanned_bytes(self.read(table)) + scanned_bytes(rows))
+        wanted, spared = _Layout({}, filed_by=filed_by, key_partitions=max(count, held.key_partitions)), []
+        if (held.filed_by, held.key_partitions) == (wanted.filed_by, wanted.key_partitions):
+            touched = keys.select(key_partition(filed_by, held.key_partitions)).distinct().collect()
+            names = {f"{KEY_PARTITION}={number}" for (number,) in touched}
+            if not names:
+                return
+            spared = [folder for folder in held.folders if folder.rpartition("/")[2] not in names]
+
+        affected = self._scan(table, replace(held, folders=sorted(set(held.folders) - set(spared))))
+        merged = rows_not_in(affected, keys, key).unionByName(rows, allowMissingColumns=True)
+        written = self._write(table, merged, wanted)
+        self._layouts[table] = replace(written, folders=[*spared, *written.folders])
+
+    def _write(self, table: str, rows: DataFrame, like: _Layout) -> _Layout:
+        folder = f"{table}/{_WRITE}={uuid.uuid4().hex}"
+        path, written = f"{self.root}/{folder}", replace(like, columns=dict(rows.dtypes), folders=[folder])
+        if not like.filed_by:
+            rows.write.partitionBy(*like.partition_by).parquet(path)
+            return written
+        filed = rows.select("*", key_partition(like.filed_by, like.key_partitions))
+        # Rebalancing gathers a partition's rows into few files, yet splits a partition that holds a hot parent.
+        gathered = filed.hint("rebalance", KEY_PARTITION) if like.key_partitions > 1 else filed
+        gathered.sortWithinPartitions(KEY_PARTITION, *like.filed_by).write.partitionBy(KEY_PARTITION).parquet(path)
+        names = (name for name in Folder(self.spark, path).names() if name.startswith(KEY_PARTITION))
+        return replace(written, folders=[f"{folder}/{name}" for name in names])

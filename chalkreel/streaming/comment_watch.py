@@ -41,13 +41,13 @@ def stream_daily_sentiment(
     def merge(feed: DataFrame, changes: Transaction) -> None:
         inputs.refresh()
         offered = scratch_table(_contributions(feed, inputs.table("videos")))
-        counted = narrowed(warehouse.read("counted_comments", or_empty=offered.schema), offered, ["id"])
+        counted = narrowed(warehouse.read("counted_comments", offered.schema, offered), offered, ["id"])
         compared = offered.join(counted.selectExpr("id", "row_no AS counted_row", "adds AS takes_back"), "id", "left")
         winners = compared.where("counted_row IS NULL OR row_no < counted_row")
         if warehouse.has("counted_comments"):
             # Winners are read several times, and only in the very first batch is there no join behind them.
             winners = scratch_table(winners)
-        days = _updated_days(warehouse.read("daily_sentiment", or_empty=_DAILY_SCHEMA), winners)
+        days = _updated_days(warehouse, winners)
         run_together(
             spark,
             [
@@ -81,14 +81,16 @@ def stream_duplicate_groups(
         inputs.refresh()
         stored = inputs.table("video_comments")
         offered = scratch_table(_unstored_postings(feed, stored))
-        seen = narrowed(warehouse.read("seen_postings", or_empty="id string, text string"), offered, ["id"])
+        seen = narrowed(warehouse.read("seen_postings", "id string, text string", offered), offered, ["id"])
         postings = offered.join(seen.withColumn("seen", F.lit(True)), ["id", "text"], "left")
-        earlier = warehouse.read("text_tallies", or_empty=_TALLY_SCHEMA)
+        earlier = warehouse.read("text_tallies", _TALLY_SCHEMA, offered)
         if (version := inputs.version("video_comments")) != warehouse.note(_STORED_COUNTS):
-            changes.replace(_STORED_COUNTS, stored.groupBy(_digest()).agg(F.count("*").alias("n_stored")))
+            counts = stored.groupBy(_digest()).agg(F.count("*").alias("n_stored"))
+            changes.replace(_STORED_COUNTS, counts, filed_by=["digest"])
             changes.notes[_STORED_COUNTS] = version
         texts = offered.select("text").distinct()
-        tallies = scratch_table(_tallies(texts, postings, earlier, changes.read(_STORED_COUNTS)))
+        stored_counts = changes.read(_STORED_COUNTS, keys=offered.select(_digest()))
+        tallies = scratch_table(_tallies(texts, postings, earlier, stored_counts))
         run_together(
             spark,
             [
@@ -119,11 +121,11 @@ def _contributions(feed: DataFrame, videos: DataFrame) -> DataFrame:
     return with_channel_id(earliest, commented).selectExpr("id", "source_id AS row_no", adds)
 
 
-def _updated_days(days: DataFrame, winners: DataFrame) -> DataFrame:
+def _updated_days(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
     """The new sums of the days to which ``winners`` add something or from which they take something back."""
     taken_back = winners.where("takes_back IS NOT NULL").select("takes_back.*")
     moves = winners.select("adds.*").union(taken_back.select(*_DAY, *(-F.col(name) for name in _DAILY_SUMS)))
-    before = rows_in(days, moves.select(*_DAY).distinct(), _DAY)
+    before = rows_in(warehouse.read("daily_sentiment", _DAILY_SCHEMA, moves), moves.select(*_DAY).distinct(), _DAY)
     return before.union(moves).groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in _DAILY_SUMS))
 
 

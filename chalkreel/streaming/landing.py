@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkreel.operators import intake
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.plans.load.catalog import Catalog
-from chalkreel.schemas import TABLES, ddl, empty_table
-from chalkreel.scratch import scratch_table
-from chalkreel.sources.csv_files import literal_path, read_csv_table
+from chalkreel.schemas import ddl, empty_table
+from chalkreel.sources.csv_files import PLACE_IN_FILE, literal_path, read_csv_table
 from chalkreel.sources.inputs import CSV_COLUMNS, DataDir, Inputs, MissingInput
 from chalkreel.sources.json_files import read_whole_files
 from chalkreel.sources.staged import staged_entries
-from chalkreel.sources.warehouse import Transaction
-from chalkreel.streaming.loads import merge_records
-from chalkreel.streaming.runner import run_stream
+from chalkreel.streaming.loads import merge_comments, merge_videos
+from chalkreel.streaming.micro_batch import MicroBatch, run_load
 
 # Bounds the list of file names that a micro-batch fetches.
 FILES_PER_BATCH = 10_000
 
-_WAITING_SCHEMA = "source_id bigint, pos int, raw_record string"
-_LACKS_A_PARENT = "coalesce(startswith(reject_reason, 'unknown_'), false)"
-_COMMENT_FILES = "landed_comment_files"
+# A record whose ``row_no`` cannot be read comes after all others.
+_UNNUMBERED = 2**63 - 1
 _SHOWN = {"channels": ("name", "NULL"), "videos": ("title_raw", "id_channel"), "video_comments": ("text", "id_video")}
 
 
@@ -44,16 +41,16 @@ def stream_import_files(
 ) -> DataFrame:
     """Keep channels, videos and comments loaded as their JSON and CSV files land in the given folders.
 
-    A record whose parent is unknown waits in table ``waiting_TABLE``, and is loaded once the parent is. JSON files
-    rank by the number that their name starts with, or else by their time. Comments rank by their ``row_no``, or else
-    in the order in which they are seen. The result has the rows of the three tables.
+    A record whose parent is unknown is listed in quarantine until that parent is stored, and is loaded then. Files
+    rank by the number that their name starts with, or else by their time, and then by their name. Comments rank by
+    their ``row_no``, or without one as their files do. The result has the rows of the three tables.
     """
     folders = {"channels": channel_dir, "videos": video_dir, "video_comments": comment_dir}
     if not any(folders.values()):
         raise MissingInput("There is no landing folder to watch.")
     catalog = Catalog(Inputs(spark, data_dir), output_dir, create_tables=True)
     arrivals = _arrivals(spark, {table: folder for table, folder in folders.items() if folder}, files_per_batch)
-    run_stream("import_files", arrivals, catalog.warehouse, partial(_import_files, catalog, fallback_time), every)
+    run_load("import_files", arrivals, catalog, folders, partial(_import_files, spark, fallback_time), every)
 
     shown = (catalog.stored(table).selectExpr(f"'{table}'", "id", *columns) for table, columns in _SHOWN.items())
     return reduce(DataFrame.union, shown).toDF("table_name", "id", "text_value", "parent_id")
@@ -70,59 +67,35 @@ def _arrivals(spark: SparkSession, folders: Mapping[str, str], files_per_batch:
     return reduce(DataFrame.union, listings)
 
 
-def _import_files(catalog: Catalog, fallback_time: Moment, arrivals: DataFrame, changes: Transaction) -> None:
-    """Load one micro-batch, parents first, offering again all that has been waiting."""
-    catalog.inputs.refresh()
-    spark, landed = catalog.spark, sorted(arrivals.collect())
-    uris = {table: [uri for own, uri in landed if own == table] for table in _SHOWN}
+def _import_files(spark: SparkSession, fallback_time: Moment, arrivals: DataFrame, batch: MicroBatch) -> None:
+    """Load one micro-batch, parents first. A table with neither new files nor woken records is left alone."""
+    landed = sorted(arrivals.collect())
+    channels, videos, comments = ([literal_path(uri) for own, uri in landed if own == table] for table in _SHOWN)
+    if channels:
+        batch.merge("channels", intake.screen_channels(_entries(spark, "channels", channels)))
+    if (woken := batch.woken("videos")) is not None or videos:
+        merge_videos(batch, _entries(spark, "videos", videos), woken, fallback_time)
+    if (woken := batch.woken("video_comments")) is not None or comments:
+        merge_comments(batch, _feed(spark, comments), woken, fallback_time)
 
-    def waiting(table: str) -> DataFrame:
-        return catalog.warehouse.read(f"waiting_{table}", or_empty=_WAITING_SCHEMA)
 
-    def load(table: str, screened: DataFrame) -> DataFrame:
-        screened = scratch_table(screened)
-        if table != "channels":
-            changes.replace(f"waiting_{table}", intake.rejected(screened.where(_LACKS_A_PARENT)))
-        merge_records(catalog, changes, table, screened.where(f"NOT {_LACKS_A_PARENT}"))
-        return changes.read(table)
-
-    channels = load("channels", intake.screen_channels(_entries(spark, "channels", uris["channels"])))
-    records = _entries(spark, "videos", uris["videos"]).unionByName(_waiting_videos(waiting("videos")))
-    videos = load("videos", intake.screen_videos(records, channels, catalog.stored("categories"), fallback_time))
-    feed = _feed(changes, uris["video_comments"]).unionByName(_waiting_comments(waiting("video_comments")), True)
-    load("video_comments", intake.screen_comments(feed, videos, fallback_time))
-
-
-def _entries(spark: SparkSession, kind: str, uris: Sequence[str]) -> DataFrame:
-    if not uris:
+def _entries(spark: SparkSession, kind: str, paths: list[str]) -> DataFrame:
+    if not paths:
         return staged_entries(empty_table(spark, ddl("staged_files")), kind)
-    number = F.regexp_extract("file_name", r"/(-?\d+)[^/]*$", 1).try_cast("bigint")
-    file_id = F.coalesce(number, F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', landed_at)"))
-    files = read_whole_files(spark, list(map(literal_path, uris)))
-    return staged_entries(files.withColumns({"kind": F.lit(kind), "file_id": file_id}), kind)
-
-
-def _feed(changes: Transaction, uris: Sequence[str]) -> DataFrame:
-    """The records of new CSV files. A batch that is offered again after a crash numbers them as it did before."""
-    first_uri, files_before, files_so_far = changes.notes.get(_COMMENT_FILES, (None, 0, 0))
-    if uris and uris[0] != first_uri:
-        files_before = files_so_far
-        changes.notes[_COMMENT_FILES] = uris[0], files_before, files_before + len(uris)
-    return read_csv_table(
-        changes.warehouse.spark, list(map(literal_path, uris)), CSV_COLUMNS["comment_feed"], files_before
-    )
+    file_id = _file_number(F.col("file_name"), F.col("landed_at"))
+    return staged_entries(read_whole_files(spark, paths).withColumns({"kind": F.lit(kind), "file_id": file_id}), kind)
 
 
-def _waiting_videos(waiting: DataFrame) -> DataFrame:
-    """Read each as a file of one record whose id is its place, and then give it back that place."""
-    files = waiting.selectExpr(
-        "'videos' AS kind", "struct(source_id, pos) AS file_id", "'' AS file_name", "raw_record AS content"
-    )
-    return staged_entries(files, "videos").withColumns(
-        {"file_id": F.col("file_id.source_id"), "pos": F.col("file_id.pos")}
-    )
+def _feed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    feed, place = read_csv_table(spark, paths, CSV_COLUMNS["comment_feed"] | PLACE_IN_FILE), F.col("place_in_file")
+    origin = {
+        "source_id": F.coalesce("row_no", _file_number(place.file_name, place.landed_at), F.lit(_UNNUMBERED)),
+        "source_name": place.file_name,
+        "pos": F.coalesce(place.pos, F.lit(0)),
+    }
+    return feed.withColumns(origin)
 
 
-def _waiting_comments(waiting: DataFrame) -> DataFrame:
-    record = F.from_json("raw_record", ", ".join(f"{field} string" for field in TABLES["video_comments"]))
-    return waiting.select(F.col("source_id").alias("row_no"), F.inline(F.array(record)))
+def _file_number(path: Column, landed_at: Column) -> Column:
+    leading = F.regexp_extract(F.substring_index(path, "/", -1), r"^-?\d+", 0).try_cast("bigint")
+    return F.coalesce(leading, F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), landed_at))

@@ -1,26 +1,17 @@
-"""Loading the catalogue's tables continuously, by the same rules as the batch loads.
-
-A row that a stream writes also holds the ``source_id`` and ``pos`` that it came from. Those decide whether a record
-that arrives later takes its place.
-"""
+"""Loading the catalogue's tables continuously, by the same rules as the batch loads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkreel.operators import intake
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
-from chalkreel.operators.merging import narrowed
-from chalkreel.operators.ranking import first_per_key, last_per_key
-from chalkreel.parallel import run_together
-from chalkreel.plans.load.catalog import UPSERTED_TABLES, Catalog
-from chalkreel.schemas import TABLES, empty_table
-from chalkreel.scratch import scratch_table
+from chalkreel.plans.load.catalog import Catalog
+from chalkreel.schemas import TABLES
 from chalkreel.sources.inputs import DataDir, Inputs
-from chalkreel.sources.quarantine import quarantine
 from chalkreel.sources.staged import staged_entries
-from chalkreel.sources.warehouse import Transaction
-from chalkreel.streaming.runner import run_stream
+from chalkreel.streaming.micro_batch import MicroBatch, run_load, with_origin
 
 
 def stream_load_comments(
@@ -35,19 +26,18 @@ def stream_load_comments(
     """Load each new comment once as the feed arrives, and return the comments that the stream has added.
 
     A comment comes from its accepted row with the lowest ``row_no``, and is corrected if that row arrives late.
-    Comments that were stored by other means are never touched.
+    Comments that were stored by other means are never touched. One on an unknown video loads once that is stored.
     """
     catalog = Catalog(Inputs(spark, data_dir), output_dir)
 
-    def merge(feed: DataFrame, changes: Transaction) -> None:
-        catalog.inputs.refresh()
-        screened = intake.screen_comments(feed, catalog.stored("videos"), fallback_date)
-        merge_records(catalog, changes, "video_comments", scratch_table(screened))
+    def load(feed: DataFrame, batch: MicroBatch) -> None:
+        placed = feed.selectExpr("*", "row_no AS source_id", "string(NULL) AS source_name", "0 AS pos")
+        merge_comments(batch, placed, batch.woken("video_comments"), fallback_date)
 
     feed = catalog.inputs.stream("comment_feed", files_per_batch)
-    run_stream("load_comments", feed, catalog.warehouse, merge, every)
-    streamed = _with_origin(catalog, "video_comments").where("source_id IS NOT NULL")
-    return streamed.selectExpr("id", "source_id AS row_no", "* EXCEPT (id, source_id, pos)")
+    run_load("load_comments", feed, catalog, ["video_comments"], load, every)
+    streamed = _streamed(catalog, "video_comments").where("source_id IS NOT NULL")
+    return streamed.selectExpr("id", "source_id AS row_no", "* EXCEPT (id, source_id, source_name, pos)")
 
 
 def stream_upsert_channels(
@@ -61,38 +51,36 @@ def stream_upsert_channels(
     """Keep the channel table current as channel files land. An older file that lands later overwrites nothing."""
     catalog = Catalog(Inputs(spark, data_dir), output_dir)
 
-    def merge(files: DataFrame, changes: Transaction) -> None:
-        screened = intake.screen_channels(staged_entries(files, "channels"))
-        merge_records(catalog, changes, "channels", scratch_table(screened))
+    def load(files: DataFrame, batch: MicroBatch) -> None:
+        batch.merge("channels", intake.screen_channels(staged_entries(files, "channels")))
 
     landing = catalog.inputs.stream("staged_files", files_per_batch)
-    run_stream("upsert_channels", landing, catalog.warehouse, merge, every)
-    channels = _with_origin(catalog, "channels")
+    run_load("upsert_channels", landing, catalog, ["channels"], load, every)
+    channels = _streamed(catalog, "channels")
     return channels.selectExpr("id", "name", "subscriber_count", "banner", "source_id AS source_file")
 
 
-def _with_origin(catalog: Catalog, table: str) -> DataFrame:
-    """The table with the ``source_id`` and ``pos`` of each row, which are null unless a stream wrote it."""
-    rows = catalog.warehouse.read(table) if catalog.warehouse.has(table) else catalog.stored(table)
-    return rows.unionByName(empty_table(catalog.spark, "source_id bigint, pos int"), allowMissingColumns=True)
+def merge_videos(batch: MicroBatch, entries: DataFrame, woken: DataFrame | None, fallback_time: Moment) -> None:
+    """Load the staged ``entries`` together with the records ``woken`` from quarantine."""
+    if woken is not None:
+        # Each is read as a file of one record whose id is its place, and then gets that place back.
+        files = woken.selectExpr(
+            "'videos' AS kind", "struct(source_id, pos) AS file_id", "source_name AS file_name", "raw_record AS content"
+        )
+        place = {"file_id": F.col("file_id.source_id"), "pos": F.col("file_id.pos")}
+        entries = entries.unionByName(staged_entries(files, "videos").withColumns(place))
+    channels = batch.current("channels", entries.selectExpr("id_channel AS id"))
+    batch.merge("videos", intake.screen_videos(entries, channels, batch.current("categories"), fallback_time), woken)
 
 
-def merge_records(catalog: Catalog, changes: Transaction, table: str, screened: DataFrame) -> None:
-    """Upsert the accepted records that win over what the table holds, and quarantine the rejected ones.
+def merge_comments(batch: MicroBatch, feed: DataFrame, woken: DataFrame | None, fallback_date: Moment) -> None:
+    """Load a ``feed`` that has the origin of its records, together with those ``woken`` from quarantine."""
+    if woken is not None:
+        record = F.from_json("raw_record", ", ".join(f"{field} string" for field in TABLES["video_comments"]))
+        feed = feed.unionByName(woken.select(*intake.ARRIVAL_ORDER, F.inline(F.array(record))), True)
+    videos = batch.current("videos", feed.selectExpr("id_video AS id"))
+    batch.merge("video_comments", intake.screen_comments(feed, videos, fallback_date), woken)
 
-    ``screened`` is read several times.
-    """
-    accepted = intake.accepted(screened).select(*TABLES[table], *intake.ARRIVAL_ORDER)
-    held = narrowed(_with_origin(catalog, table), accepted, ["id"]).selectExpr("id", "struct(source_id, pos) AS held")
-    if table in UPSERTED_TABLES:
-        choose, wins = last_per_key, "held.source_id IS NULL OR struct(source_id, pos) > held"
-    else:
-        choose, wins = first_per_key, "held IS NULL OR source_id < held.source_id"
-    winners = choose(accepted, ["id"], intake.ARRIVAL_ORDER).join(held, "id", "left").where(wins).drop("held")
-
-    def write_winners() -> None:
-        if not catalog.warehouse.has(table):
-            changes.append(table, catalog.stored(table))
-        changes.upsert(table, winners, ["id"])
-
-    run_together(catalog.spark, [write_winners, lambda: quarantine(changes, table, intake.rejected(screened))])
+
+def _streamed(catalog: Catalog, table: str) -> DataFrame:
+    return with_origin(catalog.warehouse.read(table) if catalog.warehouse.has(table) else catalog.stored(table))

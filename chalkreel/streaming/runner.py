@@ -23,15 +23,15 @@ def run_stream(
     just before a crash is offered again, so ``merge`` must change nothing the second time. The scratch tables
     of a batch are removed when it ends.
     """
-
-    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
-            merge(batch, changes)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = source.writeStream.foreachBatch(commit_batch).trigger(**trigger)
+    writer = source.writeStream.foreachBatch(lambda batch, _: commit_batch(warehouse, merge, batch)).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def commit_batch(warehouse: Warehouse, merge: Callable[[DataFrame, Transaction], None], batch: DataFrame) -> None:
+    with scratch_scope(warehouse.spark), warehouse.transaction() as changes:
+        merge(batch, changes)

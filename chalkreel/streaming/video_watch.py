@@ -41,9 +41,9 @@ def stream_video_statistics(
     def merge(pages: DataFrame, changes: Transaction) -> None:
         parsed = parsed_pages(pages, "videos")
         fetches = scratch_table(_fetches(parsed))
-        known = narrowed(warehouse.read("video_fetches", or_empty=_FETCH_SCHEMA), fetches, _FETCH)
+        known = narrowed(warehouse.read("video_fetches", _FETCH_SCHEMA, fetches), fetches, _FETCH)
         marked = fetches.join(known.withColumn("known", F.lit(True)), _FETCH, "left")
-        earlier = warehouse.read("video_statistics", or_empty=_STATISTICS_SCHEMA)
+        earlier = warehouse.read("video_statistics", _STATISTICS_SCHEMA, fetches)
         statistics = _updated_statistics(earlier.join(fetches.select("video_id").distinct(), "video_id"), marked)
         run_together(
             spark,

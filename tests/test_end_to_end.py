@@ -126,8 +126,8 @@ def test_children_that_land_before_their_parents_wait_for_them(spark, tables, tm
     ]
     read = Warehouse(spark, output_dir).read
     assert rows_of(read("videos"), "id", "duration", "source_id", "pos") == [("v1", 0, 3, 0), ("v2", 5, 9, 2)]
-    assert rows_of(read("waiting_videos"), "id", "reject_reason") == [("v0", "unknown_channel")]
-    assert rows_of(read("rejected_videos"), "source_id", "reject_reason") == [(5, "unreadable_file")]
+    rejects = rows_of(read("rejected_videos"), "source_id", "reject_reason", "waits_for")
+    assert rejects == [(5, "unreadable_file", None), (9, "unknown_channel", "never")]
     assert rows_of(read("rejected_video_comments"), "reject_reason") == [("ragged_record",)]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from chalkreel.operators.term_index import ScannedText, StoredIndex
 from chalkreel.plans.documents.publishing import resync_documents, sync_channel_documents
 from chalkreel.plans.documents.searchable import Searchable
@@ -11,6 +13,7 @@ from chalkreel.plans.search.approximate import approx_similar_comments
 from chalkreel.plans.search.indexing import build_term_index
 from chalkreel.plans.search.keywords import search_videos_text
 from chalkreel.plans.search.meaning import knn_videos_by_title
+from chalkreel.sources.key_partitions import MIN_PARTITIONS_SETTING
 from chalkreel.sources.warehouse import Warehouse
 from tests.support import padded, rows_of, staged, vector_text
 
@@ -53,8 +56,9 @@ def test_an_import_after_a_deletion_counts_only_what_it_publishes(spark, tables,
     assert rows_of(report, "total", "documents") == [(1, 1)]
 
 
-def test_publishing_one_row_writes_one_row(spark, tables, output_dir):
-    sync_channel_documents(spark, tables(channels=[{"id": str(n)} for n in range(100)]), output_dir=output_dir)
+def test_publishing_one_row_rewrites_one_partition(spark, tables, output_dir, settings):
+    with settings({MIN_PARTITIONS_SETTING: "8"}):
+        sync_channel_documents(spark, tables(channels=[{"id": str(n)} for n in range(100)]), output_dir=output_dir)
     sync_channel_documents(spark, tables(channels=[{"id": "7", "name": "New"}]), output_dir=output_dir)
-    assert spark.read.parquet(f"{output_dir}/channel_documents/*").count() == 101
+    assert len(list(Path(output_dir).glob("channel_documents/*/*/*.parquet"))) == 8 + 1
     assert rows_of(Warehouse(spark, output_dir).read("publish_reports"), "written", "total") == [(1, 100), (100, 100)]

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from chalkreel import scratch
-from chalkreel.sources import warehouse as warehouse_module
+from chalkreel.sources.key_partitions import MIN_PARTITIONS_SETTING
 from chalkreel.sources.warehouse import Warehouse
 from tests.support import rows_of
 
@@ -28,26 +30,28 @@ def test_tables_change_together_or_not_at_all(spark, pairs, output_dir):
         reopened.read("right")
 
 
-@pytest.mark.parametrize("share, folders", [(0.25, 2), (100, 3)])
-def test_the_latest_upsert_wins_however_upserts_are_merged(spark, pairs, output_dir, monkeypatch, share, folders):
-    monkeypatch.setattr(warehouse_module, "REWRITE_SHARE", share)
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_SHARE", 100)
-    expected = {}
-    for step, keys in enumerate([["a", None], ["a", "b"], ["b", None], ["c"], ["a"]]):
-        with Warehouse(spark, output_dir).transaction() as changes:
-            changes.upsert("table", pairs(*((key, step) for key in keys)), ["id"])
-        expected.update(dict.fromkeys(keys, step))
-        table = Warehouse(spark, output_dir).read("table")
-        assert dict(table.collect()) == expected and table.count() == len(expected)
-    assert len({path.rsplit("/", 1)[0] for path in table.inputFiles()}) == folders
-
-
-def test_upserts_of_whole_tables_do_not_pile_up(spark, pairs, output_dir):
-    for step in range(6):
+@pytest.mark.parametrize("partitions", [[1] * 5, [4] * 5, [1, 2, 8, 8, 1]], ids=str)
+def test_the_latest_upsert_wins_however_the_table_is_partitioned(spark, pairs, output_dir, settings, partitions):
+    expected = {"first": -1, "gone": -1}
+    with Warehouse(spark, output_dir).transaction() as changes:
+        changes.append("table", pairs(*expected.items()))
+    for step, (keys, count) in enumerate(zip([["a", None], ["a", "b"], ["b", None], ["c"], ["a"]], partitions)):
+        removed = pairs(("gone", expected.pop("gone")), ("c", 0)) if "c" in keys else None
+        with settings({MIN_PARTITIONS_SETTING: str(count)}), Warehouse(spark, output_dir).transaction() as changes:
+            changes.upsert("table", pairs(*((key, step) for key in keys)), ["id"], removed=removed)
+            changes.append("table", pairs((f"appended {step}", step)))
+        expected.update(dict.fromkeys([*keys, f"appended {step}"], step))
+        rows = Warehouse(spark, output_dir).read("table").collect()
+        assert dict(rows) == expected and len(rows) == len(expected)
+
+
+def test_upserts_leave_nothing_for_readers_to_merge(spark, pairs, output_dir, capsys):
+    for step in range(3):
         with Warehouse(spark, output_dir).transaction() as changes:
             changes.upsert("table", pairs(("a", step)), ["id"])
-        assert rows_of(changes.warehouse.read("table")) == [("a", step)] and len(changes.warehouse.version("table")) <= 3
+        assert rows_of(changes.warehouse.read("table")) == [("a", step)] and len(changes.version("table")) == 1
+    changes.warehouse.read("table").explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
 
 
 def test_a_writer_that_missed_a_commit_is_refused(spark, pairs, output_dir):
@@ -68,3 +72,14 @@ def test_scratch_space_on_a_cluster_is_the_shared_folder_or_an_error():
     assert scratch.shared_root(_cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(_cluster_session({}))
+
+
+def test_a_scoped_table_outlasts_the_scratch_tables_behind_it(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.scratch_table(spark.range(3)))
+        yield steps[0].selectExpr("id + 1 AS id")
+
+    assert rows_of(*scratch.scoped_tables(spark, build)) == [(1,), (2,), (3,)]
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
