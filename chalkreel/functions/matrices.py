@@ -28,11 +28,11 @@ _ROWS_PER_CHUNK = 256
 _ROWS_PER_BLOCK = 2_048
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int = _ROWS_PER_BLOCK) -> Iterator[pa.RecordBatch]:
     """The rows in slices whose matrices take a few MB, whatever size of Arrow batch the session is set to."""
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BLOCK):
-            yield batch.slice(start, _ROWS_PER_BLOCK)
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def judge_vectors(column: pa.Array | pa.ChunkedArray, dims: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +103,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled
 
 
+def list_sums(matrix: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of the rows of ``matrix`` in each of some lists, given all their ``members`` in a row and their sizes."""
+    sums, owners = np.zeros((len(sizes), matrix.shape[1])), np.arange(len(sizes)).repeat(sizes)
+    for total, column in zip(sums.T, np.ascontiguousarray(matrix.T)):
+        total[:] = np.bincount(owners, column[members], len(sizes))
+    return sums
+
+
 def on_grid(matrix: np.ndarray) -> np.ndarray:
     """The nearest multiples of ``1 / GRID``."""
     return np.rint(matrix * GRID) / GRID

@@ -13,6 +13,10 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
+def token_hashes(text: Column | str) -> Column:
+    return F.transform(tokens(text), lambda token: F.xxhash64(token))
+
+
 def or_empty(*texts: Column | str) -> Column:
     """The first text that is not null, else ``''``."""
     return F.coalesce(*texts, F.lit(""))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkreel.functions.matrices import to_lists, to_text, unit_rows, usable_vectors
-from chalkreel.functions.text import non_empty, tokens
+from chalkreel.functions.text import non_empty, token_hashes
 from chalkreel.models.inference import TextModel, predict
 from chalkreel.schemas import VECTOR_DIMENSIONS
 
@@ -30,19 +30,24 @@ def embedding(
 
     @F.arrow_udf("string" if as_text else "array<float>")
     def embed(column: pa.Array) -> pa.Array:
-        vectors_of = _hashed_vectors if model is None else _predicted_vectors
+        vectors_of = hashed_vectors if model is None else _predicted_vectors
         steps = (column.slice(start, _ROWS_PER_STEP) for start in range(0, len(column), _ROWS_PER_STEP))
         return pa.concat_arrays([render(unit_rows(vectors_of(step, dims)).astype(np.float32)) for step in steps])
 
     if model is not None:
         return embed(predict(non_empty(text), model, pa.list_(pa.float64())))
-    words = F.transform(tokens(text), lambda token: F.xxhash64(token))
+    hashes = hashed_words(text)
+    return embed(hashes.withField("words", F.array_distinct(hashes.words)))
+
+
+def hashed_words(text: Column | str) -> Column:
+    """The hashes of a text's ``words``, and of the ``whole`` text unless it is null or empty."""
     whole = F.when(non_empty(text).isNotNull(), F.xxhash64(text))
-    return embed(F.struct(F.array_distinct(words).alias("words"), whole.alias("whole")))
+    return F.struct(token_hashes(text).alias("words"), whole.alias("whole"))
 
 
-def _hashed_vectors(hashes: pa.StructArray, dims: int) -> np.ndarray:
-    """Each distinct word adds 1 or -1 at one position."""
+def hashed_vectors(hashes: pa.StructArray, dims: int) -> np.ndarray:
+    """Each of the ``hashed_words`` adds 1 or -1 at one position."""
     words, whole = hashes.flatten()
     word_hashes = words.flatten().to_numpy()
     rows = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())

@@ -1,4 +1,4 @@
-"""Prompts for a summary model, and an offline summary that quotes the start of the prompt's content."""
+"""Prompts for a summary model, and an offline summary that quotes a prompt's title and its key sentence."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chalkreel.functions.text import WORD_CHARACTERS, or_empty
+from chalkreel.models.key_sentence import most_central, sentences
 
 PROMPT_TEMPLATE = "Summarize this video in a few sentences.\n\nTitle: {title}\n\nDescription: {description}"
 
 # The most that a summary model takes in, in code points.
 PROMPT_LENGTH = 1_024
 
-LEAD_WORDS = 60
+SUMMARY_WORDS = 60
 
 
 def prompt(template: str = PROMPT_TEMPLATE, length: int = PROMPT_LENGTH) -> Column:
@@ -25,13 +26,19 @@ def prompt(template: str = PROMPT_TEMPLATE, length: int = PROMPT_LENGTH) -> Colu
     return F.substring(F.concat(*parts), 1, length)
 
 
-def lead_summary(filled_prompt: Column, template: str = PROMPT_TEMPLATE, words: int = LEAD_WORDS) -> Column:
-    """The first ``words`` words of a prompt without the template's own wording: its title and opening lines."""
+def offline_summary(filled_prompt: Column, template: str = PROMPT_TEMPLATE, words: int = SUMMARY_WORDS) -> Column:
+    """The first line of what was filled into a prompt, its title, and the most central sentence of the rest."""
     content = filled_prompt
-    for wording, *_ in Formatter().parse(template):
+    for number, (wording, *_) in enumerate(Formatter().parse(template)):
         if wording:
             quoted = wording.replace("\\E", "\\E\\\\E\\Q")
-            content = F.regexp_replace(content, rf"(?s)\A(.*?)\Q{quoted}\E", "$1 ")
+            content = F.regexp_replace(content, rf"(?s)\A(.*?)\Q{quoted}\E", "$1\n" if number else "$1")
+    title, candidates = F.substring_index(content, "\n", 1), sentences(F.regexp_extract(content, r"(?s)\n(.*)", 1))
+    chosen = F.get(candidates, most_central(title, candidates).place)
+    return _first_words(F.coalesce(F.concat(title, F.lit(" "), chosen), content), words)
+
+
+def _first_words(content: Column, words: int) -> Column:
     # Dropping loose symbols first means that the count holds whether words are split at spaces or at punctuation.
     content = F.regexp_replace(content, rf"(?U)(?<!\S)[^\s{WORD_CHARACTERS}]+(?!\S)", " ")
     word = f"[^{WORD_CHARACTERS}]*+[{WORD_CHARACTERS}]++"

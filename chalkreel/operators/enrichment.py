@@ -7,15 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.functions.text import non_empty
+from chalkreel.functions.text import WORD_CHARACTERS, non_empty
 from chalkreel.models.embedding import embedding
 from chalkreel.models.inference import TextModel, predict
+from chalkreel.models.key_sentence import most_central, sentences
+from chalkreel.models.latent_words import LatentWords
 from chalkreel.models.sentiment import SentimentModel
-from chalkreel.models.summary import PROMPT_TEMPLATE, lead_summary, prompt
-from chalkreel.operators.cleaning import VIDEO_COUNTS
+from chalkreel.models.summary import PROMPT_TEMPLATE, offline_summary, prompt
+from chalkreel.operators.cleaning import TOPIC_LENGTH, VIDEO_COUNTS
 from chalkreel.operators.ranking import last_per_key
 from chalkreel.operators.skew import splittable_join
 from chalkreel.schemas import VECTOR_DIMENSIONS
+from chalkreel.scratch import scratch_table
 
 # Prompt text that summary models have been seen to echo, in the order in which it is removed.
 ECHOED_PROMPTS = (
@@ -24,6 +27,9 @@ ECHOED_PROMPTS = (
     r"\(do not take in count urls and social media\)",
 )
 
+# A sentence in this many videos of one channel is about the channel or its sponsor, not about a video.
+STOCK_SENTENCE_VIDEOS = 3
+
 # Marks a video without a summary. Stored topics already hold this spelling.
 NO_SUMMARY = "No summary avaliable"
 
@@ -37,10 +43,39 @@ STAR_MODEL_INPUT = 512
 
 
 def summarize_videos(videos: DataFrame, model: TextModel | None = None, template: str = PROMPT_TEMPLATE) -> DataFrame:
-    """Add a ``summary`` of the prompt that ``template`` makes of each row. Where a model fails, its lead is used."""
+    """Add a ``summary`` of the prompt that ``template`` makes of each row; an offline one where the model fails."""
     filled = prompt(template)
     answers = [predict(filled, model)] if model else []
-    return videos.withColumn("summary", F.coalesce(*answers, lead_summary(filled, template)))
+    return videos.withColumn("summary", F.coalesce(*answers, offline_summary(filled, template)))
+
+
+def with_summary_as_topic(
+    videos: DataFrame, model: TextModel | None = None, template: str = PROMPT_TEMPLATE
+) -> DataFrame:
+    """Make each stored video's ``topic`` its summary without echoes; its title if the model fails or says nothing."""
+    filled = prompt(template)
+    summary = predict(filled, model) if model else offline_summary(filled, template)
+    cleaned = clean_summaries(videos.withColumn("title", F.col("title_raw")).withColumn("topic", summary), "topic")
+    topic = F.when(F.col("topic").rlike(f"[{WORD_CHARACTERS}]"), F.col("topic")).otherwise(F.col("title_raw"))
+    return cleaned.withColumn("topic", F.substring(topic, 1, TOPIC_LENGTH)).select(*videos.columns)
+
+
+def key_sentences(videos: DataFrame, stock_videos: int = STOCK_SENTENCE_VIDEOS) -> DataFrame:
+    """Per ``id``: the most central sentence of the description as ``summary``, ``n_sentences`` and ``centrality``.
+
+    A sentence that ``stock_videos`` or more videos of the channel have does not count. If none is left, the summary
+    is the title. Sentences are counted per channel and wording, so a large channel is no hot key.
+    """
+    split = videos.select("id", "id_channel", "title_raw", sentences("description").alias("sentences"))
+    said = split.select("id", "id_channel", F.explode_outer("sentences").alias("sentence"))
+    counts = said.groupBy("id_channel", "sentence").agg(F.count("sentence").alias("videos"))
+    stock = said.join(scratch_table(counts.where(F.col("videos") >= stock_videos)), ["id_channel", "sentence"])
+    marked = split.join(scratch_table(stock.groupBy("id").agg(F.collect_list("sentence").alias("stock"))), "id", "left")
+
+    own = marked.selectExpr("id", "title_raw", "array_except(sentences, coalesce(stock, array())) AS own")
+    return own.withColumn("best", most_central(F.col("title_raw"), F.col("own"))).selectExpr(
+        "id", "coalesce(get(own, best.place), title_raw) AS summary", "size(own) AS n_sentences", "best.centrality"
+    )
 
 
 def clean_summaries(rows: DataFrame, column: str = "summary", patterns: Sequence[str] = ECHOED_PROMPTS) -> DataFrame:
@@ -99,11 +134,13 @@ def label_sentiment(rows: DataFrame, column: str, model: SentimentModel | TextMo
 def embed_text(
     rows: DataFrame,
     columns: Mapping[str, str],
-    model: TextModel | None = None,
+    model: TextModel | LatentWords | None = None,
     dims: int = VECTOR_DIMENSIONS,
     as_text: bool = False,
 ) -> DataFrame:
     """Add an ``embedding`` for each entry of ``columns``, which maps the new column's name to a text column."""
+    if isinstance(model, LatentWords):
+        return model.embed(rows, columns, dims, as_text)
     return rows.withColumns({name: embedding(text, model, dims, as_text) for name, text in columns.items()})
 
 

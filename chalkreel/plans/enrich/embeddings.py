@@ -1,24 +1,53 @@
-"""Embedding the catalogue's texts into the vector files that publishing and searching read."""
+"""Embedding the catalogue's texts into the vector files that publishing and searching read.
+
+Without a supplied model, every job that embeds uses the learned word vectors if a data folder has them, and hashed
+words if none does. Vectors of different models cannot be compared, so embed all texts again after learning.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chalkreel.functions.text import tokens
 from chalkreel.models.inference import TextModel
+from chalkreel.models.latent_words import RANK, LatentWords, padded_text
 from chalkreel.operators.enrichment import embed_text
 from chalkreel.operators.sizing import spread
+from chalkreel.schemas import VECTOR_DIMENSIONS
 from chalkreel.sources.csv_files import write_csv_parts
 from chalkreel.sources.exports import next_export
 from chalkreel.sources.inputs import DataDir, Inputs
+from chalkreel.sources.warehouse import Warehouse
 
+WORD_VECTORS = "word_vectors"
 VIDEO_TEXTS = {"title_embedding": "title_processed", "description_embedding": "description", "topic_embedding": "topic"}
 
 
+def learn_word_vectors(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, rank: int = RANK, seed: int = 0
+) -> DataFrame:
+    """Learn from all videos and comments what their words mean, and write that model to table ``word_vectors``.
+
+    A video's title, topic and description count as one text. ``rank`` is the number of directions of meaning; raise
+    it for a catalogue of many subjects.
+    """
+    if not 0 < rank <= VECTOR_DIMENSIONS:
+        raise ValueError(f"An embedding has room for 1 to {VECTOR_DIMENSIONS} directions.")
+    inputs = Inputs(spark, data_dir)
+    videos = spread(inputs.table("videos")).select(F.concat(*map(tokens, ["title_raw", "topic", "description"])))
+    texts = videos.union(spread(inputs.table("video_comments")).select(tokens("text"))).toDF("tokens")
+    with Warehouse(spark, output_dir).transaction() as changes:
+        learned = changes.replace(WORD_VECTORS, LatentWords.fit(texts, rank, seed).table)
+    return learned.withColumn("vector", padded_text("vector"))
+
+
 def embed_videos(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, model: TextModel | None = None
 ) -> DataFrame:
     """Embed the title, description and topic of every video, and write the videos with their vectors as CSV."""
-    embedded = embed_text(spread(Inputs(spark, data_dir).table("videos")), VIDEO_TEXTS, model, as_text=True)
+    inputs = Inputs(spark, data_dir)
+    embedded = embed_text(spread(inputs.table("videos")), VIDEO_TEXTS, sentence_model(inputs, model), as_text=True)
     return write_csv_parts(embedded, next_export(spark, output_dir, "video_vectors.csv")).select("id", *VIDEO_TEXTS)
 
 
@@ -31,7 +60,13 @@ def embed_comments(
     rows_per_file: int = 10_000,
 ) -> DataFrame:
     """Embed every comment, and write the comments with their vectors as CSV files of limited length."""
-    comments = spread(Inputs(spark, data_dir).table("video_comments"))
-    embedded = embed_text(comments, {"comment_embedding": "text"}, model, as_text=True)
+    inputs = Inputs(spark, data_dir)
+    comments = spread(inputs.table("video_comments"))
+    embedded = embed_text(comments, {"comment_embedding": "text"}, sentence_model(inputs, model), as_text=True)
     written = write_csv_parts(embedded, next_export(spark, output_dir, "comment_vectors.csv"), rows_per_file)
     return written.select("id", "id_video", "comment_embedding")
+
+
+def sentence_model(inputs: Inputs, supplied: TextModel | None) -> TextModel | LatentWords | None:
+    """The model to embed with; ``None`` stands for hashing."""
+    return supplied or (LatentWords(inputs.table(WORD_VECTORS)) if inputs.has(WORD_VECTORS) else None)

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.functions.vectors import vector_as_text
-from chalkreel.models.embedding import embedding
 from chalkreel.models.inference import TextModel
 from chalkreel.models.sentiment import SentimentModel
 from chalkreel.operators import intake
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
-from chalkreel.operators.documents import comment_fields, validate_vectors
-from chalkreel.operators.enrichment import score_sentiment
+from chalkreel.operators.documents import comment_fields
+from chalkreel.operators.enrichment import embed_text, score_sentiment
 from chalkreel.operators.score_audit import NEUTRAL_SCORE
 from chalkreel.operators.sizing import spread
-from chalkreel.plans.documents.publishing import DOCUMENT_TABLES, publish_batches
+from chalkreel.plans.documents.publishing import DOCUMENT_TABLES, publish_embedded
+from chalkreel.plans.enrich import embeddings
 from chalkreel.plans.load.catalog import Catalog
 from chalkreel.sources.inputs import DataDir, Inputs
 
@@ -51,8 +51,8 @@ def enrich_and_publish_comments(
     )
     with catalog.warehouse.transaction() as changes:
         new = comment_fields(catalog.load(changes, _COMMENTS, screened).where("is_new"))
-        embedded = new.withColumn("comment_embedding", embedding("text", sentence_model))
-        publish_batches(changes, {_COMMENTS: validate_vectors(embedded, ["comment_embedding"])})
+        embedded = embed_text(new, {"comment_embedding": "text"}, embeddings.sentence_model(inputs, sentence_model))
+        publish_embedded(changes, _COMMENTS, new, embedded)
         changes.append(_ENRICHED, new.select("id"))
 
     published = catalog.warehouse.read(DOCUMENT_TABLES[_COMMENTS]).join(catalog.warehouse.read(_ENRICHED), "id", "semi")

@@ -1,4 +1,4 @@
-"""Cleaning the summaries of an outside model and merging them into staged videos."""
+"""Summarizing stored videos, and cleaning the summaries of an outside model and merging them into staged videos."""
 
 from __future__ import annotations
 
@@ -8,15 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.operators import enrichment
 from chalkreel.operators.intake import unreadable_files
+from chalkreel.operators.sizing import spread
 from chalkreel.parallel import run_together
-from chalkreel.scratch import checkpoint
+from chalkreel.scratch import checkpoint, scratch_table
 from chalkreel.sources.exports import next_export
 from chalkreel.sources.inputs import DataDir, Inputs
+from chalkreel.sources.json_files import write_json_records
 from chalkreel.sources.quarantine import quarantine
 from chalkreel.sources.staged import STAGING_FOLDER, staged_entries, staged_records
 from chalkreel.sources.warehouse import Warehouse
 
 
+def summarize_by_key_sentence(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    stock_videos: int = enrichment.STOCK_SENTENCE_VIDEOS,
+) -> DataFrame:
+    """Stage for every stored video the most central sentence of its description, without links and sponsor lines."""
+    summaries = scratch_table(enrichment.key_sentences(spread(Inputs(spark, data_dir).table("videos")), stock_videos))
+    write_json_records(summaries.select("id", "summary"), next_export(spark, output_dir, f"{STAGING_FOLDER}/summaries"))
+    return summaries
+
+
 def clean_summaries(
     spark: SparkSession, data_dir: DataDir, *, patterns: Sequence[str] = enrichment.ECHOED_PROMPTS
 ) -> DataFrame:
