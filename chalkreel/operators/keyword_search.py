@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.functions.text import tokens
-from chalkreel.operators.ranking import best_hits, top_per_group
+from chalkreel.operators.ranking import SCORE_STEPS, best_hits, top_per_group
 from chalkreel.operators.skew import splittable_join
 from chalkreel.operators.term_index import Corpus
 from chalkreel.scratch import scratch_table
@@ -28,6 +28,9 @@ TOPIC_BOOSTS = {"topic": 2.0, "description": 1.0, "title_raw": 1.0}
 MAX_SEED_TERMS = 50
 MIN_MATCH_PERCENT = 30
 
+# Scores this close may round to a tie, which the lower one can win by its id.
+_TIE = 2 / SCORE_STEPS
+
 
 def idf(doc_freq: Column, field_docs: Column) -> Column:
     """How rare a term is that ``doc_freq`` of ``field_docs`` documents hold; always positive."""
@@ -37,13 +40,33 @@ def idf(doc_freq: Column, field_docs: Column) -> Column:
 def search_videos_text(
     corpus: Corpus, queries: DataFrame, boosts: Mapping[str, float] = TITLE_BOOSTS, k: int = 10
 ) -> DataFrame:
-    """The best videos for the ``text`` of each ``request_id``. A video scores as its best boosted field does."""
+    """The best videos for the ``text`` of each ``request_id``. A video scores as its best boosted field does.
+
+    Common terms are scored only for candidates, by MaxScore (Turtle and Flood, 1995). Statistics alone give a score
+    that ``k`` videos are sure to reach, and the terms that together cannot reach it are *optional*. The others are
+    scored first. A video stays a candidate only if all optional terms could still lift it to the ``k``-th best score.
+    """
     words = queries.select("request_id", F.explode(tokens("text")).alias("term"))
-    terms = words.groupBy("request_id", "term").agg(F.count("*").alias("repeats"))
-    known = terms.join(corpus.statistics(terms.select("term")), "term")
-    per_field = [F.sum(F.when(F.col("field") == f"videos.{column}", F.col("gain"))) for column in boosts]
-    best_field = F.greatest(F.lit(0.0), *per_field).alias("score")
-    return best_hits(_matches(corpus, _boosted(known, boosts)).groupBy("request_id", "id").agg(best_field), k)
+    counted = words.groupBy("request_id", "term").agg(F.count("*").alias("repeats"))
+    known = _boosted(counted.join(corpus.statistics(counted.select("term")), "term"), boosts)
+    terms = scratch_table(_with_optional_terms(_weighted(known), k))
+
+    def per_field(value: Column) -> list[Column]:
+        return [F.when(F.col("field") == f"videos.{column}", value) for column in boosts]
+
+    gains, slacks = per_field(F.col("gain")), per_field(F.col("slack"))
+    reach = F.greatest(F.lit(0.0), *(F.sum(gain) + F.max(slack) for gain, slack in zip(gains, slacks))).alias("reach")
+    sums = (F.sum(gain).alias(column) for gain, column in zip(gains, boosts))
+    best_field = F.greatest(F.lit(0.0), *boosts).alias("score")
+    so_far = scratch_table(_matches(corpus, terms.where("NOT optional")).groupBy("request_id", "id").agg(*sums, reach))
+
+    last_hits = best_hits(so_far.select("request_id", "id", best_field), k).where(F.col("rank") == k)
+    compared = splittable_join(so_far, last_hits.select("request_id", "score"), "request_id", "left")
+    candidates = scratch_table(compared.where(f"score IS NULL OR reach >= score - {_TIE}D").drop("score", "reach"))
+    rest = _matches(corpus, terms.where("optional"), candidates.select("request_id", "id"))
+    parts = candidates.union(rest.select("request_id", "id", *gains)).groupBy("request_id", "id")
+    scores = parts.agg(*(F.sum(column).alias(column) for column in boosts)).select("request_id", "id", best_field)
+    return best_hits(scores, k)
 
 
 def similar_videos_in_channel(
@@ -58,7 +81,7 @@ def similar_videos_in_channel(
     words = texts.withColumn("term", F.explode(tokens("text"))).withColumnRenamed("id_channel", "parent_id")
     terms = words.groupBy("request_id", "parent_id", "field", "term").agg(F.count("*").alias("repeats"))
     known = terms.join(corpus.statistics(terms.select("term")), ["field", "term"])
-    matches = _matches(corpus, _boosted(known, boosts))
+    matches = _matches(corpus, scratch_table(_weighted(_boosted(known, boosts))))
     return best_hits(matches.groupBy("request_id", "id").agg(F.sum("gain").alias("score")), k)
 
 
@@ -95,7 +118,7 @@ def comments_with_terms(corpus: Corpus, terms: DataFrame, videos: DataFrame, k:
     """The best comments for ``telling_terms`` on the videos (``request_id``, ``id_video``) allowed per request."""
     scoped = terms.join(videos.withColumnRenamed("id_video", "parent_id"), "request_id")
     scores = (
-        _matches(corpus, scoped.withColumn("emphasis", F.lit(1.0)))
+        _matches(corpus, scratch_table(_weighted(scoped.withColumn("emphasis", F.lit(1.0)))))
         .groupBy("request_id", "id")
         .agg(F.sum("gain").alias("score"), F.expr("count(*) >= max(required) AS alike"))
     )
@@ -108,15 +131,33 @@ def _boosted(terms: DataFrame, boosts: Mapping[str, float]) -> DataFrame:
     return terms.withColumn("emphasis", boost * F.col("repeats")).where("emphasis IS NOT NULL")
 
 
-def _matches(corpus: Corpus, terms: DataFrame) -> DataFrame:
-    """One row per request term and document holding it, with the ``gain`` that it adds to the document's score.
+def _weighted(terms: DataFrame) -> DataFrame:
+    return terms.withColumn("weight", F.col("emphasis") * idf(F.col("doc_freq"), F.col("field_docs")))
+
+
+def _gain(freq: str, length: str) -> str:
+    return f"weight * {freq} * ({K1}D + 1) / ({freq} + {K1}D * (1 - {B}D + {B}D * {length} / avg_length))"
+
+
+def _with_optional_terms(terms: DataFrame, k: int) -> DataFrame:
+    """Mark the terms that are ``optional``, and add as ``slack`` the most that those of a field can add together."""
+    assured = f"max(if(doc_freq >= {k}, {_gain('1', 'max_length')}, 0)) OVER (PARTITION BY request_id)"
+    ceiling, of_field = f"weight * ({K1}D + 1)", "PARTITION BY request_id, field"
+    with_all_weaker = f"sum({ceiling}) OVER ({of_field} ORDER BY weight)"
+    marked = terms.selectExpr("*", f"{with_all_weaker} < {assured} - {_TIE}D AS optional")
+    return marked.selectExpr("*", f"sum(if(optional, {ceiling}, 0)) OVER ({of_field}) AS slack")
+
+
+def _matches(corpus: Corpus, terms: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """One row per weighted request term and document holding it, with the ``gain`` that it adds to its score.
 
-    Terms that have a ``parent_id`` match only under that parent. The terms are written out first: if they prove
-    small they are broadcast, and postings go from the scan to the top hits without a shuffle by term.
+    Terms match only their request's ``candidates``, if given, or only under their ``parent_id``, if they have one.
+    They should be written out: if they prove small they are broadcast, and no posting is shuffled by term.
     """
-    weight = F.col("emphasis") * idf(F.col("doc_freq"), F.col("field_docs"))
-    weighted = scratch_table(terms.withColumn("weight", weight))
-    scope = ["parent_id"] if "parent_id" in terms.columns else []
-    postings = corpus.postings(weighted.select("term"), weighted.select(*scope) if scope else None)
-    gain = f"weight * freq * ({K1}D + 1) / (freq + {K1}D * (1 - {B}D + {B}D * length / avg_length))"
-    return postings.join(weighted, [*scope, "field", "term"]).withColumn("gain", F.expr(gain))
+    if candidates is not None:
+        postings, scope = corpus.postings(terms.select("term"), candidates.select("id")), ["request_id"]
+        postings = postings.join(candidates, "id")
+    else:
+        scope = ["parent_id"] if "parent_id" in terms.columns else []
+        postings = corpus.postings(terms.select("term"), terms.select(*scope) if scope else None)
+    return postings.join(terms, [*scope, "field", "term"]).withColumn("gain", F.expr(_gain("freq", "length")))

@@ -46,9 +46,12 @@ def term_bucket(buckets: int) -> Column:
 
 
 def term_statistics(postings: DataFrame) -> DataFrame:
-    """Per field and term: the documents holding it, its occurrences, and its most occurrences in one document."""
+    """Per field and term: the documents holding it, its occurrences in all and at most, and their greatest length."""
     return postings.groupBy("field", "term").agg(
-        F.count("*").alias("doc_freq"), F.sum("freq").alias("total_freq"), F.max("freq").alias("max_freq")
+        F.count("*").alias("doc_freq"),
+        F.sum("freq").alias("total_freq"),
+        F.max("freq").alias("max_freq"),
+        F.max("length").alias("max_length"),
     )
 
 
@@ -62,7 +65,8 @@ def field_statistics(postings: DataFrame) -> DataFrame:
 def merge_statistics(statistics: DataFrame, addition: DataFrame) -> DataFrame:
     """The term or field statistics of two sets of documents that do not overlap, taken together."""
     key = [column for column in statistics.columns if column in ("field", "term")]
-    figures = [(F.max if name == "max_freq" else F.sum)(name).alias(name) for name in statistics.drop(*key).columns]
+    names = statistics.drop(*key).columns
+    figures = [(F.max if name.startswith("max_") else F.sum)(name).alias(name) for name in names]
     return statistics.unionByName(addition).groupBy(*key).agg(*figures)
 
 
@@ -83,11 +87,11 @@ class StoredIndex:
         chosen = self.term_stats if terms is None else self.term_stats.join(terms, "term", "left_semi")
         return _with_field_figures(chosen, self.field_stats)
 
-    def postings(self, terms: DataFrame, parents: DataFrame | None = None) -> DataFrame:
-        """The postings of some ``terms``, optionally only under some ``parents``."""
+    def postings(self, terms: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+        """The postings of some ``terms``, optionally only of the ``id`` or ``parent_id`` values in ``scope``."""
         wanted = [bucket for (bucket,) in terms.select(term_bucket(self.buckets)).distinct().collect()]
         chosen = self.all_postings.where(F.col("term_bucket").isin(wanted)).join(terms, "term", "left_semi")
-        return chosen if parents is None else chosen.join(parents, "parent_id", "left_semi")
+        return chosen if scope is None else chosen.join(scope, scope.columns, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -104,16 +108,17 @@ class ScannedText:
         held = lists.selectExpr("field", "length", "explode(array_union(tokens, array(''))) AS term")
         wanted = terms.unionByName(self.rows.sparkSession.sql("SELECT '' AS term"))
         field_tokens = F.expr("sum(length) FILTER (WHERE term = '') AS field_tokens")
-        counted = held.groupBy("field", "term").agg(F.count("*").alias("doc_freq"), field_tokens)
+        figures = F.count("*").alias("doc_freq"), F.max("length").alias("max_length"), field_tokens
+        counted = held.groupBy("field", "term").agg(*figures)
         counts = counted.join(wanted, "term", "left_semi")
-        # The two kinds of row are told apart by an aggregate, not by the term, so that they share one scan.
-        per_field = counts.where("field_tokens IS NOT NULL").withColumnRenamed("doc_freq", "field_docs")
+        # The two kinds of row are told apart by the aggregates, not by the term, so that they share one scan.
+        per_field = counts.where("field_tokens >= max_length").withColumnRenamed("doc_freq", "field_docs")
         return _with_field_figures(counts.where("field_tokens IS NULL").drop("field_tokens"), per_field)
 
-    def postings(self, terms: DataFrame, parents: DataFrame | None = None) -> DataFrame:
-        rows = self.rows
-        if parents is not None:
-            rows = rows.join(parents, F.expr(f"{_PARENT[self.table]} = parent_id"), "left_semi")
+    def postings(self, terms: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+        rows = self.rows.withColumn("parent_id", F.expr(_PARENT[self.table]))
+        if scope is not None:
+            rows = rows.join(scope, scope.columns, "left_semi")
         # Scores are added up per document. Shuffling the texts for that moves less than shuffling their matches.
         return build_postings(rows.repartition("id"), self.table, self.columns).join(terms, "term", "left_semi")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
@@ -12,22 +13,31 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkreel.functions.matrices import in_blocks, on_grid, to_matrix, to_packed, usable_units
+from chalkreel.functions.matrices import in_blocks, on_grid, to_matrix, to_packed, unit_rows, usable_vectors
 from chalkreel.schemas import VECTOR_DIMENSIONS
 
 # How many partial sums one task adds up, and how many may be left to fetch in the end.
 _FAN_IN = 16
 
 
-def with_unit_vectors(rows: DataFrame, dims: int = VECTOR_DIMENSIONS) -> DataFrame:
-    """The rows whose ``vector`` is usable, with it scaled to length 1 and packed."""
+def with_unit_vectors(rows: DataFrame, dims: int = VECTOR_DIMENSIONS, digest: str | None = None) -> DataFrame:
+    """The rows whose ``vector`` is usable, with it scaled to length 1 and packed.
+
+    Column ``digest``, if named, gets a hash of the unscaled numbers, whichever way they were written.
+    """
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_blocks(batches):
-            usable, units = usable_units(batch["vector"], dims)
-            yield batch.drop_columns("vector").filter(usable).append_column("vector", to_packed(on_grid(units)))
+            usable, vectors = usable_vectors(batch["vector"], dims)
+            scaled = batch.drop_columns("vector").filter(usable)
+            if digest:
+                # Adding zero clears the sign of a negative zero.
+                hashes = [hashlib.sha256(numbers).digest()[:16] for numbers in vectors + 0.0]
+                scaled = scaled.append_column(digest, pa.array(hashes, pa.binary()))
+            yield scaled.append_column("vector", to_packed(on_grid(unit_rows(vectors))))
 
-    return rows.mapInArrow(scale, rows.drop("vector").selectExpr("*", "binary(NULL) AS vector").schema)
+    added = (f"binary(NULL) AS {name}" for name in (digest, "vector") if name)
+    return rows.mapInArrow(scale, rows.drop("vector").selectExpr("*", *added).schema)
 
 
 def mean_vectors(points: DataFrame, key: str, weight: str = "1L") -> DataFrame:
@@ -65,6 +75,16 @@ def dot_product(left: str, right: str) -> Column:
     return dot(left, right)
 
 
+def absolute_sum(vector: str) -> Column:
+    """The sum of the magnitudes in a column of packed vectors."""
+
+    @F.arrow_udf("double")
+    def add_up(column: pa.Array) -> pa.Array:
+        return pa.array(np.abs(to_matrix(column)).sum(axis=1))
+
+    return add_up(vector)
+
+
 def sum_over_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], dtype=np.float64
 ) -> np.ndarray:

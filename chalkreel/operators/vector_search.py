@@ -9,6 +9,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -78,7 +79,7 @@ def nearest(
         partial = _scan(table, documents, search, _hit_schema(queries, documents))
     else:
         queries = scratch_table(queries)
-        partial = _tiles(queries, checkpoint(_wanted_by_many(documents, queries, search)), search, TILE_ROWS)
+        partial = _tiles(queries, checkpoint(admitted_by_any(documents, queries, search)), search, TILE_ROWS)
     if not with_total:
         return best_hits(partial, search.k).drop("total")
     partial = checkpoint(partial)
@@ -91,6 +92,32 @@ def nearest_in_tiles(queries: DataFrame, documents: DataFrame, search: Search, t
     return best_hits(_tiles(queries, documents, search, tile_rows), search.k).drop("total")
 
 
+def admitted_by_any(documents: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
+    """Drop documents that no query can admit. This needs no vectors, so it can come before they are attached.
+
+    A query narrows by the first equality that it has a value for. If nothing can be dropped, ``documents`` itself is
+    returned.
+    """
+    equal, at_least = ([own for own in search.conditions if own.comparison == sign] for sign in ("=", ">="))
+    if not equal and not at_least:
+        return documents
+    names_nothing = reduce(operator.and_, (F.isnull(own.query_column) for own in equal), F.lit(True))
+    floors = (F.when(F.bool_and(F.isnotnull(own.query_column)), F.min(own.query_column)) for own in at_least)
+    unrestricted, *floors = queries.agg(F.bool_or(names_nothing), *floors).first()
+    for condition, floor in zip(at_least, floors):
+        if floor is not None:
+            documents = documents.where(F.col(condition.document_column) >= floor)
+    if unrestricted:
+        return documents
+
+    marked, marks = documents, [f"_named_{number}" for number in range(len(equal))]
+    for (column, _, query_column), mark in zip(equal, marks):
+        named = scratch_table(queries.select(F.col(query_column).alias(mark)).distinct())
+        marked = marked.join(named, F.col(column) == F.col(mark), "left")
+        queries = queries.where(F.isnull(query_column))
+    return marked.where(reduce(operator.or_, map(F.isnotnull, marks), F.lit(False))).drop(*marks)
+
+
 def _hit_schema(queries: DataFrame, documents: DataFrame) -> StructType:
     fields = [queries.schema["request_id"], *documents.drop("vector").schema]
     return StructType(fields).add("score", "double").add("total", "long").toNullable()
@@ -124,20 +151,6 @@ def _wanted_by_any(documents: DataFrame, queries: pa.Table, search: Search) -> D
     return documents
 
 
-def _wanted_by_many(documents: DataFrame, queries: DataFrame, search: Search) -> DataFrame:
-    """As ``_wanted_by_any``, for more queries than may be fetched."""
-    for column, comparison, query_column in search.conditions:
-        if comparison == "!=":
-            continue
-        unrestricted, least = queries.agg(F.bool_or(F.isnull(query_column)), F.min(query_column)).first()
-        if comparison == "=" and not unrestricted:
-            wanted = scratch_table(queries.select(F.col(query_column).alias(column)).distinct())
-            documents = documents.join(wanted, column).select(*documents.columns)
-        elif not unrestricted:
-            documents = documents.where(F.col(column) >= least)
-    return documents
-
-
 def _tiles(queries: DataFrame, documents: DataFrame, search: Search, tile_rows: int) -> DataFrame:
     """Group by the first equality of the search, so that a query which names a value meets only its documents."""
     key = next((condition for condition in search.conditions if condition.comparison == "="), None)

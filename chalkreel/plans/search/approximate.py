@@ -6,21 +6,29 @@ the size of the index.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chalkreel.operators.unit_vectors import with_unit_vectors
-from chalkreel.operators.vector_index import Quantizer, VectorIndex, nearest_peers
+from chalkreel.functions.text import non_empty
+from chalkreel.operators.unit_vectors import absolute_sum, with_unit_vectors
+from chalkreel.operators.vector_index import nearest_peers
 from chalkreel.parallel import run_together
 from chalkreel.plans.documents.searchable import Searchable
+from chalkreel.plans.search.keywords import described_videos
 from chalkreel.plans.search.meaning import comment_queries
+from chalkreel.plans.search.stored_vectors import COMMENT_INDEX, TITLE_INDEX, TOPIC_INDEX
 from chalkreel.schemas import empty_table
 from chalkreel.scratch import checkpoint
 from chalkreel.sources.inputs import DataDir
 from chalkreel.sources.warehouse import Warehouse
 
-_ENTRIES = "comment_index"
-_CODEBOOKS = "comment_index_codebooks"
-_SOURCES = ("video_comments", "comment_vectors", "comment_documents")
+VIDEO_DETAILS = (
+    "title_raw", "topic", "language", "duration_seconds", "view_count", "like_count", "published_at", "id_channel"
+)
+
+_NO_HITS = "request_id bigint, rank int, id string, score double"
 
 
 def approx_similar_comments(
@@ -34,20 +42,67 @@ def approx_similar_comments(
 ) -> DataFrame:
     """Find other comments close in meaning to each requested one, from the index in ``output_dir``.
 
-    The index is built if it is absent. If the comments or their vectors have changed since, they are filed anew
-    under the stored cells; ``rebuild`` learns the cells again too.
+    The index is first built or refreshed as by ``refresh_vector_index``.
     """
     data, warehouse = Searchable(spark, data_dir), Warehouse(spark, output_dir)
-    index, queries = run_together(
-        spark,
-        [
-            lambda: _current_index(data, warehouse, rebuild),
-            lambda: checkpoint(with_unit_vectors(comment_queries(data).drop("id_video"))),
-        ],
-    )
-    if index is None:
-        return empty_table(spark, "request_id bigint, rank int, id string, score double")
-    return index.search(queries, k, candidates)
+    with warehouse.transaction() as changes:
+        _, queries = run_together(
+            spark,
+            [
+                lambda: COMMENT_INDEX.refresh(data, changes, rebuild),
+                lambda: checkpoint(with_unit_vectors(comment_queries(data).drop("id_video"))),
+            ],
+        )
+    index = COMMENT_INDEX.open(warehouse)
+    return index.search(queries, k, candidates) if index else empty_table(spark, _NO_HITS)
+
+
+def refresh_vector_index(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, rebuild: bool = False
+) -> DataFrame:
+    """Bring the comment index in ``output_dir`` up to date, filing only added and replaced vectors.
+
+    An absent index is built. Ask for ``rebuild`` to learn the cells again once it has grown severalfold. The result
+    has each comment that was or is indexed, its ``change``, and as a check the ``unit_sum`` of its stored vector.
+    """
+    data, warehouse = Searchable(spark, data_dir), Warehouse(spark, output_dir)
+    with warehouse.transaction() as changes:
+        verdicts = COMMENT_INDEX.refresh(data, changes, rebuild)
+    entries = warehouse.read(COMMENT_INDEX.name).select("id", absolute_sum("vector").alias("unit_sum"))
+    comments = entries.join(verdicts, "id", "full").join(data.table("video_comments"), "id", "left")
+    return comments.selectExpr("id", "id_video", "coalesce(change, 'unchanged') AS change", "unit_sum")
+
+
+def approx_search_videos(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    output_dir: str | None = None,
+    k: int = 10,
+    candidates: int | None = None,
+    fields: Sequence[str] = VIDEO_DETAILS,
+    rebuild: bool = False,
+) -> DataFrame:
+    """Answer title requests, and topic requests within their channel and language, from the indexes in ``output_dir``.
+
+    The indexes are first built or refreshed. However narrow a filter is, a request gets ``k`` hits if so many videos
+    pass it. Each hit shows the ``fields`` of its video.
+    """
+    data, warehouse = Searchable(spark, data_dir), Warehouse(spark, output_dir)
+    with warehouse.transaction() as changes:
+        run_together(spark, [partial(stored.refresh, data, changes, rebuild) for stored in (TITLE_INDEX, TOPIC_INDEX)])
+
+    def by_title() -> DataFrame:
+        queries, index = with_unit_vectors(data.requests("title", "query_vector vector")), TITLE_INDEX.open(warehouse)
+        return index.search(queries, k, candidates, filters=()) if index else empty_table(spark, _NO_HITS)
+
+    def by_topic() -> DataFrame:
+        requests = data.requests("topic", "query_vector AS vector", "channel_id AS id_channel", "language")
+        queries = with_unit_vectors(requests.withColumns({name: non_empty(name) for name in TOPIC_INDEX.facets}))
+        index = TOPIC_INDEX.open(warehouse)
+        return index.search_by_facets(queries, k, candidates) if index else empty_table(spark, _NO_HITS)
+
+    return described_videos(DataFrame.union(*run_together(spark, [by_title, by_topic])), data, fields)
 
 
 def approx_related_videos(
@@ -58,23 +113,3 @@ def approx_related_videos(
     related = nearest_peers(checkpoint(with_unit_vectors(videos)), k, candidates)
     with Warehouse(spark, output_dir).transaction() as changes:
         return changes.replace("related_videos", related.withColumnRenamed("request_id", "id_video"))
-
-
-def _current_index(data: Searchable, warehouse: Warehouse, rebuild: bool) -> VectorIndex | None:
-    """An index of exactly the stored comments that have a vector, if there are any."""
-    versions = [data.version(table) for table in _SOURCES]
-    reuse = warehouse.has(_CODEBOOKS) and not rebuild
-    quantizer = Quantizer.from_table(warehouse.read(_CODEBOOKS).toArrow()) if reuse else None
-    if reuse and warehouse.note(_ENTRIES) == versions:
-        return VectorIndex(quantizer, warehouse.read(_ENTRIES))
-
-    points = checkpoint(with_unit_vectors(data.documents("video_comments", "comment_embedding").select("id", "vector")))
-    if not (count := points.count()):
-        return None
-    quantizer = quantizer or Quantizer.fit(points, count)
-    # Keeping each cell's entries together lets a search skip the parts of the files that it does not probe.
-    entries = quantizer.file(points).hint("rebalance", "cell").sortWithinPartitions("cell")
-    with warehouse.transaction() as changes:
-        changes.notes[_ENTRIES] = versions
-        changes.replace(_CODEBOOKS, data.spark.createDataFrame(quantizer.to_table()))
-        return VectorIndex(quantizer, changes.replace(_ENTRIES, entries))

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 from chalkreel.operators import intake, term_index
 from chalkreel.operators.keyword_search import idf
 from chalkreel.operators.merging import new_rows
-from chalkreel.operators.sizing import spread
+from chalkreel.operators.sizing import scanned_bytes, spread
 from chalkreel.operators.term_index import SEARCHABLE_COLUMNS, StoredIndex
 from chalkreel.parallel import run_together
 from chalkreel.scratch import counted_scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
+from chalkreel.sources.key_partitions import partitions_for
 from chalkreel.sources.warehouse import Transaction, Warehouse
 
-# More buckets let a search read less of a large index, and cut a small one into needlessly many files.
-TERM_BUCKETS = 8
-
 _COMMENTS = "video_comments"
 _COMMENT_POSTINGS = f"{_COMMENTS}_postings"
 _INDEXED_COMMENTS = "indexed_comments"
@@ -31,21 +29,22 @@ _PARTITIONS = ["field", "term_bucket"]
 
 
 def build_term_index(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, term_buckets: int = TERM_BUCKETS
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None, term_buckets: int | None = None
 ) -> DataFrame:
     """Index all searchable text, and return the statistics of every term in every field.
 
-    Choose ``term_buckets`` so that each holds a few GB at most.
+    A search opens only the buckets of its terms. Unless ``term_buckets`` is given, their number grows with the table.
     """
     inputs = Inputs(spark, data_dir)
 
     def build(table: str) -> StoredIndex:
-        changes.notes[f"{table}_postings"] = {"covers": inputs.version(table), "buckets": term_buckets}
-        return _build(changes, table, inputs.table(table), term_buckets)
+        buckets = term_buckets or partitions_for(spark, scanned_bytes(inputs.table(table)))
+        changes.notes[f"{table}_postings"] = {"covers": inputs.version(table), "buckets": buckets}
+        return _build(changes, table, inputs.table(table), buckets)
 
     with Warehouse(spark, output_dir).transaction() as changes:
         indexes = run_together(spark, [partial(build, table) for table in SEARCHABLE_COLUMNS])
-    return reduce(DataFrame.union, (index.statistics() for index in indexes))
+    return reduce(DataFrame.union, (index.statistics() for index in indexes)).drop("max_length")
 
 
 def refresh_term_statistics(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +59,7 @@ def refresh_term_statistics(spark: SparkSession, data_dir: DataDir, *, output_di
     accepted = intake.accepted(intake.screen_comments(inputs.table("comment_feed"), inputs.table("videos")))
     new, n_new = counted_scratch_table(new_rows(stored, accepted, ["id"], intake.ARRIVAL_ORDER))
     wanted, built = stored.union(new), warehouse.note(_COMMENT_POSTINGS)
-    buckets = built["buckets"] if built else TERM_BUCKETS
+    buckets = built["buckets"] if built else partitions_for(spark, scanned_bytes(wanted))
 
     with warehouse.transaction() as changes:
         changes.notes[_COMMENT_POSTINGS] = {"covers": None if n_new else inputs.version(_COMMENTS), "buckets": buckets}

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkreel.operators import keyword_search
+from chalkreel.operators.documents import video_values
 from chalkreel.operators.keyword_search import TITLE_BOOSTS
 from chalkreel.operators.lookups import lookup_documents
 from chalkreel.parallel import run_together
@@ -13,22 +16,27 @@ from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import DataDir
 
 HIT_COLUMNS = ["request_id", "rank", "id", "score"]
-SHOWN_COLUMNS = {"videos": ["title_raw", "id_channel"], "video_comments": ["id_video", "text"]}
+# What a hit shows of its document. A video search takes any ``fields`` of the video's document instead.
+VIDEO_COLUMNS, COMMENT_COLUMNS = ("title_raw", "id_channel"), ("id_video", "text")
 
 
-def search_videos_text(spark: SparkSession, data_dir: DataDir, *, k: int = 10) -> DataFrame:
+def search_videos_text(
+    spark: SparkSession, data_dir: DataDir, *, k: int = 10, fields: Sequence[str] = VIDEO_COLUMNS
+) -> DataFrame:
     """Find the videos worded most like each proposed title and topic, with titles weighing double."""
     data = Searchable(spark, data_dir)
-    return described_hits(title_hits(data, k), data, "videos")
+    return described_videos(title_hits(data, k), data, fields)
 
 
-def similar_videos_in_channel(spark: SparkSession, data_dir: DataDir, *, k: int = 10) -> DataFrame:
+def similar_videos_in_channel(
+    spark: SparkSession, data_dir: DataDir, *, k: int = 10, fields: Sequence[str] = VIDEO_COLUMNS
+) -> DataFrame:
     """Find for each requested video those of its channel with the most similar title and topic, itself included."""
     data = Searchable(spark, data_dir)
     requests = data.requests("video", "anchor_id")
     anchors = _videos_of(data, requests)
     hits = keyword_search.similar_videos_in_channel(data.corpus("videos", TITLE_BOOSTS), anchors, k=k)
-    marked = described_hits(hits, data, "videos").join(requests, "request_id")
+    marked = described_videos(hits, data, fields).join(requests, "request_id")
     return marked.selectExpr("* EXCEPT (anchor_id)", "id = anchor_id AS is_anchor")
 
 
@@ -54,9 +62,14 @@ def title_hits(data: Searchable, k: int) -> DataFrame:
     return keyword_search.search_videos_text(data.corpus("videos", TITLE_BOOSTS), queries, TITLE_BOOSTS, k)
 
 
-def described_hits(hits: DataFrame, data: Searchable, table: str) -> DataFrame:
-    """Hits with the columns shown for their table. Knowing that hits are few lets Spark skip shuffling the table."""
-    return scratch_table(hits).join(data.table(table), "id").select(*HIT_COLUMNS, *SHOWN_COLUMNS[table])
+def described_videos(hits: DataFrame, data: Searchable, fields: Sequence[str]) -> DataFrame:
+    return _described(hits, data, "videos", video_values(fields))
+
+
+def _described(hits: DataFrame, data: Searchable, table: str, shown: Sequence[str]) -> DataFrame:
+    """Hits with some SQL over their rows. Knowing that hits are few lets Spark skip shuffling the table."""
+    hits = scratch_table(hits)
+    return hits.join(data.part(table, hits), "id").selectExpr(*HIT_COLUMNS, *shown)
 
 
 def _videos_of(data: Searchable, requests: DataFrame) -> DataFrame:
@@ -72,4 +85,5 @@ def _comments_like(data: Searchable, seeds: DataFrame, videos: DataFrame, k: int
             lambda: keyword_search.neighbour_videos(data.corpus("videos", TITLE_BOOSTS), videos),
         ],
     )
-    return described_hits(keyword_search.comments_with_terms(comments, terms, neighbours, k), data, "video_comments")
+    hits = keyword_search.comments_with_terms(comments, terms, neighbours, k)
+    return _described(hits, data, "video_comments", COMMENT_COLUMNS)

@@ -6,9 +6,9 @@ import re
 
 import pytest
 
+from chalkreel.operators import keyword_search
 from chalkreel.operators.documents import attach_embeddings
 from chalkreel.operators.duplicates import video_list_pieces
-from chalkreel.operators.keyword_search import search_videos_text
 from chalkreel.operators.term_index import ScannedText, build_postings
 from chalkreel.plans.analytics.duplicates import duplicate_examples
 from chalkreel.plans.analytics.engagement import channel_engagement
@@ -17,6 +17,7 @@ from chalkreel.plans.documents import searchable
 from chalkreel.plans.graph.questions import top_video_per_channel_category
 from chalkreel.plans.search.indexing import build_term_index
 from chalkreel.plans.search.meaning import knn_videos_by_title, similar_comments_in_channel
+from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import Inputs
 from chalkreel.sources.staged import staged_entries
 from tests.support import shared_tables, staged, vector_text
@@ -68,14 +69,13 @@ def test_text_is_tokenized_once_for_statistics_and_postings_need_no_shuffle(spar
     assert "Exchange" not in final_plan(build_postings(videos, "videos"))
 
 
-def test_keyword_matches_are_never_shuffled(spark, data, final_plan):
-    inputs = Inputs(spark, data)
+def test_the_matches_of_a_keyword_search_are_summed_without_a_shuffle(spark, data, final_plan, monkeypatch):
+    inputs, steps = Inputs(spark, data), []
+    monkeypatch.setattr(keyword_search, "scratch_table", lambda rows: steps.append(rows) or scratch_table(rows))
     queries = inputs.table("search_requests").selectExpr("request_id", "title AS text")
-    plan = final_plan(
-        search_videos_text(ScannedText(inputs.table("videos"), "videos", ["title_raw", "topic"]), queries)
-    )
-    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d", plan) == ["request_id", "id"]
-    assert plan.count("Exchange hashpartitioning") == 2
+    keyword_search.search_videos_text(ScannedText(inputs.table("videos"), "videos", ["title_raw", "topic"]), queries)
+    (scores,) = (rows for rows in steps if "reach" in rows.columns)
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d", re.sub(r"#\d+", "", final_plan(scores))) == ["id"]
 
 
 def test_vector_search_reads_one_vector_column_and_only_merge_joins_it(spark, data, final_plan):

@@ -10,11 +10,12 @@ from chalkreel.operators.vector_index import Quantizer, VectorIndex, nearest_pee
 from chalkreel.operators.vector_search import Filter, Search, nearest, nearest_in_tiles
 from chalkreel.plain_sql import plain_sql
 from chalkreel.plans.documents.publishing import resync_documents
-from chalkreel.plans.search import meaning
-from chalkreel.plans.search.approximate import approx_related_videos, approx_similar_comments
+from chalkreel.plans.search import meaning, typed
+from chalkreel.plans.search.approximate import approx_related_videos, approx_search_videos, approx_similar_comments
+from chalkreel.plans.search.keywords import search_videos_text
 from chalkreel.scratch import checkpoint
 from tests.support import (
-    assert_matches_sql, assert_same_rows, blobs, database, padded, rows_of, shared_tables, units, vector_text
+    NOON, assert_matches_sql, assert_same_rows, blobs, database, padded, rows_of, shared_tables, units, vector_text
 )
 
 DIMS = 8
@@ -209,3 +210,67 @@ def test_an_index_with_several_codebooks_reaches_a_high_recall_from_a_few_cells(
     assert len(quantizer.codebooks) == 3 and budget < len(names) / 3
     queries = points.selectExpr("id AS request_id", "id AS anchor_id", "vector")
     assert_good_neighbours(rows_of(index.search(queries, 10, budget, many=True)), peer_scores(names, vectors), 10, 0.88)
+
+
+def test_video_requests_find_most_true_hits_in_full_lists_from_an_index_that_is_reused(spark, output_dir, monkeypatch):
+    data = shared_tables("sf0.1")
+    scores = f"""
+        SELECT kind, filtered, request_id, id, (1 + list_cosine_similarity(query, vector)) / 2 AS score
+        FROM (SELECT *, kind = 'topic' AND concat(channel_id, language) != '' AS filtered
+              FROM ({plain_sql('vector_requests')}) WHERE query IS NOT NULL) r
+        JOIN (SELECT id, id_channel, language, unnest(['title', 'topic']) AS kind,
+                     unnest([title_vector, topic_vector]) AS vector
+              FROM ({plain_sql('videos_with_vectors')})) v USING (kind)
+        WHERE vector IS NOT NULL AND (NOT filtered OR
+            coalesce(channel_id, '') IN ('', id_channel) AND coalesce(r.language, '') IN ('', v.language))
+    """
+    groups = defaultdict(lambda: defaultdict(dict))
+    for kind, filtered, request_id, name, score in database(data).execute(scores).fetchall():
+        groups[kind, filtered][request_id][name] = score
+
+    first = approx_search_videos(spark, data, output_dir=output_dir)
+    shown = f"SELECT id, {', '.join(first.columns[4:])} FROM ({plain_sql('sync_video_documents')})"
+    assert set(rows_of(first.drop("request_id", "rank", "score"))) <= set(database(data).execute(shown).fetchall())
+    monkeypatch.delattr(Quantizer, "fit")
+    thrifty = approx_search_videos(spark, data, output_dir=output_dir, candidates=300)
+    for result, recall in ((first, 0.95), (thrifty, 0.8)):
+        hits = rows_of(result, "request_id", "rank", "id", "score")
+        assert len(groups) == 3 and {hit[0] for hit in hits} == {request for own in groups.values() for request in own}
+        for truth in groups.values():
+            assert_good_neighbours([hit for hit in hits if hit[0] in truth], truth, 10, recall)
+
+
+@pytest.mark.parametrize("job", [search_videos_text, meaning.knn_videos_by_title, meaning.topic_search_with_fallback])
+def test_hits_show_the_fields_asked_for(spark, tables, job):
+    data = tables(
+        videos=[{"id": "v1", "title_raw": "Tides", "published_at": NOON}],
+        video_vectors=[{"id": "v1", "title_embedding": vector_text(1), "topic_embedding": vector_text(1)}],
+        search_requests=[{"kind": kind, "title": "tides", "query_vector": padded(1)} for kind in ("title", "topic")],
+    )
+    hits = job(spark, data, fields=["published_at", "language", "duration_seconds"])
+    assert rows_of(hits.drop("request_id", "score")) == [(1, "v1", NOON, "", 0)]
+
+
+@pytest.mark.parametrize(
+    "job, exact_jobs, least",
+    [
+        (typed.search_videos_by_typed_text, [meaning.knn_videos_by_title, meaning.knn_videos_by_topic], 0.7),
+        (typed.search_comments_by_typed_theme, [meaning.positive_comments_by_topic], 0.8),
+    ],
+    ids=["videos", "comments"],
+)
+def test_typed_text_gains_most_of_what_its_true_vector_would(spark, job, exact_jobs, least):
+    data, found = shared_tables("sf0.01"), defaultdict(list)
+    for request_id, name in rows_of(job(spark, data), "request_id", "id"):
+        found[request_id].append(name)
+    for exact in exact_jobs:
+        true_scores, reached, possible = defaultdict(dict), 0, 0
+        candidates = exact(spark, data, k=999).where("score > 0")
+        for request_id, name, score in rows_of(candidates, "request_id", "id", "score"):
+            true_scores[request_id][name] = score
+        for request_id in found.keys() & true_scores.keys():
+            ours = [true_scores[request_id][name] for name in found[request_id] if name in true_scores[request_id]]
+            everyone = sorted(true_scores[request_id].values())
+            reached += np.mean(ours) - np.mean(everyone)
+            possible += np.mean(everyone[-len(ours) :]) - np.mean(everyone)
+        assert reached >= least * possible > 0
