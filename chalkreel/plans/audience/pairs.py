@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from chalkreel.functions.vectors import vector_norm
 from chalkreel.operators import audiences
 from chalkreel.operators.audiences import MIN_COHORT
 from chalkreel.operators.documents import validate_vectors
+from chalkreel.operators.layout import neighbour_layout
 from chalkreel.operators.projection import project_separately, project_together
 from chalkreel.operators.unit_vectors import with_unit_vectors
 from chalkreel.plans.documents.searchable import Searchable
@@ -71,10 +73,20 @@ def project_each_pair(
     spark: SparkSession, data_dir: DataDir, *, positions: Sequence[int] | None = None, min_comments: int = MIN_COHORT
 ) -> DataFrame:
     """Place the ``paired_comment_cohorts`` on one two-dimensional map per pair, to show whether they mix."""
+    return _map_per_pair(*_paired_cohorts(spark, data_dir, positions, min_comments, _unit_cohorts), project_separately)
+
+
+def map_pair_neighbourhoods(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    positions: Sequence[int] | None = None,
+    min_comments: int = MIN_COHORT,
+    seed: int = 0,
+) -> DataFrame:
+    """Do as ``project_each_pair`` does with maps that take longer, but keep each comment beside those most like it."""
     members, cohorts = _paired_cohorts(spark, data_dir, positions, min_comments, _unit_cohorts)
-    side = ["pair_id", "id_video"]
-    placed = project_separately(members.select(*side).distinct().join(cohorts, "id_video"), "pair_id")
-    return members.join(placed, side).selectExpr(*_COHORT_COLUMNS, "x", "y")
+    return _map_per_pair(members, cohorts, partial(neighbour_layout, seed=seed))
 
 
 def project_all_pairs(
@@ -95,6 +107,12 @@ def audience_overlap(spark: SparkSession, data_dir: DataDir, *, min_comments: in
     return audiences.audience_overlap(_listed_videos(data, listed), comments, min_comments)
 
 
+def _map_per_pair(members: DataFrame, cohorts: DataFrame, place: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    side = ["pair_id", "id_video"]
+    placed = place(members.select(*side).distinct().join(cohorts, "id_video"), "pair_id")
+    return members.join(placed, side).selectExpr(*_COHORT_COLUMNS, "x", "y")
+
+
 def _listed_ids(data: Searchable) -> DataFrame:
     return scratch_table(allow_list_entries(data.table("staged_files")).select("id").distinct())
 
