@@ -67,21 +67,23 @@ COMMENT_MAPPING = EntityMapping(
 )
 
 
+def address(namespaces: Namespaces, kind: str, column: str) -> Column:
+    """The IRI of the catalogue's entity of one ``kind`` whose id is in ``column``."""
+    return F.concat(F.lit(f"{namespaces.vg}{kind}_"), column)
+
+
 def entities_to_triples(rows: DataFrame, mapping: EntityMapping, namespaces: Namespaces) -> DataFrame:
     """A type triple per row and a triple per non-null mapped value. Ids are unique, so nothing is shuffled."""
 
-    def address(kind: str, column: str) -> Column:
-        return F.concat(F.lit(f"{namespaces.vg}{kind}_"), column)
-
     def fact(predicate: str, value: Column, is_iri: bool, datatype: str | None = None) -> list[Column]:
         return [F.lit(namespaces.iri(predicate)), value, F.lit(is_iri), F.lit(datatype and namespaces.iri(datatype))]
 
     facts = fact(v.TYPE, F.lit(namespaces.iri(mapping.rdf_class)), True)
     for predicate, column, datatype, refers_to, is_iri in mapping.properties:
-        value = address(refers_to, column) if refers_to else F.col(column).cast("string")
+        value = address(namespaces, refers_to, column) if refers_to else F.col(column).cast("string")
         facts += fact(predicate, value, is_iri, datatype)
     stacked = F.stack(F.lit(1 + len(mapping.properties)), *facts).alias("p", "o", "o_is_iri", "o_datatype")
-    triples = rows.select(address(mapping.kind, "id").alias("s"), stacked).where("o IS NOT NULL")
+    triples = rows.select(address(namespaces, mapping.kind, "id").alias("s"), stacked).where("o IS NOT NULL")
     return triples.selectExpr("s", "p", "o", "o_is_iri", "string(o_datatype) AS o_datatype", "string(NULL) AS o_lang")
 
 
@@ -93,7 +95,7 @@ def comments_to_triples(comments: DataFrame, namespaces: Namespaces) -> DataFram
 def catalog_to_triples(channels: DataFrame, categories: DataFrame, videos: DataFrame, graph: Graph) -> DataFrame:
     """The triples of the three tables, and the outside links that the local graph holds for stored channels."""
     namespaces = graph.namespaces
-    subjects = channels.select(F.concat(F.lit(f"{namespaces.vg}{CHANNEL_MAPPING.kind}_"), "id").alias("s"))
+    subjects = channels.select(address(namespaces, CHANNEL_MAPPING.kind, "id").alias("s"))
     links = (
         graph.triples.where(F.col("graph") == v.LOCAL_GRAPH)
         .where(F.col("o_is_iri") & F.col("p").isin(namespaces.iri(v.SAME_AS), namespaces.iri(v.WEB_PAGE)))

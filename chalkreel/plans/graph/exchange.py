@@ -1,15 +1,17 @@
-"""Exporting tables as RDF files, and loading RDF files into the graph."""
+"""Exporting tables as RDF files, and loading RDF files and the tables' facts into the graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chalkreel.operators.graph_sync import MANAGED, graph_changes
 from chalkreel.operators.merging import narrowed, rows_not_in
 from chalkreel.operators.patterns import Graph
 from chalkreel.operators.sizing import spread
 from chalkreel.operators.triples import catalog_to_triples, comments_to_triples
 from chalkreel.parallel import run_together
+from chalkreel.reporting import log_report, one_row
 from chalkreel.scratch import scratch_table
 from chalkreel.sources.exports import next_export
 from chalkreel.sources.inputs import DataDir, Inputs
@@ -60,5 +62,33 @@ def load_graph_files(spark: SparkSession, data_dir: DataDir, *, output_dir: str
     return _local_triples(earlier).withColumn("is_new", F.lit(False)).union(added.select(*TRIPLE_COLUMNS, F.lit(True)))
 
 
+def sync_catalog_graph(spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None) -> DataFrame:
+    """Bring the local graph in line with the four tables: add missing facts, retract outdated ones, keep the rest.
+
+    Hand-made links, subjects that are not stored and other graphs stay as they are. The graph is written as table
+    ``triples``, unless nothing has changed, and the counts go to ``graph_sync_reports``. The result is every distinct
+    triple that was or is in the local graph, with its ``change``.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    stored = warehouse.read("triples") if warehouse.has("triples") else inputs.table("triples")
+    tables, is_local = {name: inputs.table(name) for name in MANAGED}, F.col("graph") == LOCAL_GRAPH
+    tally = Observation()
+    counts = (F.count_if(F.col("change") == change).alias(change) for change in ("added", "removed", "kept"))
+    compared = graph_changes(stored.where(is_local), tables, Namespaces.from_settings(spark.conf))
+    compared = scratch_table(compared.observe(tally, *counts))
+
+    def local(condition: str) -> DataFrame:
+        return compared.where(condition).select(F.lit(LOCAL_GRAPH).alias("graph"), *TRIPLE_COLUMNS)
+
+    with warehouse.transaction() as changes:
+        if tally.get["removed"] or not warehouse.has("triples"):
+            changes.replace("triples", stored.where(~is_local).unionByName(local("change != 'removed'")))
+        elif tally.get["added"]:
+            changes.append("triples", local("change = 'added'"))
+        report = one_row(spark, {change: F.lit(count).cast("long") for change, count in tally.get.items()})
+        log_report("Synchronised", changes.append("graph_sync_reports", report))
+    return compared
+
+
 def _local_triples(triples: DataFrame) -> DataFrame:
     return triples.where(F.col("graph") == LOCAL_GRAPH).select(*TRIPLE_COLUMNS).distinct()
