@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from chalkreel.llm.repeats import with_repeated_keys
 from chalkreel.llm.rows import stored
 from chalkreel.llm.words import mixed, shingle_set
 from chalkreel.operators.components import connected_components
+from chalkreel.operators.prefilter import prefiltered
 
 # A unit weighs its shingles plus a fixed amount, so that a block holds about 500 short texts or 25 of 20,000 words.
 BLOCK_WEIGHT = 1 << 19
@@ -53,8 +55,9 @@ class Bands:
         self._factors = mixed(np.arange(1, self.values + 1, dtype=np.uint64))
 
     def keys(self, sketch: np.ndarray) -> np.ndarray:
-        """The sketch's bucket in each band."""
-        return mixed(sketch[: self.values] + self._factors).reshape(self.count, -1).sum(axis=1).view(np.int64)
+        """The bucket in each band of a sketch, or of each row of a matrix of sketches."""
+        terms = mixed(sketch[..., : self.values] + self._factors)
+        return terms.reshape(*sketch.shape[:-1], self.count, self.rows).sum(axis=-1).view(np.int64)
 
 
 def set_digest(hashes: np.ndarray) -> bytes:
@@ -74,6 +77,17 @@ class Likeness:
     screen: Callable[..., np.ndarray] | None = None
 
 
+def colliding(sketches: DataFrame, keys: Column) -> DataFrame:
+    """The sketches that share one of their ``keys`` with another. Those that share a bucket must share a key.
+
+    Most sketches collide with none, and dropping them first spares them all the shuffles of ``Collisions``.
+    """
+    # The first bucket serves as a name: sketches that share it collide anyway.
+    named = sketches.withColumn("_name", F.col("bands")[0])
+    names = stored(with_repeated_keys(named.withColumn("keys", keys).select("_name", "keys")).drop("key").distinct())
+    return prefiltered(named, names, "_name").join(names, "_name", "left_semi").drop("_name")
+
+
 class Collisions:
     """The buckets that hold more than one distinct set.
 

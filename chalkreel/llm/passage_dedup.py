@@ -12,31 +12,21 @@ in two documents.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkreel.llm.banding import BLOCK_WEIGHT, SKETCH_FIELDS, Bands, Collisions, Likeness, set_digest
-from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, text_bytes
+from chalkreel.llm.banding import BLOCK_WEIGHT, Collisions, Likeness, colliding
+from chalkreel.llm.passage_sketch import passage_sketches, window_anchors
+from chalkreel.llm.repeats import with_repeated_keys
+from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, stored_results, text_bytes
 from chalkreel.llm.spans import code_points, without
-from chalkreel.llm.words import Words, covered, distinct, mixed, runs
+from chalkreel.llm.words import Words, covered, runs
 from chalkreel.operators.prefilter import part_by_keys, prefiltered
 
-# The most hash functions in a signature, and how often the bands may miss a pair that lies exactly at the threshold.
-PERMUTATIONS = 96
-MISS_RATE = 1e-3
-
-_FACTORS = (mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | 1).astype(np.uint32)[:, None]
-_SHINGLES_AT_ONCE = 4096
-
-_SKETCH = f"""struct<
-    passages: array<struct<word: int, words: int, byte: int, bytes: int, {SKETCH_FIELDS}>>, anchors: array<bigint>
->"""
 _STRETCHES = "array<struct<anchor: bigint, source_id: bigint, word: int, windows: array<bigint>>>"
 _CUT = "struct<text: binary, n_removed_words: bigint, spans: array<struct<start: int, end: int>>>"
 
@@ -58,21 +48,26 @@ def remove_repeated_passages(
 
     ``spans`` are the removed code points of the original text, and ``source_ids`` the documents that came first.
     White space around a span stays, as do repeats within one document or between rows of one id. A row with a null
-    id loses nothing and is no source. A null text stays null.
+    id loses nothing and is no source. A null text stays null, texts of any length are processed whole, other columns
+    are ignored, and no documents give no rows.
     """
     if min_words < width:
         raise ValueError("A passage must hold at least one shingle.")
     rows = docs.select(row_identity().alias("row"), text_bytes().alias("text")).withColumn(
         "doc_id", F.col("row.doc_id")
     )
-    sketch = per_row(partial(_sketch, Bands(threshold, PERMUTATIONS, MISS_RATE), width, min_words), _SKETCH)
-    sketches = stored(rows.select("row", "doc_id", sketch("text").alias("sketch")).select("row", "doc_id", "sketch.*"))
 
-    passages = sketches.select("row", "doc_id", F.inline("passages"))
-    collisions = Collisions(
-        passages.where("doc_id IS NOT NULL").withColumn("origin", F.struct("row", "byte", "bytes")), block_weight
-    )
-    excerpts = _excerpts(rows, collisions.wanted(), _shared_anchors(sketches), min_words)
+    def suspects() -> Iterator[DataFrame]:
+        sketched = rows.withColumn("sketch", passage_sketches(F.col("text"), threshold, width, min_words))
+        sketches = stored(sketched.where("doc_id IS NOT NULL").select("row", "doc_id", "sketch.*"))
+        # A run can collide only with one that has its edge, so that one key stands in for all its buckets.
+        keys = F.expr("if(edge = 0, bands, array(edge))")
+        yield colliding(sketches.select("row", "doc_id", F.inline("passages")), keys)
+        yield _shared_anchors(sketches)
+
+    passages, anchors = stored_results(docs.sparkSession, suspects)
+    collisions = Collisions(passages.withColumn("origin", F.struct("row", "byte", "bytes")), block_weight)
+    excerpts = _excerpts(rows, collisions.wanted(), anchors, min_words)
 
     classes = collisions.classes(excerpts.select(F.inline("passages")), Likeness(threshold, width))
     later = _long_together(passages.join(classes, "digest").where("doc_id > first_id"), min_words)
@@ -81,40 +76,6 @@ def remove_repeated_passages(
     return _cut(docs, similar.unionByName(verbatim))
 
 
-def _sketch(bands: Bands, width: int, min_words: int, text: bytes) -> tuple:
-    words = Words(text)
-    shingles = words.shingles(width)
-    line_feeds = (np.frombuffer(text, np.uint8) == ord("\n")).nonzero()[0]
-    bounds = sorted({0, *words.starts.searchsorted(line_feeds).tolist(), len(words)})
-    passages = []
-    for first, stop, edge in _passages(bounds, shingles, width, min_words):
-        if stop - first < width:
-            own = words.shingle(first, stop)
-        else:
-            own = distinct(shingles[first : stop - width + 1])
-        place = first, stop - first, int(words.starts[first]), int(words.ends[stop - 1] - words.starts[first])
-        digest = set_digest(np.append(own, edge) if edge else own)
-        passages.append((*place, digest, len(own), bands.keys(_signature(own, bands.values) ^ edge)))
-    return passages, distinct(_anchors(words, min_words))
-
-
-def _passages(bounds: list[int], shingles: np.ndarray, width: int, min_words: int) -> Iterator[tuple]:
-    """The first word and exclusive end of each passage, and the hash of the edge that a match must share, or 0.
-
-    Runs overlap. Without their edges, each would link to the next, and one match would spread through the text.
-    """
-    for short, group in groupby(pairwise(bounds), lambda paragraph: paragraph[1] - paragraph[0] < min_words):
-        firsts, stops = zip(*group)
-        for first, stop in zip(firsts, stops):
-            yield first, stop, 0
-            if short and stops[-1] - first >= min_words:
-                yield first, stops[bisect_left(stops, first + min_words)], shingles[first]
-            if short and stop - firsts[0] >= min_words:
-                yield firsts[bisect_right(firsts, stop - min_words) - 1], stop, ~shingles[stop - width]
-        if short and stops[-1] - firsts[0] >= min_words:
-            yield firsts[0], stops[-1], 0
-
-
 def _long_together(passages: DataFrame, min_words: int) -> DataFrame:
     """The passages that, with those they touch or overlap in their ``row``, cover ``min_words`` words without a gap."""
     in_order, stop = Window.partitionBy("row").orderBy("word"), F.col("word") + F.col("words")
@@ -125,26 +86,10 @@ def _long_together(passages: DataFrame, min_words: int) -> DataFrame:
     return numbered.withColumn("length", length).where(F.col("length") >= min_words).select(passages.columns)
 
 
-def _signature(shingles: np.ndarray, length: int) -> np.ndarray:
-    """The least shingle under each of ``length`` permutations of the odd 32-bit numbers."""
-    values = shingles.astype(np.uint32) | 1
-    slices = (values[start : start + _SHINGLES_AT_ONCE] for start in range(0, len(values), _SHINGLES_AT_ONCE))
-    return np.minimum.reduce([(_FACTORS[:length] * some).min(axis=1) for some in slices])
-
-
-def _anchors(words: Words, window: int) -> np.ndarray:
-    """For each window, the least hash among its shingles of half its length, by minima over doubling ranges."""
-    half = (window + 1) // 2
-    least, reach, wanted = words.shingles(half).view(np.int64), 1, window - half + 1
-    while reach < wanted:
-        step = min(reach, wanted - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    return least
-
-
 def _shared_anchors(sketches: DataFrame) -> DataFrame:
     """Per ``doc_id``, a map from its ``anchors`` that another document has too to the first document with each."""
-    anchors = sketches.select("doc_id", F.explode("anchors").alias("anchor"))
+    repeated = stored(with_repeated_keys(sketches.selectExpr("doc_id", "anchors AS keys")))
+    anchors = repeated.withColumnRenamed("key", "anchor")
     holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     shared = anchors.join(stored(holders.where("source_id < last_id").drop("last_id")), "anchor")
     return shared.groupBy("doc_id").agg(F.expr("map_from_entries(collect_set(struct(anchor, source_id))) AS anchors"))
@@ -169,7 +114,7 @@ def _stretches(window: int, text: bytes, shared: list[int] | None, source_ids: l
     """The hashes of the windows with a shared anchor, one entry for consecutive windows with the same one."""
     if not shared or len(words := Words(text)) < window:
         return []
-    sources, anchors, windows = dict(zip(shared, source_ids)), _anchors(words, window), words.shingles(window)
+    sources, anchors, windows = dict(zip(shared, source_ids)), window_anchors(words, window), words.shingles(window)
     starts = [0, *((anchors[1:] != anchors[:-1]).nonzero()[0] + 1).tolist()]
     return [
         (anchor, sources[anchor], start, windows[start:stop].view(np.int64))

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import islice, pairwise, starmap
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from chalkreel.scratch import scratch_table
+from chalkreel.scratch import scoped_tables, scratch_table
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Results are Python objects, many times their Arrow size, only for this many rows at a time.
 _ROWS_AT_ONCE = 256
 _CHUNK_BYTES = 1 << 18
 
+_writers: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_writers_lock = threading.Lock()
+
 
 def whole_text() -> Column:
     """Column ``text``, with null as the empty text."""
@@ -78,13 +84,27 @@ def stored(rows: DataFrame) -> DataFrame:
     Its shuffle files are then of no more use, and Spark is asked to release them at once. Otherwise the shuffles of
     all steps, each a good part of the corpus, would pile up on the executors' disks.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return scratch_table(rows)
+
+
+def stored_results(spark: SparkSession, build: Callable[[], Iterable[DataFrame]]) -> list[DataFrame]:
+    """The results of ``build``, each ``stored``. The steps that it has stored on the way are removed."""
+    with _releasing_shuffles(spark):
+        return scoped_tables(spark, build)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the whole session, so the last of several writers puts back what the first found."""
+    with _writers_lock:
+        _writers.setdefault(spark, []).append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        with _writers_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, _writers[spark].pop())
 
 
 def _chunks(texts: pa.Array) -> Iterator[slice]:

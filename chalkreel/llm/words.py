@@ -73,9 +73,9 @@ class Words:
         sums = self._sums[width:] - self._sums[:-width]
         return mixed(sums * self._scales[: len(sums)])
 
-    def shingle(self, first: int, stop: int) -> np.ndarray:
-        """The hash of the words from ``first`` to before ``stop``, as a set of one shingle."""
-        return mixed((self._sums[stop : stop + 1] - self._sums[first]) * self._scales[first])
+    def phrases(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The hash of the words from each of ``firsts`` to before its stop, as if they were one shingle."""
+        return mixed((self._sums[stops] - self._sums[firsts]) * self._scales[firsts])
 
 
 def shingle_set(text: bytes, width: int) -> set[bytes]:

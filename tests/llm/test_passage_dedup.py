@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 from itertools import accumulate, groupby, pairwise
@@ -9,7 +10,8 @@ import pyarrow.parquet as pq
 from chalkreel.llm import jobs
 from chalkreel.llm.banding import UNIT_WEIGHT
 from chalkreel.llm.passage_dedup import remove_repeated_passages
-from tests.llm.support import ascii_lower, classes, documents, prose, shingles
+from chalkreel.llm.repeats import repeated_keys
+from tests.llm.support import ascii_lower, classes, documents, edited, prose, shingles
 from tests.support import assert_same_rows, rows_of, shared_tables
 
 COLUMNS = ("doc_id", "text", "changed", "n_removed_words", "spans")
@@ -102,6 +104,30 @@ def test_edited_passages_of_short_lines_go_and_their_surroundings_stay(spark):
     assert sorted(result) == list(_brute_force(rows))
 
 
+def test_planted_passages_are_found_whenever_they_are_similar_as_a_whole(spark):
+    """Recall by a definition that knows nothing of runs and edges. Each passage has edits, and lines of any length."""
+    draw, rows, planted = random.Random(0), [], {}
+    while len(planted) < 150:
+        seed, original = 10 * len(rows), prose(draw.randint(60, 300), 10 * len(rows) + 1)
+        copy = edited(original, draw.randint(1, 1 + len(original.split()) // 45), draw.randrange(10**6))
+        if len(shingles(original) & shingles(copy)) >= 0.8 * len(shingles(original) | shingles(copy)):
+            gaps = draw.choices(" \n", [draw.choice([8, 25, 80]), 1], k=300)
+            for n, text in enumerate((original, copy)):
+                lines = "".join(map("".join, zip(text.split(), gaps)))
+                rows.append((len(rows), f"{prose(40, seed + 2 + n)}\n{lines}\n{prose(70, seed + 4 + n)}"))
+            planted[len(rows) - 1] = len(copy.split())
+    removed = dict(rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "n_removed_words"))
+    assert all(count <= planted.get(n, 0) for n, count in removed.items())
+    assert sum(map(bool, removed.values())) >= 0.98 * len(planted)
+    assert sum(removed.values()) >= 0.9 * sum(planted.values())
+
+
+def test_repeated_keys_are_found_within_and_across_batches_and_ranges(spark):
+    rows = spark.range(0, 3_000, 1, 5).selectExpr("transform(array(id % 2900, -1), n -> xxhash64(n)) AS keys")
+    expected = spark.range(-1, 100).selectExpr("xxhash64(id)")
+    assert rows_of(repeated_keys(rows.union(spark.sql("VALUES (array()), (NULL)")), 100)) == rows_of(expected)
+
+
 def test_odd_rows(spark):
     long, passage = prose(120_000, 5), prose(60, 6)
     rows = [(1, None), (2, ""), (3, long), (4, f"start\n{long}"), (5, passage), (5, passage), (None, passage)]
@@ -111,5 +137,7 @@ def test_odd_rows(spark):
     assert_same_rows(rows_of(result, "doc_id", "text"), [(n, text) for (n, _), text in zip(rows, left)])
 
 
-def test_no_documents(spark):
+def test_no_words_and_no_documents(spark):
+    rows = [(1, None), (2, " \n"), (3, "two words")]
+    assert rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "text") == rows
     assert not remove_repeated_passages(documents(spark, [])).collect()
