@@ -248,7 +248,7 @@ def test_hits_show_the_fields_asked_for(spark, tables, job):
         search_requests=[{"kind": kind, "title": "tides", "query_vector": padded(1)} for kind in ("title", "topic")],
     )
     hits = job(spark, data, fields=["published_at", "language", "duration_seconds"])
-    assert rows_of(hits.drop("request_id", "score")) == [(1, "v1", NOON, "", 0)]
+    assert rows_of(hits.drop("request_id", "score", "method")) == [(1, "v1", NOON, "", 0)]
 
 
 @pytest.mark.parametrize(
