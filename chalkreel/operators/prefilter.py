@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chalkreel.operators.merging import rows_in
+
 MAX_BYTES_SETTING = "spark.chalkreel.prefilter.maxBytes"
 MAX_BYTES = 256 << 20
 # With the first, one row in a thousand passes by chance; with the second, one in three.
@@ -37,18 +39,34 @@ def part_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame,
 
     ``keys`` is counted at once, and read again with the result.
     """
-    blocks = filter_blocks(keys.count(), int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(MAX_BYTES))))
-    if blocks is None:
+    if (blocks := filter_blocks(keys.count(), _max_bytes(rows))) is None:
         return rows, rows.limit(0)
+    words, maybe = _bloom_filter(keys, key, blocks)
+    return rows.join(words, maybe, "left_semi"), rows.join(words, maybe, "left_anti")
+
+
+def prefiltered(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose column ``key`` equals that of a row of ``keys``, and some others, which a join must drop."""
+    return part_by_keys(rows, keys, key)[0]
+
+
+def roughly_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """As ``prefiltered``, where no join follows. With more keys than a filter is precise for, this is that join."""
+    if (count := keys.count()) * BITS_PER_KEY > 8 * _max_bytes(rows):
+        return rows_in(rows, keys, [key])
+    return rows.join(*_bloom_filter(keys, key, filter_blocks(count, _max_bytes(rows))), "left_semi")
+
+
+def _max_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(MAX_BYTES)))
+
+
+def _bloom_filter(keys: DataFrame, key: str, blocks: int) -> tuple[DataFrame, Column]:
+    """The filter's table, and the condition on which a row that may have one of the ``keys`` joins it."""
     block = f"pmod(xxhash64(`{key}`), {blocks})"
     bits = [f"shiftleft(1L, int(shiftright(xxhash64(1, `{key}`), {6 * word}) & 63))" for word in range(_WORDS)]
     words = keys.groupBy(F.expr(block).alias("_block")).agg(
         *(F.expr(f"bit_or({bit}) AS _word_{word}") for word, bit in enumerate(bits))
     )
     maybe = " AND ".join([f"{block} = _block", *(f"(_word_{word} & {bit}) != 0" for word, bit in enumerate(bits))])
-    return tuple(rows.join(F.broadcast(words), F.expr(maybe), how) for how in ("left_semi", "left_anti"))
-
-
-def prefiltered(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All ``rows`` whose column ``key`` equals that of a row of ``keys``, and a few others."""
-    return part_by_keys(rows, keys, key)[0]
+    return F.broadcast(words), F.expr(maybe)

@@ -31,6 +31,8 @@ def test_a_prefilter_at_its_bound_loses_precision_but_no_row(spark, settings, ma
     rows = spark.range(10_000).selectExpr("nullif(string(id), '0') AS id")
     with settings({prefilter.MAX_BYTES_SETTING: str(max_bytes)}):
         maybe, others = map(rows_of, prefilter.part_by_keys(rows, keys := rows.limit(1_000), "id"))
+        matching = rows_of(prefilter.roughly_matching(rows, keys, "id"))
+    assert set(rows_of(keys)) <= set(matching) and len(matching) <= 1_030
     assert set(rows_of(keys)) <= set(maybe) and least <= len(maybe) <= most and len({*maybe, *others}) == 10_000
 
 
