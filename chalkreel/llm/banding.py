@@ -32,7 +32,7 @@ from chalkreel.llm.repeats import with_repeated_keys
 from chalkreel.llm.rows import stored
 from chalkreel.llm.words import mixed, shingle_set
 from chalkreel.operators.components import connected_components
-from chalkreel.operators.prefilter import prefiltered
+from chalkreel.operators.prefilter import roughly_matching
 
 # A unit weighs its shingles plus a fixed amount, so that a block holds about 500 short texts or 25 of 20,000 words.
 BLOCK_WEIGHT = 1 << 19
@@ -78,14 +78,14 @@ class Likeness:
 
 
 def colliding(sketches: DataFrame, keys: Column) -> DataFrame:
-    """The sketches that share one of their ``keys`` with another. Those that share a bucket must share a key.
+    """The sketches that share one of their ``keys`` with another, and a few more.
 
-    Most sketches collide with none, and dropping them first spares them all the shuffles of ``Collisions``.
+    Those that share a bucket must share a key. Most share none, and are spared all the shuffles of ``Collisions``.
     """
     # The first bucket serves as a name: sketches that share it collide anyway.
     named = sketches.withColumn("_name", F.col("bands")[0])
     names = stored(with_repeated_keys(named.withColumn("keys", keys).select("_name", "keys")).drop("key").distinct())
-    return prefiltered(named, names, "_name").join(names, "_name", "left_semi").drop("_name")
+    return roughly_matching(named, names, "_name").drop("_name")
 
 
 class Collisions:

@@ -16,19 +16,26 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkreel.llm.banding import BLOCK_WEIGHT, Collisions, Likeness, colliding
-from chalkreel.llm.passage_sketch import passage_sketches, window_anchors
+from chalkreel.llm.passage_sketch import anchored_stretches, passage_sketches
 from chalkreel.llm.repeats import with_repeated_keys
-from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, stored_results, text_bytes
+from chalkreel.llm.rows import ROW, doc_id, per_chunk, row_identity, stored, stored_results, text_bytes
 from chalkreel.llm.spans import code_points, without
-from chalkreel.llm.words import Words, covered, runs
+from chalkreel.llm.words import NOT_SPACE, Words, covered, ranges, runs
 from chalkreel.operators.prefilter import part_by_keys, prefiltered
 
-_STRETCHES = "array<struct<anchor: bigint, source_id: bigint, word: int, windows: array<bigint>>>"
-_CUT = "struct<text: binary, n_removed_words: bigint, spans: array<struct<start: int, end: int>>>"
+_EXCERPTS = f"""
+    {ROW}, passages array<struct<unit: bigint, text: binary>>,
+    stretches array<struct<anchor: bigint, source_id: bigint, word: int, windows: array<bigint>>>
+"""
+_CUT = """
+    doc_id bigint, text binary, n_removed_words bigint, spans array<struct<start: int, end: int>>, sources array<bigint>
+"""
 
 
 def remove_repeated_passages(
@@ -58,11 +65,10 @@ def remove_repeated_passages(
     )
 
     def suspects() -> Iterator[DataFrame]:
-        sketched = rows.withColumn("sketch", passage_sketches(F.col("text"), threshold, width, min_words))
-        sketches = stored(sketched.where("doc_id IS NOT NULL").select("row", "doc_id", "sketch.*"))
+        sketches = stored(passage_sketches(rows.where("doc_id IS NOT NULL"), threshold, width, min_words))
         # A run can collide only with one that has its edge, so that one key stands in for all its buckets.
         keys = F.expr("if(edge = 0, bands, array(edge))")
-        yield colliding(sketches.select("row", "doc_id", F.inline("passages")), keys)
+        yield colliding(sketches.select("row", "row.doc_id", F.inline("passages")), keys)
         yield _shared_anchors(sketches)
 
     passages, anchors = stored_results(docs.sparkSession, suspects)
@@ -72,7 +78,7 @@ def remove_repeated_passages(
     classes = collisions.classes(excerpts.select(F.inline("passages")), Likeness(threshold, width))
     later = _long_together(passages.join(classes, "digest").where("doc_id > first_id"), min_words)
     similar = later.selectExpr("row", "first_id AS source_id", "array(word) AS starts", "words")
-    verbatim = _repeated_windows(excerpts.select("row", F.inline("stretches"))).withColumn("words", F.lit(min_words))
+    verbatim = _repeated_windows(excerpts.select("row", F.inline("stretches")), min_words)
     return _cut(docs, similar.unionByName(verbatim))
 
 
@@ -87,12 +93,12 @@ def _long_together(passages: DataFrame, min_words: int) -> DataFrame:
 
 
 def _shared_anchors(sketches: DataFrame) -> DataFrame:
-    """Per ``doc_id``, a map from its ``anchors`` that another document has too to the first document with each."""
-    repeated = stored(with_repeated_keys(sketches.selectExpr("doc_id", "anchors AS keys")))
+    """Per ``doc_id``, its ``anchors`` that another document has too, each with the first document that has it."""
+    repeated = stored(with_repeated_keys(sketches.selectExpr("row.doc_id", "anchors AS keys")))
     anchors = repeated.withColumnRenamed("key", "anchor")
     holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     shared = anchors.join(stored(holders.where("source_id < last_id").drop("last_id")), "anchor")
-    return shared.groupBy("doc_id").agg(F.expr("map_from_entries(collect_set(struct(anchor, source_id))) AS anchors"))
+    return shared.groupBy("doc_id").agg(F.expr("collect_set(struct(anchor, source_id)) AS anchors"))
 
 
 def _excerpts(rows: DataFrame, passages: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
@@ -106,25 +112,31 @@ def _excerpts(rows: DataFrame, passages: DataFrame, anchors: DataFrame, window:
             place.unit.alias("unit"), F.substring("text", place.byte + 1, place.bytes).alias("text")
         ),
     )
-    stretches = per_row(partial(_stretches, window), _STRETCHES)("text", F.map_keys("anchors"), F.map_values("anchors"))
-    return stored(fetched.select("row", cut_out.alias("passages"), stretches.alias("stretches")))
+    texts = fetched.select("row", "text", "anchors", cut_out.alias("passages"))
+    return stored(per_chunk(texts, partial(_with_stretches, window), _EXCERPTS))
 
 
-def _stretches(window: int, text: bytes, shared: list[int] | None, source_ids: list[int] | None) -> list[tuple]:
+def _with_stretches(window: int, chunk: pa.RecordBatch, joined: bytes, text_edges: np.ndarray) -> dict:
     """The hashes of the windows with a shared anchor, one entry for consecutive windows with the same one."""
-    if not shared or len(words := Words(text)) < window:
-        return []
-    sources, anchors, windows = dict(zip(shared, source_ids)), window_anchors(words, window), words.shingles(window)
-    starts = [0, *((anchors[1:] != anchors[:-1]).nonzero()[0] + 1).tolist()]
-    return [
-        (anchor, sources[anchor], start, windows[start:stop].view(np.int64))
-        for anchor, start, stop in zip(anchors[starts].tolist(), starts, [*starts[1:], len(windows)])
-        if anchor in sources
-    ]
-
-
-def _repeated_windows(stretches: DataFrame) -> DataFrame:
-    """Per ``row`` and ``source_id``, the ``starts`` of windows that first occur in that earlier document.
+    words, (shared, sources) = Words(joined), chunk["anchors"].flatten().flatten()
+    text_bounds = words.starts.searchsorted(text_edges)
+    stretches = anchored_stretches(words, text_bounds, window)
+    places = pc.index_in(stretches[-1], shared)
+    firsts, counts, anchors = (column[places.is_valid().to_numpy(False)] for column in stretches)
+
+    offsets, windows = firsts.searchsorted(text_bounds), words.shingles(window).view(np.int64)
+    entries = {
+        "anchor": anchors,
+        "source_id": sources.take(places.drop_null()),
+        "word": (firsts - text_bounds[:-1].repeat(np.diff(offsets))).astype(np.int32),
+        "windows": pa.ListArray.from_arrays(np.append(0, counts.cumsum()), windows[ranges(firsts, counts)]),
+    }
+    per_text = pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
+    return {"row": chunk["row"], "passages": chunk["passages"], "stretches": per_text}
+
+
+def _repeated_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """Per ``row`` and ``source_id``, the ``starts`` of so many ``words`` that first occur in that earlier document.
 
     Nearly all are found in the first document with their anchor, a whole stretch per joined row. Only the others
     become a row each, to be looked for in the remaining documents.
@@ -133,49 +145,67 @@ def _repeated_windows(stretches: DataFrame) -> DataFrame:
     known = stored(leading.agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("known")))
     following = stretches.where("row.doc_id > source_id").join(known, "anchor")
     mark = "struct(hash, word + i AS start, array_contains(known, hash) AS found)"
-    marked = following.selectExpr("row", "source_id", f"transform(windows, (hash, i) -> {mark}) AS marks")
-    parted = "filter(marks, mark -> mark.found).start AS starts", "filter(marks, mark -> NOT mark.found) AS others"
-    compared = stored(marked.selectExpr("row", "source_id", *parted))
+    is_copy = "windows = known"
+    marks = f"if({is_copy}, NULL, transform(windows, (hash, i) -> {mark})) AS marks"
+    parted = [
+        "coalesce(filter(marks, mark -> mark.found).start, array(word)) AS starts",
+        f"{window} + if({is_copy}, size(windows) - 1, 0) AS words",
+        "filter(marks, mark -> NOT mark.found) AS others",
+    ]
+    compared = stored(following.selectExpr("*", marks).selectExpr("row", "source_id", *parted))
 
     others = compared.select("row", F.inline("others"))
     holders = others.groupBy("hash").agg(F.min("row.doc_id").alias("source_id"), F.max("row.doc_id").alias("last_id"))
     repeats = others.join(stored(holders.where("source_id < last_id")), "hash").where("row.doc_id > source_id")
-    found_later = repeats.groupBy("row", "source_id").agg(F.collect_list("start").alias("starts"))
-    return compared.where("size(starts) > 0").drop("others").unionByName(found_later)
+    found_later = repeats.groupBy("row", "source_id").agg(F.expr("collect_list(start) AS starts"))
+    return compared.where("size(starts) > 0").drop("others").unionByName(found_later.withColumn("words", F.lit(window)))
 
 
 def _cut(docs: DataFrame, removals: DataFrame) -> DataFrame:
     """Apply ``removals``: per ``row``, ranges of so many ``words`` from each of some ``starts``."""
-    ranges = F.collect_list(
-        F.struct("starts", F.transform("starts", lambda start: start + F.col("words")).alias("stops"))
-    )
+    stops = "transform(starts, start -> start + words) AS stops"
     by_row = removals.groupBy("row").agg(
-        ranges.alias("ranges"), F.sort_array(F.collect_set("source_id")).alias("sources")
-    )
-    plans = stored(
-        by_row.selectExpr("row", "sources", "flatten(ranges.starts) AS starts", "flatten(ranges.stops) AS stops")
+        F.expr(f"collect_list(struct(starts, {stops})) AS cuts"), F.expr("sort_array(collect_set(source_id)) sources")
     )
+    plans = stored(by_row.selectExpr("row", "sources", "flatten(cuts.starts) starts", "flatten(cuts.stops) stops"))
 
-    changed = F.col("sources").isNotNull()
-    cut = per_row(_cut_text, _CUT)(F.when(changed, text_bytes()), "starts", "stops")
-    texts = docs.select(doc_id(), row_identity().alias("row"), "text")
+    texts = docs.select(doc_id(), row_identity().alias("row"), F.col("text").cast("string").cast("binary"))
     suspects, others = part_by_keys(texts, plans.select("row.doc_id"), "doc_id")
-    rows = suspects.join(plans, "row", "left").unionByName(others, allowMissingColumns=True)
-    return rows.withColumn("cut", cut).select(
+    cut = per_chunk(suspects.join(plans, "row", "left").drop("row"), _cut_texts, _CUT)
+    return cut.unionByName(others.drop("row"), allowMissingColumns=True).selectExpr(
         "doc_id",
-        F.coalesce(F.col("cut.text").cast("string"), "text").alias("text"),
-        changed.alias("changed"),
-        "cut.n_removed_words",
-        "cut.spans",
-        F.coalesce("sources", F.array()).alias("source_ids"),
+        "string(text) AS text",
+        "sources IS NOT NULL AS changed",
+        "coalesce(n_removed_words, 0) AS n_removed_words",
+        "coalesce(spans, array()) AS spans",
+        "coalesce(sources, array()) AS source_ids",
     )
 
 
-def _cut_text(text: bytes | None, firsts: list[int], stops: list[int]) -> tuple:
-    if text is None:
-        return None, 0, []
-    words = Words(text)
-    firsts, stops = runs(covered(len(words), np.array(firsts), np.array(stops)))
-    starts, ends = words.starts[firsts], words.ends[stops - 1]
-    spans = list(zip(code_points(text, starts), code_points(text, ends)))
-    return without(text, starts, ends), int((stops - firsts).sum()), spans
+def _cut_texts(chunk: pa.RecordBatch, joined: bytes, text_edges: np.ndarray) -> dict:
+    word_starts, word_ends = runs(np.frombuffer(joined.translate(NOT_SPACE), bool))
+    # A spare slot after the words of each text keeps its cuts from merging with those of the next.
+    numbers = np.arange(len(text_edges))
+    slots = word_starts.searchsorted(text_edges) + numbers
+    bases = slots[:-1].repeat(chunk["starts"].value_lengths().fill_null(0).to_numpy())
+    firsts, stops = runs(covered(slots[-1], *(bases + chunk[end].flatten().to_numpy() for end in ("starts", "stops"))))
+    offsets = firsts.searchsorted(slots)
+    owners = numbers[:-1].repeat(np.diff(offsets))
+    starts, ends = word_starts[firsts - owners], word_ends[stops - owners - 1]
+
+    def before_each_text(amounts: np.ndarray) -> np.ndarray:
+        return np.append(0, amounts.cumsum())[offsets]
+
+    origin, *span = (np.array(code_points(joined, own), np.int32) for own in (text_edges[owners], starts, ends))
+    spans = pa.StructArray.from_arrays([end - origin for end in span], ["start", "end"])
+    endings = text_edges[1:] - 1
+    left = without(joined, np.sort(np.append(starts, endings)), np.sort(np.append(ends, endings + 1)))
+    new_edges = (text_edges - numbers - before_each_text(ends - starts)).astype(np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(chunk), [None, pa.py_buffer(new_edges), pa.py_buffer(left)])
+    return {
+        "doc_id": chunk["doc_id"],
+        "text": pc.if_else(chunk["text"].is_valid(), texts, None),
+        "n_removed_words": np.diff(before_each_text(stops - firsts)),
+        "spans": pa.ListArray.from_arrays(offsets, spans),
+        "sources": chunk["sources"],
+    }

@@ -5,15 +5,16 @@ The texts of a chunk are laid end to end and sketched together, so that a short
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chalkreel.functions.matrices import to_lists
 from chalkreel.llm.banding import SKETCH_FIELDS, Bands
-from chalkreel.llm.rows import joined_chunks
-from chalkreel.llm.words import Words, distinct, mixed
+from chalkreel.llm.rows import ROW, per_chunk
+from chalkreel.llm.words import Words, distinct, mixed, ranges
 
 # The most hash functions in a signature, and how often the bands may miss a pair that lies exactly at the threshold.
 PERMUTATIONS = 96
@@ -23,29 +24,35 @@ _FACTORS = (mixed(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | 1).astype(n
 _PASSAGE = f"struct<word: int, words: int, byte: int, bytes: int, edge: bigint, {SKETCH_FIELDS}>"
 
 
-def passage_sketches(text: Column, threshold: float, width: int, min_words: int) -> Column:
-    """The ``passages`` of a binary text with their places and sketches, and the ``anchors`` of its windows."""
-    bands = Bands(threshold, PERMUTATIONS, MISS_RATE)
-
-    @F.arrow_udf(f"passages array<{_PASSAGE}>, anchors array<bigint>")
-    def sketch(texts: pa.Array) -> pa.Array:
-        chunks = joined_chunks(texts, ending=b"\n")
-        return pa.concat_arrays([_sketch(joined, edges, bands, width, min_words) for _, joined, edges in chunks])
+def passage_sketches(rows: DataFrame, threshold: float, width: int, min_words: int) -> DataFrame:
+    """For each ``row`` and its binary ``text``: the ``passages`` with places and sketches, and the ``anchors``."""
+    sketch = partial(_sketch, Bands(threshold, PERMUTATIONS, MISS_RATE), width, min_words)
+    return per_chunk(rows.select("row", "text"), sketch, f"{ROW}, passages array<{_PASSAGE}>, anchors array<bigint>")
 
-    return sketch(text)
 
+def anchored_stretches(words: Words, text_bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The first word, the number and the anchor of consecutive windows of one text that share their anchor.
 
-def window_anchors(words: Words, window: int) -> np.ndarray:
-    """For each window, the least hash among its shingles of half its length, by minima over doubling ranges."""
+    That is the least hash among a window's shingles of half its length, found by minima over doubling ranges.
+    """
     half = (window + 1) // 2
     least, reach, wanted = words.shingles(half).view(np.int64), 1, window - half + 1
     while reach < wanted:
         step = min(reach, wanted - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    return least
+
+    counts = np.maximum(np.diff(text_bounds) - window + 1, 0)
+    windows = ranges(text_bounds[:-1], counts)
+    anchors, opens = least[windows], np.ones(len(windows) + 1, bool)
+    opens[1:-1] = anchors[1:] != anchors[:-1]
+    opens[counts.cumsum()] = True
+    bounds = opens.nonzero()[0]
+    return windows[bounds[:-1]], np.diff(bounds), anchors[bounds[:-1]]
 
 
-def _sketch(joined: bytes, text_edges: np.ndarray, bands: Bands, width: int, min_words: int) -> pa.StructArray:
+def _sketch(
+    bands: Bands, width: int, min_words: int, chunk: pa.RecordBatch, joined: bytes, text_edges: np.ndarray
+) -> dict:
     words = Words(joined)
     shingles, text_bounds = words.shingles(width), words.starts.searchsorted(text_edges)
     text_of = np.arange(len(text_edges) - 1).repeat(np.diff(text_bounds))
@@ -73,15 +80,12 @@ def _sketch(joined: bytes, text_edges: np.ndarray, bands: Bands, width: int, min
     }
     passages = pa.record_batch({name: values.astype(np.int32) for name, values in place.items()} | sketch)
 
-    anchors = window_anchors(words, min_words)
-    windows = (text_of[: len(anchors)] == text_of[min_words - 1 :]).nonzero()[0]
-    is_new = (np.diff(text_of[windows], prepend=-1) > 0) | (anchors[windows] != anchors[windows - 1])
-
-    def per_text(first_words: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(first_words.searchsorted(text_bounds), values)
-
-    lists = per_text(firsts, passages.to_struct_array()), per_text(windows[is_new], anchors[windows[is_new]])
-    return pa.StructArray.from_arrays(lists, ["passages", "anchors"])
+    stretches, _, anchors = anchored_stretches(words, text_bounds, min_words)
+    return {
+        "row": chunk["row"],
+        "passages": pa.ListArray.from_arrays(firsts.searchsorted(text_bounds), passages.to_struct_array()),
+        "anchors": pa.ListArray.from_arrays(stretches.searchsorted(text_bounds), anchors),
+    }
 
 
 def _passages(
@@ -121,7 +125,6 @@ def _shingle_sets(
     order, previous = shingles.argsort(kind="stable"), np.full(len(values), -1)
     again = shingles[order[1:]] == shingles[order[:-1]]
     previous[order[1:][again]] = order[:-1][again]
-    starts = counts.cumsum() - counts
-    places = np.arange(counts.sum()) + (lows - starts).repeat(counts)
+    places = ranges(lows, counts)
     is_first = previous[places] < lows.repeat(counts)
-    return values[places[is_first]], np.add.reduceat(is_first, starts, dtype=np.int64)
+    return values[places[is_first]], np.add.reduceat(is_first, counts.cumsum() - counts, dtype=np.int64)

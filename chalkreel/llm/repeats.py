@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chalkreel.llm.rows import stored
 from chalkreel.llm.words import distinct
-from chalkreel.operators.prefilter import prefiltered
+from chalkreel.operators.prefilter import roughly_matching
 
 KEYS_PER_RANGE = 1 << 20
 
@@ -46,7 +46,6 @@ def repeated_keys(rows: DataFrame, keys_per_range: int = KEYS_PER_RANGE) -> Data
 
 
 def with_repeated_keys(rows: DataFrame) -> DataFrame:
-    """One row for each of a row's ``keys`` that is repeated, as ``key``. The other keys are shuffled only bare."""
-    repeated = stored(repeated_keys(rows))
+    """One row for each of a row's ``keys`` that is repeated, as ``key``, and for about one in a thousand others."""
     entries = rows.select(*rows.drop("keys").columns, F.explode("keys").alias("key"))
-    return prefiltered(entries, repeated, "key").join(repeated, "key", "left_semi")
+    return roughly_matching(entries, stored(repeated_keys(rows)), "key")

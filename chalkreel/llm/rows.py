@@ -18,6 +18,9 @@ from pyspark.sql.types import DataType
 
 from chalkreel.scratch import scoped_tables, scratch_table
 
+# A column of ``row_identity``.
+ROW = "row struct<doc_id: bigint, text_hash: bigint>"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Results are Python objects, many times their Arrow size, only for this many rows at a time.
 _ROWS_AT_ONCE = 256
@@ -78,6 +81,20 @@ def joined_chunks(texts: pa.Array, ending: bytes = b"") -> Iterator[tuple[slice,
         yield rows, ending.join([*own, b""]), np.cumsum([0, *(len(text) + len(ending) for text in own)])
 
 
+def per_chunk(rows: DataFrame, work: Callable[[pa.RecordBatch, bytes, np.ndarray], dict], schema: str) -> DataFrame:
+    """The columns that ``work`` makes of each of the ``joined_chunks`` of column ``text``, ended by line feeds.
+
+    Results leave the task chunk by chunk, so they never pile up for a whole Arrow batch.
+    """
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, joined, edges in joined_chunks(batch["text"].fill_null(b""), b"\n"):
+                yield pa.record_batch(work(batch[own], joined, edges))
+
+    return rows.mapInArrow(each, schema)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage and read it back, so that no lost executor repeats the step.
 

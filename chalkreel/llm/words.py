@@ -33,6 +33,11 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)).cumsum()[:size] > 0
 
 
+def ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each of ``firsts``, all in a row."""
+    return np.arange(counts.sum()) + (firsts - counts.cumsum() + counts).repeat(counts)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The values, sorted and without repeats."""
     ordered = np.sort(values)
