@@ -27,13 +27,13 @@ from chalkreel.llm.words import mixed, runs, slice_hashes
 
 LABELS = ("none", "name", "address", "local_phone", "account")
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
-# The tagger is fitted on at most this many labelled texts, and knows this many context words.
+# The tagger is fitted on this many labelled texts of about this many code points, and knows this many context words.
 MAX_EXAMPLES = 3000
+EXAMPLE_LENGTH = 300
 VOCABULARY = 256
 # Personal data is far commoner in the examples than in a corpus, so an entity needs one token this sure of it.
 CONFIDENCE = 0.8
 
-_LONGEST_EXAMPLE_LINE = 400
 _SHORTEST_LINKED = 3
 _FINDINGS = f"struct<base_spans: {SPANS}, spans: {SPANS}>"
 
@@ -192,24 +192,33 @@ class PersonalDataTagger:
         return Graph(features, joined, *tokens.repeats()), firsts[-1]
 
 
-def train_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> PersonalDataTagger:
-    """Fit a tagger without annotations, on ``max_examples`` short lines of ``docs`` with made-up data planted in them.
+def train_tagger(
+    docs: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0, example_length: int = EXAMPLE_LENGTH
+) -> PersonalDataTagger:
+    """Fit a tagger without annotations, on ``max_examples`` of the ``training_pieces`` with made-up data planted."""
+    pieces = training_pieces(docs, max_examples, seed, example_length)
+    return PersonalDataTagger(list(planted_examples(pieces, max_examples, seed)))
 
-    The lines are chosen by hash from the whole corpus, so reruns agree. Only about twice as many documents offer
-    theirs, so what is fetched does not grow with the number of tasks.
+
+def training_pieces(docs: DataFrame, count: int, seed: int = 0, length: int = EXAMPLE_LENGTH) -> list[str]:
+    """Up to ``count`` pieces of text, chosen by hash so that reruns agree. Any part of any text can be among them.
+
+    Lines are cut at the first space after every ``length`` code points, or at the latest after twice as many. Only
+    about ``2 * count`` documents offer their pieces, so what is fetched does not grow with the number of tasks.
     """
-    offering = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(docs.count() or 1)) < 2 * max_examples)
-    lines = offering.select(doc_id(), F.explode(F.split(whole_text(), "\n")).alias("line"))
-    short = lines.where(F.octet_length("line").between(1, _LONGEST_EXAMPLE_LINE))
-    chosen = short.orderBy(F.xxhash64(F.lit(seed), "doc_id", "line")).limit(max_examples).collect()
-    return PersonalDataTagger(list(planted_examples([row.line for row in chosen], max_examples, seed)))
+    offering = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(docs.count() or 1)) < 2 * count)
+    cut = F.regexp_extract_all(whole_text(), F.lit(rf"[^\n]{{1,{length}}}\S{{0,{length}}}"), 0)
+    pieces = offering.select(doc_id(), F.explode(cut).alias("piece"))
+    return [row.piece for row in pieces.orderBy(F.xxhash64(F.lit(seed), "doc_id", "piece")).limit(count).collect()]
 
 
 def find_personal_data(docs: DataFrame, tagger: PersonalDataTagger | None = None) -> DataFrame:
     """Per row: ``doc_id``, the ``base_spans`` of the patterns, and all ``spans``, both in order of start and kind.
 
     Spans of different patterns may overlap. The tagger, by default ``train_tagger(docs)``, adds names, addresses,
-    local phone numbers and account numbers that touch none of them. ``spans.redacted`` masks the result.
+    local phone numbers and account numbers that touch none of them. ``spans.redacted`` masks the result. A null
+    or empty text has no spans, long ones are tagged whole, and repeated rows and null ids come back as they are.
+    Other columns are ignored, and no documents give no rows.
     """
     findings = (tagger or train_tagger(docs)).findings(text_bytes())
     return docs.select(doc_id(), findings.alias("findings")).select("doc_id", "findings.*")

@@ -11,6 +11,7 @@ import random
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import cycle, islice
 
 from chalkreel.llm.spans import Span
 
@@ -50,10 +51,9 @@ _HARMLESS = [
 
 
 def planted_examples(lines: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
-    """``count`` texts, each with the spans of the personal data that was planted in it."""
+    """``count`` texts, each with the spans of the personal data that was planted in it. Too few lines are reused."""
     draw = random.Random(seed)
-    for number in range(count):
-        line = lines[number] if number < len(lines) else _filler(draw)
+    for line in islice(cycle(lines or [""]), count):
         pieces = [[(word, None)] for word in line.split(" ")]
         for personal in draw.choices([True, False], k=draw.randint(1, 2)):
             kind = draw.choice([*_CUES, "name", "name"])
@@ -85,10 +85,3 @@ def _mentions(draw: random.Random, kind: str, personal: bool) -> Iterator[tuple[
 
 def _word(draw: random.Random) -> str:
     return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 10))).capitalize()
-
-
-def _filler(draw: random.Random) -> str:
-    """Meaningless sentences, for when the corpus has too few lines."""
-    harmless = re.findall("[a-z]+", " ".join(_HARMLESS).lower())
-    sentences = (" ".join(draw.choice([_word(draw), draw.choice(harmless)]) for _ in range(5)) for _ in range(4))
-    return " ".join(f"{sentence.capitalize()}." for sentence in sentences)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chalkreel.llm import jobs
-from chalkreel.llm.pii import find_personal_data, train_tagger
+from chalkreel.llm.pii import find_personal_data, train_tagger, training_pieces
 from chalkreel.llm.pii_examples import planted_examples
 from chalkreel.llm.pii_patterns import pattern_spans
 from chalkreel.llm.skip_chain import Graph, SkipChain
@@ -92,6 +92,14 @@ def test_a_label_spreads_to_distant_mentions_within_its_document_only(tagger):
     ]
 
 
+def test_a_corpus_of_nothing_but_long_lines_trains_the_tagger(spark):
+    lines = [". ".join(prose(12, 100 * n + k).capitalize() for k in range(60)) for n in range(20)] + ["x" * 2_000]
+    docs = documents(spark, enumerate(lines))
+    pieces = training_pieces(docs, 1_000)
+    assert sorted("".join(pieces)) == sorted("".join(lines)) and max(map(len, pieces)) == 600
+    assert _found(train_tagger(docs), f"{lines[0]} with Dr. Marta Quiroga today") == [[("name", "Marta Quiroga")]]
+
+
 def test_mere_repetition_is_no_evidence(tagger):
     often = " and then Anabel went home." * 40
     assert [len(spans) for spans in _found(tagger, f"Dear Anabel, hello{often}", often)] == [41, 0]
