@@ -7,6 +7,7 @@ with a capital or a digit can be part of an entity; the others are the context,
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -203,13 +204,15 @@ def train_tagger(
 def training_pieces(docs: DataFrame, count: int, seed: int = 0, length: int = EXAMPLE_LENGTH) -> list[str]:
     """Up to ``count`` pieces of text, chosen by hash so that reruns agree. Any part of any text can be among them.
 
-    Lines are cut at the first space after every ``length`` code points, or at the latest after twice as many. Only
-    about ``2 * count`` documents offer their pieces, so what is fetched does not grow with the number of tasks.
+    Lines are cut at the first space after every ``length`` code points, or at the latest after twice as many. The
+    documents together offer only about ``2 * count``, so what is fetched does not grow with the number of tasks.
     """
-    offering = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(docs.count() or 1)) < 2 * count)
-    cut = F.regexp_extract_all(whole_text(), F.lit(rf"[^\n]{{1,{length}}}\S{{0,{length}}}"), 0)
-    pieces = offering.select(doc_id(), F.explode(cut).alias("piece"))
-    return [row.piece for row in pieces.orderBy(F.xxhash64(F.lit(seed), "doc_id", "piece")).limit(count).collect()]
+    n_docs = docs.count() or 1
+    offering = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(n_docs)) < 2 * count)
+    pieces = F.regexp_extract_all(whole_text(), F.lit(rf"[^\n]{{1,{length}}}\S{{0,{length}}}"), 0)
+    lots = F.transform(pieces, lambda piece: F.struct(F.xxhash64(F.lit(seed), "doc_id", piece), piece))
+    offered = offering.select(F.inline(F.slice(F.sort_array(lots), 1, math.ceil(2 * count / n_docs))))
+    return [piece for _, piece in offered.orderBy(*offered.columns).limit(count).collect()]
 
 
 def find_personal_data(docs: DataFrame, tagger: PersonalDataTagger | None = None) -> DataFrame:
