@@ -2,22 +2,26 @@
 
 The items are compiled into a suffix automaton, and each document's words are streamed through it where they lie, so
 documents are never shuffled. An automaton is broadcast, and therefore bounded: a larger benchmark is dealt into
-shards, with one pass over the documents for each.
+shards, with one pass over the documents for each. Only the hits are written between passes, and only the documents
+that have some are joined with them in the last.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.llm.rows import doc_id, per_row, stored, text_bytes
 from chalkreel.llm.spans import code_points, without
 from chalkreel.llm.suffix_automaton import SuffixAutomaton
 from chalkreel.llm.words import ALPHANUMERIC_OR_NON_ASCII, Words, covered, runs
+from chalkreel.operators.prefilter import part_by_keys
 
 WINDOW = 10
 # About 700,000 words: an automaton of 60 MB.
@@ -43,6 +47,9 @@ def benchmark_overlap(
     word is hit if it lies in an occurrence of a window. ``spans`` are the code points of the hit words,
     ``longest_match`` the most words that one of them shares in a row with an item, and ``item_ids`` the distinct
     ids, as sorted text, of the items with a window that occurs. A null ``item_id`` is listed as the empty text.
+
+    A null text has no words, long ones are read whole, and repeated rows and null ids come back as they are. Other
+    columns are ignored. No items give no hits, and no documents no rows.
     """
     rows = _with_overlap(docs.select(doc_id(), text_bytes().alias("text")), benchmark, window, shard_bytes)
     return rows.select("doc_id", "overlap.*").drop("firsts", "stops")
@@ -77,12 +84,22 @@ def _with_overlap(rows: DataFrame, benchmark: DataFrame, window: int, shard_byte
     items = benchmark.select(item_id.alias("item_id"), text_bytes().alias("text")).distinct()
     shards = math.ceil((items.agg(F.sum(F.length("text") + F.length("item_id"))).first()[0] or 1) / shard_bytes)
 
-    rows = rows.withColumn("overlap", F.lit(None).cast(_OVERLAP))
-    for shard in range(shards):
+    def matcher(shard: int) -> Callable[..., Column]:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow().to_pydict()
-        match = per_row(_Matcher(own["item_id"], own["text"], window), _OVERLAP, run_once=True)
-        rows = (stored(rows) if shard else rows).withColumn("overlap", match("text", "overlap"))
-    return rows
+        return per_row(_Matcher(own["item_id"], own["text"], window), _OVERLAP, run_once=True)
+
+    nothing, digest = F.lit(None).cast(_OVERLAP), F.unhex(F.sha2("text", 256)).alias("digest")
+    if shards == 1:
+        return rows.withColumn("overlap", matcher(0)("text", nothing))
+    passes = (rows.select(digest, matcher(shard)("text", nothing).alias("own")) for shard in range(1, shards))
+    hits = reduce(DataFrame.union, (stored(found.where("own.n_hit > 0").distinct()) for found in passes))
+    lists = (F.flatten(F.collect_list(f"own.{name}")).alias(name) for name in ("firsts", "stops", "item_ids"))
+    merged = F.struct(F.max("own.longest_match").alias("longest_match"), *lists).alias("overlap")
+    earlier = stored(hits.groupBy("digest").agg(merged))
+
+    suspects, others = part_by_keys(rows.select("*", digest), earlier, "digest")
+    rows = suspects.join(earlier, "digest", "left").unionByName(others, allowMissingColumns=True)
+    return rows.withColumn("overlap", matcher(0)("text", "overlap")).drop("digest")
 
 
 class _Matcher:
