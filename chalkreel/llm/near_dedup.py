@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.llm import hyperminhash
-from chalkreel.llm.banding import BLOCK_WEIGHT, SKETCH_FIELDS, Bands, Collisions, Likeness, set_digest
+from chalkreel.llm.banding import BLOCK_WEIGHT, SKETCH_FIELDS, Bands, Collisions, Likeness, colliding, set_digest
 from chalkreel.llm.hyperminhash import densified, registers_of
 from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, text_bytes
 from chalkreel.llm.words import Words, distinct
@@ -46,7 +46,7 @@ def _components(docs: DataFrame, threshold: float, width: int, block_weight: int
         rows.select("origin", sketch("text").alias("sketch")).select("origin", "origin.doc_id", "sketch.*")
     )
 
-    collisions = Collisions(sketches.where("size > 0"), block_weight)
+    collisions = Collisions(colliding(sketches.where("size > 0"), F.col("bands")), block_weight)
     wanted = stored(collisions.wanted())
     suspects = prefiltered(rows, wanted.select("origin.doc_id"), "doc_id")
     texts = stored(suspects.join(wanted, "origin").select("unit", "text"))
