@@ -15,7 +15,7 @@ from chalkreel.functions.text import tokens
 from chalkreel.operators.ranking import SCORE_STEPS, best_hits, top_per_group
 from chalkreel.operators.skew import splittable_join
 from chalkreel.operators.term_index import Corpus
-from chalkreel.scratch import scratch_table
+from chalkreel.scratch import checkpoint, scratch_table
 
 K1 = 1.2
 B = 0.75
@@ -51,21 +51,22 @@ def search_videos_text(
     known = _boosted(counted.join(corpus.statistics(counted.select("term")), "term"), boosts)
     terms = scratch_table(_with_optional_terms(_weighted(known), k))
 
-    def per_field(value: Column) -> list[Column]:
-        return [F.when(F.col("field") == f"videos.{column}", value) for column in boosts]
+    def per_field(value: str) -> dict[str, str]:
+        return {column: f"if(field = 'videos.{column}', {value}, NULL)" for column in boosts}
 
-    gains, slacks = per_field(F.col("gain")), per_field(F.col("slack"))
-    reach = F.greatest(F.lit(0.0), *(F.sum(gain) + F.max(slack) for gain, slack in zip(gains, slacks))).alias("reach")
-    sums = (F.sum(gain).alias(column) for gain, column in zip(gains, boosts))
-    best_field = F.greatest(F.lit(0.0), *boosts).alias("score")
-    so_far = scratch_table(_matches(corpus, terms.where("NOT optional")).groupBy("request_id", "id").agg(*sums, reach))
+    gains, slacks = per_field("gain"), per_field("slack")
+    best_field = f"greatest(0D, {', '.join(boosts)}) AS score"
+    reach = ", ".join(f"sum({gains[column]}) + max({slacks[column]})" for column in boosts)
+    figures = [*(f"sum({gains[column]}) AS {column}" for column in boosts), f"greatest(0D, {reach}) AS reach"]
+    essential = _matches(corpus, terms.where("NOT optional"))
+    so_far = checkpoint(essential.groupBy("request_id", "id").agg(*map(F.expr, figures)))
 
-    last_hits = best_hits(so_far.select("request_id", "id", best_field), k).where(F.col("rank") == k)
+    last_hits = best_hits(so_far.selectExpr("request_id", "id", best_field), k).where(f"rank = {k}")
     compared = splittable_join(so_far, last_hits.select("request_id", "score"), "request_id", "left")
     candidates = scratch_table(compared.where(f"score IS NULL OR reach >= score - {_TIE}D").drop("score", "reach"))
     rest = _matches(corpus, terms.where("optional"), candidates.select("request_id", "id"))
-    parts = candidates.union(rest.select("request_id", "id", *gains)).groupBy("request_id", "id")
-    scores = parts.agg(*(F.sum(column).alias(column) for column in boosts)).select("request_id", "id", best_field)
+    parts = candidates.union(rest.selectExpr("request_id", "id", *gains.values())).groupBy("request_id", "id")
+    scores = parts.sum(*boosts).toDF(*candidates.columns).selectExpr("request_id", "id", best_field)
     return best_hits(scores, k)
 
 

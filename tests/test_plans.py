@@ -17,7 +17,6 @@ from chalkreel.plans.documents import searchable
 from chalkreel.plans.graph.questions import top_video_per_channel_category
 from chalkreel.plans.search.indexing import build_term_index
 from chalkreel.plans.search.meaning import knn_videos_by_title, similar_comments_in_channel
-from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import Inputs
 from chalkreel.sources.staged import staged_entries
 from tests.support import shared_tables, staged, vector_text
@@ -71,10 +70,10 @@ def test_text_is_tokenized_once_for_statistics_and_postings_need_no_shuffle(spar
 
 def test_the_matches_of_a_keyword_search_are_summed_without_a_shuffle(spark, data, final_plan, monkeypatch):
     inputs, steps = Inputs(spark, data), []
-    monkeypatch.setattr(keyword_search, "scratch_table", lambda rows: steps.append(rows) or scratch_table(rows))
+    monkeypatch.setattr(keyword_search, "checkpoint", lambda rows: steps.append(rows) or rows)
     queries = inputs.table("search_requests").selectExpr("request_id", "title AS text")
     keyword_search.search_videos_text(ScannedText(inputs.table("videos"), "videos", ["title_raw", "topic"]), queries)
-    (scores,) = (rows for rows in steps if "reach" in rows.columns)
+    (scores,) = steps
     assert re.findall(r"Exchange hashpartitioning\((.*), \d", re.sub(r"#\d+", "", final_plan(scores))) == ["id"]
 
 
