@@ -23,17 +23,20 @@ def hop_distances(edges: DataFrame, starts: DataFrame, edges_per_part: int = EDG
     partitioned and sorted once; at each level only the frontier moves to them.
     """
     edges = scratch_table(edges.select("src", "dst"))
-    hubs = scratch_table(
-        edges.groupBy("src").agg(F.ceil(F.count("*") / edges_per_part).alias("parts")).where("parts > 1")
-    )
-    dealt = edges.join(hubs, "src", "left").selectExpr("src", "pmod(xxhash64(dst), coalesce(parts, 1)) AS part", "dst")
+    degrees = edges.groupBy("src").agg(F.ceil(F.count("*") / edges_per_part).alias("parts"))
+    hubs, any_hubs = counted_scratch_table(degrees.where("parts > 1"))
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return rows.join(hubs, "src", "left").fillna({"parts": 1}) if any_hubs else rows.withColumn("parts", F.lit(1))
+
+    dealt = with_parts(edges).selectExpr("src", "pmod(xxhash64(dst), parts) AS part", "dst")
     outgoing = dealt.repartition("src", "part").sortWithinPartitions("src", "part").persist()
 
     levels = [frontier := scratch_table(_least_origins(starts, 0))]
     try:
         for hops in count(1):
-            visits = frontier.withColumnRenamed("node", "src").join(hubs, "src", "left")
-            visits = visits.selectExpr("src", "origin", "explode(sequence(0, coalesce(parts, 1) - 1)) AS part")
+            visits = with_parts(frontier.withColumnRenamed("node", "src"))
+            visits = visits.selectExpr("src", "origin", "explode(sequence(0L, parts - 1)) AS part")
             offers = outgoing.join(visits, ["src", "part"]).selectExpr("dst AS node", "origin")
             frontier, size = counted_scratch_table(
                 _least_origins(offers, hops).join(_union(levels), "node", "left_anti")
