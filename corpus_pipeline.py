@@ -13,7 +13,7 @@ from chalkreel.llm.exact_dedup import drop_exact_copies
 from chalkreel.llm.jobs import token_report, training_labels
 from chalkreel.llm.near_dedup import drop_near_copies
 from chalkreel.llm.quality import drop_low_quality
-from chalkreel.llm.rows import stored
+from chalkreel.llm.rows import stored_results
 from chalkreel.llm.tables import read_documents, read_table
 
 
@@ -53,7 +53,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of ``sf_dir``. Each one's result is written to shared storage and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _after(len(STAGES), spark, sf_dir)
+
+
+def _after(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What so many stages leave. Once a stage's result is written, its input and its own steps are removed."""
+    if not stages:
+        return read_documents(spark, sf_dir)
+    _, stage = STAGES[stages - 1]
+    return stored_results(spark, lambda: [stage(spark, _after(stages - 1, spark, sf_dir), sf_dir)])[0]
