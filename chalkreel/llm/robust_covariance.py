@@ -34,6 +34,9 @@ TOLERANCE = 0.01
 # The final estimate is made from all points within this quantile of the concentrated one.
 REWEIGHTED_SHARE = 0.975
 
+# A group meets its estimate in slices of at least about this many points, so that a large one is spread over many
+# tasks even where the estimates are too many to broadcast.
+_LEAST_SLICE = 256
 # Gauss-Jordan elimination in place. The pivots of a positive definite matrix are positive, and multiply to its
 # determinant.
 _INVERTED = """
@@ -80,22 +83,27 @@ class RobustCovariance:
 
     def fit(self, points: DataFrame) -> DataFrame:
         """Per ``pool`` of finite ``points``: the ``centre``, and the inverse covariance as ``precision``."""
+        sizes = stored(points.groupBy("pool").agg(_slices(points).alias("slices")))
         on_grid = (f"rint({column} * {GRID}) / {GRID} AS {column}" for column in self.columns)
-        points = stored(points.selectExpr("pool", *on_grid))
-        moving, steps = stored(self._starts(points)), []
+        dealt = "struct(pool AS name, slices) AS pool", "pmod(xxhash64(monotonically_increasing_id()), slices) AS slice"
+        points = stored(points.join(sizes, "pool").selectExpr(*dealt, *on_grid))
+
+        moving, steps = stored(_per_slice(self._starts(points))), []
         # No determinant is below 1, so no estimate can go on improving for ever.
         while True:
             progress, improved = Observation(), F.expr(f"log_det < before - {TOLERANCE}")
-            steps.append(stored(self._concentrate(points, moving).observe(progress, F.count_if(improved).alias("n"))))
+            step = _per_slice(self._concentrate(points, moving))
+            steps.append(stored(step.observe(progress, F.count_if(improved).alias("n"))))
             if not progress.get["n"]:
                 break
             moving = steps[-1].where(improved)
 
-        best = stored(first_per_key(reduce(DataFrame.union, steps), ["pool"], ["log_det", "start", "before"]))
+        tried = reduce(DataFrame.union, steps).where("slice = 0").drop("slice")
+        best = stored(_per_slice(first_per_key(tried, ["pool"], ["log_det", "start", "before"])))
         limit = chi_squared_quantile(REWEIGHTED_SHARE, len(self.columns))
         regular = self.with_distances(points, best).where(F.col("squared_distance") <= limit)
         reweighted = self._estimates(regular.groupBy("pool").agg(*self._sums()), REWEIGHTED_SHARE)
-        return stored(reweighted.select("pool", "centre", "precision"))
+        return stored(reweighted.selectExpr("pool.name AS pool", "centre", "precision"))
 
     def with_distances(self, points: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``points`` with the ``estimates`` of their ``pool``, and add the Mahalanobis ``squared_distance``."""
@@ -109,8 +117,9 @@ class RobustCovariance:
             f"{offset} * ({' + '.join(f'_weight_{i}_{j} * {offsets[j]}' for j in range(i, len(offsets)))})"
             for i, offset in enumerate(offsets)
         )
-        kept = [*points.columns, *estimates.drop("pool", "centre", "precision").columns]
-        return points.join(cells, "pool", how).selectExpr(*kept, f"abs({' + '.join(rows)}) AS squared_distance")
+        key = [column for column in ("pool", "slice") if column in estimates.columns]
+        kept = [*points.columns, *estimates.drop(*key, "centre", "precision").columns]
+        return points.join(cells, key, how).selectExpr(*kept, f"abs({' + '.join(rows)}) AS squared_distance")
 
     def _starts(self, points: DataFrame) -> DataFrame:
         median = F.array(*map(F.median, self.columns)).alias("median")
@@ -122,7 +131,7 @@ class RobustCovariance:
 
     def _concentrate(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """The next estimate of each ``pool`` and ``start``, with the ``log_det`` that it had ``before``."""
-        current = estimates.selectExpr("pool", "start", "centre", "precision", "log_det AS before")
+        current = estimates.selectExpr("pool", "slice", "start", "centre", "precision", "log_det AS before")
         shell = F.expr(f"int({SHELLS} * log1p(squared_distance)) AS shell")
         shells = self.with_distances(points, current).groupBy("pool", "start", "before", shell).agg(*self._sums())
         wanted = f"{self.support}D * sum(n) OVER (PARTITION BY pool, start)"
@@ -148,3 +157,12 @@ class RobustCovariance:
         covariance = ", ".join(f"array({', '.join(cell(i, j) for j in dims)})" for i in dims)
         described = sums.selectExpr(*others, f"array({centre}) AS centre", f"array({covariance}) AS covariance")
         return described.selectExpr(*others, "centre", f"inline(array({_INVERTED}))")
+
+
+def _slices(points: DataFrame) -> Column:
+    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.least(F.ceil(F.count("*") / _LEAST_SLICE), F.lit(partitions))
+
+
+def _per_slice(estimates: DataFrame) -> DataFrame:
+    return estimates.selectExpr("*", "explode(sequence(0, pool.slices - 1)) AS slice")

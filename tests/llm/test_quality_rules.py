@@ -14,6 +14,7 @@ from chalkreel.llm.quality_rules import BASE_COUNTS, judge_quality
 from chalkreel.llm.robust_covariance import REWEIGHTED_SHARE, RobustCovariance, chi_squared_quantile, chi_squared_share
 from tests.llm.support import described_documents, prose
 from tests.support import assert_same_rows, rows_of, shared_tables
+from tests.test_hot_keys import SHUFFLED
 
 BASE_COLUMNS = ("doc_id", *BASE_COUNTS, "base_failed")
 
@@ -82,6 +83,20 @@ def test_estimates_equal_plain_concentration_steps_and_withstand_two_fifths_of_o
             assert (_distances(points, *own) > 100).tolist() == [False] * 11 + [True] * 3
 
 
+def test_a_large_group_meets_each_estimate_once_and_in_many_tasks(spark, settings, monkeypatch):
+    with_distances, per_task = RobustCovariance.with_distances, []
+
+    def recording(*arguments):
+        measured = with_distances(*arguments)
+        per_task.append(Counter(measured.selectExpr("spark_partition_id()").collect()).values())
+        return measured
+
+    monkeypatch.setattr(RobustCovariance, "with_distances", recording)
+    with settings(SHUFFLED):
+        RobustCovariance(["x"]).fit(spark.range(4_000).selectExpr("'hot' AS pool", "id % 2 / 8 AS x"))
+    assert sum(per_task[0]) == 2 * 4_000 and all(len(counts) >= 4 for counts in per_task)
+
+
 def test_the_shared_documents_are_counted_exactly_and_judged_as_labelled_without_python(spark, monkeypatch):
     data, frame, plans = shared_tables("sf0.01"), type(spark.range(0)), []
     write = frame.write.fget
