@@ -148,7 +148,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     """Per row: ``doc_id``, a ``score`` from its text alone, and ``predicted``, 1 if it reaches ``threshold``.
 
     The model learns from ``labels``: ``doc_id`` and ``quality``, 1 for good and 0 for bad. Any other label, and one
-    without a document, is ignored; several labels of a document are averaged. A text without words scores 0.
+    without a document, is ignored; several labels of a document are averaged. A text without words scores 0, and so
+    does a null one. Long texts are measured whole, repeated rows are scored each, other columns are ignored, and no
+    documents give no rows.
     """
     described = _described(docs)
     scored = described.select("doc_id", _fit(described, labels).score(F.col("statistics")).alias("score"))

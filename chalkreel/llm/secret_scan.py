@@ -47,6 +47,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     and 16 or more ``hex`` digits. Spans of different patterns may overlap. The battery adds ``random`` tokens of 20
     or more characters that touch none of them; about ``false_discovery_rate`` of those, at most, are ordinary
     identifiers. Repeated rows count each time towards that rate. ``spans.redacted`` masks the result.
+
+    A null or empty text has no spans, and long ones are scanned whole. Other columns are ignored, and no documents
+    give no rows.
     """
     scans = stored(docs.select(doc_id(), per_row(_scan, _SCAN)(text_bytes()).alias("scan")).select("doc_id", "scan.*"))
     cut_offs = F.lit(_cut_offs(scans.select(F.inline("candidates")), false_discovery_rate))

@@ -3,7 +3,7 @@ from __future__ import annotations
 import corpus_pipeline
 from chalkreel.llm.jobs import near_duplicates
 from tests.llm.support import documents, edited, prose, sha256, shingles
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def _write_corpus(spark, folder, rows, labels, items):
@@ -46,5 +46,16 @@ def test_the_near_copy_stage_links_from_a_similarity_of_four_fifths(spark, tmp_p
     assert near_duplicates(spark, data).where("kept").count() == len(rows)
 
 
+def test_each_stage_alone_takes_null_repeated_and_very_long_rows(spark, tmp_path):
+    null, empty, twice, long = (1, None), (2, ""), (3, prose(80, 3)), (None, prose(100_000, 4))
+    rows = [null, empty, twice, twice, long]
+    data = _write_corpus(spark, tmp_path, [], [(3, 1), (None, None)], [(1, prose(20, 9)), (None, None)])
+    *filters, (_, tokenise) = corpus_pipeline.STAGES
+    for (_, stage), kept in zip(filters, [[twice, twice, long], [empty, twice, long], rows, rows]):
+        assert_same_rows(rows_of(stage(spark, documents(spark, rows), data), "doc_id", "text"), kept)
+    decoded = rows_of(tokenise(spark, documents(spark, rows), data), "doc_id", "decoded_sha256")
+    assert_same_rows(decoded, [(n, sha256(text)) for n, text in rows])
+
+
 def test_empty_tables(spark, tmp_path):
     assert not corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, [], [], [])).collect()
