@@ -63,6 +63,14 @@ class Vocabulary:
     def ranks(self) -> dict[bytes, int]:
         return {piece: rank for rank, piece in enumerate(self.pieces) if piece}
 
+    @cached_property
+    def joinable(self) -> np.ndarray:
+        """For each two bytes, whether some token holds the second right after the first."""
+        held = np.zeros((256, 256), bool)
+        firsts, seconds = (b"".join(piece[part] for piece in self.pieces) for part in (slice(-1), slice(1, None)))
+        held[np.frombuffer(firsts, np.uint8), np.frombuffer(seconds, np.uint8)] = True
+        return held
+
     @cached_property
     def merges(self) -> dict[tuple[int, int], int]:
         """The two tokens that each longer token is merged from: what the merges of lower rank make of its bytes."""
@@ -81,9 +89,13 @@ class Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per row: ``doc_id`` and the token ``ids`` of its text. Special tokens are ordinary text; null has no ids."""
+    """Per row: ``doc_id`` and the token ``ids`` of its text. Special tokens are ordinary text.
+
+    A null or empty text has no ids, and long ones are encoded whole. Repeated rows and null ids come back as they
+    are, other columns are ignored, and no documents give no rows.
+    """
     blocks = docs.select(doc_id(), text_bytes().alias("text")).mapInArrow(
-        partial(_pack, Pretokenizer(), block_words), _BLOCK
+        partial(_pack, Pretokenizer(vocabulary.joinable), block_words), _BLOCK
     )
 
     def word_ids(rules: Column) -> Column:

@@ -10,16 +10,27 @@ import numpy as np
 import pyarrow as pa
 import regex
 
+from chalkreel.llm.words import ranges
+
 # The words are the matches of this pattern. Comparing neighbouring characters finds them ten times faster.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 _WHITE_SPACE = 1
 _CLASSES = {r"\s+": _WHITE_SPACE, r"\p{L}+": 2, r"\p{N}+": 3}
+# Words of more bytes than this are worth cutting further.
+_LONG_WORD = 32
 
 
 class Pretokenizer:
-    def __init__(self):
+    """``joinable[a, b]`` tells whether some token holds byte ``b`` right after ``a``.
+
+    If it is given, long words are also cut between bytes that are not. No merge crosses such a place, so the pieces
+    encode to the ids of the whole word, at a fraction of its cost.
+    """
+
+    def __init__(self, joinable: np.ndarray | None = None):
+        self._joinable = joinable
         everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
         self._classes = np.zeros(len(everything), np.uint8)
         for pattern, number in _CLASSES.items():
@@ -41,7 +52,17 @@ class Pretokenizer:
             if starts[start] and not at_edge[start + 1 : end].any():
                 starts[start + 1], starts[end] = False, True
 
-        data, cuts = joined.encode() + b"\0", starts.nonzero()[0]
-        offsets = (np.frombuffer(data, np.uint8) >> 6 != 2).nonzero()[0][cuts].astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return words, np.diff(cuts.searchsorted(edges))
+        data = np.frombuffer(joined.encode() + b"\0", np.uint8)
+        byte_of = (data >> 6 != 2).nonzero()[0]
+        cuts = self._with_seams(data, byte_of[starts.nonzero()[0]]).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        return words, np.diff(cuts.searchsorted(byte_of[edges]))
+
+    def _with_seams(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        lengths = np.diff(cuts)
+        long = (lengths > _LONG_WORD).nonzero()[0]
+        if self._joinable is None or not len(long):
+            return cuts
+        inside = ranges(cuts[long] + 1, lengths[long] - 1)
+        seams = inside[~self._joinable[data[inside - 1], data[inside]]]
+        return np.insert(cuts, cuts.searchsorted(seams), seams)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 import struct
 from pathlib import Path
 
@@ -49,6 +50,17 @@ def test_odd_texts_match_tiktoken_and_decode_exactly(spark, name):
     assert_same_rows(rows_of(result), [(n, expected_ids(text or ""), (text or "").encode()) for n, text in rows])
 
 
+@pytest.mark.parametrize("name", [jobs.RANK_FILE, "byte_bpe_50k.tiktoken"])
+def test_an_endless_word_is_merged_in_short_pieces_with_the_same_ids(spark, name):
+    (vocabulary, expected_ids), draw = _load(name), random.Random(1)
+    alphabets = {string.ascii_lowercase: 200_000, "".join(map(chr, range(0x4E00, 0x5E00))): 20_000}
+    texts = ["".join(draw.choices(alphabet, k=length)) for alphabet, length in alphabets.items()]
+    pieces = Pretokenizer(vocabulary.joinable).split(texts)[0].to_pylist()
+    assert b"".join(pieces) == "".join(texts).encode() and max(map(len, pieces)) < 1_000
+    encoded = bpe.encode(documents(spark, enumerate(texts)), vocabulary)
+    assert rows_of(encoded) == list(enumerate(map(expected_ids, texts)))
+
+
 def test_the_plan_does_not_spell_out_the_merges(spark, capsys):
     bpe.encode(documents(spark, [(1, "word")]), _load(jobs.RANK_FILE)[0]).explain("formatted")
     assert len(capsys.readouterr().out) < 50_000
