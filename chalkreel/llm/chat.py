@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.llm.rows import stored, whole_text
+from chalkreel.operators.ranking import with_running_offset
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 # The start of this template's markers, and the markers of other common templates, which a tokenizer may know too.
@@ -26,6 +27,7 @@ TURNS_PER_PART = 1024
 _NEEDS_BACKSLASH = "|".join([r"\\", *(f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in CONTROL_STRINGS)])
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 _MASK = "array<struct<start: int, end: int>>"
+_EDGES = ("starts_open", "ends_open")
 
 
 def escaped(text: Column) -> Column:
@@ -36,9 +38,10 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part of its conversation that a row belongs to. Rows without a turn number come last."""
-    return F.coalesce(F.floor(F.col("turn").cast("decimal(20)") / turns_per_part).cast("long"), F.lit(2**63 - 1))
+def long_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ids, as ``long_id``, of the conversations that take more than one part."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    return stored(sizes.where(F.col("count") > turns_per_part).drop("count"))
 
 
 def format_conversations(
@@ -47,21 +50,23 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to ``conv_id``, ``part``, ``formatted``, ``loss_mask``.
 
     The mask lists the code points of the texts of ``loss_role``, one span each, without any marker. A conversation
-    is cut into parts of ``turns_per_part`` turn numbers, so that no task has to hold an endless one. A block stays
-    open where its role goes on in the next part, so the parts, joined in order, are the same text wherever the cuts
-    fall. Each part's mask counts from its own start.
+    is cut into parts of ``turns_per_part`` rows, whatever their turn numbers, so that no task has to hold an endless
+    one. A block stays open where its role goes on in the next part, so the parts, joined in order, are the same text
+    wherever the cuts fall. Each part's mask counts from its own start.
 
-    Null roles and texts are empty. Rows with the same turn number, repeated ones too, all stay, ordered by role and
-    text; those without one make a last part. Rows without a ``conv_id`` are one conversation.
+    Null roles and texts are empty, and long ones stay whole. Rows with the same turn number, repeated ones too, all
+    stay, ordered by role and text; those without one come last. Rows without a ``conv_id`` are one conversation.
+    Other columns are ignored, and no turns give no rows.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    rows = turns.select("conv_id", part_number(turns_per_part).alias("part"), turn.alias("turn"))
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    edges = stored(_open_edges(rows))
-    parts = parts.join(edges, F.expr("conv_id <=> open_id AND part = open_part"), "left")
-    starts_open, ends_open = (F.coalesce(name, F.lit(False)) for name in ("starts_open", "ends_open"))
+    role = F.coalesce("role", F.lit("")).alias("role")
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, whole_text().alias("text"))
+    rows, long_ids = turns.select("conv_id", turn.alias("turn")), long_conversations(turns, turns_per_part)
+    short, long = (rows.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
+    parts = _gathered(short.withColumn("part", F.lit(0).cast("long"))).withColumns(dict.fromkeys(_EDGES, F.lit(False)))
+    if not long_ids.isEmpty():
+        parts = parts.unionByName(_in_parts(_ranked(long), turns_per_part))
     pieces = parts.select(
-        "conv_id", "part", _pieces(_merged(F.col("turns")), loss_role, starts_open, ends_open).alias("pieces")
+        "conv_id", "part", _pieces(_merged(F.col("turns")), loss_role, *map(F.col, _EDGES)).alias("pieces")
     )
     return pieces.select(
         "conv_id", "part", F.array_join("pieces.text", "").alias("formatted"), _mask(F.col("pieces")).alias("loss_mask")
@@ -87,17 +92,32 @@ def masked_text(formatted: Column, mask: Column) -> Column:
     return F.array_join(texts, "")
 
 
-def _open_edges(rows: DataFrame) -> DataFrame:
-    """The parts that start or end within a run of one role. Only the roles at the edges of each part are shuffled."""
-    speaker = F.struct("turn.turn", "turn.role")
-    roles = rows.groupBy("conv_id", "part").agg(F.min(speaker).role.alias("first"), F.max(speaker).role.alias("last"))
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    return roles.select(
-        F.col("conv_id").alias("open_id"),
-        F.col("part").alias("open_part"),
-        (F.lag("last").over(in_order) == F.col("first")).alias("starts_open"),
-        (F.lead("first").over(in_order) == F.col("last")).alias("ends_open"),
-    ).where("starts_open OR ends_open")
+def _gathered(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` in its conversation, from 0. Equal rows are told apart, so that even they spread."""
+    distinct = stored(rows.withColumn("copy", F.monotonically_increasing_id()))
+    placed = with_running_offset(distinct, ["conv_id", "turn", "copy"], F.lit(1), "place")
+    starts = stored(placed.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("place").alias("start")))
+    return placed.join(starts, F.expr("conv_id <=> long_id")).selectExpr("conv_id", "turn", "place - start AS rank")
+
+
+def _in_parts(ranked: DataFrame, size: int) -> DataFrame:
+    """Parts of ``size`` turns with their ``_EDGES``, which are open where the turns at a cut have the same role."""
+
+    def at_cut(place: str) -> DataFrame:
+        return ranked.where(f"{place} % {size} = 0").selectExpr("conv_id", f"{place} DIV {size} AS cut", "turn.role")
+
+    sides = at_cut("rank").intersect(at_cut("(rank + 1)")).selectExpr(
+        "conv_id AS open_id", "cut", "explode(array(cut - 1, cut)) AS open_part"
+    )
+    edges = stored(sides.groupBy("open_id", "open_part").agg(F.min("cut").alias("first"), F.max("cut").alias("last")))
+    parts = _gathered(ranked.withColumn("part", F.expr(f"rank DIV {size}")))
+    return parts.join(edges, F.expr("conv_id <=> open_id AND part = open_part"), "left").selectExpr(
+        *parts.columns, "first <=> part AS starts_open", "last <=> part + 1 AS ends_open"
+    )
 
 
 def _merged(turns: Column) -> Column:

@@ -22,7 +22,6 @@ from chalkreel.llm.near_dedup import near_copies
 from chalkreel.llm.passage_dedup import remove_repeated_passages
 from chalkreel.llm.pii import MAX_EXAMPLES, find_personal_data, train_tagger
 from chalkreel.llm.pii_patterns import PATTERN_KINDS
-from chalkreel.llm.rows import stored
 from chalkreel.llm.secret_scan import find_secrets
 from chalkreel.llm.spans import listed
 from chalkreel.llm.tables import read_documents, read_table
@@ -174,7 +173,7 @@ def chat_report(turns: DataFrame) -> DataFrame:
 
     A digest needs all of its conversation in one place. Only those of several parts are shuffled again for that.
     """
-    in_parts = stored(turns.where(chat.part_number() != 0).select(F.col("conv_id").alias("long_id")).distinct())
+    in_parts = chat.long_conversations(turns)
     formatted = chat.format_conversations(turns)
     spoken = F.transform(
         chat.read_turns(F.col("formatted")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))

@@ -60,6 +60,17 @@ def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
     assert [(part, formatted.count(TEXT)) for part, formatted in parts] == [(0, 2), (1, 2), (2, 1)]
 
 
+def test_parts_stay_bounded_when_turn_numbers_are_null_or_repeated(spark):
+    rows = [(1, None, "user", "same")] * 250 + [(None, 7, "assistant", f"{n:03}") for n in range(230)]
+    rows += [(2, turn * 5_000, "user", "sparse") for turn in range(100)]
+    parts = format_conversations(_turns(spark, rows), turns_per_part=100).orderBy("part").collect()
+    for conv_id, sizes in {1: [100, 100, 50], None: [100, 100, 30], 2: [100]}.items():
+        own, said = [part for part in parts if part.conv_id == conv_id], [row for row in rows if row[0] == conv_id]
+        assert [(part.part, part.formatted.count(TEXT)) for part in own] == list(enumerate(sizes))
+        whole = TEXT.join([TURN + said[0][2], *(text for *_, text in said)]) + END
+        assert "".join(part.formatted for part in own) == whole
+
+
 def test_the_text_and_its_mask_do_not_depend_on_where_parts_are_cut(spark):
     roles = {0: "user", 1023: "assistant", 1024: "assistant", 3000: "assistant", 5000: None, 9000: "", None: ""}
     turns = _turns(spark, [(n, turn, role, str(turn)) for n in (1, None) for turn, role in roles.items()])
