@@ -6,7 +6,9 @@ blocks of bounded weight, and a task compares the units of one *tile* at a time:
 1. Each block is a tile, together with its bucket's first unit. That settles every bucket that fits one block, and
    ties a huge group of near copies together in linear time.
 2. If a larger bucket is still not one component, the units outside its main component meet all its blocks, two
-   blocks to a tile. So nothing is capped: any two units of a bucket end up connected, or have been compared.
+   blocks to a tile. So nothing is capped: any two units of a bucket end up connected, or have been told apart.
+3. Where many blocks lie outside, as with pages that share a boilerplate but are not linked, that would take
+   quadratic time. Such a bucket is first split by a prefix filter, which parts no two similar units.
 
 A tile is first screened on its sketches alone, and texts are fetched only for the units that keep a partner.
 """
@@ -28,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from chalkreel.llm.prefix_filter import prefix_circles
 from chalkreel.llm.repeats import with_repeated_keys
-from chalkreel.llm.rows import stored
+from chalkreel.llm.rows import stored, stored_results
 from chalkreel.llm.words import mixed, shingle_set
 from chalkreel.operators.components import connected_components
 from chalkreel.operators.prefilter import roughly_matching
@@ -39,6 +42,9 @@ BLOCK_WEIGHT = 1 << 19
 UNIT_WEIGHT = 1 << 10
 SKETCH_FIELDS = "digest: binary, size: bigint, bands: array<bigint>"
 
+# With at most so many blocks outside its main component, a bucket's tiles are linear in its size as they are.
+_FEW_BLOCKS = 4
+
 
 class Bands:
     """The longest bands that ``values`` sketch values allow, if a pair at ``threshold`` is missed at most so often."""
@@ -127,7 +133,8 @@ class Collisions:
         components = self._connect(self._block_tiles(), texts, likeness).withColumnRenamed("node", "unit")
         if not self._blocks.where("blocks > 1").isEmpty():
             components = stored(components)
-            merges = self._connect(self._cross_tiles(components), texts, likeness).toDF("component", "merged")
+            crowds = self._untangled(self._crowds(components), texts, likeness)
+            merges = self._connect(self._cross_tiles(crowds), texts, likeness).toDF("component", "merged")
             everyone = self._units.select("unit").join(components, "unit", "left")
             merged = everyone.withColumn("own", F.coalesce("component", "unit")).join(
                 merges.withColumnRenamed("component", "own"), "own", "left"
@@ -148,23 +155,41 @@ class Collisions:
         seats = tiles.selectExpr("band", "xxhash64(members) AS tile", "explode(members) AS unit")
         return seats.withColumns({"component": F.col("unit"), "side": F.lit(0)})
 
-    def _cross_tiles(self, components: DataFrame) -> DataFrame:
-        """Tiles of two blocks, on sides -1 and 1, or of one on side 0. Blocks of the main component never meet."""
+    def _crowds(self, components: DataFrame) -> DataFrame:
+        """The members of the buckets of several blocks, each with its ``weight`` and ``component``."""
         crowded = self._blocks.where("blocks > 1").selectExpr("band", "bucket", "explode(members) AS unit").distinct()
         labelled = crowded.join(self._units.select("unit", "weight"), "unit").join(components, "unit", "left")
-        members = stored(labelled.withColumn("component", F.coalesce("component", "unit")))
+        return stored(labelled.withColumn("component", F.coalesce("component", "unit")))
+
+    def _layout(self, members: DataFrame) -> DataFrame:
+        """For each bucket of several components: the ``main`` one, its ``inner`` blocks and the ``outer`` ones."""
         parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
         layout = parts.groupBy("bucket").agg(
             F.max_by("component", "weight").alias("main"),
             self._blocks_for(F.max("weight")).alias("inner"),
             self._blocks_for(F.sum("weight") - F.max("weight")).alias("outer"),
         )
+        return layout.where(F.col("outer") > 0)
+
+    def _untangled(self, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+        """Split the buckets with many outer blocks by ``prefix_circles``. Members that are in no circle leave them."""
+        buckets = stored(self._layout(members).where(F.col("outer") > _FEW_BLOCKS).select("bucket"))
+        if buckets.isEmpty():
+            return members
+        tangled, others = (members.join(buckets, "bucket", how) for how in ("left_semi", "left_anti"))
+        own_texts = texts.join(tangled, "unit", "left_semi").dropDuplicates(["unit"])
+        [circles] = stored_results(
+            members.sparkSession, lambda: [prefix_circles(own_texts, likeness.threshold, likeness.width)]
+        )
+        split = tangled.join(circles, "unit").withColumn("bucket", F.xxhash64("bucket", "circle")).drop("circle")
+        return stored(others.unionByName(split))
+
+    def _cross_tiles(self, members: DataFrame) -> DataFrame:
+        """Tiles of two blocks, on sides -1 and 1, or of one on side 0. Blocks of the main component never meet."""
         inside, inner, outer = F.col("component") == F.col("main"), F.col("inner"), F.col("outer")
         block = F.when(inside, outer + F.pmod(F.xxhash64("unit"), inner)).otherwise(F.pmod(F.xxhash64("unit"), outer))
         met = F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
-        seats = members.join(stored(layout.where(outer > 0)), "bucket").select(
-            "*", block.alias("block"), met.alias("met")
-        )
+        seats = members.join(stored(self._layout(members)), "bucket").withColumn("block", block).withColumn("met", met)
         return seats.selectExpr(
             "band",
             "xxhash64(bucket, least(block, met), greatest(block, met)) AS tile",

@@ -6,8 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from chalkreel.llm import hyperminhash, jobs
-from chalkreel.llm.banding import UNIT_WEIGHT, Bands
+from chalkreel.llm.banding import UNIT_WEIGHT, Bands, Collisions
 from chalkreel.llm.near_dedup import drop_near_copies, near_copies
+from chalkreel.llm.prefix_filter import prefix_circles
 from chalkreel.llm.words import Words, distinct, shingle_set
 from tests.llm.support import assert_matches_sql, classes, documents, edited, prose, shingles
 from tests.support import assert_same_rows, rows_of, shared_tables
@@ -31,6 +32,33 @@ def test_buckets_far_larger_than_a_block_lose_no_link(spark):
     assert rows_of(result) == _brute_force(rows, "0.85")
 
 
+def test_pages_with_one_boilerplate_do_not_meet_in_tiles(spark, monkeypatch):
+    """Any two pages have a similarity of 0.77 and share buckets; only every tenth has a near copy."""
+    pages = [f"{prose(200, 0)} {prose(30, n)}" for n in range(1, 401)]
+    rows = list(enumerate(pages + [f"{page} more" for page in pages[::10]]))
+    seats, cross_tiles = [], Collisions._cross_tiles
+
+    def counted(*arguments):
+        seats.append((tiles := cross_tiles(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(Collisions, "_cross_tiles", counted)
+    result = near_copies(documents(spark, rows), 0.85, block_weight=8 * UNIT_WEIGHT)
+    assert rows_of(result) == _brute_force(rows, "0.85")
+    assert sum(seats) < 5 * len(rows)
+
+
+def test_the_prefix_filter_parts_no_similar_texts(spark):
+    words = prose(400, 5).split()
+    texts = [" ".join(words[start : start + size]) for start, size in [(0, 104), (0, 84), (150, 94), (160, 94)]]
+    texts += [f"{prose(100, 6)} {prose(n % 40, n)}" for n in range(10, 70)] + ["one", "ONE", "one two"]
+    units = documents(spark, enumerate(texts)).selectExpr("doc_id AS unit", "binary(text) AS text")
+    circles = dict(rows_of(prefix_circles(units, 0.8, 5)))
+    linked = [own for own in classes(dict(enumerate(map(shingles, texts))), "0.8").values() if len(own) > 1]
+    assert {0, 1} in linked and {2, 3} in linked and all(len({circles[n] for n in own}) == 1 for own in linked)
+    assert len(set(circles.values())) == 4 and len(circles) < len(texts) - 10
+
+
 def test_the_threshold_is_exact_and_links_chain(spark):
     words, others = prose(204, 2).split(), prose(104, 3).split()
     rows = [(1, " ".join(words[:104])), (2, " ".join(words[:89])), (3, " ".join(others)), (4, " ".join(others[:88]))]
