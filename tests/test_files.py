@@ -4,11 +4,13 @@ import csv
 import datetime as dt
 import json
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chalkreel.plans.transfer.tables import copy_database_tables, export_tables_csv
 from chalkreel.schemas import TABLES
@@ -153,6 +155,21 @@ def test_a_rerun_supersedes_an_export_once_it_is_complete(spark, tables, output_
     assert rows_of(Inputs(spark, output_dir).table("categories")) == [("1", "new")]
 
 
+# Spark cannot write a null into a VARCHAR column of Derby.
+@pytest.mark.parametrize(("column_type", "missing"), [("STRING", None), ("VARCHAR(40)", "")])
+def test_a_scan_is_split_evenly_by_text_keys_and_loses_no_odd_one(spark, column_type, missing):
+    keys = [f"video{n * n}" for n in range(3_000)] + [missing, "", " ", "it's", "back\\slash", "é", "😀", "video4"]
+    with embedded_database(spark) as database:
+        for table, own in {"filled": keys, "bare": []}.items():
+            writer = spark.createDataFrame([(key,) for key in own], "id string").write
+            writer.option("createTableColumnTypes", f"id {column_type}").jdbc(database.url, table)
+        scan = read_jdbc_table(spark, database, "filled", ["id"], split_by="id")
+        rows = scan.withColumn("part", F.spark_partition_id()).collect()
+        assert Counter(row.id for row in rows) == Counter(keys)
+        assert list(Counter(row.part for row in rows).values()) == pytest.approx([len(keys) / 4] * 4, rel=0.2)
+        assert not read_jdbc_table(spark, database, "bare", ["id"], split_by="id").collect()
+
+
 def test_a_database_that_is_given_keeps_the_copy_and_counts_are_compared(spark, awkward_catalog, capsys):
     with embedded_database(spark) as database:
         copy_database_tables(spark, awkward_catalog, url=database.url)
