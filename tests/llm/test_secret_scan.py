@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
@@ -10,7 +11,7 @@ import pytest
 
 from chalkreel.llm import jobs
 from chalkreel.llm.randomness import ENCODINGS, battery, infer_encoding, randomness
-from chalkreel.llm.secret_scan import find_secrets
+from chalkreel.llm.secret_scan import MAX_LEVEL, find_secrets
 from tests.llm.support import documents, prose, sha256
 from tests.support import assert_same_rows, rows_of
 
@@ -72,6 +73,31 @@ def test_keys_are_found_among_identifiers_at_the_wanted_false_discovery_rate(spa
     assert sum(randomness(name) >= 0.001 for name in names) > 5 * (len(found) - true)
 
 
+def test_the_cut_offs_equal_a_plain_search_over_all_levels(spark):
+    def level(token):
+        return int(-10 * math.log10(max(1e-9, randomness(token))))
+
+    def identifier(words, length):
+        return "".join(map(str.capitalize, words * 3))[:length]
+
+    draw, texts, expected = random.Random(2), [], []
+    for length in (20, 30, 45, 120):
+        levels, decoys = {}, []
+        for n in range(len(texts), len(texts) + 300):
+            token = identifier(draw.sample(NOUNS, 18), length) if n % 6 else _key(length, n)
+            texts.append(" ".join([token, *(words := draw.sample(NOUNS, 18))]))
+            levels[n] = level(token)
+            decoys.append(level(identifier(words, length)))
+        controlled = [
+            cut
+            for cut in {*levels.values(), *decoys}
+            if cut <= MAX_LEVEL and sum(d <= cut for d in decoys) <= 0.1 * sum(t <= cut for t in levels.values())
+        ]
+        expected += [(n,) for n, own in levels.items() if own <= max(controlled, default=-1)]
+    found = find_secrets(documents(spark, enumerate(texts)), 0.1).where("size(spans) > 0")
+    assert expected and rows_of(found, "doc_id") == expected
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_keys_of_every_encoding_pass_the_battery(encoding):
     alphabet = "".join(ENCODINGS[encoding])

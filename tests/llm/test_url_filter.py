@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+import re
+from collections import Counter
+from functools import cache
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +18,54 @@ def _pages(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, spam boolean"))
 
 
+def _plain_templates(pages):
+    """The template of each of one host's pages, given as path and label."""
+    shapes = [re.sub("[0-9]+", "#", path).split("/") for path, _ in pages]
+    support = Counter(step for shape in shapes for step in enumerate(shape))
+    paths = [
+        tuple(own if support[depth, own] >= 3 or own in ("", "#") else "*" for depth, own in enumerate(shape))
+        for shape in shapes
+    ]
+
+    def labels_under(node):
+        return [label for path, (_, label) in zip(paths, pages) if path[: len(node)] == node and label is not None]
+
+    @cache
+    def name(node):
+        parent, depth = node[:-1], len(node) - 1
+        siblings = {path[depth] for path in paths if len(path) > depth and path[:depth] == parent}
+        branches = {segment: own for segment in siblings if (own := labels_under((*parent, segment)))}
+        rate = sum(map(sum, branches.values())) / max(1, sum(map(len, branches.values())))
+        alike = [
+            segment
+            for segment, own in branches.items()
+            if abs(sum(own) - len(own) * rate) <= 1.96 * (len(own) * rate * (1 - rate)) ** 0.5
+        ]
+        return f"{{{min(alike)}..{max(alike)}}}" if node[-1] in alike and len(alike) > 1 else node[-1]
+
+    return ["/".join(name(path[: depth + 1]) for depth in range(len(path))) for path in paths]
+
+
+def test_templates_and_verdicts_equal_a_plain_tree_per_host(spark):
+    draw, rows, expected = random.Random(0), [], []
+    for host, size in {"large.org": 400, "middle.org": 60, "small.org": 6}.items():
+        pages = []
+        for _ in range(size):
+            segments = ["ads", "docs", "blog", "", f"p{draw.randrange(99)}", "7", "".join(draw.choices("uvwxyz", k=2))]
+            path = "/" + "/".join(draw.choices(segments, k=draw.randint(1, 3)))
+            spam = draw.random() < (0.95 if path.startswith("/ads") else 0.2)
+            pages.append((path, spam if draw.random() < 0.8 else None))
+        templates = _plain_templates(pages)
+        for (path, label), template in zip(pages, templates):
+            labels = [own for (_, own), other in zip(pages, templates) if other == template and own is not None]
+            purity = (sum(labels) + 1) / (len(labels) + 2)
+            expected.append((len(rows), template, purity, BLOCK if purity >= 0.8 else ALLOW))
+            rows.append((len(rows), f"http://{host}{path}", label))
+    assert {verdict for *_, verdict in expected} == {ALLOW, BLOCK}
+    judged = judge_urls(_pages(spark, rows), unwanted=F.col("spam"))
+    assert_same_rows(rows_of(judged, "page_id", "template", "purity", "verdict"), expected)
+
+
 def test_the_longest_rule_decides_and_odd_addresses_are_split(spark):
     deep = "/a" * 2_000
     cases = {
