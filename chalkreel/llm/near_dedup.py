@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chalkreel.llm import hyperminhash
 from chalkreel.llm.banding import BLOCK_WEIGHT, SKETCH_FIELDS, Bands, Collisions, Likeness, colliding, set_digest
 from chalkreel.llm.hyperminhash import densified, registers_of
-from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, text_bytes
+from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, text_bytes, without_rows
 from chalkreel.llm.words import Words, distinct
-from chalkreel.operators.prefilter import part_by_keys, prefiltered
+from chalkreel.operators.prefilter import prefiltered
 
 # How often the bands may miss a pair that lies exactly at the threshold. Closer pairs are missed far more rarely.
 MISS_RATE = 1e-6
@@ -32,10 +32,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5, block_w
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The rows that ``near_copies`` keeps, unchanged."""
-    dropped = stored(_components(docs, threshold, width, BLOCK_WEIGHT).where("NOT kept").select("origin"))
-    rows = docs.select(doc_id(), row_identity().alias("origin"), F.struct("*").alias("doc"))
-    suspects, others = part_by_keys(rows, dropped.select("origin.doc_id"), "doc_id")
-    return suspects.join(dropped, "origin", "left_anti").select("doc.*").union(others.select("doc.*"))
+    return without_rows(docs, _components(docs, threshold, width, BLOCK_WEIGHT).where("NOT kept"))
 
 
 def _components(docs: DataFrame, threshold: float, width: int, block_weight: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkreel.functions.matrices import to_matrix
-from chalkreel.llm.rows import doc_id, per_row, stored, text_bytes
+from chalkreel.llm.rows import doc_id, per_row, row_identity, stored, text_bytes, without_rows
 from chalkreel.llm.words import Words, distinct
 from chalkreel.operators.unit_vectors import sum_over_batches
 
@@ -158,12 +158,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that ``score_quality`` predicts to be good, unchanged. They are scored in place, without a shuffle."""
-    return docs.where(_fit(_described(docs), labels).score(text_statistics(text_bytes())) >= threshold)
+    """The rows that ``score_quality`` predicts to be good, unchanged. Each text is measured once."""
+    described = _described(docs, row_identity().alias("origin"))
+    return without_rows(docs, described.where(_fit(described, labels).score(F.col("statistics")) < threshold))
 
 
-def _described(docs: DataFrame) -> DataFrame:
-    return stored(docs.select(doc_id(), text_statistics(text_bytes()).alias("statistics")))
+def _described(docs: DataFrame, *carried: Column) -> DataFrame:
+    return stored(docs.select(doc_id(), *carried, text_statistics(text_bytes()).alias("statistics")))
 
 
 def _fit(described: DataFrame, labels: DataFrame) -> QualityModel:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from chalkreel.operators.prefilter import part_by_keys
 from chalkreel.scratch import scoped_tables, scratch_table
 
 # A column of ``row_identity``.
@@ -49,6 +50,14 @@ def row_identity() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``docs`` whose ``row_identity`` is no ``origin`` of ``dropped``. Nearly all that stay are not shuffled."""
+    dropped = stored(dropped.select("origin"))
+    rows = docs.select(doc_id(), row_identity().alias("origin"), F.struct("*").alias("doc"))
+    suspects, others = part_by_keys(rows, dropped.select("origin.doc_id"), "doc_id")
+    return suspects.join(dropped, "origin", "left_anti").select("doc.*").union(others.select("doc.*"))
+
+
 def per_row(function: Callable, result_type: str, run_once: bool = False) -> Callable[..., Column]:
     """A column function that runs ``function`` on the values of each row, which reach it in Arrow batches.
 
