@@ -1,8 +1,11 @@
 """Finding personal data: fixed patterns, and a skip-chain tagger for what only its context gives away.
 
 A capitalised word is a name after "Dr.", and nothing says so where it comes up again. Skip edges tie the mentions
-of a word in one document together, regardless of case and accents, so that evidence at one labels all. Only tokens
-with a capital or a digit can be part of an entity; the others are the context, which keeps the graph small.
+of a word in one document together, regardless of case and accents, so that evidence at one labels all.
+
+Tokens with a capital or a digit can be part of an entity anywhere. Lower-case words can be where they closely follow
+an *opener*, a word or pair of words that introduces entities in the examples, and wherever their document repeats
+them. All other tokens are only context, which keeps the graph small.
 """
 
 from __future__ import annotations
@@ -31,16 +34,18 @@ KINDS = (*PATTERN_KINDS, *LABELS[1:])
 # The tagger is fitted on this many labelled texts of about this many code points, and knows this many context words.
 MAX_EXAMPLES = 3000
 EXAMPLE_LENGTH = 300
-VOCABULARY = 256
+VOCABULARY = 384
 # Personal data is far commoner in the examples than in a corpus, so an entity needs one token this sure of it.
 CONFIDENCE = 0.8
 
 _SHORTEST_LINKED = 3
+# An opener reaches this many tokens. It introduces at least so many lower-case entities, and entities this often.
+_REACH, _OPENER_SUPPORT, _OPENER_PRECISION = 4, 2, 0.3
 _FINDINGS = f"struct<base_spans: {SPANS}, spans: {SPANS}>"
 
 _OTHER, _LOWER, _UPPER, _DIGIT = range(4)
 # What may stand between two tokens. Each is one kind of gap, and so is anything else and the edge of a document.
-_GAPS = (" ", "-", ". ", ", ", ": ", ") ", " (", ".", "'", "\n", ".\n")
+_GAPS = (" ", "-", ". ", ", ", ": ", ") ", " (", ".", "'", "\n", ".\n", " <")
 _ODD_GAP, _EDGE, _GAP_KINDS = range(len(_GAPS), len(_GAPS) + 3)
 _JOINING_GAPS = [_GAPS.index(gap) for gap in (" ", "-", ") ")]
 _SHAPES = 4 * 4 * 8
@@ -62,10 +67,17 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     return np.array(classes, np.uint8), np.where(bare < 128, bare, bare | 128).astype(np.uint8)
 
 
+def _mailboxes(text: str, base: Sequence[Span]) -> list[Span]:
+    return [("mailbox", start, text.index("@", start)) for kind, start, _ in base if kind == "email"]
+
+
 class _Tokens:
-    """The runs of letters and digits of several texts laid end to end. ``nodes`` are those that can be labelled."""
+    """The runs of letters and digits of several texts laid end to end.
 
-    def __init__(self, texts: Sequence[str], classes: np.ndarray, folded: np.ndarray):
+    ``nodes`` are those that can be labelled: all of them if no ``openers`` are given.
+    """
+
+    def __init__(self, texts: Sequence[str], classes: np.ndarray, folded: np.ndarray, openers: np.ndarray | None):
         self.offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
         points = np.frombuffer("\n".join([*texts, " "]).encode("utf-32-le"), np.uint32)
         kinds, plain = classes.take(points, mode="clip"), folded.take(points, mode="clip")
@@ -74,10 +86,33 @@ class _Tokens:
         self.text_of = np.arange(len(texts)).repeat(np.diff(self.starts.searchsorted(self.offsets)))
         first, last = kinds[self.starts], kinds[self.ends - 1]
         self.shapes = (4 * first + last) * 8 + np.minimum(self.ends - self.starts, 8) - 1
-        self.nodes = ((first != _LOWER) | (last == _DIGIT)).nonzero()[0]
         self.base = [pattern_spans(text) for text in texts]
+        self._plain, self._salts = plain, mixed(np.arange(len(texts), dtype=np.uint64))[self.text_of]
+
+        self.nodes = np.arange(len(self.starts))
+        previous = self.beside(self.words, -1)
+        self.lead_ins = np.array([previous, mixed(previous) + self.beside(self.words, -2)])
+        self.in_mailbox = self.marked(list(map(_mailboxes, texts, self.base)), ("none", "mailbox"))
+        self.spells_mailbox = self._spelling_mailboxes(mixed(previous) + self.words + self._salts)
+        if openers is not None:
+            self.since_opener = self._since(np.isin(self.lead_ins, openers).any(axis=0))
+            self.stands_out = (first != _LOWER) | (last == _DIGIT) | (self.since_opener > 0) & (self.in_mailbox == 0)
+            self.nodes = (self.stands_out | self.echoes(self.since_opener > 0) & (self.in_mailbox == 0)).nonzero()[0]
         self.in_pattern = self.marked(self.base, ("none", *PATTERN_KINDS))
-        self._plain = plain
+
+    def echoes(self, chosen: np.ndarray) -> np.ndarray:
+        """Which nodes have the word of a ``chosen`` node of their text."""
+        own_words = (self.words + self._salts)[self.nodes]
+        return np.isin(own_words, own_words[chosen])
+
+    def _since(self, opened: np.ndarray) -> np.ndarray:
+        """1 for the tokens right after an opener, 2 for the next and so on up to ``_REACH``; else 0."""
+        return np.select([self.beside(opened, -back) for back in range(_REACH)], range(1, _REACH + 1))
+
+    def _spelling_mailboxes(self, pairs: np.ndarray) -> np.ndarray:
+        """Which tokens are one of two words in a row that a mailbox of their text has too, as in first.last@."""
+        second = np.isin(pairs, pairs[(self.in_mailbox & self.beside(self.in_mailbox, -1)) > 0])
+        return second | self.beside(second, 1)
 
     def marked(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
         """For each node, the position in ``kinds`` of the last of its text's spans that it lies in; else 0."""
@@ -110,12 +145,24 @@ class _Tokens:
     def repeats(self) -> tuple[np.ndarray, np.ndarray]:
         """The nodes whose word another node of their text has too, and a number for each such word."""
         long_enough = ((self.ends - self.starts)[self.nodes] >= _SHORTEST_LINKED).nonzero()[0]
-        keys = (self.words[self.nodes] + mixed(self.text_of[self.nodes].astype(np.uint64)))[long_enough]
+        keys = (self.words + self._salts)[self.nodes[long_enough]]
         _, words, counts = np.unique(keys, return_inverse=True, return_counts=True)
         repeated = counts[words] > 1
         return long_enough[repeated], (counts > 1).cumsum()[words[repeated]] - 1
 
 
+def _openers(tokens: _Tokens, spans: Sequence[Sequence[Span]]) -> np.ndarray:
+    """The ``lead_ins`` that are often followed by an entity, and repeatedly by one with a lower-case word."""
+    inside = tokens.marked(spans, LABELS) > 0
+    firsts = (inside & ~tokens.beside(inside, -1)).nonzero()[0]
+    has_lower_case = np.add.reduceat(inside & (tokens.shapes // 32 == _LOWER), firsts) > 0
+    keys, numbers, counts = np.unique(tokens.lead_ins, return_inverse=True, return_counts=True)
+    led, lower_case = (
+        np.bincount(numbers[:, own].ravel(), minlength=len(keys)) for own in (firsts, firsts[has_lower_case])
+    )
+    return keys[(lower_case >= _OPENER_SUPPORT) & (led >= _OPENER_PRECISION * counts) & (keys != 0)]
+
+
 class PersonalDataTagger:
     """A tagger fitted on ``examples``: texts, each with its spans of the kinds in ``LABELS``.
 
@@ -124,8 +171,10 @@ class PersonalDataTagger:
     """
 
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]]):
-        self._tokenise = partial(_Tokens, **dict(zip(("classes", "folded"), _character_tables())))
-        tokens = self._tokenise([text for text, _ in examples])
+        texts, (classes, folded) = [text for text, _ in examples], _character_tables()
+        openers = _openers(_Tokens(texts, classes, folded, None), [own for _, own in examples])
+        self._tokenise = partial(_Tokens, classes=classes, folded=folded, openers=openers)
+        tokens = self._tokenise(texts)
         related = {"phone": "local_phone", "card": "account"}
         spans = [
             [*own, *((related[kind], start, end) for kind, start, end in base if kind in related)]
@@ -133,8 +182,9 @@ class PersonalDataTagger:
         ]
         labels = tokens.marked(spans, LABELS)
 
-        around_entities = np.concatenate([tokens.beside(tokens.words, shift)[labels > 0] for shift in range(-3, 2)])
-        words, counts = np.unique(around_entities, return_counts=True)
+        around_entities = [tokens.beside(tokens.words, shift)[labels > 0] for shift in range(-3, 2)]
+        after_openers = tokens.words[tokens.since_opener == 1]
+        words, counts = np.unique(np.concatenate([*around_entities, after_openers]), return_counts=True)
         self._vocabulary = np.union1d(words[np.argsort(-counts, kind="stable")[:VOCABULARY]], np.zeros(1, np.uint64))
         graph, n_features = self._graph(tokens)
         self.model = fit_skip_chain(graph, labels, len(LABELS), n_features)
@@ -163,6 +213,9 @@ class PersonalDataTagger:
         graph, _ = self._graph(tokens)
         beliefs = self.model.beliefs(graph)
         labels = (beliefs[1:].argmax(axis=0) + 1) * (beliefs[0] < 0.5) * (tokens.in_pattern == 0)
+        # A word that is a node only because it is repeated can inherit a label, but not earn one.
+        stands_out = tokens.stands_out[tokens.nodes]
+        labels *= stands_out | tokens.echoes(stands_out & (beliefs[0] <= 1 - CONFIDENCE))
         continues = np.zeros(len(labels) + 1, bool)
         continues[graph.chained + 1] = labels[graph.chained] == labels[graph.chained + 1]
         firsts, lasts = (~continues[:-1]).nonzero()[0], (~continues[1:]).nonzero()[0]
@@ -178,17 +231,23 @@ class PersonalDataTagger:
             return (places + 1) * (self._vocabulary.take(places, mode="clip") == words)
 
         before, after, shape, previous = tokens.gaps(-1), tokens.gaps(1), tokens.shapes[tokens.nodes], word(-1)
+        initial, since_opener = shape // 32, tokens.since_opener[tokens.nodes]
         slots = [
             (shape, _SHAPES),
             (shape // 8 * _GAP_KINDS + before, _SHAPES * _GAP_KINDS),
             (shape // 8 * _GAP_KINDS + after, _SHAPES * _GAP_KINDS),
             (tokens.in_pattern, len(PATTERN_KINDS) + 1),
             (previous * _GAP_KINDS + before, known * _GAP_KINDS),
-            ((previous * _GAP_KINDS + before) * 4 + shape // 32, known * _GAP_KINDS * 4),
-            *((word(shift), known) for shift in (0, -2, -3, 1)),
+            ((previous * _GAP_KINDS + before) * 4 + initial, known * _GAP_KINDS * 4),
+            (((since_opener * 4 + initial) * 2 + (word(0) > 0)) * 2 + (previous > 0), (_REACH + 1) * 16),
+            (tokens.spells_mailbox[tokens.nodes] * 4 + initial, 8),
+            ((tokens.beside(tokens.in_mailbox, 1) * _GAP_KINDS + after) * 4 + initial, 8 * _GAP_KINDS),
+            *((word(shift) * 2 + (initial == _LOWER), known * 2) for shift in (0, -2, -3, 1)),
         ]
         firsts = np.cumsum([0, *(size for _, size in slots)])
-        joined = ((np.diff(tokens.nodes) == 1) & np.isin(before[1:], _JOINING_GAPS)).nonzero()[0]
+        # An entity is typed in one style, so a lower-case word says nothing about the capitalised one beside it.
+        same_style = (initial[1:] == initial[:-1]) | (np.maximum(initial[1:], initial[:-1]) == _DIGIT)
+        joined = ((np.diff(tokens.nodes) == 1) & np.isin(before[1:], _JOINING_GAPS) & same_style).nonzero()[0]
         features = np.array([values + first for (values, _), first in zip(slots, firsts)])
         return Graph(features, joined, *tokens.repeats()), firsts[-1]
 

@@ -3,6 +3,7 @@
 Real lines of the corpus show what ordinary text looks like. Into them go made-up names, addresses and numbers, each
 introduced by a phrase that marks it as personal and often mentioned again without one. Look-alikes that follow a
 harmless phrase go in unlabelled, so that the tagger has to learn the context and to carry it along the skip edges.
+Some names and addresses are typed in lower case, and some names are given away only by a mail address.
 """
 
 from __future__ import annotations
@@ -48,16 +49,31 @@ _HARMLESS = [
     "{}", "{}.", "then {} said", "and {},", "with {}", "in {}", "at {}", "to {}", "by {}", "it is {}", "the {}",
     "from {}.", "see {}", "Note: {}", "Total: {}", "version {}", "page {}", "number {}", "yes, {}", "so. {}", "\n{}",
 ]
+# The share of the examples that also get a mention of this kind, personal or not, in this style.
+_EXTRA_MENTIONS = {
+    ("name", True, "lower case"): 0.12,
+    ("address", True, "lower case"): 0.05,
+    ("name", False, "lower case"): 0.15,
+    ("name", True, "with mail"): 0.06,
+}
+# Names beside a mail address: OWN is made of the name, and ANY is not.
+_WITH_MAIL = ["{} <OWN>", "{} <ANY>", "From: {} <ANY>", "{} (OWN)", "{}, OWN", "{} at OWN", "OWN ({})", "{}\nOWN"]
+# Where a lower-case name or address ends, only a mark or a common word shows.
+_TAILS = [*".,.,\n", *(f" {word}" for word in "and and from who i is was at in for with y et und".split())]
+# What follows the same cues when they introduce nobody.
+_IMPERSONAL = "the the a not our us all your on in any home hand this".split()
 
 
 def planted_examples(lines: Sequence[str], count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
     """``count`` texts, each with the spans of the personal data that was planted in it. Too few lines are reused."""
     draw = random.Random(seed)
     for line in islice(cycle(lines or [""]), count):
-        pieces = [[(word, None)] for word in line.split(" ")]
-        for personal in draw.choices([True, False], k=draw.randint(1, 2)):
-            kind = draw.choice([*_CUES, "name", "name"])
-            for phrase, value in _mentions(draw, kind, personal):
+        # Lines alone would never show that an ordinary sentence may start after a line break.
+        pieces = [[(word, None)] for word in line.replace(". ", ".\n", 1).split(" ")]
+        plans = [(draw.choice([*_CUES, "name", "name"]), draw.random() < 0.5, "") for _ in range(draw.randint(1, 2))]
+        plans += [plan for plan, share in _EXTRA_MENTIONS.items() if draw.random() < share]
+        for kind, personal, style in plans:
+            for phrase, value in _mentions(draw, kind, personal, style):
                 before, after = phrase.split("{}")
                 pieces.insert(draw.randint(0, len(pieces)), [(before, None), (value, personal and kind), (after, None)])
 
@@ -69,7 +85,7 @@ def planted_examples(lines: Sequence[str], count: int, seed: int) -> Iterator[tu
         yield text, spans
 
 
-def _mentions(draw: random.Random, kind: str, personal: bool) -> Iterator[tuple[str, str]]:
+def _mentions(draw: random.Random, kind: str, personal: bool, style: str) -> Iterator[tuple[str, str]]:
     """A made-up value after its first phrase, and up to four more mentions, of a name perhaps by one of its words."""
     fillers = {
         "W": lambda: _word(draw),
@@ -77,7 +93,15 @@ def _mentions(draw: random.Random, kind: str, personal: bool) -> Iterator[tuple[
         "9": lambda: draw.choice(string.digits),
     }
     value = re.sub("[WA9]", lambda mark: fillers[mark[0]](), draw.choice(_FORMS[kind]))
-    yield draw.choice(_CUES[kind] if personal else _HARMLESS) + draw.choice(["", "", ".", ","]), value
+    phrase, ending = draw.choice(_CUES[kind] if personal else _HARMLESS), draw.choice(["", "", ".", ","])
+    if style == "lower case":
+        if not personal:
+            phrase = draw.choice([*_CUES["name"], *_CUES["address"]]).format(draw.choice(_IMPERSONAL) + " {}")
+        phrase, value, ending = phrase.lower().rstrip(","), value.lower(), draw.choice(_TAILS)
+    elif style == "with mail" and " " in value:
+        own, other = (f"{box}@{_word(draw)}.example".lower() for box in (value.replace(" ", "."), _word(draw)))
+        phrase = draw.choice(_WITH_MAIL).replace("OWN", own).replace("ANY", other)
+    yield phrase + ending, value
     for _ in range(draw.choice([0, 0, 1, 1, 2, 4])):
         again = draw.choice(value.split()) if kind == "name" and draw.random() < 0.6 else value
         yield draw.choice(["{}", draw.choice(_HARMLESS)]), again.upper() if draw.random() < 0.1 else again

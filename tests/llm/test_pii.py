@@ -82,6 +82,25 @@ def test_held_out_examples_are_tagged(tagger):
     assert len(truth & found) >= 0.85 * max(len(truth), len(found))
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("my name is john smith and i live at 12 elm street", ["john smith", "12 elm street"]),
+        ("hi there, my name is priya raman, i ordered a lamp last week", ["priya raman"]),
+        ("we spoke to dr. okafor who said that it would heal", ["okafor"]),
+        ("hola, me llamo lucía ferrer y soy nueva aquí", ["lucía ferrer"]),
+        ("Maria Lopez <maria.lopez@example.org>", ["Maria Lopez", "maria.lopez@example.org"]),
+        ("Ask Tomas Berg about Oslo. Replies go to tomas.berg@example.org", ["Tomas Berg", "tomas.berg@example.org"]),
+        ("Questions about Open Office go to help.desk@example.org", ["help.desk@example.org"]),
+        ("my name is not on the list, so please contact the office", []),
+        ("the letter was written by hand and i live at home", []),
+        ("The river runs from Lake Geneva to the sea.", []),
+    ],
+)
+def test_hand_written_sentences(tagger, text, expected):
+    assert [value for _, value in _found(tagger, text)[0]] == expected
+
+
 def test_a_label_spreads_to_distant_mentions_within_its_document_only(tagger):
     later = f"{prose(500, 1)} in Lisbon, and Quiroga left. Then QUIROGA wrote to Quíroga from Lisbon."
     introduced, unexplained = _found(tagger, f"Yesterday Dr. Marta Quiroga came. {later}", later)
