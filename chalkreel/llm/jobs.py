@@ -22,6 +22,7 @@ from chalkreel.llm.near_dedup import near_copies
 from chalkreel.llm.passage_dedup import remove_repeated_passages
 from chalkreel.llm.pii import MAX_EXAMPLES, find_personal_data, train_tagger
 from chalkreel.llm.pii_patterns import PATTERN_KINDS
+from chalkreel.llm.rows import stored
 from chalkreel.llm.secret_scan import find_secrets
 from chalkreel.llm.spans import listed
 from chalkreel.llm.tables import read_documents, read_table
@@ -128,6 +129,23 @@ def verified_documents(spark: SparkSession, data_dir: DataDir, *, manifest_dir:
     return audit_report(Manifest.read(spark, manifest_dir), read_table(spark, data_dir, "documents"))
 
 
+def revise_manifest(
+    spark: SparkSession, data_dir: DataDir, *, manifest_dir: str | None = None, removed_ids: str | None = None
+) -> DataFrame:
+    """Enter a delivery of new and changed documents into the manifest in ``manifest_dir``, and list what changed.
+
+    The data folder holds only the delivery. ``removed_ids`` is a Parquet table of each ``doc_id`` that is withdrawn.
+    Entering the same delivery again changes nothing.
+    """
+    if manifest_dir is None:
+        raise MissingInput("There is no manifest to revise; give manifest_dir.")
+    earlier, removed = Manifest.read(spark, manifest_dir), spark.read.parquet(removed_ids) if removed_ids else None
+    revised = earlier.revised(read_table(spark, data_dir, "documents"), removed)
+    changes = stored(revised.changes_since(earlier))
+    revised.write(manifest_dir)
+    return changes
+
+
 def infilling_examples(
     spark: SparkSession, data_dir: DataDir, *, seed: int = 1, unit: str = "token", with_output: bool = False
 ) -> DataFrame:

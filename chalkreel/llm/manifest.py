@@ -26,6 +26,7 @@ from chalkreel.operators.skew import splittable_join
 from chalkreel.sources.warehouse import Warehouse
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+GROUP_BY = "lang"
 FAN_OUT = 8
 # A task builds, or proves, about this many leaves at a time.
 BLOCK_LEAVES = 4096
@@ -71,6 +72,7 @@ class Manifest:
     n_trees: int
     fields: Sequence[str]
     fan_out: int
+    group_by: str = GROUP_BY
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Manifest:
@@ -126,11 +128,43 @@ class Manifest:
         """The ``doc_id`` and ``leaf`` of the rows of ``docs`` that the manifest lacks: added or changed ones."""
         return _digests(docs, self.fields).join(self.leaves, "leaf", "left_anti").select("doc_id", "leaf")
 
+    def revised(self, docs: DataFrame, removed: DataFrame | None = None, block_leaves: int = BLOCK_LEAVES) -> Manifest:
+        """The manifest of the dataset once all rows with an id of ``docs`` or ``removed`` have given way to ``docs``.
+
+        It equals the one that ``build_manifest`` makes of that dataset, but only ``docs`` are read and hashed; every
+        other row is known by its leaf. Null ids are equal, and an id to be removed need not be listed.
+        """
+        delivered = stored(_grouped_digests(docs, self.fields, self.group_by))
+        gone = reduce(DataFrame.union, (ids.select(doc_id()) for ids in (delivered, removed) if ids is not None))
+        kept = self.leaves.join(stored(gone.distinct().toDF("gone")), F.expr("doc_id <=> gone"), "left_anti")
+        rows = stored(kept.join(self.trees, "tree").select(*delivered.columns).union(delivered))
+        return _manifest_of(rows, self.fields, self.group_by, self.fan_out, block_leaves)
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ between two manifests: ``rows_added``, ``rows_removed`` and the ``change``.
+
+        That is ``added``, ``removed`` or, if it has both gained and lost rows, ``changed``. No document is read, and
+        the leaves of a group whose subroot is the same in both are not compared.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("The manifests hash different fields, so none of their leaves can be compared.")
+
+        def unsettled(own: Manifest, other: Manifest, surplus: int) -> DataFrame:
+            others = other.trees.selectExpr("`group` AS other_group", "subroot AS other_subroot")
+            trees = own.trees.join(others, F.expr("`group` <=> other_group AND subroot = other_subroot"), "left_anti")
+            return own.leaves.join(stored(trees), "tree").selectExpr("doc_id", "leaf", f"{surplus} AS surplus")
+
+        leaves = unsettled(self, earlier, 1).union(unsettled(earlier, self, -1))
+        net = leaves.groupBy("doc_id", "leaf").agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+        counts = "sum(greatest(surplus, 0)) AS rows_added", "sum(greatest(-surplus, 0)) AS rows_removed"
+        change = "CASE 0 WHEN rows_removed THEN 'added' WHEN rows_added THEN 'removed' ELSE 'changed' END AS change"
+        return net.groupBy("doc_id").agg(*map(F.expr, counts)).selectExpr("*", change)
+
 
 def build_manifest(
     docs: DataFrame,
     fields: Sequence[str] = FIELDS,
-    group_by: str = "lang",
+    group_by: str = GROUP_BY,
     fan_out: int = FAN_OUT,
     block_leaves: int = BLOCK_LEAVES,
 ) -> Manifest:
@@ -143,7 +177,10 @@ def build_manifest(
     """
     if fan_out < 2:
         raise ValueError("A parent needs room for at least two children.")
-    rows = stored(docs.select(F.col(group_by).alias("group"), doc_id(), leaf_digest(fields).alias("leaf")))
+    return _manifest_of(stored(_grouped_digests(docs, fields, group_by)), fields, group_by, fan_out, block_leaves)
+
+
+def _manifest_of(rows: DataFrame, fields: Sequence[str], group_by: str, fan_out: int, block_leaves: int) -> Manifest:
     # Ranges of one global order split even the largest group over many tasks.
     ranked = stored(with_running_offset(rows, ["group", "doc_id", "leaf"], F.lit(1), "rank"))
     spans = stored(ranked.groupBy("group").agg(F.min("rank").alias("start"), F.count("*").alias("size")))
@@ -159,13 +196,17 @@ def build_manifest(
     top = _write_logs(subroots, TreeShape(n_trees, fan_out), block_leaves)
     root = _roots(top, fan_out).first().digest if n_trees else None
     nodes = log.union(top).select("tree", "position", "digest")
-    return Manifest(leaves.drop("size"), trees, nodes, root, n_trees, list(fields), fan_out)
+    return Manifest(leaves.drop("size"), trees, nodes, root, n_trees, list(fields), fan_out, group_by)
 
 
 def _digests(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     return docs.select(doc_id(), leaf_digest(fields).alias("leaf"))
 
 
+def _grouped_digests(docs: DataFrame, fields: Sequence[str], group_by: str) -> DataFrame:
+    return docs.select(F.col(group_by).alias("group"), doc_id(), leaf_digest(fields).alias("leaf"))
+
+
 def _write_logs(nodes: DataFrame, tallest: TreeShape, block_leaves: int) -> DataFrame:
     """All nodes of some trees, from their leaves. Each tier is written out, and its tops are the next one's input."""
     levels, tiers = max(1, TreeShape(block_leaves, tallest.fan_out).height), []

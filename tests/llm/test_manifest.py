@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from chalkreel.llm import jobs
-from chalkreel.llm.manifest import FIELDS, TOP, build_manifest
+from chalkreel.llm.manifest import FIELDS, TOP, Manifest, build_manifest
 from chalkreel.llm.postorder import TreeShape
 from tests.llm.support import described_documents, prose, sha256
 from tests.support import assert_same_rows, rows_of, shared_tables
@@ -113,3 +114,34 @@ def test_no_row_and_a_single_one(spark, rows):
     manifest = build_manifest(docs)
     assert manifest.root == (plain_leaf(rows_of(docs, *FIELDS)[0]) if rows else None)
     assert rows_of(jobs.audit_report(manifest, docs)) == list(plain_audit(rows_of(docs, *FIELDS)))
+
+
+def test_a_delivery_revises_a_manifest_into_that_of_the_whole_new_dataset(spark, tmp_path, output_dir):
+    rows = [(n, f"Text {n}", lang, "web") for n, lang in enumerate(["en"] * 20 + ["de", "fr", "fr", None])]
+    rows += [(None, None, None, None), rows[4]]
+    build_manifest(described_documents(spark, rows)).write(output_dir)
+
+    delivery = [(1, "Edited", "en", "web"), (2, "Text 2", "es", "web"), *rows[3:5], (None, "", None, None)]
+    delivery += [(99, "New", "en", "web")] * 2
+    data, removed = str(tmp_path / "delivery"), str(tmp_path / "removed")
+    described_documents(spark, delivery).write.parquet(f"{data}/documents.parquet")
+    spark.sql("SELECT explode(array(20, 20, 500)) AS doc_id").write.parquet(removed)
+    changes = [(None, 1, 1, "changed"), (1, 1, 1, "changed"), (2, 1, 1, "changed"), (99, 2, 0, "added")]
+    changes += [(4, 0, 1, "removed"), (20, 0, 1, "removed")]
+    for expected in (changes, []):
+        found = jobs.revise_manifest(spark, data, manifest_dir=output_dir, removed_ids=removed)
+        assert_same_rows(rows_of(found), expected)
+
+    whole = described_documents(spark, [row for row in rows if row[0] not in (None, 1, 2, 3, 4, 20)] + delivery)
+    audit = jobs.audit_report(Manifest.read(spark, output_dir), whole)
+    assert_same_rows(rows_of(audit), list(plain_audit(rows_of(whole, *FIELDS))))
+
+
+def test_manifests_are_compared_only_where_their_subroots_differ_and_their_fields_agree(spark):
+    manifest = build_manifest(described_documents(spark, [(1, "One", "en", "web"), (2, "Two", None, "web")]))
+    assert not replace(manifest, leaves=manifest.leaves.limit(0)).changes_since(manifest).collect()
+    emptied = manifest.revised(described_documents(spark, []), manifest.leaves)
+    assert emptied.root is None
+    assert rows_of(emptied.changes_since(manifest), "doc_id", "change") == [(1, "removed"), (2, "removed")]
+    with pytest.raises(ValueError):
+        replace(manifest, fields=["text"]).changes_since(manifest)
