@@ -5,54 +5,66 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chalkreel.scratch import counted_scratch_table, scratch_table
 
 # The edges that leave one node are dealt over as many partitions as it takes to stay under this number in each.
 EDGES_PER_PART = 1 << 20
-# Finished levels are merged into one table at this count, which keeps the plan of a deep search short.
-_LEVELS_PER_TABLE = 16
+# So many levels are walked in one plan, before their nodes are held against all earlier ones and written out.
+STRIDE = 5
+# Finished strides are merged into one table at this count, which keeps the plan of a deep search short.
+_STRIDES_PER_TABLE = 8
 
 
-def hop_distances(edges: DataFrame, starts: DataFrame, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
+def hop_distances(
+    edges: DataFrame, starts: DataFrame, edges_per_part: int = EDGES_PER_PART, stride: int = STRIDE
+) -> DataFrame:
     """Every ``node`` that the directed edges ``src``, ``dst`` lead to from ``starts`` (``node``, ``origin``).
 
     ``hops`` is the least number of steps, and ``origin`` the least of those that get there in so few. The edges are
-    partitioned and sorted once; at each level only the frontier moves to them.
+    partitioned and sorted once, and only the nodes of the current ``stride`` move to them. The visited ones are read
+    once per stride. In between, a walk may pass one of them again, but such a walk is never the shortest to anywhere.
     """
     edges = scratch_table(edges.select("src", "dst"))
     degrees = edges.groupBy("src").agg(F.ceil(F.count("*") / edges_per_part).alias("parts"))
     hubs, any_hubs = counted_scratch_table(degrees.where("parts > 1"))
 
-    def with_parts(rows: DataFrame) -> DataFrame:
-        return rows.join(hubs, "src", "left").fillna({"parts": 1}) if any_hubs else rows.withColumn("parts", F.lit(1))
+    def with_parts(rows: DataFrame, node: str) -> DataFrame:
+        if not any_hubs:
+            return rows.withColumn("parts", F.lit(1))
+        return rows.join(hubs.toDF(node, "parts"), node, "left").fillna({"parts": 1})
 
-    dealt = with_parts(edges).selectExpr("src", "pmod(xxhash64(dst), parts) AS part", "dst")
+    dealt = with_parts(edges, "src").selectExpr("src", "pmod(xxhash64(dst), parts) AS part", "dst")
     outgoing = dealt.repartition("src", "part").sortWithinPartitions("src", "part").persist()
 
-    levels = [frontier := scratch_table(_least_origins(starts, 0))]
+    def step(walked: DataFrame, level: int) -> DataFrame:
+        visits = with_parts(walked, "node").selectExpr("*", "explode(sequence(0L, parts - 1)) AS visited")
+        met = visits.join(outgoing, F.expr(f"node = src AND visited = part AND hops = {level}"), "left")
+        ways = "inline(array(struct(node, origin, hops), struct(dst AS node, origin, hops + 1 AS hops)))"
+        return _shortest(met.selectExpr(ways).where("node IS NOT NULL"))
+
+    strides, frontier = [], _shortest(starts.withColumn("hops", F.lit(0)))
     try:
-        for hops in count(1):
-            visits = with_parts(frontier.withColumnRenamed("node", "src"))
-            visits = visits.selectExpr("src", "origin", "explode(sequence(0L, parts - 1)) AS part")
-            offers = outgoing.join(visits, ["src", "part"]).selectExpr("dst AS node", "origin")
-            frontier, size = counted_scratch_table(
-                _least_origins(offers, hops).join(_union(levels), "node", "left_anti")
-            )
-            if not size:
-                return _union(levels)
-            levels.append(frontier)
-            if len(levels) > _LEVELS_PER_TABLE:
-                levels = [scratch_table(_union(levels))]
+        for level in count(0, stride):
+            walked = reduce(step, range(level, level + stride), frontier)
+            fresh = walked.join(_union(strides), "node", "left_anti") if strides else walked
+            progress, is_furthest = Observation(), F.col("hops") == level + stride
+            strides.append(scratch_table(fresh.observe(progress, F.count_if(is_furthest).alias("frontier"))))
+            if not progress.get["frontier"]:
+                return _union(strides)
+            frontier = strides[-1].where(is_furthest)
+            if len(strides) > _STRIDES_PER_TABLE:
+                strides = [scratch_table(_union(strides))]
     finally:
         outgoing.unpersist()
 
 
-def _least_origins(offers: DataFrame, hops: int) -> DataFrame:
-    return offers.groupBy("node").agg(F.min("origin").alias("origin"), F.lit(hops).alias("hops"))
+def _shortest(ways: DataFrame) -> DataFrame:
+    best = ways.groupBy("node").agg(F.expr("min(struct(hops, origin)) AS way"))
+    return best.select("node", "way.origin", "way.hops")
 
 
-def _union(levels: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, levels)
+def _union(strides: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, strides)

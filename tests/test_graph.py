@@ -152,3 +152,19 @@ def test_hops_take_the_shortest_way_from_the_least_origin(spark, edges_per_part)
     expected = [(node, "m" if hops < 3 else "a", hops) for hops, node in enumerate(chain)]
     expected += [("side", "a", 0), ("x", "a", 1), ("y", "a", 2)]
     assert rows_of(reached) == sorted(expected)
+
+
+@pytest.mark.parametrize("stride", [1, 3])
+def test_hops_equal_a_plain_search_where_walks_lead_back_to_earlier_strides(spark, stride):
+    draw = random.Random(0)
+    edges = [(node, draw.randrange(node + 1)) for node in range(60) for _ in range(2)]
+    edges += [(node, node + draw.randint(1, 6)) for node in range(60) for _ in range(2)]
+    starts = [(0, "c"), (1, "a"), (2, "b"), (2, "d")]
+    expected, frontier, hops = {}, starts, 0
+    while frontier:
+        level = dict(sorted(frontier, reverse=True))
+        expected |= {node: (node, origin, hops) for node, origin in level.items()}
+        frontier, hops = [(dst, level[src]) for src, dst in edges if src in level and dst not in expected], hops + 1
+    edges = spark.createDataFrame(edges, "src long, dst long")
+    starts = spark.createDataFrame(starts, "node long, origin string")
+    assert hops > 10 and rows_of(hop_distances(edges, starts, stride=stride)) == sorted(expected.values())
