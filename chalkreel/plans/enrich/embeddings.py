@@ -1,7 +1,8 @@
 """Embedding the catalogue's texts into the vector files that publishing and searching read.
 
-Without a supplied model, every job that embeds uses the learned word vectors if a data folder has them, and hashed
-words if none does. Vectors of different models cannot be compared, so embed all texts again after learning.
+Without a supplied model, every job that stores vectors uses the learned word vectors if a data folder has them, and
+hashed words if none does. It never learns by itself: vectors of different models cannot be compared, so the next run's
+would not fit this one's. For the same reason, embed all texts again after learning.
 """
 
 from __future__ import annotations
@@ -32,13 +33,9 @@ def learn_word_vectors(
     A video's title, topic and description count as one text. ``rank`` is the number of directions of meaning; raise
     it for a catalogue of many subjects.
     """
-    if not 0 < rank <= VECTOR_DIMENSIONS:
-        raise ValueError(f"An embedding has room for 1 to {VECTOR_DIMENSIONS} directions.")
-    inputs = Inputs(spark, data_dir)
-    videos = spread(inputs.table("videos")).select(F.concat(*map(tokens, ["title_raw", "topic", "description"])))
-    texts = videos.union(spread(inputs.table("video_comments")).select(tokens("text"))).toDF("tokens")
+    words = catalog_words(Inputs(spark, data_dir), rank, seed)
     with Warehouse(spark, output_dir).transaction() as changes:
-        learned = changes.replace(WORD_VECTORS, LatentWords.fit(texts, rank, seed).table)
+        learned = changes.replace(WORD_VECTORS, words.table)
     return learned.withColumn("vector", padded_text("vector"))
 
 
@@ -67,6 +64,15 @@ def embed_comments(
     return written.select("id", "id_video", "comment_embedding")
 
 
+def catalog_words(inputs: Inputs, rank: int = RANK, seed: int = 0) -> LatentWords:
+    """The model that all videos and comments teach."""
+    if not 0 < rank <= VECTOR_DIMENSIONS:
+        raise ValueError(f"An embedding has room for 1 to {VECTOR_DIMENSIONS} directions.")
+    videos = spread(inputs.table("videos")).select(F.concat(*map(tokens, ["title_raw", "topic", "description"])))
+    texts = videos.union(spread(inputs.table("video_comments")).select(tokens("text"))).toDF("tokens")
+    return LatentWords.fit(texts, rank, seed)
+
+
 def sentence_model(inputs: Inputs, supplied: TextModel | None) -> TextModel | LatentWords | None:
     """The model to embed with; ``None`` stands for hashing."""
     return supplied or (LatentWords(inputs.table(WORD_VECTORS)) if inputs.has(WORD_VECTORS) else None)

@@ -12,6 +12,7 @@ import regex
 from chalkreel.operators import factorization
 from chalkreel.plain_sql import plain_sql
 from chalkreel.plans.enrich.embeddings import embed_comments, embed_videos, learn_word_vectors
+from chalkreel.plans.search.meaning import embed_and_search_videos
 from tests.support import database, rows_of, shared_tables, units
 
 
@@ -86,3 +87,13 @@ def test_the_embedding_jobs_use_a_learned_model_and_hash_what_it_does_not_know(s
     assert vectors[0] == pytest.approx(units([2 * words["sea"] + words["sky"]])[0], abs=1e-6)
     assert np.linalg.norm(vectors, axis=1) == pytest.approx([1, 1, 1, 0])
     assert rows_of(embed_videos(spark, [output_dir, data])) == [("v1", written[0], written[3], written[1])]
+
+
+def test_a_search_without_any_model_finds_titles_that_share_no_word_with_the_request(spark, tables):
+    data = tables(
+        videos=[{"id": title, "title_raw": title} for title in ("Comet", "Ocean")],
+        video_comments=[{"id": text, "text": text} for text in ("tides sea", "tides ocean", "stars sky", "stars comet")],
+        search_requests=[{"kind": "title", "title": title} for title in ("Sea", "Sky", "")],
+    )
+    hits = rows_of(embed_and_search_videos(spark, data, k=1, rank=2), "request_id", "id", "score")
+    assert [hit[1:] for hit in hits] == [(title, pytest.approx(1, abs=1e-3)) for title in ("Ocean", "Comet")]
