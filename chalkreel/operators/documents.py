@@ -102,16 +102,32 @@ class DocumentKind:
 
     def outdated_ids(self, fields: DataFrame, vectors: DataFrame | None, documents: DataFrame) -> DataFrame:
         """The ids whose document is absent, or was made from other fields or vector text than they have now."""
-        current = fields.select("id", row_digest(fields.columns).alias("fields"))
-        if self.vectors:
-            current = current.join(vector_digests(vectors, self.vectors), "id", "left")
-        digests = current.select("id", F.struct("fields", *self.vectors).alias(DIGESTS))
-        return digests.join(documents, ["id", DIGESTS], "left_anti").select("id")
+        return self._digests(fields, vectors).join(documents, ["id", DIGESTS], "left_anti").select("id")
+
+    def drift(self, fields: DataFrame, vectors: DataFrame | None, documents: DataFrame) -> DataFrame:
+        """The ``state`` of each ``id`` that is ``unpublished``, ``outdated`` or, having lost its row, ``stale``.
+
+        ``changed`` lists what differs in an outdated one: ``fields`` and the names of vectors, joined by commas. A
+        document without digests is outdated, and a row without an id, which can never be published, is left out.
+        """
+        current = self._digests(fields.where("id IS NOT NULL"), vectors)
+        held = documents.unionByName(current.limit(0), allowMissingColumns=True)
+        compared = current.join(held.selectExpr("id", f"{DIGESTS} AS held", "true AS published"), "id", "full")
+        parts = (f"if({DIGESTS}.{part} <=> held.{part}, NULL, '{part}')" for part in ("fields", *self.vectors))
+        state = f"CASE WHEN published IS NULL THEN 'unpublished' WHEN {DIGESTS} IS NULL THEN 'stale' ELSE 'outdated' END"
+        changed = f"if(state = 'outdated', concat_ws(',', {', '.join(parts)}), NULL) AS changed"
+        return compared.selectExpr("id", f"{state} AS state", changed).where("changed IS DISTINCT FROM ''")
 
     def outline(self, documents: DataFrame) -> DataFrame:
         """The narrow part of documents that a lookup shows."""
         return documents.select("id", self.parent, F.col(self.text).alias("text"), HAS_VECTOR)
 
+    def _digests(self, fields: DataFrame, vectors: DataFrame | None) -> DataFrame:
+        current = fields.select("id", row_digest(fields.columns).alias("fields"))
+        if self.vectors:
+            current = current.join(vector_digests(vectors, self.vectors), "id", "left")
+        return current.select("id", F.struct("fields", *self.vectors).alias(DIGESTS))
+
     def _finished(self, rows: DataFrame, vector_digest: Callable[[str], Column]) -> DataFrame:
         fields = row_digest(rows.drop(*self.vectors).columns).alias("fields")
         digests = F.struct(fields, *(vector_digest(column).alias(column) for column in self.vectors))

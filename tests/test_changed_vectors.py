@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from chalkreel.operators import documents
 from chalkreel.operators.vector_index import Quantizer
 from chalkreel.plans.documents import searchable
+from chalkreel.plans.documents.drift import document_drift
 from chalkreel.plans.documents.fetching import lookup_documents
 from chalkreel.plans.documents.publishing import resync_documents, sync_video_documents
 from chalkreel.plans.enrich.new_comments import enrich_and_publish_comments
@@ -73,6 +76,34 @@ def test_republishing_parses_and_writes_only_what_has_changed(spark, store, outp
     assert rows_of(reports, "written", "changed") == [(10, 0), (10, 9), (10, 10)]
 
 
+def test_the_drift_report_foretells_what_republishing_changes(spark, store, output_dir, capsys):
+    resync_documents(spark, store(BEFORE), output_dir=output_dir)
+    data = store(AFTER, language="es")
+    report = document_drift(spark, data, output_dir=output_dir)
+    parts = {"comments": "comment_embedding", "videos": "title_embedding,topic_embedding"}
+    expected = [(table, name, "outdated", changed) for table, changed in parts.items() for name in "abcdefij"]
+    assert rows_of(report) == sorted([*expected, ("videos", "g", "outdated", "fields")])
+    report.explain()
+    assert not re.search("Python|Arrow|array<double>", capsys.readouterr().out)
+
+    resync_documents(spark, data, output_dir=output_dir)
+    report = document_drift(spark, data, output_dir=output_dir)
+    report.explain()
+    assert "FileScan" not in capsys.readouterr().out and not report.collect()
+
+
+def test_the_drift_report_tells_unpublished_stale_and_undigested_documents(spark, tables, output_dir):
+    with Warehouse(spark, output_dir).transaction() as changes:
+        changes.replace("channel_documents", spark.sql("SELECT explode(array('gone', 'kept')) AS id"))
+    data = tables(channels=[{"id": name} for name in ("kept", "new", None)], videos=[{"id": "v1"}])
+    assert rows_of(document_drift(spark, data, output_dir=output_dir)) == [
+        ("channels", "gone", "stale", None),
+        ("channels", "kept", "outdated", "fields"),
+        ("channels", "new", "unpublished", None),
+        ("videos", "v1", "unpublished", None),
+    ]
+
+
 def test_a_vector_from_a_model_counts_until_the_vector_table_has_one(spark, tables, output_dir):
     def hits(**vectors):
         data = tables(
