@@ -114,7 +114,7 @@ class DocumentKind:
         held = documents.unionByName(current.limit(0), allowMissingColumns=True)
         compared = current.join(held.selectExpr("id", f"{DIGESTS} AS held", "true AS published"), "id", "full")
         parts = (f"if({DIGESTS}.{part} <=> held.{part}, NULL, '{part}')" for part in ("fields", *self.vectors))
-        state = f"CASE WHEN published IS NULL THEN 'unpublished' WHEN {DIGESTS} IS NULL THEN 'stale' ELSE 'outdated' END"
+        state = f"nvl2(published, nvl2({DIGESTS}, 'outdated', 'stale'), 'unpublished')"
         changed = f"if(state = 'outdated', concat_ws(',', {', '.join(parts)}), NULL) AS changed"
         return compared.selectExpr("id", f"{state} AS state", changed).where("changed IS DISTINCT FROM ''")
 

@@ -90,9 +90,10 @@ def test_the_embedding_jobs_use_a_learned_model_and_hash_what_it_does_not_know(s
 
 
 def test_a_search_without_any_model_finds_titles_that_share_no_word_with_the_request(spark, tables):
+    taught = ["tides sea", "tides ocean", "stars sky", "stars comet"]
     data = tables(
         videos=[{"id": title, "title_raw": title} for title in ("Comet", "Ocean")],
-        video_comments=[{"id": text, "text": text} for text in ("tides sea", "tides ocean", "stars sky", "stars comet")],
+        video_comments=[{"id": text, "text": text} for text in taught],
         search_requests=[{"kind": "title", "title": title} for title in ("Sea", "Sky", "")],
     )
     hits = rows_of(embed_and_search_videos(spark, data, k=1, rank=2), "request_id", "id", "score")
