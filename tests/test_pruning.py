@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chalkreel.operators import keyword_search, prefilter, pruned_search
+from chalkreel.operators import block_search, keyword_search, prefilter, pruned_search
 from chalkreel.operators.documents import attach_embeddings
 from chalkreel.operators.pruned_search import nearest_by_rings
 from chalkreel.operators.vector_search import Search, nearest, nearest_in_tiles
@@ -114,6 +114,28 @@ def test_queries_meet_only_a_small_part_of_clustered_documents(spark, monkeypatc
     assert sum(met) < 0.2 * 300 * len(vectors)
 
 
+def test_queries_that_can_rule_out_no_ring_are_not_copied_to_each(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(2_500, 64))
+    documents = spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": list(vectors)}))
+    queries, search, copies = documents.where("id < 100").toDF("request_id", "vector"), Search(10, dims=64), []
+
+    def recording(visits, *rest):
+        copies.append(visits.count())
+        return nearest_in_tiles(visits, *rest)
+
+    monkeypatch.setattr(pruned_search, "nearest_in_tiles", recording)
+    pruned, scanned = (find(queries, documents, search) for find in (nearest_by_rings, nearest))
+    assert_same_rows(rows_of(pruned, *scanned.columns), rows_of(scanned))
+    assert sum(copies) <= 4 * 100
+
+
+def test_a_sweep_in_many_blocks_equals_brute_force_on_ties_and_odd_vectors(spark, monkeypatch):
+    monkeypatch.setattr(pruned_search, "MAX_VISITS", 0)
+    monkeypatch.setattr(block_search, "QUERY_ROWS", 20)
+    monkeypatch.setattr(block_search, "DOCUMENT_ROWS", 50)
+    test_a_search_by_rings_equals_brute_force_on_ties_and_odd_vectors(spark, "filtered")
+
+
 def test_many_comment_requests_go_by_rings(spark, monkeypatch):
     monkeypatch.setattr(meaning, "MAX_BROADCAST_QUERIES", 1)
     monkeypatch.delattr(meaning, "nearest")
