@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chalkreel.functions.matrices import list_sums, on_grid, to_lists, to_matrix
+from chalkreel.functions.matrices import in_blocks, on_grid, to_lists, to_matrix
 from chalkreel.operators.unit_vectors import sum_over_batches
 from chalkreel.scratch import scratch_table
 
@@ -24,6 +24,8 @@ PASSES = 3
 OVERSAMPLING = 16
 BLOCK_ENTRIES = 1 << 21
 
+_ROWS_PER_STEP = 16_384
+_COLUMNS_PER_STEP = 2_048
 # Cross products are summed as integers of this precision, so that their order does not matter.
 _STEPS = 1 << 20
 # A direction this much weaker than the strongest is rounding noise; the matrix has a lower rank than was asked for.
@@ -63,13 +65,14 @@ def _multiplied(rows: DataFrame, basis: DataFrame, rotation: np.ndarray) -> Data
     names = [f"_{number}" for number in range(len(rotation))]
 
     def multiply(block: pa.Table, used: pa.Table) -> pa.Table:
-        used, keys = used.sort_by("key"), block["keys"].combine_chunks()
-        weights, columns = used["weight"].to_numpy()[:, None], used["key"].to_numpy().searchsorted(keys.flatten())
-        sizes = keys.value_lengths().to_numpy()
-        lengths = np.sqrt(list_sums(weights**2, columns, sizes))
-        by_row = on_grid(list_sums(_times(to_matrix(used["vector"]), rotation) * weights, columns, sizes) / lengths)
-        by_column = list_sums(by_row, np.arange(len(keys)).repeat(sizes)[columns.argsort()], np.bincount(columns))
-        return pa.table([used["key"], used["weight"], *by_column.T], ["key", "weight", *names])
+        order = used["key"].to_numpy().argsort()
+        keys, weights = (used[name].to_numpy()[order] for name in ("key", "weight"))
+        axes, places = np.empty((len(names), len(used))), order.argsort()
+        for part in (slice(start, start + _COLUMNS_PER_STEP) for start in range(0, len(used), _COLUMNS_PER_STEP)):
+            axes[:, places[part]] = _times(to_matrix(used["vector"][part]), rotation).T
+        axes *= weights
+        _there_and_back(axes, block, keys, weights)
+        return pa.table([keys, weights, *axes], ["key", "weight", *names])
 
     schema = ", ".join(["key long", *(f"{name} double" for name in ["weight", *names])])
     parts = rows.groupBy("block").cogroup(basis.groupBy("block")).applyInArrow(multiply, schema)
@@ -77,6 +80,24 @@ def _multiplied(rows: DataFrame, basis: DataFrame, rotation: np.ndarray) -> Data
     return parts.groupBy("key", "weight").agg(F.expr(f"array({totals}) AS vector"))
 
 
+def _there_and_back(axes: np.ndarray, block: pa.Table, keys: np.ndarray, weights: np.ndarray) -> None:
+    """Multiply ``axes``, which have a number for each of the sorted ``keys``, in place by a block and its transpose.
+
+    They go one at a time through strips of the block, so no vector is ever held for a row of it.
+    """
+    strips = []
+    for strip in in_blocks(block.to_batches(), _ROWS_PER_STEP):
+        rows = np.arange(len(strip), dtype=np.uint16).repeat(strip["keys"].value_lengths())
+        columns = keys.searchsorted(strip["keys"].flatten()).astype(np.int32)
+        strips.append((rows, columns, np.sqrt(np.bincount(rows, weights[columns] ** 2, len(strip)))))
+    for axis in axes:
+        total = np.zeros(len(axis))
+        for rows, columns, lengths in strips:
+            by_row = on_grid(np.bincount(rows, axis.take(columns), len(lengths)) / lengths)
+            total += np.bincount(columns, by_row.take(rows), len(axis))
+        axis[:] = total
+
+
 def _orthonormalised(basis: DataFrame, width: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """The basis as written, the rotation that makes it orthonormal, and the lengths of its axes, longest first."""
     extent = Observation()

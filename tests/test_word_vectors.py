@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import PandasCogroupedOps
 
 from chalkreel.operators import factorization
 from chalkreel.plain_sql import plain_sql
@@ -59,6 +61,29 @@ def test_the_factorisation_agrees_with_a_dense_one_however_it_is_dealt(spark, mo
     assert rows_of(factorization.right_singular_vectors(rows.repartition(3), columns, 4)) == found
 
 
+def test_a_block_of_many_short_texts_takes_less_memory_than_one_vector_for_each(spark, monkeypatch):
+    steps, apply = [], PandasCogroupedOps.applyInArrow
+
+    def recording(groups, step, schema):
+        steps.append(step)
+        return apply(groups, step, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", recording)
+    rows, weights = spark.sql("SELECT array(1L) AS keys"), spark.sql("SELECT 1L AS key, 1D AS weight")
+    factorization.right_singular_vectors(rows, weights, 64, passes=1)
+
+    texts, width = 100_000, 64 + factorization.OVERSAMPLING
+    block = pa.table({"keys": [[n % 50, 50 + n % 47] for n in range(texts)]})
+    used = pa.table({"key": range(97), "weight": np.ones(97), "vector": list(np.ones((97, width)))})
+    tracemalloc.start()
+    try:
+        product, peak = steps[0](block, used), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert product["_0"][0].as_py() == pytest.approx(texts / 50 * 2**0.5)
+    assert peak < 0.25 * texts * width * 8
+
+
 def test_texts_without_a_common_word_lie_close_if_they_are_related(spark, tmp_path):
     data = shared_tables("sf0.01")
     for table in ("videos", "video_comments"):
