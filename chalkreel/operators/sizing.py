@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chalkreel.session import overridden
+
+# A row with three vectors takes 16 kB as text and numbers, so this many take 8 MB.
+VECTOR_BATCH_ROWS = 512
+_BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 # Input bytes per task: below the first a task is not worth starting, and from the second on a scan splits itself.
 _TASK_BYTES_RANGE = (256 << 10, 4 << 20)
@@ -19,6 +27,12 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if tasks > 1 and size < cores * enough else table
 
 
+def vector_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, rows reach Python in batches that stay small even if each row holds several vectors."""
+    rows = int(spark.conf.get(_BATCH_ROWS_SETTING))
+    return overridden(spark, {_BATCH_ROWS_SETTING: rows if 0 < rows < VECTOR_BATCH_ROWS else VECTOR_BATCH_ROWS})
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows`` in a join of its own accord."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

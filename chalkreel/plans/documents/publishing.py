@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chalkreel.functions.vectors import vector_norm
 from chalkreel.operators.documents import BOOKKEEPING, DIGESTS, KINDS, DocumentKind, reconcile_counts
 from chalkreel.operators.prefilter import prefiltered
+from chalkreel.operators.sizing import vector_batches
 from chalkreel.parallel import run_together
 from chalkreel.reporting import log_report, one_row
 from chalkreel.schemas import VIDEO_VECTOR_COLUMNS
@@ -130,7 +131,8 @@ def _publish(
     name = DOCUMENT_TABLES[table]
     earlier = changes.read(name, or_empty="id string").select("id")
     dropped = earlier.join(offered, "id", "left_anti") if drop_stale else None
-    changes.upsert(name, batch.where("id IS NOT NULL"), ["id"], removed=dropped)
+    with vector_batches(changes.spark):
+        changes.upsert(name, batch.where("id IS NOT NULL"), ["id"], removed=dropped)
     changes.notes[name] = None
 
     touched = changed.union(dropped) if drop_stale else changed

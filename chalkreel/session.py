@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_earlier_values: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
+_overriding = threading.Lock()
+
 
 def build_session(
     app_name: str = "chalkreel", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,3 +42,22 @@ def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM, so that they share its disk and memory."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Change settings on which no result depends for the actions of a block.
+
+    They belong to the whole session, so the last of several threads puts back what the first found.
+    """
+    with _overriding:
+        earlier = _earlier_values.setdefault(spark, {})
+        for name, value in settings.items():
+            earlier.setdefault(name, []).append(spark.conf.get(name))
+            spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        with _overriding:
+            for name in settings:
+                spark.conf.set(name, earlier[name].pop())
