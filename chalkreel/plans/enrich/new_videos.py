@@ -12,9 +12,11 @@ from chalkreel.models.summary import PROMPT_TEMPLATE
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.operators.documents import video_fields
 from chalkreel.operators.enrichment import embed_text, with_summary_as_topic
+from chalkreel.operators.sizing import vector_batches
 from chalkreel.plans.documents.publishing import DOCUMENT_TABLES, publish_embedded
 from chalkreel.plans.enrich import embeddings
 from chalkreel.plans.load.catalog import Catalog
+from chalkreel.scratch import scratch_table
 from chalkreel.sources.inputs import DataDir, Inputs
 
 _ENRICHED = "enriched_videos"
@@ -38,7 +40,7 @@ def enrich_and_publish_videos(
     """
     inputs, summarized = Inputs(spark, data_dir), partial(with_summary_as_topic, model=summary_model, template=template)
     catalog = Catalog(inputs, output_dir, complete=summarized)
-    with catalog.warehouse.transaction() as changes:
+    with vector_batches(spark), catalog.warehouse.transaction() as changes:
         new = video_fields(catalog.load(changes, "videos", catalog.screen("videos", fallback_time)).where("is_new"))
         embedded = embed_text(new, _TEXTS, embeddings.sentence_model(inputs, sentence_model))
         publish_embedded(changes, "videos", new, embedded)
@@ -46,4 +48,6 @@ def enrich_and_publish_videos(
 
     published = catalog.warehouse.read(DOCUMENT_TABLES["videos"]).join(catalog.warehouse.read(_ENRICHED), "id", "semi")
     shown = (vector_as_text(name).alias(name) for name in _TEXTS)
-    return published.select("id", "id_channel", "title_raw", "description", "topic", *shown)
+    # Computed here, because the caller's action would send the vectors to Python in batches of the usual size.
+    with vector_batches(spark):
+        return scratch_table(published.select("id", "id_channel", "title_raw", "description", "topic", *shown))

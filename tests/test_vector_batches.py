@@ -7,7 +7,9 @@ from pyspark.accumulators import AccumulatorParam
 from chalkreel.functions import vectors
 from chalkreel.functions.matrices import usable_vectors
 from chalkreel.plans.documents.publishing import resync_documents
-from tests.support import rows_of, vector_text
+from chalkreel.plans.enrich.new_videos import enrich_and_publish_videos
+from tests.support import rows_of, staged, vector_text
+from tests.test_loading import video
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -42,3 +44,13 @@ def test_publishing_parses_small_batches_and_leaves_the_session_as_it_was(spark,
         assert ("videos", 1_500) in rows_of(resync_documents(spark, data), "doc_table", "total")
         assert spark.conf.get(BATCH_ROWS) == "9000"
     assert 0 < largest.value <= 512
+
+
+def test_new_videos_are_published_and_shown_in_small_batches(spark, tables, settings, monkeypatch):
+    records = [video(f"v{n}", title=f"Tides {n}") for n in range(1_500)]
+    data = tables(channels=[{"id": "c1"}], staged_files=[staged("videos", records)])
+    largest = largest_batch(spark, monkeypatch)
+    with settings({"spark.sql.shuffle.partitions": "1"}):
+        shown = rows_of(enrich_and_publish_videos(spark, data), "title_embedding")
+    assert len(shown) == 1_500 and all(vector for (vector,) in shown)
+    assert 0 < largest.value <= 512
