@@ -10,16 +10,15 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkreel.parallel import run_together
 from chalkreel.schemas import LEGACY_COLUMN_NAMES, RAGGED_RECORD, empty_table
-from chalkreel.sources.storage import first_line
+from chalkreel.sources.storage import first_lines
 
 RECORD_ORDER = "row_no"
 PLACE_IN_FILE = {"place_in_file": "struct<file_name: string, landed_at: timestamp_ntz, pos: int>"}
@@ -60,9 +59,12 @@ def read_csv_table(spark: SparkSession, paths: str | Sequence[str], columns: Map
     depend on the other files read.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = list(dict.fromkeys(file for path in paths for file in sorted(spark.read.text(path).inputFiles())))
+    is_placed = PLACE_IN_FILE.keys() <= columns.keys()
+    # Paths are listed one by one only where their order numbers the records.
+    listings = [paths] if is_placed and paths else paths
+    files = list(dict.fromkeys(file for path in listings for file in sorted(spark.read.text(path).inputFiles())))
     layouts = defaultdict(list)
-    for file, header in zip(files, run_together(spark, [partial(first_line, spark, unquote(file)) for file in files])):
+    for file, header in zip(files, first_lines(spark, map(unquote, files))):
         if header:
             layouts[header].append(file)
 
@@ -70,7 +72,7 @@ def read_csv_table(spark: SparkSession, paths: str | Sequence[str], columns: Map
     for header, own in layouts.items():
         part = _read_layout(spark, paths if len(layouts) == 1 else list(map(literal_path, own)), header, columns)
         if RECORD_ORDER in columns and RECORD_ORDER not in part.columns:
-            part = _with_place(part) if PLACE_IN_FILE.keys() <= columns.keys() else _with_record_order(part, files)
+            part = _with_place(part) if is_placed else _with_record_order(part, files)
         parts.append(_declared_columns(part, columns, unquote(own[0])))
     return reduce(DataFrame.unionByName, parts)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -69,14 +70,22 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file that is not blank. The file may be compressed."""
+def first_lines(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """The first line that is not blank of each UTF-8 file. A file may be compressed."""
+    # Looking a class up in the JVM takes longer than reading a line, so that is done once for all files.
     hadoop, io, settings = spark._jvm.org.apache.hadoop, spark._jvm.java.io, spark._jsc.hadoopConfiguration()
-    location = hadoop.fs.Path(path)
-    stream = location.getFileSystem(settings).open(location)
-    try:
-        codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
-        lines = io.BufferedReader(io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-        return next((line for line in iter(lines.readLine, None) if line.strip()), "").removeprefix("\ufeff")
-    finally:
-        stream.close()
+    locate, buffered, decoded = hadoop.fs.Path, io.BufferedReader, io.InputStreamReader
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def first_line(path: str) -> str:
+        location = locate(path)
+        stream = location.getFileSystem(settings).open(location)
+        try:
+            codec = codecs.getCodec(location)
+            lines = buffered(decoded(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            return next((line for line in iter(lines.readLine, None) if line.strip()), "").removeprefix("\ufeff")
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(first_line, paths))

@@ -12,6 +12,7 @@ from chalkreel.operators import intake
 from chalkreel.operators.cleaning import DEFAULT_FALLBACK_TIME, Moment
 from chalkreel.plans.load.catalog import Catalog
 from chalkreel.schemas import ddl, empty_table
+from chalkreel.session import overridden
 from chalkreel.sources.csv_files import PLACE_IN_FILE, literal_path, read_csv_table
 from chalkreel.sources.inputs import CSV_COLUMNS, DataDir, Inputs, MissingInput
 from chalkreel.sources.json_files import read_whole_files
@@ -19,8 +20,7 @@ from chalkreel.sources.staged import staged_entries
 from chalkreel.streaming.loads import merge_comments, merge_videos
 from chalkreel.streaming.micro_batch import MicroBatch, run_load
 
-# Bounds the list of file names that a micro-batch fetches.
-FILES_PER_BATCH = 10_000
+_OPEN_COST_BYTES = 128 << 10
 
 # A record whose ``row_no`` cannot be read comes after all others.
 _UNNUMBERED = 2**63 - 1
@@ -36,7 +36,7 @@ def stream_import_files(
     comment_dir: str | None = None,
     output_dir: str | None = None,
     fallback_time: Moment = DEFAULT_FALLBACK_TIME,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep channels, videos and comments loaded as their JSON and CSV files land in the given folders.
@@ -44,21 +44,35 @@ def stream_import_files(
     A record whose parent is unknown is listed in quarantine until that parent is stored, and is loaded then. Files
     rank by the number that their name starts with, or else by their time, and then by their name. Comments rank by
     their ``row_no``, or without one as their files do. The result has the rows of the three tables.
+
+    All files that are waiting form one batch, since every large batch rewrites most of the tables. ``files_per_batch``
+    commits more often, at that price.
     """
     folders = {"channels": channel_dir, "videos": video_dir, "video_comments": comment_dir}
     if not any(folders.values()):
         raise MissingInput("There is no landing folder to watch.")
     catalog = Catalog(Inputs(spark, data_dir), output_dir, create_tables=True)
-    arrivals = _arrivals(spark, {table: folder for table, folder in folders.items() if folder}, files_per_batch)
-    run_load("import_files", arrivals, catalog, folders, partial(_import_files, spark, fallback_time), every)
+    with overridden(spark, _small_file_settings(spark)):
+        arrivals = _arrivals(spark, {table: folder for table, folder in folders.items() if folder}, files_per_batch)
+        run_load("import_files", arrivals, catalog, folders, partial(_import_files, spark, fallback_time), every)
 
     shown = (catalog.stored(table).selectExpr(f"'{table}'", "id", *columns) for table, columns in _SHOWN.items())
     return reduce(DataFrame.union, shown).toDF("table_name", "id", "text_value", "parent_id")
 
 
-def _arrivals(spark: SparkSession, folders: Mapping[str, str], files_per_batch: int) -> DataFrame:
+def _small_file_settings(spark: SparkSession) -> dict[str, int]:
+    """Left to itself, Spark starts a task per file whenever it lists a batch, and reads each as if it had 4 MB."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+
+
+def _arrivals(spark: SparkSession, folders: Mapping[str, str], files_per_batch: int | None) -> DataFrame:
     """A stream of each new file's ``table`` and ``uri``. Only then are they opened, so each may have its own header."""
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format("binaryFile")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
     listings = (
         reader.load(folder).selectExpr(f"'{table}' AS table", "_metadata.file_path AS uri")
